@@ -4,12 +4,12 @@
 one standard JSON value, and a field must already have the JSON type that is asked for. Fields are
 parsed as variants, which remember that type.
 
-That exactness costs two parses. Most records are *plain*, though: the expected fields in the
-expected order, without escapes. One regular expression proves such a record valid and another
-lifts a field out of it, so the decoders parse only the remainder.
+That exactness costs two parses and a type check per field. Most records are *plain*, though: just
+the expected fields, in the expected order. One regular expression proves such a record well-formed,
+after which the ordinary parser is safe, so the decoders take the strict way only for the remainder.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,17 +19,16 @@ STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 # Pieces of the JSON grammar. Possessive quantifiers keep matching linear and free of recursion.
 SPACE = r"[ \t\r\n]*+"
-UNESCAPED = r'[^"\\\x00-\x1f]*+'
+QUOTED = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
 
 
 @dataclass(frozen=True)
 class JsonType:
-    """A JSON type that a field must have, and how it becomes a Spark value."""
+    """A JSON type that a field must have, and the Spark type that it becomes."""
 
     spark_type: str
     variant_schemas: str
     plain_pattern: str
-    from_plain: Callable[[Column], Column]
 
     def from_variant(self, value: Column) -> Column:
         """The field's value, or null if it is missing, null or of another JSON type."""
@@ -41,19 +40,12 @@ class JsonType:
         return F.when(fits, typed)
 
 
-STRING = JsonType("string", "STRING", f'"({UNESCAPED})"', lambda text: text)
-INTEGER = JsonType("long", "BIGINT", "(-?(?:0|[1-9][0-9]{0,17}))", lambda text: text.try_cast("long"))
-NUMBER = JsonType(
-    "double",
-    "BIGINT|DOUBLE|DECIMAL.*",
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)",
-    lambda text: text.try_cast("double"),
-)
+STRING = JsonType("string", "STRING", QUOTED)
+# Eighteen digits always fit 64 bits; longer integers take the strict way.
+INTEGER = JsonType("long", "BIGINT", "-?(?:0|[1-9][0-9]{0,17})")
+NUMBER = JsonType("double", "BIGINT|DOUBLE|DECIMAL.*", rf"{INTEGER.plain_pattern}(?:\.[0-9]{{1,30}})?")
 STRING_LIST = JsonType(
-    "array<string>",
-    "ARRAY<STRING>|ARRAY<VOID>",
-    rf'\[{SPACE}((?:"{UNESCAPED}"(?:{SPACE},{SPACE}"{UNESCAPED}")*+)?){SPACE}\]',
-    lambda text: F.regexp_extract_all(text, F.lit('"([^"]*)"'), 1),
+    "array<string>", "ARRAY<STRING>|ARRAY<VOID>", rf"\[{SPACE}(?:{QUOTED}(?:{SPACE},{SPACE}{QUOTED})*+)?{SPACE}\]"
 )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of these characters; everything else, accented letters included, separates words.
-WORD = "[a-z0-9_]+"
+# A word is a run of ASCII letters, digits and underscores; all else, accented letters too, separates words.
+WORD = r"\w+"
 # The empty word stands first in an empty text, and in one that has a separator before its first word.
-EMPTY_WORD = r"\A(?=\z|[^a-z0-9_]++[a-z0-9_])"
+EMPTY_WORD = r"\A(?=\z|\W++\w)"
 
 
 def words(text: Column | str, with_empty_word: bool = True) -> Column:

@@ -1,14 +1,20 @@
-"""Collapsing a log to one row per key.
+"""Merging logs, and collapsing a log to one row per key.
 
 Each key is reduced on the map side, so a hot key sends only one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(logs: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several logs, repeats included. Columns match by name, and are null where a log lacks them."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), logs)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("pos",)) -> DataFrame:
     """Each key's last row."""
     return _pick(rows, keys, order, F.max_by)

@@ -31,7 +31,7 @@ def find_communities(edges: DataFrame, levels: int = 4, sweeps: int = 4) -> Data
             degrees = graph.groupBy(F.col("src").alias("vertex")).agg(F.expr("sum(weight) AS degree"))
             groups = work.save(degrees.withColumn("label", F.col("vertex")))
             few_vertices = fits_broadcast(groups)
-            with along_edges(graph.where("src != dst")) as send:
+            with along_edges(work.save(_with_far_degree(graph, groups))) as send:
                 for sweep in range(sweeps):
                     sized = _with_volume(groups, few_vertices)
                     groups = work.save(_move(sized, send, total_weight, level * sweeps + sweep), replacing=groups)
@@ -39,6 +39,13 @@ def find_communities(edges: DataFrame, levels: int = 4, sweeps: int = 4) -> Data
         return materialize(follow_labels(mappings, work).select("vertex", "label"))
 
 
+def _with_far_degree(graph: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges without loops, each with the ``degree`` of its ``dst``. Being symmetric, they can be turned around."""
+    degrees = vertices.selectExpr("vertex AS src", "degree")
+    joined = find_hot_keys(graph, ["src"], ["dst"]).join(graph.where("src != dst"), degrees, "dst")
+    return joined.selectExpr("dst AS src", "src AS dst", "weight", "degree")
+
+
 def _with_volume(groups: DataFrame, few_vertices: bool) -> DataFrame:
     """Add ``volume``, the summed degree of the vertex's group. There are never more groups than vertices."""
     volumes = groups.groupBy("label").agg(F.expr("sum(degree) AS volume"))
@@ -52,17 +59,14 @@ def _move(groups: DataFrame, send: Callable[[DataFrame], DataFrame], total_weigh
     offers = (
         send(groups.select("vertex", "label", "volume"))
         .where(f"pmod(xxhash64(dst, {seed}), 100) < {MOVING_PERCENT}")
-        .selectExpr("dst AS vertex", "label", "volume", "weight", "0L AS own_degree")
-    )
-    staying = groups.selectExpr("vertex", "label", "volume", "0L AS weight", "degree AS own_degree")
-    options = (
-        offers.union(staying)
-        .groupBy("vertex", "label")
-        .agg(F.expr("sum(weight) AS links"), F.expr("max(volume) - max(own_degree) AS rest"))
+        .selectExpr("dst AS vertex", "degree", "label", "volume AS rest", "weight")
     )
+    staying = groups.selectExpr("vertex", "degree", "label", "volume - degree AS rest", "0L AS weight")
     gain = f"links - double(degree) * rest / {total_weight}"
     return (
-        options.join(groups.select("vertex", "degree"), "vertex")
+        offers.union(staying)
+        .groupBy("vertex", "degree", "label")
+        .agg(F.expr("sum(weight) AS links"), F.expr("min(rest) AS rest"))
         .groupBy("vertex", "degree")
         .agg(F.expr(f"max_by(label, struct({gain}, label)) AS label"))
     )

@@ -26,7 +26,7 @@ def along_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     laid_out = hot.salted(edges, "dst").repartition(*hot.salted_keys).sortWithinPartitions(*hot.salted_keys)
     laid_out.persist()
     try:
-        yield lambda vertices: hot.join_salted(laid_out, vertices.withColumnRenamed("vertex", "src"))
+        yield lambda vertices: hot.join_salted(laid_out.hint("merge"), vertices.withColumnRenamed("vertex", "src"))
     finally:
         laid_out.unpersist()
 

@@ -33,7 +33,8 @@ def asof_join(
         .where("_is_event")
         .select(*events.columns, "_in_force.*")
     )
-    return joined.dropna(how="all", subset=list(values)) if how == "inner" else joined
+    is_live = " OR ".join(f"{value} IS NOT NULL" for value in values)
+    return joined.where(is_live) if how == "inner" else joined
 
 
 def with_adjacent_times(events: DataFrame, others: DataFrame, key: str) -> DataFrame:

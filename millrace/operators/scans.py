@@ -12,6 +12,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.operators.changelog import earliest_per_key
 from millrace.operators.skew import SLICE, HotKeys, find_hot_keys
 
 
@@ -101,43 +102,64 @@ def nearest(value: Column | str, span: Span = Span.UP_TO) -> Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot: HotKeys | None = None,
+    first_by: str | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per key. ``order`` must tell apart the rows of a key that affect each other.
 
     Pass ``hot`` if the hot keys are already known or cheaper to find upstream; it must be for the
-    same keys, and its order a prefix of ``order``.
+    same keys, and its order a prefix of ``order``. With ``first_by``, rows that tie in ``order`` are
+    first reduced to the one that is least in that column, within the same shuffle.
     """
     if hot is None:
         hot = find_hot_keys(rows, keys, order)
     if list(hot.keys) != list(keys) or list(hot.order) != list(order[: len(hot.order)]):
         raise ValueError(f"cuts of {hot.keys} by {hot.order} do not fit a scan of {keys} by {order}")
     if not hot:
-        return rows.withColumns(_within(keys, order, columns))
+        return _scan_groups(rows, keys, order, first_by, columns)
+    if first_by and hot.has_large_ties:
+        # No cut can part tied rows, so these have to be reduced on the map side.
+        rows, first_by = earliest_per_key(rows, [*keys, *order], [first_by]), None
 
-    per_slice = (
-        hot.sliced(rows, how="inner")
-        .groupBy(*keys, SLICE)
-        .agg(*[running.of_slice(order).alias(name) for name, running in columns.items()])
-    )
-    carried = per_slice.select(
-        SLICE,
-        *[
-            running.over(name, running.span.exclusive.window(keys, [SLICE])).alias(f"_carried_{name}")
-            for name, running in columns.items()
-        ],
-    )
-    combined = {
-        name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in columns.items()
-    }
+    carried = _carried(hot.sliced(rows, how="inner"), keys, order, first_by, columns)
+    combined = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in columns.items()}
     return (
-        hot.sliced(rows)
-        .withColumns(_within([*keys, SLICE], order, columns))
+        _scan_groups(hot.sliced(rows), [*keys, SLICE], order, first_by, columns)
         .join(F.broadcast(carried), SLICE, "left")
         .withColumns(combined)
         .drop(*carried.columns)
     )
 
 
-def _within(keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> dict[str, Column]:
-    return {name: each.over(each.value, each.span.window(keys, order)) for name, each in columns.items()}
+def _scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], first_by: str | None, columns: dict[str, Running]
+) -> DataFrame:
+    """The plain window form, for groups that each fit one task."""
+    if first_by:
+        window = Window.partitionBy(*keys).orderBy(*dict.fromkeys([*order, first_by]))
+        point = F.struct(*order)
+        rows = rows.withColumn("_tied", F.lag(point).over(window).eqNullSafe(point)).where("NOT _tied").drop("_tied")
+    return rows.withColumns(
+        {name: each.over(each.value, each.span.window(keys, order)) for name, each in columns.items()}
+    )
+
+
+def _carried(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], first_by: str | None, columns: dict[str, Running]
+) -> DataFrame:
+    """Per slice, each aggregate over the key's other slices on the side that its span covers."""
+    if first_by:
+        # One aggregate per column lets Spark prune the columns that no total needs.
+        point = [*keys, SLICE, *order]
+        firsts = [F.min_by(column, first_by).alias(column) for column in sliced.columns if column not in point]
+        sliced = sliced.groupBy(*point).agg(*firsts) if firsts else sliced.distinct()
+    totals = sliced.groupBy(*keys, SLICE).agg(*[each.of_slice(order).alias(name) for name, each in columns.items()])
+    carries = [
+        each.over(name, each.span.exclusive.window(keys, [SLICE])).alias(f"_carried_{name}")
+        for name, each in columns.items()
+    ]
+    return totals.select(SLICE, *carries)

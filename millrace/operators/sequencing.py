@@ -7,7 +7,6 @@ a sort: the first arrival of a number wins, and a missing number blocks everythi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.changelog import earliest_per_key
 from millrace.operators.scans import highest, row_count, scan
 from millrace.operators.skew import HotKeys, find_hot_keys
 
@@ -31,10 +30,9 @@ def rank_messages(
     * ``released``: whether every number before it has arrived;
     * ``release_pos``: for a released message, the arrival that set it free.
     """
-    winners = earliest_per_key(numbered(messages), [sequence, "seq"])
-    hot = long_sequences(messages, sequence) if hot is None else hot
+    running = {"slot": row_count(), "release_pos": highest("pos")}
     return (
-        scan(winners, [sequence], ["seq"], hot, slot=row_count(), release_pos=highest("pos"))
+        scan(numbered(messages), [sequence], ["seq"], hot, first_by="pos", **running)
         .withColumn("slot", F.col("slot") - 1 + first)
         .withColumn("released", F.expr("seq = slot"))
     )

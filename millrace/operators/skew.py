@@ -6,7 +6,8 @@ their rows can be cut into *slices* of about equal size. Windows then run per sl
 keys are left alone. The sample only steers the layout: results are exact wherever the cuts fall.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -30,6 +31,7 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 32
+EXPANDED_PER_SLICE = 2000
 # Bounds the sample, the table of cuts and every broadcast that is derived from it.
 MAX_SLICES = 50_000
 # The most numbers that one row of ``explode_range`` turns into before a shuffle spreads them.
@@ -40,13 +42,14 @@ RANGE_CHUNK = 4096
 class HotKeys:
     """The hot values of ``keys`` and the values of ``order`` at which their rows are cut.
 
-    False if there are none.
+    False if there are none. ``has_large_ties`` says that some single value of ``order`` fills a slice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    has_large_ties: bool = False
 
     def __bool__(self) -> bool:
         return self.cuts is not None
@@ -56,6 +59,8 @@ class HotKeys:
 
         With ``how="inner"``, only the rows of hot keys are returned.
         """
+        if not self:
+            return (rows if how == "left" else rows.limit(0)).withColumn(SLICE, F.lit(0))
         point = f"struct({', '.join(self.order)})"
         located = self._with_cuts(rows, how).withColumn(SLICE, F.lit(0))
         # A binary search over the key's cuts, unrolled so that it stays in generated code.
@@ -102,35 +107,45 @@ class HotKeys:
         return rows.join(F.broadcast(self.cuts), same_key, how)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame] | None = None,
+) -> HotKeys:
     """Sample ``rows`` for keys that are too large for one task. Null is a key like any other.
 
     Reads the key and order columns twice, so ``rows`` should be cheap: a scan or a settled result.
+    If the keys only come out of a costly step, pass it as ``expand`` and it runs on few of the rows.
     With no keys the whole input is one group, which is always cut.
     """
     spark = rows.sparkSession
-    total = rows.count()
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
-    slice_rows = max(least, -(-total // min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)))
+    share = min(1.0, EXPANDED_PER_SLICE / least) if expand else 1.0
+    if expand:
+        rows = expand(rows.sample(share, seed=1))
+    total = int(rows.count() / share)
+    slice_rows = max(least, math.ceil(total / min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)))
     if total < 2 * slice_rows:
         return HotKeys(keys, order)
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = (
         rows.select(*dict.fromkeys([*keys, *order]))
-        .sample(step / slice_rows, seed=0)
+        .sample(step / (slice_rows * share), seed=0)
         .withColumn("_sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(f"_sample_no % {step} = 0")
         .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .withColumn("_tied", F.expr("exists(transform(_cuts, (cut, i) -> cut <=> get(_cuts, i + 1)), same -> same)"))
         .toArrow()
     )
     counts = pc.list_value_length(cuts["_cuts"]).to_pylist()
     if not any(counts):
         return HotKeys(keys, order)
-    firsts = list(accumulate((count + 1 for count in counts[:-1]), initial=1))
-    table = spark.createDataFrame(cuts.append_column("_first", pa.array(firsts, pa.int32())))
-    return HotKeys(keys, order, table, max(counts))
+    firsts = pa.array(accumulate((count + 1 for count in counts[:-1]), initial=1), pa.int32())
+    table = spark.createDataFrame(cuts.drop_columns("_tied").append_column("_first", firsts))
+    return HotKeys(keys, order, table, max(counts), has_large_ties=pc.any(cuts["_tied"]).as_py())
 
 
 def fits_broadcast(table: DataFrame) -> bool:

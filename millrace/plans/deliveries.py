@@ -10,7 +10,7 @@ from millrace.operators.rankings import top_per_key
 from millrace.operators.scans import highest, scan, total
 from millrace.operators.skew import find_hot_keys
 from millrace.sources.logs import FEED_MESSAGES
-from millrace.sources.scratch import new_folder
+from millrace.sources.scratch import output_folder
 from millrace.sources.stores import publish
 
 
@@ -39,7 +39,7 @@ def route_messages(spark: SparkSession, data_dir: str, output: str | None = None
         "src",
         "dst",
     )
-    return publish(routed, f"{output or new_folder(spark, 'output')}/routed_messages", partition_by=["branch"])
+    return publish(routed, f"{output_folder(spark, output)}/routed_messages", partition_by=["branch"])
 
 
 def update_audience(spark: SparkSession, data_dir: str) -> DataFrame:

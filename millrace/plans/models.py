@@ -59,7 +59,9 @@ def _payment_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = USER_ORDERS.read(spark, data_dir).drop("products")
     payments = shop.successful(PAYMENTS.read(spark, data_dir))
     labelled = with_match_flag(orders.where("order_id IS NOT NULL"), payments, "order_id", shop.PAYMENT_WINDOW, "paid")
-    return earliest_per_key(labelled, ["order_id"]).withColumn("held_out", is_held_out(orders))
+    return earliest_per_key(labelled, ["order_id"]).withColumns(
+        {"held_out": is_held_out(orders), "hour": utc_hour("ts")}
+    )
 
 
 def _with_user_rate(examples: DataFrame, overall_rate: float) -> DataFrame:
@@ -78,18 +80,21 @@ def _with_user_rate(examples: DataFrame, overall_rate: float) -> DataFrame:
 
 
 def _payment_features() -> Column:
-    size = "ln(IF(amount BETWEEN 1 AND 1e12, amount, 1))"
-    hour = utc_hour("ts")
-    return F.concat(
-        F.expr(f"array(user_rate, {size}, pow({size}, 2), double(amount IS NULL OR isnan(amount)))"),
-        F.transform(F.expr("sequence(0, 21, 3)"), lambda start: hour.between(start, start + 2).cast("double")),
-    )
+    """The features, rounded so that they take a bounded number of combinations."""
+    size = "(rint(10 * ln(IF(amount BETWEEN 1 AND 1e12, amount, 1))) / 10)"
+    shared = ["rint(100 * user_rate) / 100", size, f"pow({size}, 2)", "double(amount IS NULL OR isnan(amount))"]
+    hours = [f"double(hour BETWEEN {start} AND {start + 2})" for start in range(0, 24, 3)]
+    return F.expr(f"array({', '.join(shared + hours)})")
 
 
 def _fit_logistic(training: DataFrame) -> Column:
-    """Fit ``paid`` on array column ``features``, and return the prediction as an expression."""
-    model = LogisticRegression(maxIter=25, regParam=0.005, tol=1e-5).fit(
-        training.select(F.expr("double(paid) AS label"), array_to_vector("features").alias("features"))
+    """Fit ``paid`` on array column ``features``, and return the prediction as an expression.
+
+    Equal examples are merged into weights first, so the optimiser's passes do not grow with the log.
+    """
+    cells = materialize(training.groupBy("features", "paid").agg(F.expr("double(count(*)) AS weight")))
+    model = LogisticRegression(weightCol="weight", maxIter=25, regParam=0.005, tol=1e-5).fit(
+        cells.select(F.expr("double(paid) AS label"), array_to_vector("features").alias("features"), "weight")
     )
     terms = [f"{float(weight)!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray())]
     return F.expr(f"1 / (1 + exp(-({float(model.intercept)!r}D + {' + '.join(terms)})))")

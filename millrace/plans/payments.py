@@ -6,17 +6,29 @@ from pyspark.sql import functions as F
 from millrace.functions.times import micros, seconds_between, utc_day
 from millrace.operators import shop
 from millrace.operators.changelog import latest_per_key
+from millrace.operators.folds import fold_states
 from millrace.operators.joins import asof_join, with_adjacent_times, with_match_flag
 from millrace.operators.scans import row_count, scan, total
 from millrace.operators.skew import find_hot_keys
 from millrace.plans.pricing import latest_discounts, profiled_orders
 from millrace.sources.logs import PAYMENTS, PROFILE_LOG, USER_ORDERS
-from millrace.sources.scratch import materialize, new_folder
+from millrace.sources.scratch import materialize, output_folder
 from millrace.sources.stores import publish
 
 # Percentiles are off by at most one place in this many.
 PERCENTILE_ACCURACY = 10_000
 
+# The life of an order's payment: for each state, the statuses that move it and where to. The first state is the start.
+PAYMENT_LIFE = {
+    "open": {"PENDING": "pending", "PAID": "paid", "FAILED": "failed", "CANCELLED": "cancelled"},
+    "pending": {"PAID": "paid", "FAILED": "failed", "CANCELLED": "cancelled"},
+    "failed": {"PENDING": "pending", "PAID": "paid", "CANCELLED": "cancelled"},
+    "cancelled": {"PAID": "refund_due"},
+    "paid": {"CANCELLED": "refund_due", "REFUNDED": "refunded"},
+    "refund_due": {"REFUNDED": "refunded"},
+    "refunded": {"PAID": "paid"},
+}
+
 
 def paid_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each discounted order, once for every PAID payment within five minutes. Publishes table ``paid_orders``."""
@@ -25,7 +37,7 @@ def paid_orders(spark: SparkSession, data_dir: str, output: str | None = None) -
         orders.select("pos", "order_id", "user_id", shop.product_text(), "amount", "ts"),
         PAYMENTS.read(spark, data_dir),
     ).select("order_pos", "payment_pos", "order_id", "user_id", "products", "amount", "ts")
-    return publish(paid, f"{output or new_folder(spark, 'output')}/paid_orders")
+    return publish(paid, f"{output_folder(spark, output)}/paid_orders")
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +152,15 @@ def merge_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select("origin", "pos", "order_id", "step_no", "amount", "status", "ts")
 
 
+def payment_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each order's payment stands after all its records in time order, such as ``refund_due``.
+
+    Matching looks at single PAID records, so it reports an order that was later cancelled or refunded.
+    """
+    payments = PAYMENTS.read(spark, data_dir).where("order_id IS NOT NULL")
+    return fold_states(payments, ["order_id"], ["ts", "pos"], "status", PAYMENT_LIFE)
+
+
 def approx_payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of the seconds from an order to its first PAID payment, to judge the matching window."""
     orders = USER_ORDERS.read(spark, data_dir).selectExpr("order_id", "ts AS ordered")

@@ -43,8 +43,14 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of record time, ``valid_from`` up to ``valid_to``, in which a user kept one profile."""
     changes = PROFILE_LOG.read(spark, data_dir).where("user_id IS NOT NULL")
     hot = find_hot_keys(changes, ["user_id"], ["ts"])
-    versions = latest_per_key(changes, ["user_id", "ts"])
-    compared = scan(versions, ["user_id"], ["ts"], hot, previous=nearest(F.struct("profile"), Span.BEFORE))
+    compared = scan(
+        changes.selectExpr("user_id", "ts", "profile", "~pos AS staleness"),
+        ["user_id"],
+        ["ts"],
+        hot,
+        first_by="staleness",
+        previous=nearest(F.struct("profile"), Span.BEFORE),
+    )
     switches = compared.where("profile IS DISTINCT FROM previous.profile").select("user_id", "ts", "profile")
     return (
         scan(hot.settled(switches), ["user_id"], ["ts"], hot, valid_to=nearest("ts", Span.AFTER))

@@ -12,7 +12,7 @@ from millrace.operators.rankings import top_per_key
 from millrace.operators.skew import lookup
 from millrace.plans.pricing import profiled_orders
 from millrace.sources.logs import USER_ORDERS
-from millrace.sources.scratch import materialize, new_folder
+from millrace.sources.scratch import materialize, output_folder
 from millrace.sources.stores import publish
 
 
@@ -61,5 +61,5 @@ def combine_buyer_summaries(summaries: DataFrame) -> DataFrame:
 def approx_product_buyers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each product's sales and estimated distinct buyers. Publishes ``daily_buyers`` and answers from it."""
     summaries = daily_buyer_summaries(USER_ORDERS.read(spark, data_dir))
-    location = f"{output or new_folder(spark, 'output')}/daily_buyers"
+    location = f"{output_folder(spark, output)}/daily_buyers"
     return combine_buyer_summaries(publish(summaries, location, partition_by=["utc_day"]))

@@ -48,12 +48,11 @@ def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of numbers that never arrived, for asking producers to resend them."""
-    messages = FEED_MESSAGES.read(spark, data_dir)
     numbers = scan(
-        numbered(messages).select("stream_id", "seq").distinct(),
+        numbered(FEED_MESSAGES.read(spark, data_dir)).select("stream_id", "seq"),
         ["stream_id"],
         ["seq"],
-        long_sequences(messages, "stream_id"),
+        first_by="seq",
         previous=highest("seq", Span.BEFORE),
         slot=row_count(),
         n_behind=row_count(Span.FROM),

@@ -3,20 +3,17 @@
 The raw log may store a record twice under one ``pos``; such copies count once everywhere.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.binary import decode_text, encode_long, encode_text
 from millrace.functions.times import seconds_between
 from millrace.operators import shop
-from millrace.operators.changelog import latest_per_key
+from millrace.operators.changelog import latest_per_key, union_all
 from millrace.operators.scans import highest, scan
-from millrace.operators.skew import find_hot_keys
 from millrace.sources import topics
 from millrace.sources.logs import FEED_MESSAGES, TOPIC_RECORDS, USER_ORDERS
-from millrace.sources.scratch import new_folder
+from millrace.sources.scratch import output_folder
 from millrace.sources.stores import publish
 
 
@@ -44,7 +41,7 @@ def rejected_records(spark: SparkSession, data_dir: str, output: str | None = No
         topics.decode_discounts(records),
         topics.decode_payments(records),
     )
-    location = f"{output or new_folder(spark, 'output')}/quarantine"
+    location = f"{output_folder(spark, output)}/quarantine"
     return publish(rejects, location, partition_by=["topic"]).selectExpr(
         "pos", "topic", "reason", "hex(record_key) AS key_hex", "hex(record_value) AS value_hex"
     )
@@ -63,15 +60,16 @@ def key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         topics.accepted(decoded).select("pos", "topic", key, F.col(stated).alias("stated_key"))
         for stated, decoded in stating.items()
     ]
-    return reduce(DataFrame.union, keys).where("record_key IS DISTINCT FROM stated_key").distinct()
+    return union_all(keys).where("record_key IS DISTINCT FROM stated_key").distinct()
 
 
 def encode_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed messages as wire records. Publishes ``message_log`` and ``message_log_rejects``."""
     messages = FEED_MESSAGES.read(spark, data_dir)
-    value = topics.message_json()
-    records = _as_records(messages.where(value.isNotNull()), topics.MESSAGES, encode_long("seq"), value, "stream_id")
-    log = _publish_with_rejects(records, messages.where(value.isNull()), output, "message_log")
+    key, value = encode_long("seq"), topics.message_json()
+    records = _as_records(messages.where(topics.IS_MESSAGE), topics.MESSAGES, key, value, "stream_id")
+    rejects = messages.where(f"({topics.IS_MESSAGE}) IS NOT TRUE")
+    log = _publish_with_rejects(records, rejects, output, "message_log")
     return log.selectExpr("pos", "hex(record_key) AS key_hex", "string(record_value) AS value_json", "ts")
 
 
@@ -102,7 +100,7 @@ def compact_table_topics(spark: SparkSession, data_dir: str, output: str | None
     survivors = latest_per_key(keyed, key).where("record_value IS NOT NULL").select(*topics.RAW_COLUMNS)
     replaced = keyed.groupBy(*key).agg(F.expr("count(DISTINCT pos) - 1 AS n_replaced"))
     return (
-        publish(survivors, f"{output or new_folder(spark, 'output')}/compacted_records")
+        publish(survivors, f"{output_folder(spark, output)}/compacted_records")
         .join(replaced, key)
         .selectExpr("topic", "hex(record_key) AS key_hex", "hex(record_value) AS value_hex", "pos", "ts", "n_replaced")
     )
@@ -112,9 +110,8 @@ def log_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far records arrive behind the newest time of their partition, to judge what a lateness limit loses."""
     partition = ["topic", "partition_no"]
     records = TOPIC_RECORDS.read(spark, data_dir).select(*partition, "pos", "ts")
-    hot = find_hot_keys(records, partition, ["pos"])
     return (
-        scan(records.distinct(), partition, ["pos"], hot, stream_time=highest("ts"))
+        scan(records, partition, ["pos"], first_by="pos", stream_time=highest("ts"))
         .withColumn("lag", seconds_between("ts", "stream_time"))
         .groupBy(*partition)
         .agg(
@@ -133,6 +130,6 @@ def _as_records(rows: DataFrame, topic: str, key: Column, value: Column, *keep:
 
 
 def _publish_with_rejects(rows: DataFrame, rejects: DataFrame, output: str | None, name: str) -> DataFrame:
-    output = output or new_folder(rows.sparkSession, "output")
+    output = output_folder(rows.sparkSession, output)
     publish(rejects, f"{output}/{name}_rejects")
     return publish(rows, f"{output}/{name}")

@@ -7,9 +7,9 @@ from millrace.functions.text import words
 from millrace.functions.times import utc_day
 from millrace.operators.rankings import top_per_key
 from millrace.operators.scans import row_count, scan
-from millrace.operators.skew import use_all_cores
+from millrace.operators.skew import find_hot_keys, use_all_cores
 from millrace.sources.logs import DOCUMENTS, TEXT_LINES
-from millrace.sources.scratch import new_folder
+from millrace.sources.scratch import output_folder
 from millrace.sources.segments import segment_number
 from millrace.sources.stores import KeyedTable
 
@@ -27,12 +27,14 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word, with the count that the word has reached there."""
-    occurrences = (
-        TEXT_LINES.read(spark, data_dir)
-        .select("pos", F.posexplode(words("text")).alias("word_no", "word"))
-        .withColumn("word_no", F.expr("bigint(word_no)"))
-    )
-    return scan(occurrences, ["word"], ["pos", "word_no"], n=row_count())
+    lines, order = TEXT_LINES.read(spark, data_dir), ["pos", "word_no"]
+    hot = find_hot_keys(lines, ["word"], order, expand=_occurrences)
+    return scan(_occurrences(lines), ["word"], order, hot, n=row_count())
+
+
+def _occurrences(lines: DataFrame) -> DataFrame:
+    numbered = lines.select("pos", F.posexplode(words("text")).alias("word_no", "word"))
+    return numbered.withColumn("word_no", F.expr("bigint(word_no)"))
 
 
 class WordCountTable:
@@ -80,7 +82,7 @@ def word_count_increments(
 ) -> DataFrame:
     """Bring the stored word counts up to date with the text log, in several loads, and return them."""
     lines = TEXT_LINES.read(spark, data_dir)
-    table = WordCountTable(spark, f"{output or new_folder(spark, 'output')}/word_counts")
+    table = WordCountTable(spark, f"{output_folder(spark, output)}/word_counts")
     load_of_line = segment_number(lines, "pos", loads)
     for load in range(loads):
         table.add_load(lines.where(load_of_line == load))

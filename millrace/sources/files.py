@@ -1,5 +1,9 @@
 """Folder operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +33,15 @@ class FileSystem:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    @contextmanager
+    def pending_folder(self, parent: str) -> Iterator[str]:
+        """A new location in ``parent`` that readers ignore. What is not renamed out of it is removed afterwards."""
+        pending = f"{parent}/.pending-{uuid.uuid4().hex}"
+        try:
+            yield pending
+        finally:
+            self.remove(pending)
+
     def remove(self, folder: str) -> None:
         """Remove a folder. Only for folders that the caller created in this run."""
         self._system.delete(self._path(folder), True)

@@ -4,6 +4,8 @@ A written table cuts lineage, outlives any executor and, unlike an RDD checkpoin
 back column by column.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,6 +15,8 @@ from millrace.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"millrace-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -21,13 +25,26 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    temporary = tempfile.mkdtemp(prefix="millrace-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/millrace/{label}-{uuid.uuid4().hex}"
+    """An unused location inside this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job publishes its tables: the caller's folder, or else a scratch one."""
+    return output or new_folder(spark, "output")
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove all that this process has put in the shared folder. Results that read from it are lost with it."""
+    own = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    FileSystem(spark, own).remove(own)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ Everything here rests on one rule: rows are written to a hidden folder and then
 written again.
 """
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +44,18 @@ class BatchLog:
         numbers = sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
         return [number for number in numbers if before is None or number < before]
 
-    def append(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def holds(self, number: int) -> bool:
+        return self._files.exists(self._folder(number))
+
+    def append(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``number``, unless an earlier attempt already has."""
-        if self._files.exists(self._folder(number)):
+        if self.holds(number + 1):
+            raise FileExistsError(f"{self._location} is past batch {number}; was it written with another state?")
+        if self.holds(number):
             return
-        pending = f"{self._location}/.pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(pending)
-        self._files.rename(pending, self._folder(number))
+        with self._files.pending_folder(self._location) as pending:
+            rows.write.parquet(pending)
+            self._files.rename(pending, self._folder(number))
         self._written.add(number)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
@@ -145,10 +149,10 @@ def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
     """
     spark = rows.sparkSession
     files = FileSystem(spark, location)
-    pending = f"{location}/.pending-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(pending)
-    version = f"{location}/v{_newest_version(files, location) + 1}"
-    files.rename(pending, version)
+    with files.pending_folder(location) as pending:
+        rows.write.partitionBy(*partition_by).parquet(pending)
+        version = f"{location}/v{_newest_version(files, location) + 1}"
+        files.rename(pending, version)
     return spark.read.schema(rows.schema).parquet(version).select(*rows.columns)
 
 

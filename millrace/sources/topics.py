@@ -24,6 +24,7 @@ PROFILES = "discount-profiles-by-user"
 DISCOUNTS = "discounts"
 PAYMENTS = "payments"
 PAID_ORDERS = "paid-orders"
+INPUT_TOPICS = (TEXT_INPUT, MESSAGES, ORDERS, PROFILES, DISCOUNTS, PAYMENTS)
 
 # The members of each JSON value in wire order, with the column and the type they decode to.
 ORDER_FIELDS = {
@@ -42,6 +43,10 @@ MESSAGE_IDS = {
     "Update": ("from",),
 }
 
+IS_MESSAGE = """
+src IS NOT NULL AND (kind IN ('Connect', 'Update') OR (kind IN ('Follow', 'Unfollow') AND dst IS NOT NULL))
+"""
+
 NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 BAD_KEY = "bad_key"
@@ -122,20 +127,20 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return _decode(
         number_messages(records),
         strict_json.whole_text(pattern),
-        plain_message_columns(F.col("_text")),
+        plain_message(F.col("_plain_text")),
         "map<string, struct<user: variant, from: variant, to: variant>>",
         parsed,
-        complete="src IS NOT NULL AND (dst IS NOT NULL OR kind IN ('Connect', 'Update'))",
+        complete=IS_MESSAGE,
     )
 
 
-def plain_message_columns(text: Column) -> dict[str, Column]:
-    """``kind``, ``src`` and ``dst`` of a message known to hold just its ids, in wire order."""
-    return {
-        "kind": F.regexp_extract(text, "[A-Za-z]+", 0),
-        "src": INTEGER.from_plain(F.regexp_extract(text, "[-0-9]+", 0)),
-        "dst": INTEGER.from_plain(F.nullif(F.regexp_extract(text, ",[^-0-9]+([-0-9]+)", 1), F.lit(""))),
-    }
+def plain_message(text: Column) -> Column:
+    """A struct of ``kind``, ``src`` and ``dst``, from a message known to hold just its ids, in wire order."""
+    return F.struct(
+        F.regexp_extract(text, "[A-Za-z]+", 0).alias("kind"),
+        F.regexp_extract(text, "[-0-9]+", 0).cast("long").alias("src"),
+        F.when(text.contains(","), F.regexp_extract(text, ",[^-0-9]+([-0-9]+)", 1).cast("long")).alias("dst"),
+    )
 
 
 def message_json() -> Column:
@@ -157,46 +162,47 @@ def order_json() -> Column:
 def _decode_object(records: DataFrame, key: str, fields: Mapping[str, tuple[str, JsonType]]) -> DataFrame:
     members = {member: json_type.plain_pattern for member, (_, json_type) in fields.items()}
     pattern = strict_json.whole_text(strict_json.object_pattern(members))
-    plain, parsed = {}, {}
-    for group, (member, (column, json_type)) in enumerate(fields.items(), start=1):
-        plain[column] = json_type.from_plain(F.regexp_extract("_text", pattern, group))
-        parsed[column] = json_type.from_variant(F.col(f"_parsed.{member}"))
-    schema = ", ".join(f"{member} variant" for member in fields)
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in parsed)
-    return _decode(records, pattern, plain, schema, parsed, complete).withColumn(key, decode_text("record_key"))
+    typed = ", ".join(f"{member} {json_type.spark_type}" for member, (_, json_type) in fields.items())
+    names = ", ".join(f"{column} {json_type.spark_type}" for column, json_type in fields.values())
+    parsed = {column: each.from_variant(F.col(f"_parsed.{member}")) for member, (column, each) in fields.items()}
+    decoded = _decode(
+        records,
+        pattern,
+        plain=strict_json.parse(F.col("_plain_text"), typed).cast(f"struct<{names}>"),
+        schema=", ".join(f"{member} variant" for member in fields),
+        parsed=parsed,
+        complete=" AND ".join(f"{column} IS NOT NULL" for column in parsed),
+    )
+    return decoded.withColumn(key, decode_text("record_key"))
 
 
 def _decode(
-    records: DataFrame,
-    pattern: str,
-    plain: Mapping[str, Column],
-    schema: str,
-    parsed: Mapping[str, Column],
-    complete: str,
+    records: DataFrame, pattern: str, plain: Column, schema: str, parsed: Mapping[str, Column], complete: str
 ) -> DataFrame:
-    """Decode values that match ``pattern`` with the ``plain`` expressions, which read ``_text``.
+    """Decode the values that match ``pattern`` with ``plain``, a struct computed from ``_plain_text``.
 
     The others are parsed to ``schema`` and decoded with the ``parsed`` expressions, which read
     ``_parsed``; they are well-formed if the resulting columns satisfy ``complete``.
     """
     irregular = F.col("_irregular")
     outcome = F.struct(
-        irregular.isNull().alias("_plain"),
+        irregular.isNull().alias("_is_plain"),
         strict_json.is_json(irregular).alias("_is_json"),
         *[value.alias(column) for column, value in parsed.items()],
     )
     reason = F.expr(
-        f"CASE WHEN _plain THEN NULL WHEN NOT _is_json THEN '{NOT_JSON}' "
+        f"CASE WHEN _is_plain THEN NULL WHEN NOT _is_json THEN '{NOT_JSON}' "
         f"WHEN ({complete}) IS NOT TRUE THEN '{WRONG_SHAPE}' END"
     )
-    is_plain, is_sound = F.col("_plain"), F.isnull("reason")
+    fields = {name: F.expr(f"IF(reason IS NULL, coalesce(_plain.{name}, {name}), NULL)") for name in parsed}
     return (
         records.withColumn("_text", decode_text("record_value"))
         .withColumn("_irregular", F.when(~F.col("_text").rlike(pattern), F.col("_text")))
         .withColumn("_parsed", strict_json.parse(irregular, schema))
-        # A generator stops later filters from being pushed down with a copy of the parsing in each.
+        # A generator stops later filters from being pushed down with a copy of the checks in each.
         .select("*", F.inline(F.array(outcome)))
-        .withColumn("reason", reason)
-        .withColumns({name: F.when(is_plain, plain[name]).when(is_sound, F.col(name)) for name in plain})
-        .drop("_text", "_irregular", "_parsed", "_plain", "_is_json")
+        .withColumns({"reason": reason, "_plain_text": F.expr("IF(_is_plain, _text, NULL)")})
+        .withColumn("_plain", plain)
+        .withColumns(fields)
+        .drop("_text", "_irregular", "_parsed", "_is_plain", "_is_json", "_plain_text", "_plain")
     )

@@ -1,7 +1,5 @@
 """Archiving every raw topic by topic and day, for later replays."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,14 +42,13 @@ class Archive:
         self._commit(batch.number, fresh.repartitionByRange(*layout).distinct().sortWithinPartitions(*layout))
 
     def _commit(self, number: int, records: DataFrame) -> None:
-        pending = f"{self._location}/.pending-{uuid.uuid4().hex}"
-        records.write.partitionBy("topic", "utc_day").parquet(pending)
-        for topic in filter(lambda name: name.startswith("topic="), self._files.names_in(pending)):
-            for day in self._files.names_in(f"{pending}/{topic}"):
-                folder = f"{self._location}/{topic}/{day}"
-                self._files.make_folder(folder)
-                self._files.rename(f"{pending}/{topic}/{day}", f"{folder}/{BATCH}={number}")
-        self._files.remove(pending)
+        with self._files.pending_folder(self._location) as pending:
+            records.write.partitionBy("topic", "utc_day").parquet(pending)
+            for topic in (name for name in self._files.names_in(pending) if name.startswith("topic=")):
+                for day in self._files.names_in(f"{pending}/{topic}"):
+                    folder = f"{self._location}/{topic}/{day}"
+                    self._files.make_folder(folder)
+                    self._files.rename(f"{pending}/{topic}/{day}", f"{folder}/{BATCH}={number}")
 
 
 def start_archive(spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -29,8 +29,8 @@ def start_feed_delivery(
     feeds, log, rejects = LiveFeeds(spark, state), deliveries_log(spark, output), rejects_log(spark, output)
 
     def process(batch: MicroBatch) -> None:
-        rejects.append(batch.number, topics.rejected(batch.rows))
-        log.append(batch.number, _encode(feeds.deliver(batch, batch.rows)))
+        batch.write(rejects.append, topics.rejected(batch.rows))
+        batch.write(log.append, _encode(feeds.deliver(batch, batch.rows)))
 
     messages = topics.decode_messages(without_copies(subscribe(spark, records, pace, topics.MESSAGES)))
     return run_batches(messages, process, state, pace)
@@ -55,11 +55,11 @@ def start_ordered_feed(
     feeds, log, rejects = LiveFeeds(spark, state), ordered_deliveries_log(spark, output), rejects_log(spark, output)
 
     def process(batch: MicroBatch) -> None:
-        rejects.append(batch.number, topics.rejected(batch.rows))
+        batch.write(rejects.append, topics.rejected(batch.rows))
         arrivals = batch.rows.select("partition_no", "seq", "pos", "kind", "src", "dst")
         released = resequencer.release(batch, resequencer.with_awaited(batch, arrivals))
         deliveries = feeds.deliver(batch, released, order=["release_pos", "seq"], carry=["partition_no"])
-        log.append(batch.number, _encode(deliveries))
+        batch.write(log.append, _encode(deliveries))
 
     messages = topics.decode_messages(subscribe(spark, records, pace, topics.MESSAGES))
     return run_batches(topics.require_number(messages, least=1), process, state, pace)
@@ -93,7 +93,7 @@ def start_warm_feed(
         feeds.pairs.seed(current_pairs(history))
 
     def process(batch: MicroBatch) -> None:
-        log.append(batch.number, feeds.deliver(batch, batch.rows))
+        batch.write(log.append, feeds.deliver(batch, batch.rows))
 
     return run_batches(FEED_MESSAGES.stream(spark, messages, pace.max_files), process, state, pace)
 
@@ -110,8 +110,9 @@ def stream_feed_warm_start(spark: SparkSession, data_dir: str, cut: int | None =
 
 def decode_deliveries(log: BatchLog) -> DataFrame:
     """A wire log of deliveries as typed rows."""
-    typed = {"recipient": decode_long("record_key"), **topics.plain_message_columns(F.expr("string(record_value)"))}
-    return log.read().withColumns(typed).drop("record_key", "record_value", BATCH)
+    message = F.inline(F.array(topics.plain_message(F.expr("string(record_value)"))))
+    typed = log.read().select("*", decode_long("record_key").alias("recipient"), message)
+    return typed.drop("record_key", "record_value", BATCH)
 
 
 def _encode(deliveries: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def start_followers(
     log, rejects = follower_sets_log(spark, output), rejects_log(spark, output)
 
     def process(batch: MicroBatch) -> None:
-        rejects.append(batch.number, topics.rejected(batch.rows))
+        batch.write(rejects.append, topics.rejected(batch.rows))
         changes = follow_changes(batch.rows)
         named = changes.select("followee").distinct()
         stored = pairs.read(batch.number, narrow=lambda rows: lookup(rows, named, ["followee"], "follower"))
@@ -46,8 +46,8 @@ def start_followers(
                 F.expr("max_by(follows, pos) IS DISTINCT FROM max(followed) AS changed"),
             )
         )
-        pairs.merge(batch.number, members.where("is_newer").select(*PAIR, "follows", "pos"))
-        log.append(batch.number, _changed_sets(members))
+        batch.write(pairs.merge, members.where("is_newer").select(*PAIR, "follows", "pos"))
+        batch.write(log.append, _changed_sets(members))
 
     return run_batches(topics.decode_messages(subscribe(spark, records, pace, topics.MESSAGES)), process, state, pace)
 
@@ -58,8 +58,7 @@ def _changed_sets(members: DataFrame) -> DataFrame:
     The wire form needs a whole set in one value. A large set is sorted and rendered in slices by
     many tasks, and only the finished pieces of text are put together.
     """
-    hot = find_hot_keys(members, ["followee"], ["follower"])
-    sliced = hot.sliced(members) if hot else members.withColumn(SLICE, F.lit(0))
+    sliced = find_hot_keys(members, ["followee"], ["follower"]).sliced(members)
     pieces = sliced.groupBy("followee", SLICE).agg(
         F.expr("nullif(array_join(sort_array(collect_list(IF(follows, follower, NULL))), ','), '') AS piece"),
         F.expr("any(changed) AS changed"),
@@ -100,7 +99,7 @@ def start_follow_edge_upsert(
         history = with_deltas(batch.rows.unionByName(batch.keep(opening), allowMissingColumns=True))
         last_switch = latest_per_key(history.where("delta != 0 AND stored IS NULL"), PAIR)
         changes = last_switch.selectExpr(*PAIR, "pos AS since_pos", "ts AS since_ts", f"NOT follows AS {DELETED}")
-        table.merge(batch.number, changes)
+        batch.write(table.merge, changes)
 
     stream = follow_changes(FEED_MESSAGES.stream(spark, messages, pace.max_files), keep=["pos", "ts"])
     return run_batches(stream, process, state, pace)

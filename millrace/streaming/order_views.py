@@ -1,13 +1,12 @@
 """Six views of the order topic, kept current from a single read of it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.text import initial
 from millrace.operators import shop
+from millrace.operators.changelog import union_all
 from millrace.operators.skew import lookup
 from millrace.sources import topics
 from millrace.sources.logs import TOPIC_RECORDS, USER_ORDERS
@@ -62,12 +61,13 @@ class OrderViews:
             "products_by_user_window": shop.count_by_window(orders).drop("window_end"),
         }
         for name, rows in appended.items():
-            self._logs[name].append(batch.number, rows)
+            batch.write(self._logs[name].append, rows)
         for name, added in counted.items():
             table = self._counts[name]
             both = added.unionByName(table.read_matching(added, before=batch.number))
-            table.merge(batch.number, both.groupBy(*table.keys).agg(F.sum("n").alias("n")))
-        self._rejects.append(batch.number, topics.rejected(batch.rows))
+            batch.write(table.merge, both.groupBy(*table.keys).agg(F.sum("n").alias("n")))
+        batch.wait()
+        batch.write(self._rejects.append, topics.rejected(batch.rows))
 
     def read(self) -> dict[str, DataFrame]:
         """Every view by name, all as of the last complete batch."""
@@ -95,7 +95,7 @@ def order_views_app(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_windows": views["products_by_user_window"].selectExpr("user_id", "1L AS n_windows"),
     }
     users = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies.values())
+        union_all(tallies.values())
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(*[F.sum(name).alias(name) for name in tallies])

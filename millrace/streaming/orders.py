@@ -9,7 +9,7 @@ from millrace.operators import shop
 from millrace.sources.logs import USER_ORDERS
 from millrace.sources.stores import BATCH, BatchLog
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, time_bounds
+from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_into_log, time_bounds
 
 # Two order rows are copies of each other if they agree in all of these.
 ORDER_CONTENT = ["order_id", "user_id", "products", "amount", "ts"]
@@ -28,7 +28,7 @@ def start_window_count(
     stream = USER_ORDERS.stream(spark, orders, pace.max_files)
     counts = shop.count_by_window(stream.withWatermark("ts", as_duration(shop.RETENTION - shop.COUNT_WINDOW)))
     log = window_counts_log(spark, output)
-    return run_batches(counts, lambda batch: log.append(batch.number, batch.rows), state, pace, mode="update")
+    return run_into_log(counts, log, state, pace, mode="update")
 
 
 def stream_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def start_drop_resent_orders(
         seen = log.read(log.batches(before=batch.number)).where(F.col("ts").between(*time_bounds(batch.rows)))
         firsts = batch.rows.groupBy(content).agg(F.min("pos").alias("pos"))
         fresh = firsts.join(seen.select(content), "content", "left_anti")
-        log.append(batch.number, fresh.select("pos", "content.*"))
+        batch.write(log.append, fresh.select("pos", "content.*"))
 
     return run_batches(USER_ORDERS.stream(spark, orders, pace.max_files), process, state, pace)
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.binary import encode_text
 from millrace.operators import shop
-from millrace.operators.changelog import latest_per_key
+from millrace.operators.changelog import latest_per_key, union_all
 from millrace.sources import topics
 from millrace.sources.logs import DISCOUNT_LOG, PROFILE_LOG, TOPIC_RECORDS
 from millrace.sources.stores import BatchLog, KeyedTable
-from millrace.streaming.raw import rejects_log, subscribe, wire_log, without_copies
+from millrace.streaming.raw import read_now, rejects_log, subscribe, wire_log, without_copies
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, time_bounds
 from millrace.streaming.state import LatestValues
@@ -41,11 +41,11 @@ class PaidOrderJob:
         self._paid = paid_orders_log(spark, output)
 
     def process(self, batch: MicroBatch) -> None:
-        orders = batch.keep(topics.decode_orders(batch.rows))
-        payments = batch.keep(topics.decode_payments(batch.rows))
-        discounts = batch.keep(topics.decode_discounts(batch.rows))
-        self._rejects.append(batch.number, topics.rejected(orders, payments, discounts))
-        self.discounts.apply(batch.number, discounts.where("reason IS NULL"))
+        decoders = (topics.decode_orders, topics.decode_payments, topics.decode_discounts)
+        decoded = batch.keep(union_all([decode(batch.rows) for decode in decoders]))
+        orders, payments = topics.of_topic(decoded, topics.ORDERS), topics.of_topic(decoded, topics.PAYMENTS)
+        batch.write(self._rejects.append, topics.rejected(decoded))
+        self.discounts.apply(batch.number, topics.of_topic(decoded, topics.DISCOUNTS).where("reason IS NULL"))
 
         earliest, latest = time_bounds(batch.rows, margin=shop.PAYMENT_WINDOW)
         horizon = earliest - F.lit(shop.RETENTION)
@@ -54,15 +54,15 @@ class PaidOrderJob:
             self._price(batch, topics.accepted(orders), horizon).unionByName(successful, allowMissingColumns=True)
         )
         earlier = self._waiting.read(batch.number, lambda rows: rows.where(F.col("ts").between(earliest, latest)))
-        self._waiting.merge(batch.number, arrived, retain=lambda rows: rows.where(F.col("ts") >= horizon))
-        self._paid.append(batch.number, _new_pairs(arrived, earlier))
+        batch.write(self._waiting.merge, arrived, retain=lambda rows: rows.where(F.col("ts") >= horizon))
+        batch.write(self._paid.append, _new_pairs(arrived, earlier))
 
     def _price(self, batch: MicroBatch, orders: DataFrame, horizon: Column) -> DataFrame:
         changes = topics.decode_profiles(batch.rows).where("user_id IS NOT NULL")
         changes = changes.select("pos", "user_id", "profile", "ts")
         buyers = orders.select("user_id").distinct()
         known = self._profiles.read(batch.number, lambda rows: rows.join(buyers, "user_id", "left_semi"))
-        self._profiles.merge(batch.number, changes, retain=partial(_still_in_force, horizon=horizon))
+        batch.write(self._profiles.merge, changes, retain=partial(_still_in_force, horizon=horizon))
         profiled = shop.with_profile(
             orders.select("pos", "order_id", "user_id", "stated_user", "products", "amount", "ts"),
             changes.unionByName(batch.keep(known)),
@@ -106,7 +106,7 @@ def start_paid_orders(
     raw log and by default the input itself.
     """
     job = PaidOrderJob(spark, output, state)
-    history = TOPIC_RECORDS.read_at(spark, discount_history or records)
+    history = read_now(spark, discount_history or records, topics.DISCOUNTS)
     job.discounts.seed(topics.decode_discounts(history).where("reason IS NULL"))
     return run_batches(without_copies(subscribe(spark, records, pace, *SHOP_TOPICS)), job.process, state, pace)
 

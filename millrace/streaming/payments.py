@@ -10,7 +10,7 @@ from millrace.operators.joins import with_match_flag
 from millrace.sources.logs import PAYMENTS, USER_ORDERS
 from millrace.sources.stores import BATCH, DELETED, BatchLog, KeyedTable
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, merged_streams, run_batches, time_bounds
+from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, merged_streams, run_batches, run_into_log, time_bounds
 
 ORDER_COLUMNS = ["pos", "order_id", "user_id", "amount", "ts"]
 ORDER_SCHEMA = "pos long, order_id string, user_id string, amount double, ts timestamp"
@@ -31,7 +31,7 @@ def start_order_payment_pairs(
         PAYMENTS.stream(spark, payments, pace.max_files).withWatermark("ts", lateness),
     )
     log = pairs_log(spark, output)
-    return run_batches(pairs, lambda batch: log.append(batch.number, batch.rows), state, pace)
+    return run_into_log(pairs, log, state, pace)
 
 
 def stream_order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +76,10 @@ class UnpaidOrderWatch:
         now = F.when(F.col("paid"), "paid").when(is_due, "unpaid").otherwise("undecided")
         moved = batch.keep(judged.withColumn("now", now).where("now != was"))
 
-        self._paid.append(number, paid)
+        batch.write(self._paid.append, paid)
         for name, table in (("unpaid", self._unpaid), ("undecided", self._undecided)):
             changes = moved.where(f"'{name}' IN (was, now)")
-            table.merge(number, changes.selectExpr(*ORDER_COLUMNS, f"was = '{name}' AS {DELETED}"))
+            batch.write(table.merge, changes.selectExpr(*ORDER_COLUMNS, f"was = '{name}' AS {DELETED}"))
 
     def _advance_clock(self, number: int, payments: DataFrame) -> int | None:
         """The greatest time of any payment so far, in microseconds."""

@@ -26,12 +26,12 @@ def start_profile_upsert(
     """Merge profile changes, in whatever order they come, into the table of current profiles."""
     table = profile_table(spark, output)
     stream = PROFILE_LOG.stream(spark, profiles, pace.max_files)
-    return run_batches(stream, lambda batch: table.apply(batch.number, batch.rows), state, pace)
+    return run_batches(stream, lambda batch: batch.write(table.apply, batch.rows), state, pace)
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current profiles after merging in the stored profile log."""
-    run = replay(start_profile_upsert, [PROFILE_LOG.read(spark, data_dir)])
+    run = replay(start_profile_upsert, [PROFILE_LOG.read(spark, data_dir)], least_segments=3)
     return profile_table(spark, run.output).current().select("user_id", "profile", "pos", "ts")
 
 
@@ -49,7 +49,7 @@ def start_orders_with_profile(
         orders=USER_ORDERS.stream(spark, orders, pace.max_files).drop("products"),
         profiles=PROFILE_LOG.stream(spark, profiles, pace.max_files),
     )
-    return run_batches(stream, lambda batch: log.append(batch.number, _attach_profiles(batch, table)), state, pace)
+    return run_batches(stream, lambda batch: batch.write(log.append, _attach_profiles(batch, table)), state, pace)
 
 
 def stream_orders_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +74,11 @@ def start_live_discounts(
         profiled = batch.keep(_attach_profiles(batch, profiles_now))
         changes = batch.rows.where("log = 'discounts'").select("pos", "profile", "factor", "ts")
         versions = changes.unionByName(factors_now.stored_for(profiled, before=batch.number))
-        factors_now.apply(batch.number, changes)
+        batch.write(factors_now.apply, changes)
         priced = asof_join(profiled, batch.keep(versions), "profile", ["factor"], time="pos").selectExpr(
             "pos", "order_id", "user_id", "profile", "factor", "amount * factor AS amount"
         )
-        log.append(batch.number, priced)
+        batch.write(log.append, priced)
 
     stream = merged_streams(
         orders=USER_ORDERS.stream(spark, orders, pace.max_files).drop("products"),
@@ -99,5 +99,5 @@ def _attach_profiles(batch: MicroBatch, table: LatestValues) -> DataFrame:
     orders = batch.rows.where("log = 'orders'").select("pos", "order_id", "user_id", "amount", "ts")
     changes = batch.rows.where("log = 'profiles'").select("pos", "user_id", "profile", "ts")
     versions = changes.unionByName(table.stored_for(orders, before=batch.number))
-    table.apply(batch.number, changes)
+    batch.write(table.apply, changes)
     return shop.with_profile(orders, batch.keep(versions), time="pos")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import as_duration
-from millrace.sources import topics
+from millrace.sources import kafka, topics
 from millrace.sources.logs import TOPIC_RECORDS
 from millrace.sources.stores import BatchLog
 from millrace.streaming.runner import Pace
@@ -16,18 +16,27 @@ COPY_MEMORY = timedelta(days=7)
 
 
 def subscribe(spark: SparkSession, location: str, pace: Pace, *names: str) -> DataFrame:
-    """The records of the named topics, as a stream."""
+    """The records of the named topics as a stream, from a raw log or from ``kafka://`` brokers."""
+    if kafka.is_cluster(location):
+        return kafka.read_topics(spark.readStream, location, names)
     return topics.of_topic(TOPIC_RECORDS.stream(spark, location, pace.max_files), *names)
 
 
+def read_now(spark: SparkSession, location: str, *names: str) -> DataFrame:
+    """All that the named topics hold at this moment, with the positions that :func:`subscribe` gives."""
+    if kafka.is_cluster(location):
+        return kafka.read_topics(spark.read, location, names)
+    return topics.of_topic(TOPIC_RECORDS.read_at(spark, location), *names)
+
+
+def with_reading_time(records: DataFrame) -> DataFrame:
+    """Add ``read_at`` and a watermark on it. That bounds state by ``COPY_MEMORY``, yet makes no record late."""
+    return records.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", as_duration(COPY_MEMORY))
+
+
 def without_copies(records: DataFrame) -> DataFrame:
-    """Each ``pos`` once. The watermark runs on reading time, so state is bounded yet no record is ever late."""
-    return (
-        records.withColumn("read_at", F.current_timestamp())
-        .withWatermark("read_at", as_duration(COPY_MEMORY))
-        .dropDuplicatesWithinWatermark(["pos"])
-        .drop("read_at")
-    )
+    """Each ``pos`` of a stream once."""
+    return with_reading_time(records).dropDuplicatesWithinWatermark(["pos"]).drop("read_at")
 
 
 def wire_log(spark: SparkSession, output: str, topic: str, *extra_columns: str) -> BatchLog:

@@ -8,7 +8,7 @@ job catches up after each and stops, exactly as a scheduled run would, and the n
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources.files import FileSystem
@@ -16,7 +16,7 @@ from millrace.sources.scratch import new_folder
 from millrace.sources.segments import segment_number
 
 SEGMENTS_SETTING = "spark.millrace.replaySegments"
-DEFAULT_SEGMENTS = 3
+DEFAULT_SEGMENTS = 2
 # Small row groups let many tasks share a segment even if it has few files.
 ROW_GROUP_BYTES = 4 << 20
 
@@ -29,10 +29,17 @@ class Locations:
     state: str
 
 
-def replay(start: Callable[..., StreamingQuery], logs: Sequence[DataFrame], order: str = "pos") -> Locations:
+def catch_up(spark: SparkSession, start: Callable[..., StreamingQuery], inputs: Sequence[str], run: Locations) -> None:
+    """Start or resume a job, and wait until it has processed all that has arrived."""
+    start(spark, *inputs, run.output, run.state).awaitTermination()
+
+
+def replay(
+    start: Callable[..., StreamingQuery], logs: Sequence[DataFrame], order: str = "pos", least_segments: int = 1
+) -> Locations:
     """Feed ``logs`` in step, by column ``order``, to ``start(spark, *inputs, output, state)``."""
     spark = logs[0].sparkSession
-    segments = int(spark.conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS)))
+    segments = max(least_segments, int(spark.conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS))))
     run = Locations(output=new_folder(spark, "output"), state=new_folder(spark, "state"))
     staging = new_folder(spark, "replay")
     files = FileSystem(spark, staging)
@@ -48,7 +55,7 @@ def replay(start: Callable[..., StreamingQuery], logs: Sequence[DataFrame], orde
             for folder, inbox in zip(waiting, inboxes, strict=True):
                 if files.exists(f"{folder}/segment={number}"):
                     files.rename(f"{folder}/segment={number}", f"{inbox}/segment-{number}")
-            start(spark, *inboxes, run.output, run.state).awaitTermination()
+            catch_up(spark, start, inboxes, run)
     finally:
         files.remove(staging)
     return run

@@ -1,0 +1,72 @@
+"""Catching producers that give one sequence number to two different messages.
+
+Resequencing keeps the first arrival of a number and drops the rest. That is right for a resend, but
+silently loses a message if the number was reused.
+"""
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from millrace.operators.sequencing import numbered
+from millrace.sources.logs import FEED_MESSAGES
+from millrace.sources.stores import BATCH, BatchLog
+from millrace.streaming.raw import with_reading_time
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import CATCH_UP, Pace, run_into_log
+
+# State is kept per block of this many numbers, which bounds it and spreads a long sequence over tasks.
+BLOCK = 4096
+CONFLICT_SCHEMA = "stream_id long, seq long, pos long, first_pos long"
+STATE_SCHEMA = "seq array<long>, first_pos array<long>, first_message array<string>"
+
+
+def reused_numbers_log(spark: SparkSession, output: str) -> BatchLog:
+    return BatchLog(spark, f"{output}/reused_numbers", CONFLICT_SCHEMA)
+
+
+def start_reused_numbers(
+    spark: SparkSession, messages: str, output: str, state: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Append each message that differs from the first arrival of its number. Idle blocks are forgotten after a week."""
+    arrivals = numbered(FEED_MESSAGES.stream(spark, messages, pace.max_files)).selectExpr(
+        "stream_id", f"seq div {BLOCK} AS block", "seq", "pos", "format_string('%s %s %s', src, dst, hex(kind)) AS message"
+    )
+    conflicts = (
+        with_reading_time(arrivals)
+        .selectExpr("*", "unix_millis(read_at) AS read_millis")
+        .groupBy("stream_id", "block")
+        .applyInPandasWithState(
+            _conflict_finder(), CONFLICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+    return run_into_log(conflicts, reused_numbers_log(spark, output), state, pace)
+
+
+def stream_reused_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages that resequencing drops although they are no copy of the one that it keeps."""
+    run = replay(start_reused_numbers, [FEED_MESSAGES.read(spark, data_dir)])
+    return reused_numbers_log(spark, run.output).read().drop(BATCH)
+
+
+def _conflict_finder() -> Callable[..., Iterator[pd.DataFrame]]:
+    """The state function. Being nested, it is shipped by value, so executors need not have this package."""
+
+    def find_conflicts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        arrivals = pd.concat(chunks).sort_values("pos")
+        firsts = arrivals[["seq", "pos", "message"]].set_axis(["seq", "first_pos", "first_message"], axis=1)
+        if state.exists:
+            firsts = pd.concat([pd.DataFrame(dict(zip(firsts.columns, state.get, strict=True))), firsts])
+        firsts = firsts.drop_duplicates("seq")
+        state.update(tuple(firsts[column].tolist() for column in firsts.columns))
+        state.setTimeoutTimestamp(int(arrivals["read_millis"].max()))
+        compared = arrivals.merge(firsts, on="seq")
+        yield compared.loc[compared["message"] != compared["first_message"], ["stream_id", "seq", "pos", "first_pos"]]
+
+    return find_conflicts

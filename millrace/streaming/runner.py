@@ -1,16 +1,23 @@
 """Starting a streaming query that hands its micro-batches to a function."""
 
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import as_duration, micros
+from millrace.operators.changelog import union_all
 from millrace.session import overriding
+from millrace.sources.scratch import Workspace
+from millrace.sources.stores import BatchLog
+
+PARALLEL_WRITES = 8
 
 # Applied to a query unless the session sets them itself. RocksDB keeps state off the heap. No job
 # emits anything on a watermark alone, so expired state can wait for the next batch with data.
@@ -38,33 +45,69 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@dataclass(frozen=True)
 class MicroBatch:
     """The ``rows`` of one micro-batch. A retry has the same ``number`` and the same rows."""
 
-    number: int
-    rows: DataFrame
-    _cleanup: ExitStack
+    def __init__(self, number: int, rows: DataFrame, work: Workspace, threads: ThreadPoolExecutor):
+        self.number = number
+        self.rows = rows
+        self._work = work
+        self._threads = threads
+        self._writes: list[Future] = []
 
     def keep(self, result: DataFrame) -> DataFrame:
-        """Cache a result that feeds several outputs, until the batch ends."""
-        self._cleanup.callback(result.unpersist)
-        return result.persist()
+        """Compute a result that feeds several steps, and hold it in the shared folder until the batch ends."""
+        return self._work.save(result)
 
+    def write(self, store: Callable[..., None], rows: DataFrame, **options) -> None:
+        """Start ``store(number, rows)`` in the background.
 
-def run_batches(
-    stream: DataFrame, process: Callable[[MicroBatch], None], state: str, pace: Pace, mode: str = "append"
-) -> StreamingQuery:
+        Outputs can be written side by side, since a batch reads only what earlier batches stored.
+        """
+        in_this_job_group = inheritable_thread_target(rows.sparkSession)(store)
+        self._writes.append(self._threads.submit(in_this_job_group, self.number, rows, **options))
+
+    def wait(self) -> None:
+        """Block until all writes begun so far are done, and raise the first failure among them."""
+        for write in self._writes:
+            write.result()
+
+
+def run_batches(stream: DataFrame, process: Callable[[MicroBatch], None], state: str, pace: Pace) -> StreamingQuery:
     """Start a query that calls ``process`` for every micro-batch and checkpoints under ``state``."""
 
     def handle(rows: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for stateful queries; the batch work here needs it.
-        with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}), ExitStack() as cleanup:
+        spark = rows.sparkSession
+        with ExitStack() as cleanup:
+            # Spark turns adaptive execution off for stateful queries; the batch work here needs it.
+            cleanup.enter_context(overriding(spark, {"spark.sql.adaptive.enabled": "true"}))
             cleanup.callback(rows.unpersist)
             # Upstream state commits only if the whole batch is read, even by a retry with nothing left to write.
-            rows.persist().count()
-            process(MicroBatch(number, rows, cleanup))
+            if rows.persist().count() > 0:
+                work = cleanup.enter_context(Workspace(spark))
+                batch = MicroBatch(number, rows, work, cleanup.enter_context(ThreadPoolExecutor(PARALLEL_WRITES)))
+                process(batch)
+                batch.wait()
+
+    return _start(stream, handle, "append", state, pace)
 
+
+def run_into_log(stream: DataFrame, log: BatchLog, state: str, pace: Pace, mode: str = "append") -> StreamingQuery:
+    """Start a query that appends each micro-batch to ``log`` exactly once; also works in update mode."""
+
+    def handle(rows: DataFrame, number: int) -> None:
+        if log.holds(number):
+            # The retried batch must still be computed, for the state store to commit it.
+            rows.write.format("noop").mode("append").save()
+        else:
+            log.append(number, rows)
+
+    return _start(stream, handle, mode, state, pace)
+
+
+def _start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str, state: str, pace: Pace
+) -> StreamingQuery:
     spark = stream.sparkSession
     trigger = {"processingTime": as_duration(pace.interval)} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state}/checkpoint")
@@ -75,10 +118,7 @@ def run_batches(
 
 def merged_streams(**streams: DataFrame) -> DataFrame:
     """Several streams as one, with each row's origin in column ``log``."""
-    first, *others = [stream.withColumn("log", F.lit(name)) for name, stream in streams.items()]
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    return union_all(stream.withColumn("log", F.lit(name)) for name, stream in streams.items())
 
 
 def time_bounds(rows: DataFrame, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:

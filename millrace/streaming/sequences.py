@@ -28,10 +28,10 @@ def start_resequence(
     log, rejects = ordered_log(spark, output), rejects_log(spark, output)
 
     def process(batch: MicroBatch) -> None:
-        rejects.append(batch.number, topics.rejected(batch.rows))
+        batch.write(rejects.append, topics.rejected(batch.rows))
         usable = batch.rows.where("reason IS NULL").drop("topic", "reason")
         released = resequencer.release(batch, resequencer.with_awaited(batch, usable))
-        log.append(batch.number, released.drop("release_pos").orderBy("partition_no", "seq"))
+        batch.write(log.append, released.drop("release_pos").orderBy("partition_no", "seq"))
 
     messages = topics.number_messages(subscribe(spark, records, pace, topics.MESSAGES))
     return run_batches(topics.require_number(messages, least=1), process, state, pace)
@@ -61,8 +61,8 @@ def start_sequence_branches(
         arrivals = resequencer.with_awaited(batch, batch.rows)
         released = resequencer.release(batch, arrivals.select("stream_id", "seq", "pos", "awaited"))
         tagged = batch.keep(with_expected_number(arrivals, released, "stream_id", F.col("awaited")).drop("awaited"))
-        in_order.append(batch.number, tagged.where("seq = expected"))
-        out_of_order.append(batch.number, tagged.where("seq IS DISTINCT FROM expected"))
+        batch.write(in_order.append, tagged.where("seq = expected"))
+        batch.write(out_of_order.append, tagged.where("seq IS DISTINCT FROM expected"))
 
     return run_batches(FEED_MESSAGES.stream(spark, messages, pace.max_files), process, state, pace)
 

@@ -77,8 +77,8 @@ class Resequencer:
 
         parked = pending.where("is_new").select(*woken.columns).drop("awaited")
         gone = woken.join(pending, "pos", "left_anti").select(*self._identity, F.lit(True).alias(DELETED))
-        self.held.merge(batch.number, parked.unionByName(gone, allowMissingColumns=True))
-        self.awaited.merge(batch.number, released.groupBy(self._sequence).agg(F.expr("max(seq) + 1 AS awaited")))
+        batch.write(self.held.merge, parked.unionByName(gone, allowMissingColumns=True))
+        batch.write(self.awaited.merge, released.groupBy(self._sequence).agg(F.expr("max(seq) + 1 AS awaited")))
         return released.select(*arrivals.columns, "release_pos").drop("awaited")
 
 
@@ -95,5 +95,5 @@ class LiveFeeds:
         senders = messages.where(IS_UPDATE).selectExpr("src AS followee").distinct()
         followers = self.pairs.read(batch.number, narrow=lambda rows: lookup(rows, senders, ["followee"], "follower"))
         changes = final_states(follow_changes(messages, keep=order), order)
-        self.pairs.merge(batch.number, changes.selectExpr(*PAIR, f"NOT follows AS {DELETED}"))
+        batch.write(self.pairs.merge, changes.selectExpr(*PAIR, f"NOT follows AS {DELETED}"))
         return deliver(messages, order, carry, batch.keep(followers))

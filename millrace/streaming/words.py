@@ -12,7 +12,7 @@ from millrace.sources.logs import TOPIC_RECORDS
 from millrace.sources.stores import BATCH
 from millrace.streaming.raw import subscribe, wire_log, without_copies
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import CATCH_UP, Pace, run_batches
+from millrace.streaming.runner import CATCH_UP, Pace, run_into_log
 
 
 def start_word_count(
@@ -23,7 +23,7 @@ def start_word_count(
     counts = lines.select(F.explode(words("text")).alias("word")).groupBy("word").count()
     encoded = counts.select(encode_text("word").alias("record_key"), encode_long("count").alias("record_value"))
     log = wire_log(spark, output, topics.WORD_COUNT_OUTPUT)
-    return run_batches(encoded, lambda batch: log.append(batch.number, batch.rows), state, pace, mode="update")
+    return run_into_log(encoded, log, state, pace, mode="update")
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
