@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "start" and len(options.input) != len(inputs := _inputs_of(LIVE_JOBS[options.job])):
         parser.error(f"{options.job} takes these inputs: {' '.join(inputs)}")
-    spark = build_session(f"millrace {options.job}")
+    spark = SparkSession.getActiveSession() or build_session(f"millrace {options.job}")
     try:
         options.action(spark, options)
     finally:

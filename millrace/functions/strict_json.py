@@ -1,15 +1,14 @@
 """JSON parsing without Spark's leniency.
 
 ``from_json`` ignores trailing garbage and turns numbers into strings. Here a text must be exactly
-one standard JSON value, and a field must already have the JSON type that is asked for. Fields are
-parsed as variants, which remember that type.
+one standard JSON value, and a member must already have the JSON type that is asked for.
 
-That exactness costs two parses and a type check per field. Most records are *plain*, though: just
-the expected fields, in the expected order. One regular expression proves such a record well-formed,
-after which the ordinary parser is safe, so the decoders take the strict way only for the remainder.
+That exactness costs several parses. Most records are *plain*, though: just the expected members, in
+the expected order. One regular expression proves such a record well-formed, after which the
+ordinary parser is safe, so the decoders take the strict way only for the remainder.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,34 +18,78 @@ STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 # Pieces of the JSON grammar. Possessive quantifiers keep matching linear and free of recursion.
 SPACE = r"[ \t\r\n]*+"
-QUOTED = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+'
+QUOTED = f'"{STRING_BODY}"'
+# Eighteen digits always fit 64 bits; longer numbers take the strict way.
+SHORT_INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
+
+# No JSON value starts with this character.
+MARK = "_"
+
+
+def parse(text: Column, schema: str) -> Column:
+    """The first JSON value of a text. Of a member given twice, a struct keeps the last."""
+    return F.from_json(text, schema, STANDARD_ONLY)
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one standard JSON value.
+
+    The text is read as the first element of an array whose second is the text's own digest. The
+    parser finds the digest there only if one complete value, and nothing else, came before it.
+    """
+    digest = F.md5(text)
+    elements = parse(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
+    return F.coalesce(F.get(elements, 1) == digest, F.lit(False))
+
+
+def mark_strings(text: Column) -> Column:
+    """Start every string of a JSON text, member names included, with ``MARK``.
+
+    Asked for a string, Spark gives the content of a JSON string but the source of any other value.
+    The mark tells the two apart, so the resulting *tokens* still know their JSON type.
+    """
+    return F.regexp_replace(text, f'"({STRING_BODY})"', f'"{MARK}$1"')
+
+
+def member_tokens(marked: Column, names: Collection[str]) -> Column:
+    """A struct with the token of each named member of a marked object; null where it is missing or null."""
+    tokens = parse(marked, ", ".join(f"{MARK}{name} string" for name in names))
+    return tokens.cast(f"struct<{', '.join(f'`{name}` string' for name in names)}>")
+
+
+def unmarked(token: Column) -> Column:
+    """The content of a string token; null for any other."""
+    return F.when(token.startswith(MARK), F.substr(token, F.lit(2)))
+
+
+def _as_integer(token: Column) -> Column:
+    return F.when(token.rlike(r"\A-?[0-9]+\z"), token.try_cast("long"))
+
+
+def _as_number(token: Column) -> Column:
+    # The parser hands back a number beyond the range of doubles as Infinity in quotes.
+    return F.btrim(token, F.lit('"')).try_cast("double")
+
+
+def _as_strings(token: Column) -> Column:
+    elements = F.transform(parse(token, "array<string>"), unmarked)
+    return F.when(F.forall(elements, F.isnotnull), elements)
 
 
 @dataclass(frozen=True)
 class JsonType:
-    """A JSON type that a field must have, and the Spark type that it becomes."""
+    """A JSON type that a member must have. ``from_token`` gives null for a token of any other type."""
 
     spark_type: str
-    variant_schemas: str
     plain_pattern: str
-
-    def from_variant(self, value: Column) -> Column:
-        """The field's value, or null if it is missing, null or of another JSON type."""
-        typed = value.try_cast(self.spark_type)
-        fits = F.schema_of_variant(value).rlike(f"^(?:{self.variant_schemas})$")
-        if self.spark_type.startswith("array"):
-            # Sorting puts a null element first.
-            fits &= (F.size(typed) == 0) | F.get(F.sort_array(typed), 0).isNotNull()
-        return F.when(fits, typed)
+    from_token: Callable[[Column], Column]
 
 
-STRING = JsonType("string", "STRING", QUOTED)
-# Eighteen digits always fit 64 bits; longer integers take the strict way.
-INTEGER = JsonType("long", "BIGINT", "-?(?:0|[1-9][0-9]{0,17})")
-NUMBER = JsonType("double", "BIGINT|DOUBLE|DECIMAL.*", rf"{INTEGER.plain_pattern}(?:\.[0-9]{{1,30}})?")
-STRING_LIST = JsonType(
-    "array<string>", "ARRAY<STRING>|ARRAY<VOID>", rf"\[{SPACE}(?:{QUOTED}(?:{SPACE},{SPACE}{QUOTED})*+)?{SPACE}\]"
-)
+STRING = JsonType("string", QUOTED, unmarked)
+INTEGER = JsonType("long", SHORT_INTEGER, _as_integer)
+NUMBER = JsonType("double", rf"{SHORT_INTEGER}(?:\.[0-9]{{1,30}})?", _as_number)
+STRING_LIST = JsonType("array<string>", rf"\[{SPACE}(?:{QUOTED}(?:{SPACE},{SPACE}{QUOTED})*+)?{SPACE}\]", _as_strings)
 
 
 def object_pattern(members: Mapping[str, str]) -> str:
@@ -57,19 +100,3 @@ def object_pattern(members: Mapping[str, str]) -> str:
 
 def whole_text(pattern: str) -> str:
     return rf"\A{SPACE}(?:{pattern}){SPACE}\z"
-
-
-def parse(text: Column, schema: str) -> Column:
-    """The first JSON value of a text. Of a member given twice, a struct keeps the last."""
-    return F.from_json(text, schema, STANDARD_ONLY)
-
-
-def is_json(text: Column) -> Column:
-    """Whether a text is exactly one standard JSON value.
-
-    The text is read as the first element of an array whose second is the text's own digest. The
-    parser finds the digest there only if one complete value, and nothing else, came before it.
-    """
-    digest = F.md5(text)
-    elements = parse(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
-    return F.coalesce(F.get(elements, 1) == digest, F.lit(False))

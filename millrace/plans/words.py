@@ -120,7 +120,10 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n"))
     )
-    summary = sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS n_total")
+    # Spark cannot combine no sketches at all, which a global aggregate would ask of an empty partition.
+    summary = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("n_total")
+    )
     return (
         summary.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n_estimate)", "n_total")
         .where(f"n_estimate >= 0.75D * n_total / {one_in}")

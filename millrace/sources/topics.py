@@ -110,28 +110,25 @@ def require_number(messages: DataFrame, least: int | None = None) -> DataFrame:
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """Adds ``seq``, ``kind``, ``src`` and ``dst``. ``reason`` judges the value only."""
-    pattern = "|".join(
+    forms = [
         strict_json.object_pattern({kind: strict_json.object_pattern(dict.fromkeys(ids, INTEGER.plain_pattern))})
         for kind, ids in MESSAGE_IDS.items()
+    ]
+    # A map keeps every member of the wrapper, also unknown and repeated ones.
+    wrapper = strict_json.parse(strict_json.mark_strings(F.col("_irregular")), "map<string, string>")
+    only_name = F.expr("IF(size(array_distinct(map_keys(_wrapper))) = 1, map_keys(_wrapper)[0], NULL)")
+    body = strict_json.member_tokens(F.expr("try_element_at(map_values(_wrapper), -1)"), ["user", "from", "to"])
+    tokenised = (
+        _split_by_form(number_messages(records), "|".join(forms))
+        .withColumn("_wrapper", wrapper)
+        .withColumns({"_kind": strict_json.unmarked(only_name), "_tokens": body})
     )
-    names = F.array_distinct(F.map_keys("_parsed"))
-    kind = F.when(F.size(names) == 1, F.get(names, 0))
-    body = F.try_element_at(F.map_values("_parsed"), F.lit(-1))
-    has_dst = kind.isin("Follow", "Unfollow")
-    dst = F.when(has_dst, INTEGER.from_variant(body["to"]))
-    parsed = {
-        "kind": kind,
-        "src": INTEGER.from_variant(F.when(kind == "Connect", body["user"]).otherwise(body["from"])),
-        "dst": dst,
+    strict = {
+        "kind": F.col("_kind"),
+        "src": INTEGER.from_token(F.expr("IF(_kind = 'Connect', _tokens.`user`, _tokens.`from`)")),
+        "dst": INTEGER.from_token(F.expr("IF(_kind IN ('Follow', 'Unfollow'), _tokens.`to`, NULL)")),
     }
-    return _decode(
-        number_messages(records),
-        strict_json.whole_text(pattern),
-        plain_message(F.col("_plain_text")),
-        "map<string, struct<user: variant, from: variant, to: variant>>",
-        parsed,
-        complete=IS_MESSAGE,
-    )
+    return _combine(tokenised, plain_message(F.col("_plain_text")), strict, complete=IS_MESSAGE)
 
 
 def plain_message(text: Column) -> Column:
@@ -160,49 +157,40 @@ def order_json() -> Column:
 
 
 def _decode_object(records: DataFrame, key: str, fields: Mapping[str, tuple[str, JsonType]]) -> DataFrame:
-    members = {member: json_type.plain_pattern for member, (_, json_type) in fields.items()}
-    pattern = strict_json.whole_text(strict_json.object_pattern(members))
-    typed = ", ".join(f"{member} {json_type.spark_type}" for member, (_, json_type) in fields.items())
-    names = ", ".join(f"{column} {json_type.spark_type}" for column, json_type in fields.values())
-    parsed = {column: each.from_variant(F.col(f"_parsed.{member}")) for member, (column, each) in fields.items()}
-    decoded = _decode(
-        records,
-        pattern,
-        plain=strict_json.parse(F.col("_plain_text"), typed).cast(f"struct<{names}>"),
-        schema=", ".join(f"{member} variant" for member in fields),
-        parsed=parsed,
-        complete=" AND ".join(f"{column} IS NOT NULL" for column in parsed),
-    )
-    return decoded.withColumn(key, decode_text("record_key"))
-
-
-def _decode(
-    records: DataFrame, pattern: str, plain: Column, schema: str, parsed: Mapping[str, Column], complete: str
-) -> DataFrame:
-    """Decode the values that match ``pattern`` with ``plain``, a struct computed from ``_plain_text``.
-
-    The others are parsed to ``schema`` and decoded with the ``parsed`` expressions, which read
-    ``_parsed``; they are well-formed if the resulting columns satisfy ``complete``.
-    """
-    irregular = F.col("_irregular")
-    outcome = F.struct(
-        irregular.isNull().alias("_is_plain"),
-        strict_json.is_json(irregular).alias("_is_json"),
-        *[value.alias(column) for column, value in parsed.items()],
-    )
-    reason = F.expr(
-        f"CASE WHEN _is_plain THEN NULL WHEN NOT _is_json THEN '{NOT_JSON}' "
-        f"WHEN ({complete}) IS NOT TRUE THEN '{WRONG_SHAPE}' END"
-    )
-    fields = {name: F.expr(f"IF(reason IS NULL, coalesce(_plain.{name}, {name}), NULL)") for name in parsed}
+    pattern = strict_json.object_pattern({member: each.plain_pattern for member, (_, each) in fields.items()})
+    members = ", ".join(f"`{member}` {each.spark_type}" for member, (_, each) in fields.items())
+    columns = ", ".join(f"{column} {each.spark_type}" for column, each in fields.values())
+    plain = strict_json.parse(F.col("_plain_text"), members).cast(f"struct<{columns}>")
+
+    tokens = strict_json.member_tokens(strict_json.mark_strings(F.col("_irregular")), fields)
+    strict = {column: each.from_token(F.col(f"_tokens.{member}")) for member, (column, each) in fields.items()}
+    tokenised = _split_by_form(records, pattern).withColumn("_tokens", tokens)
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in strict)
+    return _combine(tokenised, plain, strict, complete).withColumn(key, decode_text("record_key"))
+
+
+def _split_by_form(records: DataFrame, pattern: str) -> DataFrame:
+    """Put each value's text in ``_plain_text`` if it matches ``pattern``, else in ``_irregular``."""
     return (
         records.withColumn("_text", decode_text("record_value"))
-        .withColumn("_irregular", F.when(~F.col("_text").rlike(pattern), F.col("_text")))
-        .withColumn("_parsed", strict_json.parse(irregular, schema))
-        # A generator stops later filters from being pushed down with a copy of the checks in each.
-        .select("*", F.inline(F.array(outcome)))
-        .withColumns({"reason": reason, "_plain_text": F.expr("IF(_is_plain, _text, NULL)")})
-        .withColumn("_plain", plain)
-        .withColumns(fields)
-        .drop("_text", "_irregular", "_parsed", "_is_plain", "_is_json", "_plain_text", "_plain")
+        .withColumn("_is_plain", F.col("_text").rlike(strict_json.whole_text(pattern)))
+        .selectExpr(*records.columns, "IF(_is_plain, _text, NULL) AS _plain_text", "IF(_is_plain, NULL, _text) AS _irregular")
+    )
+
+
+def _combine(records: DataFrame, plain: Column, strict: Mapping[str, Column], complete: str) -> DataFrame:
+    """Take the typed columns from struct ``plain``, or from ``strict`` if those satisfy ``complete``."""
+    checked = F.struct(
+        strict_json.is_json(F.col("_irregular")).alias("_is_json"),
+        *[value.alias(column) for column, value in strict.items()],
+    )
+    reason = f"""CASE WHEN _irregular IS NULL THEN NULL
+                      WHEN NOT _is_json THEN '{NOT_JSON}'
+                      WHEN ({complete}) IS NOT TRUE THEN '{WRONG_SHAPE}' END"""
+    # The generator stops later filters from being pushed down with a copy of the checks in each.
+    decoded = (
+        records.select("*", F.inline(F.array(checked)))
+        .withColumns({"reason": F.expr(reason), "_plain": plain})
+        .withColumns({name: F.expr(f"IF(reason IS NULL, coalesce(_plain.{name}, {name}), NULL)") for name in strict})
     )
+    return decoded.drop(*[column for column in decoded.columns if column.startswith("_")])

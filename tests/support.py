@@ -15,6 +15,7 @@ from millrace.sources.logs import Log
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
 ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "long": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
@@ -43,7 +44,9 @@ def append_to_log(data_dir: Path, log: Log, rows: Iterable[tuple]) -> str:
     """Add one file to a log of a data folder, and return the log's location."""
     folder = Path(log.location(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(log.schema, rows), folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    hidden = folder / ".writing"
+    pq.write_table(as_table(log.schema, rows), hidden)
+    hidden.rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
     return str(folder)
 
 
