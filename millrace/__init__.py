@@ -1,3 +1 @@
 """Batch and streaming Spark jobs over keyed event logs."""
-
-__version__ = "0.1.0"

@@ -22,7 +22,6 @@ from millrace.streaming import orders as live_orders
 from millrace.streaming import paid_orders as live_paid_orders
 from millrace.streaming import payments as live_payments
 from millrace.streaming import pricing as live_pricing
-from millrace.streaming import reused_numbers as live_reused_numbers
 from millrace.streaming import sequences as live_sequences
 from millrace.streaming import words as live_words
 
@@ -78,6 +77,7 @@ JOBS = {
         sequences.sequence_gaps,
         sequences.sequence_backlog,
         sequences.reorder_impact,
+        sequences.reused_numbers,
         topics.decode_messages,
         topics.decode_orders,
         topics.rejected_records,
@@ -106,7 +106,6 @@ JOBS = {
         live_pricing.stream_profile_upsert,
         live_pricing.stream_orders_with_profile,
         live_pricing.stream_live_discounts,
-        live_reused_numbers.stream_reused_numbers,
         live_sequences.resequence_app,
         live_sequences.stream_sequence_branches,
         live_words.word_count_app,
@@ -133,7 +132,6 @@ LIVE_JOBS = {
         live_pricing.start_profile_upsert,
         live_pricing.start_orders_with_profile,
         live_pricing.start_live_discounts,
-        live_reused_numbers.start_reused_numbers,
         live_sequences.start_resequence,
         live_sequences.start_sequence_branches,
         live_words.start_word_count,

@@ -50,8 +50,6 @@ def _compose(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Chain the parts' effects, each an array that gives the end state for every start state."""
     chained = """aggregate(slice(_parts._effect, 2, size(_parts)), _parts[0]._effect,
                            (so_far, effect) -> transform(so_far, state -> effect[state])) AS _effect"""
-    return (
-        parts.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(order, "_effect"))).alias("_parts"), F.expr("sum(n_events) AS n_events"))
-        .selectExpr(*keys, chained, "n_events")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(order, "_effect"))).alias("_parts")
+    gathered = parts.groupBy(*keys).agg(in_order, F.sum("n_events").alias("n_events"))
+    return gathered.selectExpr(*keys, chained, "n_events")

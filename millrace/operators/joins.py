@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from millrace.functions.times import period_number
 from millrace.operators.scans import Span, nearest, scan
 
+# Longer periods copy fewer rows into a second one, but compare more rows of a busy key in vain.
+TOLERANCES_PER_PERIOD = 12
+
 
 def asof_join(
     events: DataFrame,
@@ -70,10 +73,10 @@ def interval_join(
     """Pair rows of equal key whose times are at most ``tolerance`` apart, either side first.
 
     The join key includes a time period, which spreads a hot key over tasks and keeps the number of
-    comparisons close to the number of pairs. Each ``right`` row is sent to the two periods that
-    its window touches, so put the narrower table there. Also joins two watermarked streams.
+    comparisons in proportion to the number of pairs. Each ``right`` row is sent to the one or two
+    periods that its window touches, so put the narrower table there. Also joins watermarked streams.
     """
-    reach, period = F.lit(tolerance), max(2 * tolerance, timedelta(seconds=1))
+    reach, period = F.lit(tolerance), max(TOLERANCES_PER_PERIOD * tolerance, timedelta(seconds=1))
     at_left, at_right = F.col(left_time), F.col(right_time)
     touched = F.sequence(period_number(at_right - reach, period), period_number(at_right + reach, period))
     return (

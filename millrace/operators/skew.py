@@ -29,6 +29,11 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 BROADCAST_BYTES_SETTING = "spark.millrace.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+# An input of at most this many bytes per row of a slice is not worth sampling.
+SMALL_BYTES_PER_ROW = 100
+# A table is measured row by row unless it would fit a broadcast even if it unpacked to this many times its size.
+ASSUMED_COMPRESSION = 32
+
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 32
 EXPANDED_PER_SLICE = 2000
@@ -107,6 +112,11 @@ class HotKeys:
         return rows.join(F.broadcast(self.cuts), same_key, how)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all of ``rows`` would suit one task, judging by the size of their input. Runs no job."""
+    return _estimated_bytes(rows) <= _min_slice_rows(rows) * SMALL_BYTES_PER_ROW
+
+
 def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
@@ -119,8 +129,10 @@ def find_hot_keys(
     If the keys only come out of a costly step, pass it as ``expand`` and it runs on few of the rows.
     With no keys the whole input is one group, which is always cut.
     """
+    if keys and not expand and is_small(rows):
+        return HotKeys(keys, order)
     spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
+    least = _min_slice_rows(rows) if keys else 1
     share = min(1.0, EXPANDED_PER_SLICE / least) if expand else 1.0
     if expand:
         rows = expand(rows.sample(share, seed=1))
@@ -151,6 +163,8 @@ def find_hot_keys(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of scalar columns is small enough to copy to every executor, by measuring it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if _estimated_bytes(table) * ASSUMED_COMPRESSION <= limit:
+        return True
     lengths = [
         f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")
     ]
@@ -187,3 +201,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def _min_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It follows from file and cache sizes, and is huge where unknown."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

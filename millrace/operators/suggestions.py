@@ -13,15 +13,17 @@ from millrace.operators.rankings import ranking_heads, top_per_key
 from millrace.operators.skew import find_hot_keys, lookup
 from millrace.sources.scratch import materialize
 
-# A vertex is worth treating as a hub if it has this many two-hop paths per edge.
-HUB_PATHS_PER_EDGE = 100
+# A vertex is a hub if this many rows of the two-hop join would fall to it, unless it follows so few
+# that salting its followers is enough.
+HUB_PATHS = 100_000
+HUB_FOLLOWEES = 64
 # Sets of hubs are bits of a long. Paths through any further hubs are listed like all others.
 MAX_HUBS = 63
 
 
-def suggest(edges: DataFrame, count: int, hub_paths_per_edge: float = HUB_PATHS_PER_EDGE) -> DataFrame:
+def suggest(edges: DataFrame, count: int) -> DataFrame:
     """Each ``user_id``'s best candidates by ``n_via``, the number of their followees who follow the candidate."""
-    hubs = _find_hubs(edges, hub_paths_per_edge)
+    hubs = _find_hubs(edges)
     first_hops = edges.where(~F.col("dst").isin(hubs)).selectExpr("src AS user_id", "dst AS via")
     second_hops = edges.where(~F.col("src").isin(hubs)).selectExpr("src AS via", "dst AS candidate")
     paths = (
@@ -33,12 +35,12 @@ def suggest(edges: DataFrame, count: int, hub_paths_per_edge: float = HUB_PATHS_
     return top_per_key(scored, ["user_id"], [F.desc("n_via"), "candidate"], count)
 
 
-def _find_hubs(edges: DataFrame, paths_per_edge: float) -> list[int]:
+def _find_hubs(edges: DataFrame) -> list[int]:
     heaviest = (
         edges.selectExpr("stack(2, src, 1, dst, 0) AS (vertex, leaving)")
         .groupBy("vertex")
-        .agg(F.expr("double(sum(leaving)) * sum(1 - leaving) AS paths"), F.count("*").alias("edges"))
-        .where(f"paths > {paths_per_edge} * edges")
+        .agg(F.expr("double(sum(leaving)) * (1 + sum(1 - leaving)) AS paths"), F.expr("sum(leaving) AS followees"))
+        .where(f"paths > {HUB_PATHS} AND followees > {HUB_FOLLOWEES}")
         .orderBy(F.desc("paths"), "vertex")
     )
     return [row.vertex for row in heaviest.take(MAX_HUBS)]

@@ -97,6 +97,17 @@ def sequence_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reused_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that resequencing loses: they repeat a number, but are no copy of its first arrival."""
+    messages = numbered(FEED_MESSAGES.read(spark, data_dir))
+    content = "struct(kind, src, dst)"
+    return (
+        scan(messages, ["stream_id", "seq"], ["pos"], first=lowest(F.expr(f"struct(pos, {content} AS content)")))
+        .where(f"first.content != {content}")
+        .selectExpr("stream_id", "seq", "pos", "first.pos AS first_pos", *PAYLOAD)
+    )
+
+
 def reorder_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower pairs that end up differently in arrival order and in restored order."""
     messages = FEED_MESSAGES.read(spark, data_dir).drop("ts")

@@ -41,6 +41,12 @@ SELECT m.stream_id, count(*) AS n_rows, count(*) FILTER (released) AS n_released
 FROM feed_messages m LEFT JOIN winners w ON w.pos = m.pos GROUP BY m.stream_id
 """
 
+REUSED_NUMBERS = f"""
+SELECT stream_id, seq, m.pos, w.pos AS first_pos, m.kind, m.src, m.dst, m.ts
+FROM feed_messages m JOIN ({_WINNERS}) w USING (stream_id, seq)
+WHERE (m.kind, m.src, m.dst) IS DISTINCT FROM (w.kind, w.src, w.dst)
+"""
+
 REORDER_IMPACT = f"""
 WITH arrived AS (
   SELECT dst, src, last(kind ORDER BY pos) = 'Follow' AS follows FROM feed_messages

@@ -10,7 +10,7 @@ from millrace.operators.scans import row_count, scan
 from millrace.operators.skew import find_hot_keys, use_all_cores
 from millrace.sources.logs import DOCUMENTS, TEXT_LINES
 from millrace.sources.scratch import output_folder
-from millrace.sources.segments import segment_number
+from millrace.sources.segments import segment_filters
 from millrace.sources.stores import KeyedTable
 
 # A frequent-items sketch of m counters is off by at most 3.5 / m of its input. This many counters
@@ -83,9 +83,8 @@ def word_count_increments(
     """Bring the stored word counts up to date with the text log, in several loads, and return them."""
     lines = TEXT_LINES.read(spark, data_dir)
     table = WordCountTable(spark, f"{output_folder(spark, output)}/word_counts")
-    load_of_line = segment_number(lines, "pos", loads)
-    for load in range(loads):
-        table.add_load(lines.where(load_of_line == load))
+    for in_load in segment_filters(lines, "pos", loads):
+        table.add_load(lines.where(in_load))
     return table.read()
 
 

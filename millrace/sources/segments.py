@@ -1,18 +1,22 @@
 """Cutting a stored log into consecutive segments of about equal size."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The cuts need not be exact: any cut gives the same results.
+CUT_ACCURACY = 100
 
-def segment_number(log: DataFrame, order: str, segments: int) -> Column:
-    """An expression from 0 to ``segments - 1`` that rises with column ``order``; ties stay together."""
-    shares = [index / segments for index in range(1, segments)]
+
+def segment_filters(log: DataFrame, order: str, segments: int) -> list[Column]:
+    """Conditions that part all possible values of column ``order`` into ascending ranges; ties stay together."""
     is_time = dict(log.dtypes)[order] == "timestamp"
-    place = F.unix_micros(order) if is_time else F.col(order)
-    ends = log.agg(F.percentile_approx(place, shares, 100)).first()[0] if shares else None
-    if not ends:
-        return F.lit(0)
-    number = F.when(place <= ends[0], 0)
-    for index, end in enumerate(ends[1:], start=1):
-        number = number.when(place <= end, index)
-    return number.otherwise(len(ends))
+    shares = [index / segments for index in range(1, segments)]
+    if not shares:
+        return [F.lit(True)]
+    # Times travel as microseconds, which Python's local time cannot distort.
+    cuts = log.agg(F.percentile_approx(F.unix_micros(order) if is_time else order, shares, CUT_ACCURACY)).first()[0]
+    ends = [F.timestamp_micros(F.lit(cut)) if is_time else F.lit(cut) for cut in cuts or [0] * len(shares)]
+    place = F.col(order)
+    return [place <= ends[0], *[(place > start) & (place <= end) for start, end in pairwise(ends)], place > ends[-1]]

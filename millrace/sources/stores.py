@@ -8,9 +8,9 @@ written again.
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.operators.changelog import latest_per_key
+from millrace.operators.skew import lookup
 from millrace.sources.files import FileSystem
 
 BATCH = "batch"
@@ -122,9 +122,18 @@ class KeyedTable:
             versions = latest_per_key(versions, self.keys, [BATCH])
         return versions.where(f"{DELETED} IS NOT TRUE").drop(BATCH, DELETED)
 
-    def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The live rows whose key occurs in ``keys``."""
-        return self.read(before, narrow=lambda rows: rows.join(keys, self.keys, "left_semi"))
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The live rows that agree with a row of ``wanted`` in the key columns that it has.
+
+        With only part of the key, one value can match a great many rows, so the join is skew-safe.
+        """
+        given = [key for key in self.keys if key in wanted.columns]
+        rest = [key for key in self.keys if key not in given]
+        if not any(self._parts(before)):
+            return self.read(before)
+        if not rest:
+            return self.read(before, narrow=lambda rows: rows.join(wanted, given, "left_semi"))
+        return self.read(before, narrow=lambda rows: lookup(rows, wanted.select(given), given, rest[-1], "left_semi"))
 
     def last_changes(self) -> DataFrame:
         """The rows of the newest merge, with its number in column ``batch``."""

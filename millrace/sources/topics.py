@@ -69,6 +69,12 @@ def rejected(*decoded: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, faults).distinct()
 
 
+def without_sound_bytes(decoded: DataFrame) -> DataFrame:
+    """Empty the values that have been decoded, before storing the rows; only rejects need their bytes."""
+    kept = "IF(reason IS NULL AND record_value IS NOT NULL, X'', record_value)"
+    return decoded.withColumn("record_value", F.expr(kept))
+
+
 def decode_lines(records: DataFrame) -> DataFrame:
     """Adds ``text``. Plain text is never malformed."""
     return of_topic(records, TEXT_INPUT).withColumn("text", decode_text("record_value"))
@@ -174,7 +180,7 @@ def _split_by_form(records: DataFrame, pattern: str) -> DataFrame:
     return (
         records.withColumn("_text", decode_text("record_value"))
         .withColumn("_is_plain", F.col("_text").rlike(strict_json.whole_text(pattern)))
-        .selectExpr(*records.columns, "IF(_is_plain, _text, NULL) AS _plain_text", "IF(_is_plain, NULL, _text) AS _irregular")
+        .selectExpr("*", "IF(_is_plain, _text, NULL) AS _plain_text", "IF(_is_plain, NULL, _text) AS _irregular")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import utc_day
-from millrace.operators.skew import fits_broadcast
+from millrace.operators.skew import lookup
 from millrace.sources.files import FileSystem
 from millrace.sources.logs import TOPIC_RECORDS
 from millrace.sources.stores import BATCH, empty_table
@@ -33,10 +33,9 @@ class Archive:
         return self._spark.read.schema(schema).parquet(self._location)
 
     def add(self, batch: MicroBatch) -> None:
-        bounds = batch.rows.selectExpr("min(pos)", "max(pos)", "min(utc_day)", "max(utc_day)").first()
-        overlaps = F.col("pos").between(*bounds[:2]) & F.col("utc_day").between(*bounds[2:])
-        held = self.read().where(overlaps).select("pos")
-        fresh = batch.rows.join(F.broadcast(held) if fits_broadcast(held) else held, "pos", "left_anti")
+        days = [utc_day(bound) for bound in batch.time_bounds()]
+        held = self.read().where(batch.spans_position() & F.col("utc_day").between(*days)).select("pos")
+        fresh = lookup(batch.rows, held, ["pos"], how="left_anti")
         # One range shuffle brings copies together, spreads a busy day over tasks and keeps files few.
         layout = ["topic", "utc_day", "pos"]
         self._commit(batch.number, fresh.repartitionByRange(*layout).distinct().sortWithinPartitions(*layout))

@@ -11,7 +11,7 @@ from millrace.operators.follows import current_pairs
 from millrace.sources import topics
 from millrace.sources.logs import FEED_MESSAGES, TOPIC_RECORDS
 from millrace.sources.stores import BATCH, BatchLog
-from millrace.streaming.raw import rejects_log, subscribe, wire_log, without_copies
+from millrace.streaming.raw import SeenPositions, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from millrace.streaming.state import LiveFeeds, Resequencer
@@ -27,13 +27,14 @@ def start_feed_delivery(
 ) -> StreamingQuery:
     """Deliver each update to the sender's followers of that moment, and each follow notice to the followee."""
     feeds, log, rejects = LiveFeeds(spark, state), deliveries_log(spark, output), rejects_log(spark, output)
+    seen = SeenPositions(spark, state)
 
     def process(batch: MicroBatch) -> None:
-        batch.write(rejects.append, topics.rejected(batch.rows))
-        batch.write(log.append, _encode(feeds.deliver(batch, batch.rows)))
+        messages = batch.keep(topics.without_sound_bytes(topics.decode_messages(seen.first_arrivals(batch))))
+        batch.write(rejects.append, topics.rejected(messages))
+        batch.write(log.append, _encode(feeds.deliver(batch, messages)))
 
-    messages = topics.decode_messages(without_copies(subscribe(spark, records, pace, topics.MESSAGES)))
-    return run_batches(messages, process, state, pace)
+    return run_batches(subscribe(spark, records, pace, topics.MESSAGES), process, state, pace)
 
 
 def feed_delivery_app(spark: SparkSession, data_dir: str) -> DataFrame:

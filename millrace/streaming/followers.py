@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.binary import decode_long, encode_long, encode_text
-from millrace.operators.changelog import latest_per_key
+from millrace.operators.changelog import latest_per_key, union_all
 from millrace.operators.follows import PAIR, follow_changes, with_deltas
-from millrace.operators.skew import SLICE, find_hot_keys, lookup
+from millrace.operators.skew import SLICE, find_hot_keys
 from millrace.sources import topics
 from millrace.sources.logs import FEED_MESSAGES, TOPIC_RECORDS
 from millrace.sources.stores import BATCH, DELETED, BatchLog, KeyedTable
@@ -35,9 +35,9 @@ def start_followers(
         batch.write(rejects.append, topics.rejected(batch.rows))
         changes = follow_changes(batch.rows)
         named = changes.select("followee").distinct()
-        stored = pairs.read(batch.number, narrow=lambda rows: lookup(rows, named, ["followee"], "follower"))
+        stored = pairs.read_matching(named, before=batch.number)
         members = batch.keep(
-            changes.unionByName(stored.selectExpr("*", "follows AS followed", "pos AS stored_pos"), True)
+            union_all([changes, stored.selectExpr("*", "follows AS followed", "pos AS stored_pos")])
             .groupBy(*PAIR)
             .agg(
                 F.expr("max_by(follows, pos) AS follows"),
@@ -96,7 +96,7 @@ def start_follow_edge_upsert(
     def process(batch: MicroBatch) -> None:
         stored = table.read_matching(batch.rows.select(*PAIR).distinct(), before=batch.number)
         opening = stored.selectExpr(*PAIR, "since_pos AS pos", "since_ts AS ts", "true AS follows", "true AS stored")
-        history = with_deltas(batch.rows.unionByName(batch.keep(opening), allowMissingColumns=True))
+        history = with_deltas(batch.rows.unionByName(batch.settle(opening), allowMissingColumns=True))
         last_switch = latest_per_key(history.where("delta != 0 AND stored IS NULL"), PAIR)
         changes = last_switch.selectExpr(*PAIR, "pos AS since_pos", "ts AS since_ts", f"NOT follows AS {DELETED}")
         batch.write(table.merge, changes)

@@ -9,6 +9,7 @@ from millrace.streaming.runner import CATCH_UP, Pace, run_batches
 
 # The columns by which the wire logs are ordered. Each log has some of them, and the rest read as null.
 LOG_ORDER = [BATCH, "release_pos", "seq", "pos"]
+LOG_SCHEMA = "record_key binary, record_value binary, ts timestamp, " + ", ".join(f"{name} long" for name in LOG_ORDER)
 
 
 def start_forward(spark: SparkSession, log: str, output: str, state: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -16,7 +17,6 @@ def start_forward(spark: SparkSession, log: str, output: str, state: str, pace:
 
     Files are not limited per batch, so that a stored batch is never split.
     """
-    schema = ", ".join(["record_key binary", "record_value binary", *[f"{name} long" for name in LOG_ORDER]])
     topic = log.rstrip("/").rpartition("/")[2]
-    stream = spark.readStream.schema(schema).parquet(log)
+    stream = spark.readStream.schema(LOG_SCHEMA).parquet(log)
     return run_batches(stream, lambda batch: kafka.send(batch.rows, LOG_ORDER, output, topic), state, pace)

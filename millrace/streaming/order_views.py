@@ -11,10 +11,21 @@ from millrace.operators.skew import lookup
 from millrace.sources import topics
 from millrace.sources.logs import TOPIC_RECORDS, USER_ORDERS
 from millrace.sources.stores import BatchLog, KeyedTable
-from millrace.streaming.raw import rejects_log, subscribe, without_copies
+from millrace.streaming.raw import SeenPositions, rejects_log, subscribe
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 
+LOG_SCHEMAS = {
+    "expensive_orders": USER_ORDERS.schema,
+    "product_lists": "pos long, user_id string, products array<string>",
+    "purchased_products": "pos long, item_no long, user_id string, product string, ts timestamp",
+}
+COUNT_TABLES = {
+    "products_by_user": ("user_id string, n long", ["user_id"]),
+    "products_by_initial": ("initial string, n long", ["initial"]),
+    "products_by_user_window": ("user_id string, window_start timestamp, n long", ["user_id", "window_start"]),
+}
+
 
 class OrderViews:
     """Three logs and three count tables under one output location.
@@ -24,32 +35,15 @@ class OrderViews:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        def log(name: str, schema: str) -> tuple[str, BatchLog]:
-            return name, BatchLog(spark, f"{output}/{name}", schema)
-
-        def counts(name: str, *key_fields: str) -> tuple[str, KeyedTable]:
-            keys = [field.split()[0] for field in key_fields]
-            return name, KeyedTable(spark, f"{output}/{name}", ", ".join([*key_fields, "n long"]), keys)
-
         self._rejects = rejects_log(spark, output)
-        self._logs = dict(
-            [
-                log("expensive_orders", USER_ORDERS.schema),
-                log("product_lists", "pos long, user_id string, products array<string>"),
-                log("purchased_products", "pos long, item_no long, user_id string, product string, ts timestamp"),
-            ]
-        )
-        self._counts = dict(
-            [
-                counts("products_by_user", "user_id string"),
-                counts("products_by_initial", "initial string"),
-                counts("products_by_user_window", "user_id string", "window_start timestamp"),
-            ]
-        )
+        self._logs = {name: BatchLog(spark, f"{output}/{name}", schema) for name, schema in LOG_SCHEMAS.items()}
+        self._counts = {
+            name: KeyedTable(spark, f"{output}/{name}", schema, keys) for name, (schema, keys) in COUNT_TABLES.items()
+        }
 
-    def update(self, batch: MicroBatch) -> None:
+    def update(self, batch: MicroBatch, decoded: DataFrame) -> None:
         """Apply a batch of decoded order records to every view."""
-        orders = topics.accepted(batch.rows).select("pos", "order_id", "user_id", "products", "amount", "ts")
+        orders = topics.accepted(decoded).select("pos", "order_id", "user_id", "products", "amount", "ts")
         appended = {
             "expensive_orders": shop.expensive(orders),
             "product_lists": orders.select("pos", "user_id", "products"),
@@ -67,7 +61,7 @@ class OrderViews:
             both = added.unionByName(table.read_matching(added, before=batch.number))
             batch.write(table.merge, both.groupBy(*table.keys).agg(F.sum("n").alias("n")))
         batch.wait()
-        batch.write(self._rejects.append, topics.rejected(batch.rows))
+        batch.write(self._rejects.append, topics.rejected(decoded))
 
     def read(self) -> dict[str, DataFrame]:
         """Every view by name, all as of the last complete batch."""
@@ -80,8 +74,12 @@ def start_order_views(
     spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the :class:`OrderViews` at ``output`` current. No order is dropped as late."""
-    orders = topics.decode_orders(without_copies(subscribe(spark, records, pace, topics.ORDERS)))
-    return run_batches(orders, OrderViews(spark, output).update, state, pace)
+    views, seen = OrderViews(spark, output), SeenPositions(spark, state)
+
+    def process(batch: MicroBatch) -> None:
+        views.update(batch, batch.keep(topics.without_sound_bytes(topics.decode_orders(seen.first_arrivals(batch)))))
+
+    return run_batches(subscribe(spark, records, pace, topics.ORDERS), process, state, pace)
 
 
 def order_views_app(spark: SparkSession, data_dir: str) -> DataFrame:

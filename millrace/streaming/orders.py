@@ -9,7 +9,7 @@ from millrace.operators import shop
 from millrace.sources.logs import USER_ORDERS
 from millrace.sources.stores import BATCH, BatchLog
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_into_log, time_bounds
+from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_into_log
 
 # Two order rows are copies of each other if they agree in all of these.
 ORDER_CONTENT = ["order_id", "user_id", "products", "amount", "ts"]
@@ -55,7 +55,7 @@ def start_drop_resent_orders(
     content = F.struct(*ORDER_CONTENT).alias("content")
 
     def process(batch: MicroBatch) -> None:
-        seen = log.read(log.batches(before=batch.number)).where(F.col("ts").between(*time_bounds(batch.rows)))
+        seen = log.read(log.batches(before=batch.number)).where(F.col("ts").between(*batch.time_bounds()))
         firsts = batch.rows.groupBy(content).agg(F.min("pos").alias("pos"))
         fresh = firsts.join(seen.select(content), "content", "left_anti")
         batch.write(log.append, fresh.select("pos", "content.*"))

@@ -12,9 +12,9 @@ from millrace.operators.changelog import latest_per_key, union_all
 from millrace.sources import topics
 from millrace.sources.logs import DISCOUNT_LOG, PROFILE_LOG, TOPIC_RECORDS
 from millrace.sources.stores import BatchLog, KeyedTable
-from millrace.streaming.raw import read_now, rejects_log, subscribe, wire_log, without_copies
+from millrace.streaming.raw import SeenPositions, read_now, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, time_bounds
+from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from millrace.streaming.state import LatestValues
 
 SHOP_TOPICS = (topics.ORDERS, topics.PROFILES, topics.DISCOUNTS, topics.PAYMENTS)
@@ -37,35 +37,34 @@ class PaidOrderJob:
             "pos long, order_id string, user_id string, document string, status string, ts timestamp",
             ["pos"],
         )
+        self._seen = SeenPositions(spark, state)
         self._rejects = rejects_log(spark, output)
         self._paid = paid_orders_log(spark, output)
 
     def process(self, batch: MicroBatch) -> None:
-        decoders = (topics.decode_orders, topics.decode_payments, topics.decode_discounts)
-        decoded = batch.keep(union_all([decode(batch.rows) for decode in decoders]))
-        orders, payments = topics.of_topic(decoded, topics.ORDERS), topics.of_topic(decoded, topics.PAYMENTS)
+        records = self._seen.first_arrivals(batch)
+        decoders = (topics.decode_orders, topics.decode_profiles, topics.decode_discounts, topics.decode_payments)
+        decoded = batch.keep(topics.without_sound_bytes(union_all(decode(records) for decode in decoders)))
+        orders, profiles, discounts, payments = (topics.of_topic(decoded, name) for name in SHOP_TOPICS)
         batch.write(self._rejects.append, topics.rejected(decoded))
-        self.discounts.apply(batch.number, topics.of_topic(decoded, topics.DISCOUNTS).where("reason IS NULL"))
+        self.discounts.apply(batch.number, discounts.where("reason IS NULL"))
 
-        earliest, latest = time_bounds(batch.rows, margin=shop.PAYMENT_WINDOW)
+        earliest, latest = batch.time_bounds(margin=shop.PAYMENT_WINDOW)
         horizon = earliest - F.lit(shop.RETENTION)
         successful = shop.successful(topics.accepted(payments)).select("pos", "order_id", "status", "ts")
-        arrived = batch.keep(
-            self._price(batch, topics.accepted(orders), horizon).unionByName(successful, allowMissingColumns=True)
-        )
+        arrived = batch.keep(union_all([self._price(batch, topics.accepted(orders), profiles, horizon), successful]))
         earlier = self._waiting.read(batch.number, lambda rows: rows.where(F.col("ts").between(earliest, latest)))
         batch.write(self._waiting.merge, arrived, retain=lambda rows: rows.where(F.col("ts") >= horizon))
         batch.write(self._paid.append, _new_pairs(arrived, earlier))
 
-    def _price(self, batch: MicroBatch, orders: DataFrame, horizon: Column) -> DataFrame:
-        changes = topics.decode_profiles(batch.rows).where("user_id IS NOT NULL")
-        changes = changes.select("pos", "user_id", "profile", "ts")
-        buyers = orders.select("user_id").distinct()
-        known = self._profiles.read(batch.number, lambda rows: rows.join(buyers, "user_id", "left_semi"))
+    def _price(self, batch: MicroBatch, orders: DataFrame, profiles: DataFrame, horizon: Column) -> DataFrame:
+        """The orders discounted and rendered as a ``document``. Also stores the batch's profile changes."""
+        changes = profiles.where("user_id IS NOT NULL").select("pos", "user_id", "profile", "ts")
         batch.write(self._profiles.merge, changes, retain=partial(_still_in_force, horizon=horizon))
+        known = self._profiles.read_matching(orders.select("user_id").distinct(), before=batch.number)
         profiled = shop.with_profile(
             orders.select("pos", "order_id", "user_id", "stated_user", "products", "amount", "ts"),
-            changes.unionByName(batch.keep(known)),
+            changes.unionByName(batch.settle(known)),
         )
         priced = shop.discounted(profiled, self.discounts.current(before=batch.number + 1))
         return priced.select("pos", "order_id", "user_id", topics.order_json().alias("document"), "ts")
@@ -108,7 +107,7 @@ def start_paid_orders(
     job = PaidOrderJob(spark, output, state)
     history = read_now(spark, discount_history or records, topics.DISCOUNTS)
     job.discounts.seed(topics.decode_discounts(history).where("reason IS NULL"))
-    return run_batches(without_copies(subscribe(spark, records, pace, *SHOP_TOPICS)), job.process, state, pace)
+    return run_batches(subscribe(spark, records, pace, *SHOP_TOPICS), job.process, state, pace)
 
 
 def read_paid_orders(spark: SparkSession, output: str) -> DataFrame:

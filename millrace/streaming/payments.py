@@ -10,7 +10,7 @@ from millrace.operators.joins import with_match_flag
 from millrace.sources.logs import PAYMENTS, USER_ORDERS
 from millrace.sources.stores import BATCH, DELETED, BatchLog, KeyedTable
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, merged_streams, run_batches, run_into_log, time_bounds
+from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, merged_streams, run_batches, run_into_log
 
 ORDER_COLUMNS = ["pos", "order_id", "user_id", "amount", "ts"]
 ORDER_SCHEMA = "pos long, order_id string, user_id string, amount double, ts timestamp"
@@ -63,10 +63,10 @@ class UnpaidOrderWatch:
         payments = batch.rows.where("log = 'payments'")
         paid = shop.successful(payments).where("order_id IS NOT NULL").select("pos", "order_id", "ts")
 
-        is_near = F.col("ts").between(*time_bounds(batch.rows, window))
+        is_near = F.col("ts").between(*batch.time_bounds(window))
         paid_earlier = self._paid.read(self._paid.batches(before=number)).where(is_near).drop(BATCH)
         listed = self._unpaid.read(number, narrow=lambda rows: rows.where(is_near))
-        candidates = batch.keep(
+        candidates = batch.settle(
             orders.selectExpr("*", "'new' AS was")
             .unionByName(self._undecided.read(before=number).selectExpr("*", "'undecided' AS was"))
             .unionByName(listed.selectExpr("*", "'unpaid' AS was"))

@@ -75,7 +75,7 @@ def start_live_discounts(
         changes = batch.rows.where("log = 'discounts'").select("pos", "profile", "factor", "ts")
         versions = changes.unionByName(factors_now.stored_for(profiled, before=batch.number))
         batch.write(factors_now.apply, changes)
-        priced = asof_join(profiled, batch.keep(versions), "profile", ["factor"], time="pos").selectExpr(
+        priced = asof_join(profiled, batch.settle(versions), "profile", ["factor"], time="pos").selectExpr(
             "pos", "order_id", "user_id", "profile", "factor", "amount * factor AS amount"
         )
         batch.write(log.append, priced)
@@ -100,4 +100,4 @@ def _attach_profiles(batch: MicroBatch, table: LatestValues) -> DataFrame:
     changes = batch.rows.where("log = 'profiles'").select("pos", "user_id", "profile", "ts")
     versions = changes.unionByName(table.stored_for(orders, before=batch.number))
     batch.write(table.apply, changes)
-    return shop.with_profile(orders, batch.keep(versions), time="pos")
+    return shop.with_profile(orders, batch.settle(versions), time="pos")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import as_duration
+from millrace.operators.skew import lookup
 from millrace.sources import kafka, topics
 from millrace.sources.logs import TOPIC_RECORDS
-from millrace.sources.stores import BatchLog
-from millrace.streaming.runner import Pace
+from millrace.sources.stores import BatchLog, KeyedTable
+from millrace.streaming.runner import MicroBatch, Pace
 
 # How long after reading a record a job still recognises a stored copy of it.
 COPY_MEMORY = timedelta(days=7)
@@ -29,14 +30,36 @@ def read_now(spark: SparkSession, location: str, *names: str) -> DataFrame:
     return topics.of_topic(TOPIC_RECORDS.read_at(spark, location), *names)
 
 
-def with_reading_time(records: DataFrame) -> DataFrame:
-    """Add ``read_at`` and a watermark on it. That bounds state by ``COPY_MEMORY``, yet makes no record late."""
-    return records.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", as_duration(COPY_MEMORY))
-
-
 def without_copies(records: DataFrame) -> DataFrame:
-    """Each ``pos`` of a stream once."""
-    return with_reading_time(records).dropDuplicatesWithinWatermark(["pos"]).drop("read_at")
+    """Each ``pos`` once, ahead of a streaming aggregate.
+
+    The watermark runs on reading time, so the state is bounded and yet no record is ever late.
+    """
+    return (
+        records.withColumn("read_at", F.current_timestamp())
+        .withWatermark("read_at", as_duration(COPY_MEMORY))
+        .dropDuplicatesWithinWatermark(["pos"])
+        .drop("read_at")
+    )
+
+
+class SeenPositions:
+    """Each ``pos`` once, for jobs that work batch by batch.
+
+    Only the remembered positions within a batch's own range are read, which for input in order is
+    none. That is far cheaper than the state lookup per record that :func:`without_copies` makes.
+    """
+
+    def __init__(self, spark: SparkSession, state: str):
+        self._table = KeyedTable(spark, f"{state}/seen", "pos long, read_at timestamp", ["pos"])
+
+    def first_arrivals(self, batch: MicroBatch) -> DataFrame:
+        seen = self._table.read(batch.number, narrow=lambda rows: rows.where(batch.spans_position()))
+        fresh = lookup(batch.rows, seen.select("pos"), ["pos"], how="left_anti")
+        is_recent = F.col("read_at") >= F.current_timestamp() - F.lit(COPY_MEMORY)
+        positions = fresh.select("pos").distinct().withColumn("read_at", F.current_timestamp())
+        batch.write(self._table.merge, positions, retain=lambda rows: rows.where(is_recent).orderBy("pos"))
+        return fresh.distinct()
 
 
 def wire_log(spark: SparkSession, output: str, topic: str, *extra_columns: str) -> BatchLog:

@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources.files import FileSystem
 from millrace.sources.scratch import new_folder
-from millrace.sources.segments import segment_number
+from millrace.sources.segments import segment_filters
 
 SEGMENTS_SETTING = "spark.millrace.replaySegments"
 DEFAULT_SEGMENTS = 2
@@ -46,7 +47,8 @@ def replay(
     waiting = [f"{staging}/waiting-{index}" for index in range(len(logs))]
     inboxes = [f"{staging}/inbox-{index}" for index in range(len(logs))]
     try:
-        segment = segment_number(logs[0], order, segments)
+        ranges = enumerate(segment_filters(logs[0], order, segments))
+        segment = F.coalesce(*[F.when(in_range, number) for number, in_range in ranges])
         for log, folder, inbox in zip(logs, waiting, inboxes, strict=True):
             writer = log.withColumn("segment", segment).write.option("parquet.block.size", ROW_GROUP_BYTES)
             writer.partitionBy("segment").parquet(folder)

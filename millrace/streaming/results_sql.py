@@ -70,7 +70,8 @@ FROM ({FOLLOWER_SETS}) GROUP BY ALL
 PUBLISHED_DELIVERIES = f"WITH feed_messages AS ({DECODE_MESSAGES}) SELECT * FROM ({FEED_DELIVERIES})"
 
 ORDERED_DELIVERIES = f"""
-WITH feed_messages AS (SELECT * REPLACE (row_number() OVER (ORDER BY release_pos, seq) AS pos) FROM ({_RELEASED_RECORDS}))
+WITH feed_messages AS (
+  SELECT * REPLACE (row_number() OVER (ORDER BY release_pos, seq) AS pos) FROM ({_RELEASED_RECORDS}))
 SELECT partition_no, seq, recipient, release_pos, d.kind, d.src, d.dst
 FROM ({FEED_DELIVERIES}) d JOIN feed_messages USING (pos)
 """
@@ -122,10 +123,3 @@ FROM user_orders o
 WHERE order_id IS NOT NULL AND ts + INTERVAL 300 SECONDS < (SELECT max(ts) FROM payments)
   AND NOT EXISTS (FROM payments p WHERE {PAYS})
 """
-
-REUSED_NUMBERS = """
-WITH firsts AS (FROM feed_messages WHERE seq >= 1 QUALIFY pos = min(pos) OVER (PARTITION BY stream_id, seq))
-SELECT stream_id, seq, m.pos, f.pos AS first_pos
-FROM feed_messages m JOIN firsts f USING (stream_id, seq)
-WHERE (m.kind, m.src, m.dst) IS DISTINCT FROM (f.kind, f.src, f.dst)
-"""

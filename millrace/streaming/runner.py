@@ -13,19 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import as_duration, micros
 from millrace.operators.changelog import union_all
+from millrace.operators.skew import is_small
 from millrace.session import overriding
 from millrace.sources.scratch import Workspace
 from millrace.sources.stores import BatchLog
 
 PARALLEL_WRITES = 8
 
-# Applied to a query unless the session sets them itself. RocksDB keeps state off the heap. No job
-# emits anything on a watermark alone, so expired state can wait for the next batch with data.
+# Applied to a query unless the session sets them itself. RocksDB keeps state off the heap; counting its
+# rows would cost a lookup per write. No job emits anything on a watermark alone, so expired state can
+# wait for the next batch with data.
 QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -46,7 +49,7 @@ CATCH_UP = Pace()
 
 
 class MicroBatch:
-    """The ``rows`` of one micro-batch. A retry has the same ``number`` and the same rows."""
+    """The ``rows`` of one micro-batch, with ``pos`` and ``ts``. A retry has the same ``number`` and the same rows."""
 
     def __init__(self, number: int, rows: DataFrame, work: Workspace, threads: ThreadPoolExecutor):
         self.number = number
@@ -54,11 +57,36 @@ class MicroBatch:
         self._work = work
         self._threads = threads
         self._writes: list[Future] = []
+        # This also reads the whole batch once, without which any state upstream would not commit.
+        self._extent = rows.selectExpr(
+            "count(*) AS size",
+            "min(pos) AS first_pos",
+            "max(pos) AS last_pos",
+            "unix_micros(min(ts)) AS earliest",
+            "unix_micros(max(ts)) AS latest",
+        ).first()
+
+    @property
+    def is_empty(self) -> bool:
+        return self._extent.size == 0
+
+    def spans_position(self) -> Column:
+        """Whether ``pos`` lies within the batch's range. A scan of stored rows can skip files by this."""
+        return F.col("pos").between(self._extent.first_pos, self._extent.last_pos)
+
+    def time_bounds(self, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
+        """The batch's range of ``ts``, widened by ``margin``."""
+        earliest, latest = self._extent.earliest - micros(margin), self._extent.latest + micros(margin)
+        return F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest))
 
     def keep(self, result: DataFrame) -> DataFrame:
         """Compute a result that feeds several steps, and hold it in the shared folder until the batch ends."""
         return self._work.save(result)
 
+    def settle(self, result: DataFrame) -> DataFrame:
+        """Keep a result that feeds one step, if it is so large that the step will also sample it for hot keys."""
+        return result if is_small(result) else self.keep(result)
+
     def write(self, store: Callable[..., None], rows: DataFrame, **options) -> None:
         """Start ``store(number, rows)`` in the background.
 
@@ -82,10 +110,10 @@ def run_batches(stream: DataFrame, process: Callable[[MicroBatch], None], state:
             # Spark turns adaptive execution off for stateful queries; the batch work here needs it.
             cleanup.enter_context(overriding(spark, {"spark.sql.adaptive.enabled": "true"}))
             cleanup.callback(rows.unpersist)
-            # Upstream state commits only if the whole batch is read, even by a retry with nothing left to write.
-            if rows.persist().count() > 0:
-                work = cleanup.enter_context(Workspace(spark))
-                batch = MicroBatch(number, rows, work, cleanup.enter_context(ThreadPoolExecutor(PARALLEL_WRITES)))
+            work = cleanup.enter_context(Workspace(spark))
+            threads = cleanup.enter_context(ThreadPoolExecutor(PARALLEL_WRITES))
+            batch = MicroBatch(number, rows.persist(), work, threads)
+            if not batch.is_empty:
                 process(batch)
                 batch.wait()
 
@@ -119,12 +147,3 @@ def _start(
 def merged_streams(**streams: DataFrame) -> DataFrame:
     """Several streams as one, with each row's origin in column ``log``."""
     return union_all(stream.withColumn("log", F.lit(name)) for name, stream in streams.items())
-
-
-def time_bounds(rows: DataFrame, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
-    """The range of ``ts`` in a batch, widened by ``margin``, as literals that let a scan skip stored files."""
-    first, last = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
-    return (
-        F.timestamp_micros(F.lit(first).cast("long") - micros(margin)),
-        F.timestamp_micros(F.lit(last).cast("long") + micros(margin)),
-    )

@@ -93,7 +93,7 @@ class LiveFeeds:
     ) -> DataFrame:
         """Apply a batch of messages in ``order`` and return its deliveries."""
         senders = messages.where(IS_UPDATE).selectExpr("src AS followee").distinct()
-        followers = self.pairs.read(batch.number, narrow=lambda rows: lookup(rows, senders, ["followee"], "follower"))
+        followers = self.pairs.read_matching(senders, before=batch.number)
         changes = final_states(follow_changes(messages, keep=order), order)
         batch.write(self.pairs.merge, changes.selectExpr(*PAIR, f"NOT follows AS {DELETED}"))
-        return deliver(messages, order, carry, batch.keep(followers))
+        return deliver(messages, order, carry, batch.settle(followers))

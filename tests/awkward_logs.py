@@ -13,10 +13,12 @@ from tests.support import append_to_log, at, long_key
 
 USERS = ["guest"] * 6 + ["Guest", "guest ", "", "İnci", "ida", "\U0001f642", "Émile", "émile", None]
 PROFILES = ["gold"] * 4 + ["basic", "basic", "GOLD", "", "unlisted", None]
-PRODUCTS = ["tea"] * 4 + ["jam", "oat", "Tea", "", 'a "b"', "x,y", "crème", "\U0001f375", "￮", "rye", "fig", "egg"]
+PRODUCTS = ["tea"] * 4 + ["jam", "oat", "Tea", "", 'a "b"', "x,y", "crème"]
+PRODUCTS += ["\N{TEACUP WITHOUT HANDLE}", "\N{HALFWIDTH WHITE CIRCLE}", "rye", "fig", "egg"]
 AMOUNTS = [10.5, 200.0, 999.99, 1000.0, 2500.25, 1e21, 0.0, -25.5]
 STATUSES = ["PAID"] * 6 + ["PENDING", "FAILED", "CANCELLED", "REFUNDED", "paid", None]
-TEXT_PIECES = ["the"] * 5 + ["The", "cat", "a_b", "4x", "café", "İs", "Key", "don't", " ", ", ", "\n", "!"]
+TEXT_PIECES = ["the"] * 5 + ["The", "cat", "a_b", "4x", "café", "İs", "\N{KELVIN SIGN}ey", "don't"]
+TEXT_PIECES += [" ", ", ", "\n", "!"]
 CORRUPT_VALUES = [None, b"", b"null", b"nope", b'{"cut":', b"\x00\xff", b"{}", b"[1]", b'{"Broadcast":{}}']
 
 
@@ -91,13 +93,14 @@ class _Maker:
 
     def messages(self) -> list[tuple]:
         numbers = self.numbers()
-        return [(pos, *number, *self.message(), self.time()) for pos, number in zip(self.positions(len(numbers)), numbers)]
+        arrivals = zip(self.positions(len(numbers)), numbers)
+        return [(pos, *number, *self.message(), self.time()) for pos, number in arrivals]
 
     def raw_records(self) -> list[tuple]:
         records = []
         for stream, seq in self.numbers():
             kind, src, dst = self.message()
-            body = {"user": src} if kind == "Connect" else {"from": src} if kind == "Update" else {"from": src, "to": dst}
+            body = {"Connect": {"user": src}, "Update": {"from": src}}.get(kind, {"from": src, "to": dst})
             key = self.pick([None, b"17"]) if seq is None else long_key(seq)
             records.append((topics.MESSAGES, stream, key, self.json_value({kind: body})))
         for _ in range(600):

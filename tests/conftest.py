@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that a job which leans on the session's zone fails.
@@ -49,7 +50,11 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: keys are sliced and salted, and no table is broadcast."""
-    settings = {MIN_SLICE_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        MIN_SLICE_ROWS_SETTING: "3",
+        BROADCAST_BYTES_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with overriding(spark, settings):
         yield
 

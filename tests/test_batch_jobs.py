@@ -65,6 +65,7 @@ SQL = {
     sequences.sequence_gaps: sequences_sql.SEQUENCE_GAPS,
     sequences.sequence_backlog: sequences_sql.SEQUENCE_BACKLOG,
     sequences.reorder_impact: sequences_sql.REORDER_IMPACT,
+    sequences.reused_numbers: sequences_sql.REUSED_NUMBERS,
     topics.decode_messages: topics_sql.DECODE_MESSAGES,
     topics.decode_orders: topics_sql.DECODE_ORDERS,
     topics.rejected_records: topics_sql.REJECTED_RECORDS,

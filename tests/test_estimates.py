@@ -49,7 +49,8 @@ def test_frequent_words(spark, data):
 
 def test_frequent_words_in_a_vocabulary_that_overflows_the_sketch(spark, tmp_path):
     def line(pos: int) -> str:
-        return " ".join([f"rare{pos}_{index}" for index in range(20)] + [f"w{n}" for n in range(1, 150) if pos % n == 0])
+        rare = [f"rare{pos}_{index}" for index in range(20)]
+        return " ".join(rare + [f"w{n}" for n in range(1, 150) if pos % n == 0])
 
     for start in (0, 5000):
         append_to_log(tmp_path, TEXT_LINES, [(pos, line(pos), at(0)) for pos in range(start, start + 5000)])
@@ -99,7 +100,8 @@ def test_payment_likelihood_beats_the_overall_rate(spark, medium_data):
 def test_payment_likelihood_ignores_held_out_payments(spark, small_data, tmp_path):
     predicted = {order: chance for order, _, chance in rows_of(models.payment_likelihood(spark, small_data))}
     append_to_log(tmp_path, USER_ORDERS, rows_of(USER_ORDERS.read(spark, small_data)))
-    append_to_log(tmp_path, PAYMENTS, [row for row in rows_of(PAYMENTS.read(spark, small_data)) if row[1] not in predicted])
+    all_payments = rows_of(PAYMENTS.read(spark, small_data))
+    append_to_log(tmp_path, PAYMENTS, [row for row in all_payments if row[1] not in predicted])
     blind = {order: chance for order, _, chance in rows_of(models.payment_likelihood(spark, str(tmp_path)))}
     assert blind == pytest.approx(predicted, abs=1e-6)
 

@@ -34,7 +34,8 @@ def feed_rows(messages: list[tuple]) -> list[tuple]:
 
 
 def test_word_count(spark, tmp_path):
-    append_to_log(tmp_path, DOCUMENTS, enumerate(["Hello Kafka Streams", "All streams lead to Kafka", "Join Kafka Summit"]))
+    texts = ["Hello Kafka Streams", "All streams lead to Kafka", "Join Kafka Summit"]
+    append_to_log(tmp_path, DOCUMENTS, enumerate(texts))
     once = dict.fromkeys(["all", "hello", "join", "lead", "summit", "to"], 1)
     assert dict(rows_of(word_count(spark, str(tmp_path)))) == {"kafka": 3, "streams": 2, **once}
 
@@ -49,7 +50,7 @@ def test_splitting_into_words(frame):
         "\nx\n": ["", "x"],
         "café naïve": ["caf", "na", "ve"],
         "a_b 4x don't": ["a_b", "4x", "don", "t"],
-        "İstanbul Kelvin": ["i", "stanbul", "kelvin"],
+        "İstanbul \N{KELVIN SIGN}elvin": ["i", "stanbul", "kelvin"],
         None: None,
     }
     assert dict(frame("text string", zip(expected)).select("text", words("text")).collect()) == expected
@@ -128,8 +129,9 @@ def test_a_window_closes_24_hours_after_its_start(spark, tmp_path):
 
 
 def test_payment_states_follow_record_time(spark, tmp_path):
-    histories = {"a": ["PAID", "CANCELLED"], "b": ["FAILED", "PAID", "REFUNDED"], "c": ["REFUNDED", None], None: ["PAID"]}
-    records = [(order, status, at(turn)) for order, statuses in histories.items() for turn, status in enumerate(statuses)]
+    histories = {"a": ["PAID", "CANCELLED"], "b": ["FAILED", "PAID", "REFUNDED"], "c": ["REFUNDED", None]}
+    records = [(order, status, at(turn)) for order in histories for turn, status in enumerate(histories[order])]
+    records.append((None, "PAID", at(0)))
     append_to_log(tmp_path, PAYMENTS, [(-index, *record) for index, record in enumerate(records)])
     expected = [("a", "refund_due", 2), ("b", "refunded", 3), ("c", "open", 2)]
     assert rows_of(payment_states(spark, str(tmp_path))) == expected

@@ -118,22 +118,30 @@ def test_follower_communities_have_high_modularity(spark, small_data, sample_edg
     volumes = Counter(community[user] for edge in sample_edges for user in edge)
     inside = sum(community[src] == community[dst] for src, dst in sample_edges) / len(sample_edges)
     assert inside - sum((volume / (2 * len(sample_edges))) ** 2 for volume in volumes.values()) > 0.4
-    assert {(name, size) for _, name, size in rows} == {(min(group), len(group)) for group in groups_of(community.items())}
+    assert {row[1:] for row in rows} == {(min(group), len(group)) for group in groups_of(community.items())}
 
 
 @pytest.mark.parametrize("max_hubs", [1, 3, 63])
 def test_suggestions_are_exact_whichever_accounts_count_as_hubs(frame, monkeypatch, max_hubs):
     monkeypatch.setattr(suggestions, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(suggestions, "HUB_PATHS", 0)
+    monkeypatch.setattr(suggestions, "HUB_FOLLOWEES", 0)
     edges, expected = graph_with_hubs(), []
     follows = neighbours(edges)
     for user in list(follows):
         paths = Counter(other for via in follows[user] for other in follows[via] - follows[user] - {user})
         best = sorted(paths.items(), key=lambda path: (-path[1], path[0]))[:5]
         expected += [(user, place, *path) for place, path in enumerate(best, start=1)]
-    suggested = suggestions.suggest(frame(EDGES, edges), count=5, hub_paths_per_edge=0)
+    suggested = suggestions.suggest(frame(EDGES, edges), count=5)
     assert rows_of(suggested.select("user_id", "place", "candidate", "n_via")) == sorted(expected)
 
 
+def test_suggestions_through_an_account_that_follows_everyone_back(spark):
+    edges = spark.range(1, 50_001).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)")
+    counts = suggestions.suggest(edges, count=2).groupBy("candidate", "n_via").count()
+    assert rows_of(counts) == [(1, 1, 49_999), (2, 1, 49_999), (3, 1, 2)]
+
+
 @pytest.mark.parametrize("tile", [2, 7, 100])
 def test_pair_counts_are_exact_whichever_baskets_count_as_large(frame, tile):
     chance, catalogue = random.Random(8), [None, *[f"p{number}" for number in range(70)]]

@@ -15,6 +15,8 @@ from millrace.streaming.runner import Pace
 from tests.support import append_to_log, at, long_key, query, rows_of
 
 DAY = 86400
+# Made up for the test; nothing connects to it.
+CLUSTER = "kafka://broker.invalid:9092"
 
 
 @pytest.fixture
@@ -60,7 +62,8 @@ def test_a_running_job_takes_up_new_files(spark, tmp_path, output):
     job = pricing.start_profile_upsert(spark, profiles, output, f"{tmp_path}/state", pace)
     try:
         job.processAllAvailable()
-        append_to_log(tmp_path, PROFILE_LOG, [(1, "kept", "old", at(9)), (2, "gone", "old", at(9)), (3, "x", "", at(0))])
+        overtaken = [(1, "kept", "old", at(9)), (2, "gone", "old", at(9))]
+        append_to_log(tmp_path, PROFILE_LOG, [*overtaken, (3, "x", "", at(0))])
         job.processAllAvailable()
     finally:
         job.stop()
@@ -98,11 +101,12 @@ def test_only_changed_follower_sets_are_published_and_forwarded(spark, feed, tmp
     sent = []
 
     def send(records, order, location, topic):
-        assert (location, topic) == ("kafka://broker:9092", "follower-sets")
+        assert (location, topic) == (CLUSTER, "follower-sets")
         sent.extend(map(tuple, forward.kafka.in_sending_order(records, order).collect()))
 
     monkeypatch.setattr(forward.kafka, "send", send)
-    forward.start_forward(spark, f"{output}/follower-sets", "kafka://broker:9092", f"{tmp_path}/sent").awaitTermination()
+    job = forward.start_forward(spark, f"{output}/follower-sets", CLUSTER, f"{tmp_path}/sent")
+    job.awaitTermination()
     assert sorted(sent, key=lambda record: record[0]) == expected
 
 
@@ -133,8 +137,8 @@ def test_archive_recognises_a_copy_in_a_later_batch(spark, feed, output):
 
 
 def test_count_windows_close_after_24_hours_and_free_their_state(spark, feed, output):
-    batches = [[0, DAY - 1], [1], [2, DAY], [DAY], [3]]
-    held = [feed(orders.start_window_count, {USER_ORDERS: [order(0, "o", time) for time in times]}) for times in batches]
+    batches = [[order(0, "o", time) for time in times] for times in ([0, DAY - 1], [1], [2, DAY], [DAY], [3])]
+    held = [feed(orders.start_window_count, {USER_ORDERS: batch}) for batch in batches]
     counts = rows_of(orders.window_counts_log(spark, output).read().select("window_start", "n"))
     assert [n for start, n in counts if start == at(0)] == [1, 2, 3]
     assert held == [2, 2, 3, 2, 2]
@@ -164,7 +168,8 @@ def test_only_pairs_with_a_late_row_may_be_missing(spark, medium_data):
     sql = f"""
         WITH arrivals AS (SELECT pos, ts FROM user_orders UNION ALL SELECT pos, ts FROM payments),
         late AS (SELECT pos FROM arrivals QUALIFY max(ts) OVER (ORDER BY pos) >= ts + INTERVAL 85800 SECONDS)
-        SELECT o.pos, p.pos, o.order_id, user_id, amount, greatest(o.ts, p.ts), o.pos IN (FROM late) OR p.pos IN (FROM late)
+        SELECT o.pos, p.pos, o.order_id, user_id, amount, greatest(o.ts, p.ts),
+               o.pos IN (FROM late) OR p.pos IN (FROM late)
         FROM user_orders o JOIN payments p ON {payments_sql.PAYS}"""
     possible = rows_of(query(medium_data, sql))
     found = rows_of(payments.stream_order_payment_pairs(spark, medium_data))

@@ -51,7 +51,8 @@ def test_scan_keeps_the_first_of_tied_rows(spark, frame, copies):
         hot = skew.find_hot_keys(rows, ["key"], ["value"])
     assert hot and hot.has_large_ties == (copies > 0)
     scanned = scan(rows, ["key"], ["value"], hot, first_by="pos", n=row_count())
-    assert rows_of(scanned.select("value", "pos", "n")) == [(value, values.index(value), value + 1) for value in range(3000)]
+    expected = [(value, values.index(value), value + 1) for value in range(3000)]
+    assert rows_of(scanned.select("value", "pos", "n")) == expected
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark):

@@ -19,7 +19,6 @@ from millrace.streaming import (
     pricing,
     replay,
     results_sql,
-    reused_numbers,
     sequences,
     words,
 )
@@ -39,7 +38,6 @@ SQL = {
     pricing.stream_profile_upsert: pricing_sql.LATEST_PROFILES,
     pricing.stream_orders_with_profile: results_sql.ORDERS_WITH_KNOWN_PROFILE,
     pricing.stream_live_discounts: results_sql.ORDERS_WITH_KNOWN_DISCOUNT,
-    reused_numbers.stream_reused_numbers: results_sql.REUSED_NUMBERS,
     sequences.resequence_app: results_sql.ORDERED_RECORDS,
     sequences.stream_sequence_branches: results_sql.BRANCH_TOTALS,
     words.word_count_app: results_sql.PUBLISHED_WORD_COUNTS,

@@ -19,7 +19,7 @@ PLAIN_ORDER = ORDER % ('"o"', '"u"', '["a","b"]', "12.5")
 JSON_VALUES = [
     *["0", "-0", "7", "-7.25", "1.0", "1e3", "1E-2", "01", "1.", ".5", "+1", "NaN", "Infinity", "1e999", "0x1"],
     *["0.1234567890123456789012345678901234567", str(2**63 - 1), str(2**63), str(-(2**63)), str(10**45)],
-    *['"7"', '""', r'"a\"\\\/\bé🙂"', r'"\x41"', r'"\u12"', '"tab\t"', "'single'", '"é"', '"\x7f"'],
+    *['"7"', '""', r'"a\"\\\/\b\u00e9\ud83d\ude42"', r'"\x41"', r'"\u12"', '"tab\t"', "'single'", '"é"', '"\x7f"'],
     *["null", "true", "True", "[]", '["x"]', '["x",null]', "[null]", '["x",1]', '[["x"]]', '["x",]', '{"k":1,"k":2}'],
 ]
 WHOLE_TEXTS = ["", " ", "[]", "{}", "{,}", "nope", "1,2", "1]", '"a" "b"', *JSON_VALUES]
@@ -32,7 +32,8 @@ def variations(text: str) -> list[str]:
     for _ in range(400):
         place = chance.randrange(len(text))
         damaged.append(text[:place] + chance.choice(['', *'"{}[],: \n\\0-.e']) + text[place + chance.randrange(2) :])
-    wrappers = [" %s\r\n", "%s x", "%s,", "%s]", "%s}", "%s{}", "[%s]", "﻿%s", "%s\x00", "/**/%s", "%s\f"]
+    wrappers = [" %s\r\n", "%s x", "%s,", "%s]", "%s}", "%s{}", "[%s]", "%s\x00", "/**/%s", "%s\f"]
+    wrappers.append("\N{BYTE ORDER MARK}%s")
     return [*damaged, *(wrapper % text for wrapper in wrappers), *(f'{text[:-1]},"z":{v}}}' for v in JSON_VALUES)]
 
 
@@ -78,9 +79,10 @@ def assert_decodes_like_python(frame, topic, decode, columns, texts, fields_of):
 def test_orders_decode_like_python(frame):
     texts = [PLAIN_ORDER, *WHOLE_TEXTS, *variations(PLAIN_ORDER), PLAIN_ORDER.upper()]
     for value in JSON_VALUES:
-        texts += [ORDER % (value, '"u"', "[]", 1), ORDER % ('"o"', '"u"', value, 1), ORDER % ('"o"', '"u"', "[]", value)]
+        texts += [ORDER % (value, '"u"', "[]", 1), ORDER % ('"o"', '"u"', value, 1)]
+        texts.append(ORDER % ('"o"', '"u"', "[]", value))
         texts += [f'{PLAIN_ORDER[:-1]},"amount":{value}}}', f'{{"amount":{value},{PLAIN_ORDER[1:]}']
-    texts.append(PLAIN_ORDER.replace("user", r"user"))
+    texts.append(PLAIN_ORDER.replace("user", r"\u0075ser"))
     texts.append(ORDER % ('"o"', json.dumps("\n" * 50_000), json.dumps(["item"] * 50_000), 1))
     columns = ["order_id", "stated_user", "products", "amount"]
     assert_decodes_like_python(frame, topics.ORDERS, topics.decode_orders, columns, texts, order_fields)
@@ -95,7 +97,8 @@ def test_messages_decode_like_python(frame):
         texts += [form % value for form in [*forms, '{"Update":%s,"Update":{"from":1}}']]
     texts += ['{"Update":{"from":1},"Connect":{"user":1}}', '{"Update":{"from":1},"Update":{"from":2}}']
     texts += [json.dumps({"Update": '{"from":1}'}), '{"Connect":{"from":1}}', '{"Update":[{"from":1}]}']
-    assert_decodes_like_python(frame, topics.MESSAGES, topics.decode_messages, ["kind", "src", "dst"], texts, message_fields)
+    columns = ["kind", "src", "dst"]
+    assert_decodes_like_python(frame, topics.MESSAGES, topics.decode_messages, columns, texts, message_fields)
 
 
 def test_longs_are_eight_big_endian_bytes(frame):
