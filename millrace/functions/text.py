@@ -12,9 +12,14 @@ EMPTY_WORD = r"\A(?=\z|\W++\w)"
 def words(text: Column | str, with_empty_word: bool = True) -> Column:
     """The lower-cased words of a text, in order. A null text gives null."""
     pattern = f"{WORD}|{EMPTY_WORD}" if with_empty_word else WORD
-    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    return F.regexp_extract_all(_lower(text), F.lit(pattern), 0)
 
 
 def initial(text: Column | str) -> Column:
     """The first code point, lower-cased to exactly one code point; empty for an empty text."""
-    return F.substring(F.lower(F.substring(text, 1, 1)), 1, 1)
+    return F.substring(_lower(F.substring(text, 1, 1)), 1, 1)
+
+
+def _lower(text: Column | str) -> Column:
+    """Lower-case by Unicode's rules. Without a collation, Spark would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")

@@ -84,13 +84,11 @@ def deliver(
     feeds = build_feeds(messages, order, carry, followers)
     hot, own = feeds.hot_owners, [*order, *carry]
 
-    subscriptions = feeds.subscriptions
+    subscriptions = hot.settled(feeds.subscriptions)
     if newest_only is not None:
         subscriptions = subscriptions.withColumn("oldest", F.expr(f"least(oldest, newest + {newest_only - 1})"))
     first_block, last_block = F.expr(f"newest div {BLOCK}"), F.expr(f"oldest div {BLOCK}")
-    wanted = hot.settled(
-        explode_range(subscriptions, "block", first_block, last_block, bool(hot) and newest_only is None)
-    )
+    wanted = explode_range(subscriptions, "block", first_block, last_block, bool(hot) and newest_only is None)
     blocks = feeds.updates.groupBy("owner", F.expr(f"age div {BLOCK}").alias("block")).agg(
         F.collect_list(F.struct("age", *own)).alias("updates")
     )

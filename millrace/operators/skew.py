@@ -34,8 +34,11 @@ SMALL_BYTES_PER_ROW = 100
 # A table is measured row by row unless it would fit a broadcast even if it unpacked to this many times its size.
 ASSUMED_COMPRESSION = 32
 
+# Slices are hashed to tasks, so they must be several times smaller than a task's share to even out.
 SLICES_PER_TASK = 8
+# Sampled rows per slice: enough to make slices equal within about a fifth.
 SAMPLES_PER_SLICE = 32
+# Rows per slice that a costly ``expand`` step has to produce; more than are sampled, as they come in clumps.
 EXPANDED_PER_SLICE = 2000
 # Bounds the sample, the table of cuts and every broadcast that is derived from it.
 MAX_SLICES = 50_000
@@ -66,12 +69,12 @@ class HotKeys:
         """
         if not self:
             return (rows if how == "left" else rows.limit(0)).withColumn(SLICE, F.lit(0))
-        point = f"struct({', '.join(self.order)})"
-        located = self._with_cuts(rows, how).withColumn(SLICE, F.lit(0))
+        point = F.expr(f"IF(_cuts IS NULL, NULL, struct({', '.join(self.order)}))")
+        located = self._with_cuts(rows, how).withColumns({"_point": point, SLICE: F.lit(0)})
         # A binary search over the key's cuts, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
-            passed = f"get(_cuts, {SLICE} + {step - 1}) <= {point}"
+            passed = f"get(_cuts, {SLICE} + {step - 1}) <= _point"
             located = located.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {step}, 0)"))
         return located.select(*rows.columns, F.expr(f"coalesce(_first + {SLICE}, 0)").alias(SLICE))
 
@@ -165,9 +168,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if _estimated_bytes(table) * ASSUMED_COMPRESSION <= limit:
         return True
-    lengths = [
-        f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")
-    ]
+    lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{8 * (len(table.columns) + 2)}L", *lengths])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
@@ -184,17 +185,16 @@ def lookup(
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column, may_be_long: bool) -> DataFrame:
     """One row per integer from ``first`` to ``last``, which must not be below ``first``.
 
-    Ranges that ``may_be_long`` are cut into chunks and shuffled before they are expanded.
+    If ranges ``may_be_long``, the long ones are cut into chunks and shuffled before they are expanded;
+    ``rows`` is then read twice.
     """
     if not may_be_long:
         return rows.withColumn(name, F.explode(F.sequence(first, last)))
-    start = F.col("_start")
-    chunks = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
-    return (
-        chunks.repartition(parallelism(rows.sparkSession), *chunks.columns)
-        .withColumn(name, F.explode(F.sequence(start, F.least(last, start + (RANGE_CHUNK - 1)))))
-        .drop("_start")
-    )
+    is_long, start = last - first >= RANGE_CHUNK, F.col("_start")
+    chunks = rows.where(is_long).withColumn("_start", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
+    spread = chunks.repartition(parallelism(rows.sparkSession), *chunks.columns)
+    from_long = explode_range(spread, name, start, F.least(last, start + (RANGE_CHUNK - 1)), may_be_long=False)
+    return explode_range(rows.where(~is_long), name, first, last, may_be_long=False).union(from_long.drop("_start"))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -208,5 +208,8 @@ def _min_slice_rows(rows: DataFrame) -> int:
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows. It follows from file and cache sizes, and is huge where unknown."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """What ``explain("cost")`` shows for the result or for its inputs, whichever is more; huge where unknown."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return max(input_bytes, plan.stats().sizeInBytes())

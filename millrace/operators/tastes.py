@@ -42,7 +42,8 @@ def recommend(owned: DataFrame, count: int, groups: int = 24, iterations: int =
         best_group = f"int(array_position(array({shares}), array_max(array({shares}))) - 1) AS taste"
         readers = materialize(users.selectExpr("user_id", best_group, f"n_owned + {count} AS depth"))
         scored = tastes.selectExpr("product", f"posexplode(array({shares})) AS (taste, log_score)")
-        scored = scored.selectExpr("taste", "product", "exp(log_score) AS score")
+        # Dropping the last digits keeps the order of summation from deciding between equal products.
+        scored = scored.selectExpr("taste", "product", "exp(rint(1e6 * log_score) / 1e6) AS score")
         heads = ranking_heads(scored, readers, "taste", "product", "user_id")
     unowned = heads.join(owned, ["user_id", "product"], "left_anti")
     return top_per_key(unowned, ["user_id"], [F.desc("score"), "product"], count).drop("taste")

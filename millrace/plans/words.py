@@ -29,7 +29,7 @@ def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word, with the count that the word has reached there."""
     lines, order = TEXT_LINES.read(spark, data_dir), ["pos", "word_no"]
     hot = find_hot_keys(lines, ["word"], order, expand=_occurrences)
-    return scan(_occurrences(lines), ["word"], order, hot, n=row_count())
+    return scan(_occurrences(use_all_cores(lines)), ["word"], order, hot, n=row_count())
 
 
 def _occurrences(lines: DataFrame) -> DataFrame:
@@ -91,8 +91,7 @@ def word_count_increments(
 def top_words_daily(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Each UTC day's most frequent words, beside their counts of the day before."""
     daily = (
-        TEXT_LINES.read(spark, data_dir)
-        .select(utc_day("ts").alias("utc_day"), "text")
+        use_all_cores(TEXT_LINES.read(spark, data_dir).select(utc_day("ts").alias("utc_day"), "text"))
         .select("utc_day", F.explode(words("text", with_empty_word=False)).alias("word"))
         .groupBy("utc_day", "word")
         .agg(F.count("*").alias("n"))
@@ -111,9 +110,8 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
     less than a quarter of the threshold. Each task keeps one sketch, and they merge in two levels.
     """
     counters = COUNTERS_PER_FREQUENT_WORD * one_in
-    occurrences = TEXT_LINES.read(spark, data_dir).select(
-        F.explode(words("text", with_empty_word=False)).alias("word")
-    )
+    texts = use_all_cores(TEXT_LINES.read(spark, data_dir).select("text"))
+    occurrences = texts.select(F.explode(words("text", with_empty_word=False)).alias("word"))
     sketches = (
         occurrences.withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")

@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every Column operation triples the time spent building plans.
+    # A micro-batch generates more classes than the default cache of 100 holds, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every streaming query gets a class loader of its own, and compiles all of them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every Column operation makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ written again.
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.operators.changelog import latest_per_key
 from millrace.operators.skew import lookup
@@ -16,6 +16,9 @@ from millrace.sources.files import FileSystem
 BATCH = "batch"
 DELETED = "deleted"
 
+COMPACT_AFTER_SETTING = "spark.millrace.compactAfterMerges"
+DEFAULT_COMPACT_AFTER = 16
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -79,18 +82,16 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes batch by batch.
 
-    A merge writes only the changed rows. Every ``compact_after`` merges, the changes are folded
+    A merge writes only the changed rows. After a set number of merges, the changes are folded
     into a snapshot, so a read never opens more than that many folders plus one. Batch ``n`` reads
     the table ``before=n``; a retry therefore sees what the first attempt saw.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], compact_after: int = 16
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
         self._changes = BatchLog(spark, f"{location}/changes", f"{schema}, {DELETED} boolean")
         self._snapshots = BatchLog(spark, f"{location}/snapshots", f"{schema}, {DELETED} boolean")
-        self._compact_after = compact_after
+        self._compact_after = int(spark.conf.get(COMPACT_AFTER_SETTING, str(DEFAULT_COMPACT_AFTER)))
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its contents from before batch 0. Later calls do nothing."""
@@ -122,18 +123,22 @@ class KeyedTable:
             versions = latest_per_key(versions, self.keys, [BATCH])
         return versions.where(f"{DELETED} IS NOT TRUE").drop(BATCH, DELETED)
 
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def read_matching(self, wanted: DataFrame, before: int | None = None, within: Column | None = None) -> DataFrame:
         """The live rows that agree with a row of ``wanted`` in the key columns that it has.
 
         With only part of the key, one value can match a great many rows, so the join is skew-safe.
+        ``within`` is a range that holds all wanted keys, by which files can be skipped.
         """
         given = [key for key in self.keys if key in wanted.columns]
         rest = [key for key in self.keys if key not in given]
-        if not any(self._parts(before)):
-            return self.read(before)
-        if not rest:
-            return self.read(before, narrow=lambda rows: rows.join(wanted, given, "left_semi"))
-        return self.read(before, narrow=lambda rows: lookup(rows, wanted.select(given), given, rest[-1], "left_semi"))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            rows = rows if within is None else rows.where(within)
+            if rest:
+                return lookup(rows, wanted.select(given), given, spread_by=rest[-1], how="left_semi")
+            return rows.join(wanted, given, "left_semi")
+
+        return self.read(before, narrow=matching) if any(self._parts(before)) else self.read(before)
 
     def last_changes(self) -> DataFrame:
         """The rows of the newest merge, with its number in column ``batch``."""

@@ -1,6 +1,6 @@
 """Six views of the order topic, kept current from a single read of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,17 +49,12 @@ class OrderViews:
             "product_lists": orders.select("pos", "user_id", "products"),
             "purchased_products": shop.purchases(orders).select("pos", "item_no", "user_id", "product", "ts"),
         }
-        counted = {
-            "products_by_user": shop.count_by_user(orders),
-            "products_by_initial": shop.count_by_initial(orders),
-            "products_by_user_window": shop.count_by_window(orders).drop("window_end"),
-        }
         for name, rows in appended.items():
             batch.write(self._logs[name].append, rows)
-        for name, added in counted.items():
-            table = self._counts[name]
-            both = added.unionByName(table.read_matching(added, before=batch.number))
-            batch.write(table.merge, both.groupBy(*table.keys).agg(F.sum("n").alias("n")))
+        self._add_counts(batch, "products_by_user", shop.count_by_user(orders))
+        self._add_counts(batch, "products_by_initial", shop.count_by_initial(orders))
+        touched = F.col("window_start").between(*batch.time_bounds(margin=shop.COUNT_WINDOW))
+        self._add_counts(batch, "products_by_user_window", shop.count_by_window(orders).drop("window_end"), touched)
         batch.wait()
         batch.write(self._rejects.append, topics.rejected(decoded))
 
@@ -69,6 +64,11 @@ class OrderViews:
         logs = {name: log.read(log.batches(before=end)) for name, log in self._logs.items()}
         return logs | {name: table.read(before=end) for name, table in self._counts.items()}
 
+    def _add_counts(self, batch: MicroBatch, name: str, added: DataFrame, within: Column | None = None) -> None:
+        table = self._counts[name]
+        both = added.unionByName(table.read_matching(added, before=batch.number, within=within))
+        batch.write(table.merge, both.groupBy(*table.keys).agg(F.sum("n").alias("n")))
+
 
 def start_order_views(
     spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP

@@ -36,12 +36,19 @@ def catch_up(spark: SparkSession, start: Callable[..., StreamingQuery], inputs:
 
 
 def replay(
-    start: Callable[..., StreamingQuery], logs: Sequence[DataFrame], order: str = "pos", least_segments: int = 1
+    start: Callable[..., StreamingQuery],
+    logs: Sequence[DataFrame],
+    order: str = "pos",
+    least_segments: int = 1,
+    into: Locations | None = None,
 ) -> Locations:
-    """Feed ``logs`` in step, by column ``order``, to ``start(spark, *inputs, output, state)``."""
+    """Feed ``logs`` in step, by column ``order``, to ``start(spark, *inputs, output, state)``.
+
+    Output and state go to scratch folders, or ``into`` those from which the job will then go live.
+    """
     spark = logs[0].sparkSession
     segments = max(least_segments, int(spark.conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS))))
-    run = Locations(output=new_folder(spark, "output"), state=new_folder(spark, "state"))
+    run = into or Locations(output=new_folder(spark, "output"), state=new_folder(spark, "state"))
     staging = new_folder(spark, "replay")
     files = FileSystem(spark, staging)
     waiting = [f"{staging}/waiting-{index}" for index in range(len(logs))]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.skew import BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
 from millrace.session import build_session, overriding
+from millrace.sources.stores import COMPACT_AFTER_SETTING
 from tests.awkward_logs import write_awkward_logs
 from tests.support import as_table
 
@@ -17,7 +18,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -59,6 +59,12 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def frequent_snapshots(spark: SparkSession) -> Iterator[None]:
+    with overriding(spark, {COMPACT_AFTER_SETTING: "2"}):
+        yield
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
     return lambda schema, rows: spark.createDataFrame(as_table(schema, rows))

@@ -56,6 +56,17 @@ def test_splitting_into_words(frame):
     assert dict(frame("text string", zip(expected)).select("text", words("text")).collect()) == expected
 
 
+def test_words_do_not_depend_on_the_locale(spark, frame):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    texts = frame("text string", [("IRMAK ş",)])
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert texts.select(words("text")).first()[0] == ["irmak"]
+    finally:
+        locales.setDefault(usual)
+
+
 def test_initials(frame):
     expected = {"Ann": "a", "İx": "i", "Émile": "é", " pad": " ", "": "", "\U0001f642!": "\U0001f642", "Σ": "σ"}
     assert dict(frame("id string", zip(expected)).select("id", initial("id")).collect()) == expected

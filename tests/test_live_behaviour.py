@@ -9,9 +9,11 @@ import pytest
 from millrace.plans import orders_sql, payments_sql
 from millrace.sources import topics
 from millrace.sources.logs import PAYMENTS, PROFILE_LOG, TOPIC_RECORDS, USER_ORDERS
+from millrace.sources.stores import BatchLog
 from millrace.streaming import archive, followers, forward, orders, paid_orders, payments, pricing, sequences, words
 from millrace.streaming.raw import rejects_log, wire_log
-from millrace.streaming.runner import Pace
+from millrace.streaming.replay import Locations, replay
+from millrace.streaming.runner import Pace, run_into_log
 from tests.support import append_to_log, at, long_key, query, rows_of
 
 DAY = 86400
@@ -56,6 +58,33 @@ def test_word_count_publishes_only_changed_counts_and_skips_late_copies(spark, f
     assert published == [(b"a", long_key(1), 0), (b"b", long_key(2), 0), (b"b", long_key(3), 1)]
 
 
+def test_a_backfilled_job_goes_live_where_the_history_ends(spark, frame, feed, tmp_path, output):
+    history = frame(TOPIC_RECORDS.schema, [line(1, "a b"), line(2, "b")])
+    replay(words.start_word_count, [history], into=Locations(output, f"{tmp_path}/state"))
+    feed(words.start_word_count, {TOPIC_RECORDS: [line(2, "b"), line(3, "a a")]})
+    assert rows_of(words.read_word_counts(spark, output).select("word", "n")) == [("a", 3), ("b", 2)]
+
+
+def test_a_job_with_its_own_state_function_resumes(spark, feed, output):
+    def number_orders(key, chunks, state):
+        (seen,) = state.get if state.exists else (0,)
+        for chunk in chunks:
+            yield chunk[["pos"]].assign(n=range(seen + 1, seen + 1 + len(chunk)))
+            seen += len(chunk)
+        state.update((seen,))
+
+    log = BatchLog(spark, output, "pos long, n long")
+
+    def start(spark, source, output, state):
+        by_user = USER_ORDERS.stream(spark, source).select("user_id", "pos").groupBy("user_id")
+        numbered = by_user.applyInPandasWithState(number_orders, "pos long, n long", "n long", "append", "NoTimeout")
+        return run_into_log(numbered, log, state, Pace())
+
+    for pos in (10, 20):
+        feed(start, {USER_ORDERS: [order(pos, "o", 0)]})
+    assert rows_of(log.read().drop("batch")) == [(10, 1), (20, 2)]
+
+
 def test_a_running_job_takes_up_new_files(spark, tmp_path, output):
     profiles = append_to_log(tmp_path, PROFILE_LOG, [(5, "kept", "new", at(0)), (6, "gone", None, at(0))])
     pace = Pace(interval=timedelta(milliseconds=200), max_files=1)

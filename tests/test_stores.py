@@ -28,8 +28,8 @@ def test_a_batch_is_stored_once(spark, frame, tmp_path):
         log.append(0, frame("n long", []))
 
 
-def test_keyed_table_matches_a_dictionary_through_compactions(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], compact_after=2)
+def test_keyed_table_matches_a_dictionary_through_compactions(spark, frame, tmp_path, frequent_snapshots):
+    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"])
     chance, model = random.Random(6), {0: -1, 20: -1}
     table.seed(frame("key long, value long", list(model.items())))
     for number in range(9):
@@ -47,8 +47,8 @@ def test_keyed_table_matches_a_dictionary_through_compactions(spark, frame, tmp_
     assert names_in(tmp_path / "changes") == {"batch=6", "batch=7", "batch=8"}
 
 
-def test_expired_rows_leave_with_the_next_snapshot(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key long", ["key"], compact_after=2)
+def test_expired_rows_leave_with_the_next_snapshot(spark, frame, tmp_path, frequent_snapshots):
+    table = KeyedTable(spark, str(tmp_path), "key long", ["key"])
     for number in range(3):
         table.merge(number, frame("key long", [(number,)]), retain=lambda rows: rows.where("key > 0"))
     assert rows_of(table.read()) == [(1,), (2,)]

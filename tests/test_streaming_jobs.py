@@ -65,6 +65,12 @@ def test_with_hot_keys_split(spark, awkward_data, at_scale, job):
     assert_same_result(job(spark, awkward_data), query(awkward_data, SQL[job]))
 
 
+@pytest.mark.parametrize("job", [feed.ordered_feed_app, paid_orders.paid_orders_app], ids=lambda job: job.__name__)
+def test_with_state_compacted_on_the_way(spark, awkward_data, frequent_snapshots, job):
+    with overriding(spark, {replay.SEGMENTS_SETTING: "6"}):
+        assert_same_result(job(spark, awkward_data), query(awkward_data, SQL[job]))
+
+
 @pytest.fixture
 def crashes(monkeypatch) -> list[Exception]:
     """Kill a replayed job in its second batch, just after its first write, and start it again."""
