@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from millrace.operators.follows import IS_CHANGE, IS_UPDATE
 from millrace.operators.scans import Span, nearest, scan, total
 from millrace.operators.skew import HotKeys, explode_range, find_hot_keys
+from millrace.session import parallelism
+from millrace.sources.scratch import materialize
 
 # Updates meet their recipients in blocks of this many, so the deliveries themselves are never shuffled.
 BLOCK = 32
@@ -82,22 +84,32 @@ def deliver(
     recipient's page of that length can need from it.
     """
     feeds = build_feeds(messages, order, carry, followers)
-    hot, own = feeds.hot_owners, [*order, *carry]
-
-    subscriptions = hot.settled(feeds.subscriptions)
-    if newest_only is not None:
-        subscriptions = subscriptions.withColumn("oldest", F.expr(f"least(oldest, newest + {newest_only - 1})"))
-    first_block, last_block = F.expr(f"newest div {BLOCK}"), F.expr(f"oldest div {BLOCK}")
-    wanted = explode_range(subscriptions, "block", first_block, last_block, bool(hot) and newest_only is None)
-    blocks = feeds.updates.groupBy("owner", F.expr(f"age div {BLOCK}").alias("block")).agg(
-        F.collect_list(F.struct("age", *own)).alias("updates")
-    )
+    own = [*order, *carry]
     updates = (
-        hot.refined(wanted, ["owner", "block"], ["follower"])
-        .join(wanted, blocks, spread_by="follower")
+        _subscribed_blocks(feeds, own, newest_only)
         .selectExpr("owner", "follower", "newest", "oldest", "inline(updates)")
         .where("age BETWEEN newest AND oldest")
         .selectExpr(*own, "follower AS recipient", "'Update' AS kind", "owner AS src", "bigint(NULL) AS dst")
     )
     notices = messages.where(f"{IS_CHANGE} AND kind = 'Follow'")
     return updates.unionByName(notices.selectExpr(*own, "dst AS recipient", "kind", "src", "dst"))
+
+
+def _subscribed_blocks(feeds: Feeds, own: Sequence[str], newest_only: int | None) -> DataFrame:
+    """Each subscription with every block of ``updates`` that its range of ages touches."""
+    hot, subscriptions = feeds.hot_owners, feeds.subscriptions
+    if newest_only is not None:
+        subscriptions = subscriptions.withColumn("oldest", F.expr(f"least(oldest, newest + {newest_only - 1})"))
+    blocks = feeds.updates.groupBy("owner", F.expr(f"age div {BLOCK}").alias("block")).agg(
+        F.collect_list(F.struct("age", *own)).alias("updates")
+    )
+    first_block, last_block = F.expr(f"newest div {BLOCK}"), F.expr(f"oldest div {BLOCK}")
+
+    if hot.overloads_a_task:
+        # Only the blocks that many subscriptions want are copied to several salts, not all of a busy owner's.
+        wanted = explode_range(materialize(subscriptions), "block", first_block, last_block, newest_only is None)
+        return find_hot_keys(wanted, ["owner", "block"], ["follower"]).join(wanted, blocks, "follower")
+    # An owner's messages fit one task, but followers times blocks need not.
+    spread = subscriptions.repartition(parallelism(subscriptions.sparkSession), "owner", "follower")
+    wanted = explode_range(spread, "block", first_block, last_block, may_be_long=False)
+    return hot.join(wanted, blocks, "follower", also_on=["block"])

@@ -119,7 +119,7 @@ def scan(
         hot = find_hot_keys(rows, keys, order)
     if list(hot.keys) != list(keys) or list(hot.order) != list(order[: len(hot.order)]):
         raise ValueError(f"cuts of {hot.keys} by {hot.order} do not fit a scan of {keys} by {order}")
-    if not hot:
+    if not hot.overloads_a_task:
         return _scan_groups(rows, keys, order, first_by, columns)
     if first_by and hot.has_large_ties:
         # No cut can part tied rows, so these have to be reduced on the map side.

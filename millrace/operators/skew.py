@@ -50,13 +50,16 @@ RANGE_CHUNK = 4096
 class HotKeys:
     """The hot values of ``keys`` and the values of ``order`` at which their rows are cut.
 
-    False if there are none. ``has_large_ties`` says that some single value of ``order`` fills a slice.
+    False if there are none. Salting a join is cheap, so any hot key gets it. Slicing a scan costs a
+    second pass, which pays only if some key by itself ``overloads_a_task``. ``has_large_ties`` says
+    that a single value of ``order`` fills a slice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    overloads_a_task: bool = False
     has_large_ties: bool = False
 
     def __bool__(self) -> bool:
@@ -78,9 +81,11 @@ class HotKeys:
             located = located.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {step}, 0)"))
         return located.select(*rows.columns, F.expr(f"coalesce(_first + {SLICE}, 0)").alias(SLICE))
 
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join on ``keys``, salting the hot keys of ``rows`` by a column that varies within a key."""
-        return self.join_salted(self.salted(rows, spread_by), table, how)
+    def join(
+        self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join on ``keys`` and ``also_on``, salting the hot keys of ``rows`` by a column that varies within a key."""
+        return self.join_salted(self.salted(rows, spread_by), table, how, also_on)
 
     def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The first half of :meth:`join`, for rows that are partitioned once and joined many times."""
@@ -89,24 +94,26 @@ class HotKeys:
         salt = f"IF(_cuts IS NULL, 0, pmod(hash({spread_by}), size(_cuts) + 1)) AS {SALT}"
         return self._with_cuts(rows, "left").selectExpr(*rows.columns, salt)
 
-    def join_salted(self, salted: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join_salted(
+        self, salted: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """The second half of :meth:`join`: the table's rows for a hot key are copied to each of its salts."""
         if self:
             every_salt = f"explode(sequence(0, IF(_cuts IS NULL, 0, size(_cuts)))) AS {SALT}"
             table = self._with_cuts(table, "left").selectExpr(*table.columns, every_salt)
-        return salted.join(table, self.salted_keys, how).drop(SALT)
+        return salted.join(table, [*self.salted_keys, *also_on], how).drop(SALT)
 
     @property
     def salted_keys(self) -> list[str]:
         return [*self.keys, SALT] if self else list(self.keys)
 
     def refined(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "HotKeys":
-        """The hot values of a longer key. It can have none, and needs no sample, if this key has none."""
-        return find_hot_keys(rows, keys, order) if self else HotKeys(keys, order)
+        """The cuts for a scan by a longer key. It needs none, and no sample, if a scan by this key needs none."""
+        return find_hot_keys(rows, keys, order) if self.overloads_a_task else HotKeys(keys, order)
 
     def settled(self, rows: DataFrame) -> DataFrame:
-        """Write out an intermediate result if hot keys will make the next step read it several times."""
-        return materialize(rows) if self else rows
+        """Write out an intermediate result if slicing will make the next step read it several times."""
+        return materialize(rows) if self.overloads_a_task else rows
 
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         if not self.keys:
@@ -160,7 +167,8 @@ def find_hot_keys(
         return HotKeys(keys, order)
     firsts = pa.array(accumulate((count + 1 for count in counts[:-1]), initial=1), pa.int32())
     table = spark.createDataFrame(cuts.drop_columns("_tied").append_column("_first", firsts))
-    return HotKeys(keys, order, table, max(counts), has_large_ties=pc.any(cuts["_tied"]).as_py())
+    overloads_a_task = max(counts) * slice_rows * parallelism(spark) >= total
+    return HotKeys(keys, order, table, max(counts), overloads_a_task, has_large_ties=pc.any(cuts["_tied"]).as_py())
 
 
 def fits_broadcast(table: DataFrame) -> bool:

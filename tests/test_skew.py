@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import folds, skew
+from millrace.operators.fanout import build_feeds, deliver
 from millrace.operators.scans import Span, highest, lowest, nearest, row_count, scan, total
 from millrace.plans.payments import PAYMENT_LIFE
-from millrace.session import overriding
+from millrace.session import overriding, parallelism
 from tests.support import rows_of
 
 SCHEMA = "key string, pos long, value long"
@@ -38,7 +39,9 @@ def test_scans_match_a_loop(frame, at_scale, keys, span):
         expected.append((pos, len(covered), sum(values), *extremes))
 
     aggregates = {make.__name__: make("value", span) for make in (total, highest, lowest, nearest)}
-    scanned = scan(frame(SCHEMA, rows), keys, ["pos"], n=row_count(span), **aggregates)
+    hot = skew.find_hot_keys(frame(SCHEMA, rows), keys, ["pos"])
+    assert hot.overloads_a_task
+    scanned = scan(frame(SCHEMA, rows), keys, ["pos"], hot, n=row_count(span), **aggregates)
     assert rows_of(scanned.drop("key", "value")) == expected
 
 
@@ -49,7 +52,7 @@ def test_scan_keeps_the_first_of_tied_rows(spark, frame, copies):
     rows = frame(SCHEMA, [("k", pos, value) for pos, value in enumerate(values)])
     with overriding(spark, {skew.MIN_SLICE_ROWS_SETTING: "200"}):
         hot = skew.find_hot_keys(rows, ["key"], ["value"])
-    assert hot and hot.has_large_ties == (copies > 0)
+    assert hot.overloads_a_task and hot.has_large_ties == (copies > 0)
     scanned = scan(rows, ["key"], ["value"], hot, first_by="pos", n=row_count())
     expected = [(value, values.index(value), value + 1) for value in range(3000)]
     assert rows_of(scanned.select("value", "pos", "n")) == expected
@@ -62,6 +65,26 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark):
     assert max(sizes.values()) < 2 * skew.DEFAULT_MIN_SLICE_ROWS
 
 
+def test_fan_out_with_owners_that_are_salted_but_not_sliced(spark, frame):
+    chance = random.Random(9)
+    owners = [0] * 2 + list(range(1, 6 * parallelism(spark)))
+    kinds = chance.choices(["Follow", "Follow", "Unfollow", "Update", "Update"], k=100 * len(owners))
+    messages, followers, expected = [], defaultdict(set), []
+    for pos, kind in enumerate(kinds):
+        owner, user = chance.choice(owners), chance.randrange(9)
+        messages.append((pos, kind, owner, None) if kind == "Update" else (pos, kind, user, owner))
+        if kind == "Update":
+            expected += [(pos, follower) for follower in sorted(followers[owner])]
+        else:
+            (followers[owner].add if kind == "Follow" else followers[owner].discard)(user)
+
+    log = frame("pos long, kind string, src long, dst long", messages)
+    with overriding(spark, {skew.MIN_SLICE_ROWS_SETTING: "3"}):
+        hot = build_feeds(log).hot_owners
+        assert hot and not hot.overloads_a_task
+        assert rows_of(deliver(log).where("kind = 'Update'").select("pos", "recipient")) == expected
+
+
 def test_cuts_for_another_order_are_refused(frame):
     with pytest.raises(ValueError, match="do not fit"):
         scan(frame(SCHEMA, []), ["key"], ["pos"], skew.HotKeys(["key"], ["value"]), n=row_count())
