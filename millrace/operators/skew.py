@@ -31,8 +31,6 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # An input of at most this many bytes per row of a slice is not worth sampling.
 SMALL_BYTES_PER_ROW = 100
-# A table is measured row by row unless it would fit a broadcast even if it unpacked to this many times its size.
-ASSUMED_COMPRESSION = 32
 
 # Slices are hashed to tasks, so they must be several times smaller than a task's share to even out.
 SLICES_PER_TASK = 8
@@ -123,8 +121,14 @@ class HotKeys:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all of ``rows`` would suit one task, judging by the size of their input. Runs no job."""
-    return _estimated_bytes(rows) <= _min_slice_rows(rows) * SMALL_BYTES_PER_ROW
+    """Whether all of ``rows`` would suit one task. Runs no job.
+
+    Goes by the sizes that ``explain("cost")`` shows for the result and its inputs, which are huge where unknown.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return max(input_bytes, plan.stats().sizeInBytes()) <= _min_slice_rows(rows) * SMALL_BYTES_PER_ROW
 
 
 def find_hot_keys(
@@ -174,8 +178,6 @@ def find_hot_keys(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of scalar columns is small enough to copy to every executor, by measuring it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _estimated_bytes(table) * ASSUMED_COMPRESSION <= limit:
-        return True
     lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{8 * (len(table.columns) + 2)}L", *lengths])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
@@ -213,11 +215,3 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 def _min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """What ``explain("cost")`` shows for the result or for its inputs, whichever is more; huge where unknown."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return max(input_bytes, plan.stats().sizeInBytes())

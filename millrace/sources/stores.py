@@ -1,8 +1,7 @@
 """Parquet outputs that stay right when a job is rerun or a micro-batch is retried.
 
-Everything here rests on one rule: rows are written to a hidden folder and then renamed to
-``batch=<number>``. Readers see all of a batch or none of it, and a number that exists is never
-written again.
+Everything here rests on one rule: rows are written to a hidden folder and then renamed to a
+numbered one. Readers see all of a write or none of it, and a number that exists is never written again.
 """
 
 from collections.abc import Callable, Iterable, Sequence

@@ -18,72 +18,58 @@ from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from millrace.streaming.state import LatestValues
 
 SHOP_TOPICS = (topics.ORDERS, topics.PROFILES, topics.DISCOUNTS, topics.PAYMENTS)
+ORDER_VALUE = [column for column, _ in topics.ORDER_FIELDS.values()]
 
 
-class PaidOrderJob:
-    """Prices each batch's orders and pairs them with payments of this or an earlier batch.
+class Pricing:
+    """Discounts orders by the profile in force at their time and by that profile's newest factor."""
 
-    An order takes the profile in force at its time, among the changes that have arrived by the end
-    of its batch. Rows stay available for matching for at least 24 hours of record time.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, state: str):
+    def __init__(self, spark: SparkSession, state: str):
         self.discounts = LatestValues(spark, f"{state}/discounts", DISCOUNT_LOG.schema, "profile", "factor")
         self._profiles = KeyedTable(spark, f"{state}/profiles", PROFILE_LOG.schema, ["user_id", "pos"])
-        # Priced orders, which have a ``document``, and successful payments, which have a ``status``.
-        self._waiting = KeyedTable(
-            spark,
-            f"{state}/waiting",
-            "pos long, order_id string, user_id string, document string, status string, ts timestamp",
-            ["pos"],
-        )
-        self._seen = SeenPositions(spark, state)
-        self._rejects = rejects_log(spark, output)
-        self._paid = paid_orders_log(spark, output)
-
-    def process(self, batch: MicroBatch) -> None:
-        records = self._seen.first_arrivals(batch)
-        decoders = (topics.decode_orders, topics.decode_profiles, topics.decode_discounts, topics.decode_payments)
-        decoded = batch.keep(topics.without_sound_bytes(union_all(decode(records) for decode in decoders)))
-        orders, profiles, discounts, payments = (topics.of_topic(decoded, name) for name in SHOP_TOPICS)
-        batch.write(self._rejects.append, topics.rejected(decoded))
-        self.discounts.apply(batch.number, discounts.where("reason IS NULL"))
-
-        earliest, latest = batch.time_bounds(margin=shop.PAYMENT_WINDOW)
-        horizon = earliest - F.lit(shop.RETENTION)
-        successful = shop.successful(topics.accepted(payments)).select("pos", "order_id", "status", "ts")
-        arrived = batch.keep(union_all([self._price(batch, topics.accepted(orders), profiles, horizon), successful]))
-        earlier = self._waiting.read(batch.number, lambda rows: rows.where(F.col("ts").between(earliest, latest)))
-        batch.write(self._waiting.merge, arrived, retain=lambda rows: rows.where(F.col("ts") >= horizon))
-        batch.write(self._paid.append, _new_pairs(arrived, earlier))
-
-    def _price(self, batch: MicroBatch, orders: DataFrame, profiles: DataFrame, horizon: Column) -> DataFrame:
-        """The orders discounted and rendered as a ``document``. Also stores the batch's profile changes."""
+
+    def price(self, batch: MicroBatch, orders: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
+        """Take in a batch's profile and discount changes, and return its orders discounted."""
         changes = profiles.where("user_id IS NOT NULL").select("pos", "user_id", "profile", "ts")
-        batch.write(self._profiles.merge, changes, retain=partial(_still_in_force, horizon=horizon))
-        known = self._profiles.read_matching(orders.select("user_id").distinct(), before=batch.number)
-        profiled = shop.with_profile(
-            orders.select("pos", "order_id", "user_id", "stated_user", "products", "amount", "ts"),
-            changes.unionByName(batch.settle(known)),
-        )
-        priced = shop.discounted(profiled, self.discounts.current(before=batch.number + 1))
-        return priced.select("pos", "order_id", "user_id", topics.order_json().alias("document"), "ts")
-
-
-def _still_in_force(changes: DataFrame, horizon: Column) -> DataFrame:
-    """The profile changes that can apply to an order placed at or after ``horizon``."""
-    is_recent = F.col("ts") >= horizon
-    return latest_per_key(changes.where(~is_recent), ["user_id"], ["ts", "pos"]).unionByName(changes.where(is_recent))
+        batch.write(self.discounts.apply, discounts)
+        batch.write(self._profiles.merge, changes, retain=partial(_still_in_force, is_recent=_is_recent(batch)))
+        known = batch.settle(self._profiles.read_matching(orders.select("user_id").distinct(), before=batch.number))
+        profiled = shop.with_profile(orders.select("pos", "user_id", *ORDER_VALUE, "ts"), changes.unionByName(known))
+        batch.wait()
+        return shop.discounted(profiled, self.discounts.current(before=batch.number + 1))
 
 
-def _new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The pairs, as wire records, of which at least one side has just arrived."""
-    new_orders, old_orders = (rows.where("document IS NOT NULL") for rows in (arrived, earlier))
-    pairs = shop.match_payments(new_orders, arrived.unionByName(earlier)).unionByName(
-        shop.match_payments(old_orders, arrived)
-    )
-    key, value = encode_text("order_id").alias("record_key"), encode_text("document").alias("record_value")
-    return pairs.select("order_pos", "payment_pos", "user_id", "ts", key, value)
+class Matching:
+    """Pairs priced orders with successful payments of the same or an earlier batch."""
+
+    def __init__(self, spark: SparkSession, state: str):
+        # Orders have a ``document``, and payments a ``status``.
+        schema = "pos long, order_id string, user_id string, document string, status string, ts timestamp"
+        self._waiting = KeyedTable(spark, f"{state}/waiting", schema, ["pos"])
+
+    def match(self, batch: MicroBatch, orders: DataFrame, payments: DataFrame) -> DataFrame:
+        """The pairs, as wire records, of which at least one side has just arrived."""
+        orders = orders.select("pos", "order_id", "user_id", topics.order_json().alias("document"), "ts")
+        arrived = batch.keep(union_all([orders, shop.successful(payments).select("pos", "order_id", "status", "ts")]))
+        is_near = F.col("ts").between(*batch.time_bounds(margin=shop.PAYMENT_WINDOW))
+        earlier = self._waiting.read(batch.number, narrow=lambda rows: rows.where(is_near))
+        batch.write(self._waiting.merge, arrived, retain=lambda rows: rows.where(_is_recent(batch)))
+
+        of_new_orders = shop.match_payments(arrived.where("document IS NOT NULL"), arrived.unionByName(earlier))
+        of_old_orders = shop.match_payments(earlier.where("document IS NOT NULL"), arrived)
+        key, value = encode_text("order_id").alias("record_key"), encode_text("document").alias("record_value")
+        return of_new_orders.unionByName(of_old_orders).select("order_pos", "payment_pos", "user_id", "ts", key, value)
+
+
+def _is_recent(batch: MicroBatch) -> Column:
+    """Whether a stored row can still matter: it is at most 24 hours older than the batch's oldest record."""
+    horizon, _ = batch.time_bounds(margin=shop.RETENTION)
+    return F.col("ts") >= horizon
+
+
+def _still_in_force(changes: DataFrame, is_recent: Column) -> DataFrame:
+    """The recent profile changes, and each user's last one before them."""
+    return latest_per_key(changes.where(~is_recent), ["user_id"], ["ts", "pos"]).unionByName(changes.where(is_recent))
 
 
 def paid_orders_log(spark: SparkSession, output: str) -> BatchLog:
@@ -102,12 +88,25 @@ def start_paid_orders(
     """Append each discounted order to the paid-orders log for every PAID payment within five minutes.
 
     Before the first order, the whole discount topic is loaded from ``discount_history``, which is a
-    raw log and by default the input itself.
+    raw log and by default the input itself. An order sees the profile changes that have arrived by
+    the end of its batch, so batches should follow record time and not part records of one instant.
     """
-    job = PaidOrderJob(spark, output, state)
+    seen, pricing, matching = SeenPositions(spark, state), Pricing(spark, state), Matching(spark, state)
+    log, rejects = paid_orders_log(spark, output), rejects_log(spark, output)
     history = read_now(spark, discount_history or records, topics.DISCOUNTS)
-    job.discounts.seed(topics.decode_discounts(history).where("reason IS NULL"))
-    return run_batches(subscribe(spark, records, pace, *SHOP_TOPICS), job.process, state, pace)
+    pricing.discounts.seed(topics.decode_discounts(history).where("reason IS NULL"))
+
+    def process(batch: MicroBatch) -> None:
+        fresh = seen.first_arrivals(batch)
+        decoders = (topics.decode_orders, topics.decode_profiles, topics.decode_discounts, topics.decode_payments)
+        decoded = batch.keep(topics.without_sound_bytes(union_all(decode(fresh) for decode in decoders)))
+        batch.write(rejects.append, topics.rejected(decoded))
+        sound = decoded.where("reason IS NULL")
+        orders, profiles, discounts, payments = (topics.of_topic(sound, name) for name in SHOP_TOPICS)
+        priced = pricing.price(batch, topics.accepted(orders), profiles, discounts)
+        batch.write(log.append, matching.match(batch, priced, payments))
+
+    return run_batches(subscribe(spark, records, pace, *SHOP_TOPICS), process, state, pace)
 
 
 def read_paid_orders(spark: SparkSession, output: str) -> DataFrame:

@@ -48,15 +48,16 @@ class LatestValues:
 class Resequencer:
     """Holds early messages until the gap before them closes.
 
-    The backlog of a sequence is read only when the number it waits for arrives, so a gap that never
-    closes is not sorted again batch after batch. Nothing expires, since that would lose messages.
+    A sequence's backlog is taken up only when the number that it waits for arrives, so what lies behind
+    a lasting gap is not shuffled again batch after batch. Nothing expires, since that would lose messages.
+    The fields are given as in a schema, such as ``"stream_id long"``.
     """
 
     def __init__(self, spark: SparkSession, state: str, sequence_field: str, payload_fields: Sequence[str] = ()):
         self._sequence = sequence_field.split()[0]
         self._identity = [self._sequence, "seq", "pos"]
         held_schema = ", ".join([sequence_field, "seq long", "pos long", *payload_fields])
-        self.held = KeyedTable(spark, f"{state}/held", held_schema, self._identity)
+        self._held = KeyedTable(spark, f"{state}/held", held_schema, self._identity)
         self.awaited = KeyedTable(spark, f"{state}/awaited", f"{sequence_field}, awaited long", [self._sequence])
 
     def with_awaited(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ class Resequencer:
         fresh = arrivals.where("seq >= awaited")
         unblocked = fresh.where("seq = awaited").select(self._sequence, "awaited").distinct()
         woken = batch.keep(
-            self.held.read(batch.number, narrow=lambda rows: lookup(rows, unblocked, [self._sequence]))
+            self._held.read(batch.number, narrow=lambda rows: lookup(rows, unblocked, [self._sequence]))
         )
         candidates = fresh.withColumn("is_new", F.lit(True)).unionByName(woken, allowMissingColumns=True)
         ranked = batch.keep(rank_messages(candidates, self._sequence, first=F.col("awaited")))
@@ -77,7 +78,7 @@ class Resequencer:
 
         parked = pending.where("is_new").select(*woken.columns).drop("awaited")
         gone = woken.join(pending, "pos", "left_anti").select(*self._identity, F.lit(True).alias(DELETED))
-        batch.write(self.held.merge, parked.unionByName(gone, allowMissingColumns=True))
+        batch.write(self._held.merge, parked.unionByName(gone, allowMissingColumns=True))
         batch.write(self.awaited.merge, released.groupBy(self._sequence).agg(F.expr("max(seq) + 1 AS awaited")))
         return released.select(*arrivals.columns, "release_pos").drop("awaited")
 

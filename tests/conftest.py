@@ -47,6 +47,12 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def data(request: pytest.FixtureRequest) -> str:
+    """In turn, realistic logs and generated awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: keys are sliced and salted, and no table is broadcast."""

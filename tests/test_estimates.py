@@ -21,11 +21,6 @@ FROM user_orders o WHERE order_id IS NOT NULL QUALIFY pos = min(pos) OVER (PARTI
 """
 
 
-@pytest.fixture(params=["medium_data", "awkward_data"])
-def data(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def assert_close_counts(estimated: list[tuple], exact: list[tuple]) -> None:
     """Rows of a key, an exact count and a distinct count."""
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]

@@ -65,13 +65,13 @@ def groups_of(labelled: list[tuple]) -> set[frozenset[int]]:
     return {frozenset(members) for members in neighbours((label, vertex) for vertex, label in labelled).values()}
 
 
-@pytest.fixture(scope="module")
-def sample_edges(small_data) -> list[tuple[int, int]]:
-    return rows_of(query(small_data, network_sql.EDGES))
+@pytest.fixture
+def sample_edges(data) -> list[tuple[int, int]]:
+    return rows_of(query(data, network_sql.EDGES))
 
 
-def test_follower_rank(spark, small_data, sample_edges):
-    assert dict(rows_of(network.follower_rank(spark, small_data))) == pytest.approx(page_rank(sample_edges), rel=1e-10)
+def test_follower_rank(spark, data, sample_edges):
+    assert dict(rows_of(network.follower_rank(spark, data))) == pytest.approx(page_rank(sample_edges), rel=1e-10)
 
 
 def test_page_rank_with_salted_hubs(frame, at_scale):
@@ -79,9 +79,9 @@ def test_page_rank_with_salted_hubs(frame, at_scale):
     assert dict(rows_of(graph.page_rank(frame(EDGES, edges)))) == pytest.approx(page_rank(edges), rel=1e-10)
 
 
-def test_follower_components(spark, small_data, sample_edges):
+def test_follower_components(spark, data, sample_edges):
     expected = sorted((user, min(group), len(group)) for group in components(sample_edges) for user in group)
-    assert rows_of(network.follower_components(spark, small_data)) == expected
+    assert rows_of(network.follower_components(spark, data)) == expected
 
 
 def test_components_of_a_long_chain_beside_a_star(frame, at_scale):
@@ -89,12 +89,12 @@ def test_components_of_a_long_chain_beside_a_star(frame, at_scale):
     assert groups_of(rows_of(graph.connected_components(frame(EDGES, edges)))) == components(edges)
 
 
-def test_relay_hops(spark, small_data, sample_edges):
+def test_relay_hops(spark, data, sample_edges):
     relays = [(followee, follower) for follower, followee in sample_edges]
     audience = neighbours(relays)
     origin = min(audience, key=lambda user: (-len(audience[user]), user))
     expected = sorted((user, origin, hops) for user, hops in distances(relays, origin).items())
-    assert rows_of(network.relay_hops(spark, small_data)) == expected
+    assert rows_of(network.relay_hops(spark, data)) == expected
 
 
 def test_hops_go_one_way_and_stop_at_cycles(frame, at_scale):
@@ -112,12 +112,13 @@ def test_communities_are_found_despite_an_account_that_all_follow(frame):
         assert max(len(group & other) / len(group | other) for other in found) >= 0.9
 
 
-def test_follower_communities_have_high_modularity(spark, small_data, sample_edges):
-    rows = rows_of(network.follower_communities(spark, small_data))
+def test_follower_communities_have_high_modularity(spark, medium_data):
+    sample_edges = rows_of(query(medium_data, network_sql.EDGES))
+    rows = rows_of(network.follower_communities(spark, medium_data))
     community = {user: name for user, name, _ in rows}
     volumes = Counter(community[user] for edge in sample_edges for user in edge)
     inside = sum(community[src] == community[dst] for src, dst in sample_edges) / len(sample_edges)
-    assert inside - sum((volume / (2 * len(sample_edges))) ** 2 for volume in volumes.values()) > 0.4
+    assert inside - sum((volume / (2 * len(sample_edges))) ** 2 for volume in volumes.values()) > 0.55
     assert {row[1:] for row in rows} == {(min(group), len(group)) for group in groups_of(community.items())}
 
 

@@ -173,9 +173,9 @@ def test_count_windows_close_after_24_hours_and_free_their_state(spark, feed, ou
     assert held == [2, 2, 3, 2, 2]
 
 
-def test_window_counts_lie_between_the_strict_and_the_complete_count(spark, medium_data):
-    bounds = rows_of(query(medium_data, orders_sql.LATE_WINDOW_COUNT))
-    counted = {(user, start): n for user, start, _, n in rows_of(orders.stream_window_count(spark, medium_data))}
+def test_window_counts_lie_between_the_strict_and_the_complete_count(spark, data):
+    bounds = rows_of(query(data, orders_sql.LATE_WINDOW_COUNT))
+    counted = {(user, start): n for user, start, _, n in rows_of(orders.stream_window_count(spark, data))}
     assert counted.keys() <= {row[:2] for row in bounds}
     assert all(n <= counted.get((user, start), 0) <= n + n_late for user, start, n, n_late in bounds)
 
@@ -193,17 +193,18 @@ def test_pairs_form_across_restarts_and_old_rows_are_released(spark, feed, outpu
     assert rows_of(pairs) == [(1, 2, at(1300)), (2, 1, at(1000))]
 
 
-def test_only_pairs_with_a_late_row_may_be_missing(spark, medium_data):
+def test_only_pairs_with_a_late_row_may_be_missing(spark, data):
     sql = f"""
         WITH arrivals AS (SELECT pos, ts FROM user_orders UNION ALL SELECT pos, ts FROM payments),
         late AS (SELECT pos FROM arrivals QUALIFY max(ts) OVER (ORDER BY pos) >= ts + INTERVAL 85800 SECONDS)
         SELECT o.pos, p.pos, o.order_id, user_id, amount, greatest(o.ts, p.ts),
                o.pos IN (FROM late) OR p.pos IN (FROM late)
         FROM user_orders o JOIN payments p ON {payments_sql.PAYS}"""
-    possible = rows_of(query(medium_data, sql))
-    found = rows_of(payments.stream_order_payment_pairs(spark, medium_data))
+    # Rows are compared as text, since NaN is not equal to itself.
+    is_late = {str(row[:-1]): row[-1] for row in rows_of(query(data, sql))}
+    found = [str(row) for row in rows_of(payments.stream_order_payment_pairs(spark, data))]
     assert len(found) == len(set(found))
-    assert {row[:-1] for row in possible if not row[-1]} <= set(found) <= {row[:-1] for row in possible}
+    assert {pair for pair in is_late if not is_late[pair]} <= set(found) <= is_late.keys()
 
 
 def test_an_unpaid_order_is_listed_at_its_deadline_and_unlisted_by_a_late_payment(spark, feed, output):
