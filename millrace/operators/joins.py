@@ -74,7 +74,9 @@ def interval_join(
 
     The join key includes a time period, which spreads a hot key over tasks and keeps the number of
     comparisons in proportion to the number of pairs. Each ``right`` row is sent to the one or two
-    periods that its window touches, so put the narrower table there. Also joins watermarked streams.
+    periods that its window touches, so put the narrower table there. A burst within one period is left
+    to Spark's adaptive skew join, which applies because both sides are plain shuffles. Also joins
+    watermarked streams.
     """
     reach, period = F.lit(tolerance), max(TOLERANCES_PER_PERIOD * tolerance, timedelta(seconds=1))
     at_left, at_right = F.col(left_time), F.col(right_time)

@@ -15,7 +15,11 @@ from millrace.sources.stores import publish
 
 
 def feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who received which update or follow notice."""
+    """Who received which update or follow notice.
+
+    A Follow reaches the followee every time, also when repeated. An Update reaches each user who
+    follows its sender at that moment. Other and incomplete messages reach nobody.
+    """
     return deliver(FEED_MESSAGES.read(spark, data_dir))
 
 

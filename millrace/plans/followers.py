@@ -11,7 +11,11 @@ from millrace.sources.logs import FEED_MESSAGES
 
 
 def follower_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's final followers, one row each; an empty set is a single row with a null follower."""
+    """Every user's final followers, one row each; an empty set is a single row with a null follower.
+
+    The last Follow or Unfollow of a pair decides, and users may follow themselves. A user who was only
+    ever unfollowed has an empty set.
+    """
     changes = follow_changes(FEED_MESSAGES.read(spark, data_dir))
     states = final_states(changes)
     members = states.selectExpr("followee", "IF(follows, follower, NULL) AS follower")
@@ -31,7 +35,11 @@ def follower_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which one user followed another, from which the graph at any moment can be read."""
+    """The periods in which one user followed another, from which the graph at any moment can be read.
+
+    A repeated Follow does not split a period. ``to_pos`` and ``to_ts`` are those of the closing
+    Unfollow, and null while the period is open.
+    """
     changes = follow_changes(FEED_MESSAGES.read(spark, data_dir), keep=["pos", "ts"])
     hot = find_hot_keys(changes, PAIR, ["pos"])
     switches = hot.settled(with_deltas(changes, hot).where("delta != 0"))

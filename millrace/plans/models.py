@@ -30,7 +30,11 @@ def is_held_out(orders: DataFrame) -> Column:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The products that each user is most likely to buy for the first time."""
+    """The products that each user is most likely to buy for the first time.
+
+    Users are sorted into taste groups by their purchases before the held-out days, and each gets the
+    favourites of their group that they have not bought yet.
+    """
     orders = USER_ORDERS.read(spark, data_dir)
     training = orders.where("user_id IS NOT NULL").where(~is_held_out(orders))
     owned = materialize(shop.purchases(training).select("user_id", "product").distinct())

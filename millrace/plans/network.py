@@ -42,7 +42,10 @@ def top_followees(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
 
 
 def follow_suggestions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each user, the users whom most of their followees follow and they do not."""
+    """For each user, the users whom most of their followees follow and they do not.
+
+    ``n_via`` is the number of those followees, and ties go to the smaller id.
+    """
     suggestions = suggest(materialize(follow_edges(spark, data_dir)), count)
     return suggestions.select("user_id", "place", "candidate", "n_via")
 

@@ -31,7 +31,11 @@ PAYMENT_LIFE = {
 
 
 def paid_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each discounted order, once for every PAID payment within five minutes. Publishes table ``paid_orders``."""
+    """Each discounted order, once for every PAID payment within five minutes. Publishes table ``paid_orders``.
+
+    The payment may come first, and exactly five minutes is in time. Resent orders and second payments
+    give further rows. ``ts`` is the later of the two times.
+    """
     orders = shop.discounted(profiled_orders(spark, data_dir), latest_discounts(spark, data_dir))
     paid = shop.match_payments(
         orders.select("pos", "order_id", "user_id", shop.product_text(), "amount", "ts"),
@@ -41,7 +45,11 @@ def paid_orders(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each order did or did not become a paid order; the joins of that job drop orders silently."""
+    """Why each order did or did not become a paid order; the joins of that job drop orders silently.
+
+    ``outcome`` names the first step that fails: ``invalid``, ``no_profile`` or ``no_discount``. Past
+    those it is ``paid``, ``paid_outside_window``, ``not_paid`` (only other statuses) or ``no_payment``.
+    """
     orders = USER_ORDERS.read(spark, data_dir).drop("products")
     payments = PAYMENTS.read(spark, data_dir).where("order_id IS NOT NULL")
     profiled = asof_join(orders, PROFILE_LOG.read(spark, data_dir), "user_id", ["profile"], how="left")
@@ -73,7 +81,11 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money taken without an order within five minutes, with the distance to the nearest order of that id."""
+    """Money taken without an order within five minutes, with the distance to the nearest order of that id.
+
+    ``gap_seconds`` is positive if the payment came after that order, and null if there is no such
+    order. Of two equally near orders the earlier counts.
+    """
     payments = shop.successful(PAYMENTS.read(spark, data_dir)).select("pos", "order_id", "ts")
     after, before = seconds_between("previous_ts", "ts"), seconds_between("next_ts", "ts")
     return (

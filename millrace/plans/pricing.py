@@ -40,7 +40,11 @@ def user_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of record time, ``valid_from`` up to ``valid_to``, in which a user kept one profile."""
+    """The periods of record time, ``valid_from`` up to ``valid_to``, in which a user kept one profile.
+
+    Repeating a profile does not split its period, but a delete in between does. ``valid_to`` is
+    excluded, and null while the profile still holds.
+    """
     changes = PROFILE_LOG.read(spark, data_dir).where("user_id IS NOT NULL")
     hot = find_hot_keys(changes, ["user_id"], ["ts"])
     compared = scan(
@@ -60,7 +64,11 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the profile that its user had at the order's time; orders without one are dropped."""
+    """Each order with the profile that its user had at the order's time; orders without one are dropped.
+
+    A change at the very time of the order applies, and of changes at one time the last to arrive.
+    Orders that lack an id, a user or an amount are skipped; resent ones stay.
+    """
     orders = profiled_orders(spark, data_dir)
     return orders.select("pos", "order_id", "user_id", shop.product_text(), "amount", "profile", "ts")
 

@@ -19,13 +19,21 @@ PAYLOAD = ["kind", "src", "dst", "ts"]
 
 
 def resequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sequence from 1 up to its first gap, each number once, with the arrival that released it."""
+    """Every sequence from 1 up to its first gap, each number once, with the arrival that released it.
+
+    The first arrival of a number wins, whatever its payload. Null numbers and those below 1 are
+    ignored, and a sequence without number 1 gives nothing.
+    """
     released = restore_order(FEED_MESSAGES.read(spark, data_dir), "stream_id")
     return released.select("stream_id", "seq", "pos", "release_pos", *PAYLOAD)
 
 
 def sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with the number that was expected when it arrived, and how its own compares."""
+    """Every message with the number that was expected when it arrived, and how its own compares.
+
+    ``expected`` is the least number from 1 that no earlier row of the sequence has brought. The
+    ``verdict`` is ``in_order``, ``early``, ``stale`` or ``unnumbered``.
+    """
     arrivals = FEED_MESSAGES.read(spark, data_dir).select("pos", "stream_id", "seq")
     return with_expected_number(arrivals, restore_order(arrivals, "stream_id"), "stream_id").selectExpr(
         "*",
@@ -47,7 +55,11 @@ def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of numbers that never arrived, for asking producers to resend them."""
+    """The ranges of numbers that never arrived, for asking producers to resend them.
+
+    Both ends are included. ``n_behind`` counts the numbers that did arrive above a gap, and only a
+    sequence's lowest gap is ``blocking``.
+    """
     numbers = scan(
         numbered(FEED_MESSAGES.read(spark, data_dir)).select("stream_id", "seq"),
         ["stream_id"],
@@ -65,7 +77,11 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each sequence's messages, and the most that were ever held at once."""
+    """What became of each sequence's messages, and the most that were ever held at once.
+
+    Every row is released, still pending, or dropped as a repeat or for an unusable number.
+    ``peak_pending`` tells how much state a live resequencer needs.
+    """
     arrivals = FEED_MESSAGES.read(spark, data_dir).select("pos", "stream_id", "seq")
     hot = find_hot_keys(numbered(arrivals), ["stream_id"], ["pos"])
     # A message joins the backlog at its own arrival and leaves it at the arrival that releases it.
@@ -109,7 +125,11 @@ def reused_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follower pairs that end up differently in arrival order and in restored order."""
+    """The follower pairs that end up differently in arrival order and in restored order.
+
+    These are the rows to repair in a table that was built without resequencing. Restored order covers
+    only released messages, by the arrival that released them and then by number.
+    """
     messages = FEED_MESSAGES.read(spark, data_dir).drop("ts")
     as_arrived = follow_changes(messages)
     as_restored = follow_changes(restore_order(messages, "stream_id"), ["struct(release_pos, seq) AS turn"])

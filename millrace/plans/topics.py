@@ -33,7 +33,11 @@ def decode_orders(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def rejected_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every record of a JSON topic that cannot be decoded, and why. Publishes ``quarantine``, by topic."""
+    """Every record of a JSON topic that cannot be decoded, and why. Publishes ``quarantine``, by topic.
+
+    The reason is ``not_json``, ``wrong_shape`` for JSON that lacks a member or has one of the wrong
+    type, or ``bad_key`` for a message whose key is not eight bytes. A null value is no fault.
+    """
     records = TOPIC_RECORDS.read(spark, data_dir)
     rejects = topics.rejected(
         topics.require_number(topics.decode_messages(records)),

@@ -20,13 +20,21 @@ SKETCH_MERGE_GROUPS = 256
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs in the document collection."""
+    """How often each word occurs in the document collection.
+
+    Words are lower-cased runs of ASCII letters, digits and underscores. An empty text, or one with a
+    separator before its first word, also counts the empty word once.
+    """
     texts = use_all_cores(DOCUMENTS.read(spark, data_dir).select("text"))
     return texts.select(F.explode(words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every occurrence of a word, with the count that the word has reached there."""
+    """Every occurrence of a word, with the count that the word has reached there.
+
+    This is what a live count would publish if it never merged updates. Occurrences are ordered by the
+    line's ``pos``, then by ``word_no``, their place in the line from 0.
+    """
     lines, order = TEXT_LINES.read(spark, data_dir), ["pos", "word_no"]
     hot = find_hot_keys(lines, ["word"], order, expand=_occurrences)
     return scan(_occurrences(use_all_cores(lines)), ["word"], order, hot, n=row_count())
@@ -89,7 +97,10 @@ def word_count_increments(
 
 
 def top_words_daily(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Each UTC day's most frequent words, beside their counts of the day before."""
+    """Each UTC day's most frequent words, beside their counts of the day before.
+
+    A line belongs to the day of its record time, however late it arrived. Ties go to the smaller word.
+    """
     daily = (
         use_all_cores(TEXT_LINES.read(spark, data_dir).select(utc_day("ts").alias("utc_day"), "text"))
         .select("utc_day", F.explode(words("text", with_empty_word=False)).alias("word"))

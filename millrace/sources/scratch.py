@@ -8,6 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from millrace.sources.files import FileSystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"millrace-{uuid.uuid4().hex}"
+_capturing: ContextVar["Workspace | None"] = ContextVar("capturing", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,12 +52,16 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that is cheap to read again."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    """Compute ``rows`` once and return them as a table that is cheap to read again.
+
+    The table lasts until :func:`clear_scratch`, or as long as the workspace that is capturing.
+    """
+    work = _capturing.get()
+    return work.save(rows) if work else _write_and_read(rows, new_folder(rows.sparkSession, "table"))
 
 
 class Workspace:
-    """Intermediate tables of an iterative job, removed as soon as the job is done with them."""
+    """The intermediate tables of an iterative job or a micro-batch, removed as soon as it is done with them."""
 
     def __init__(self, spark: SparkSession):
         self._root = new_folder(spark, "work")
@@ -66,6 +74,15 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self._files.remove(self._root)
 
+    @contextmanager
+    def capturing(self) -> Iterator[None]:
+        """Also take in the tables that operators :func:`materialize` within a block."""
+        token = _capturing.set(self)
+        try:
+            yield
+        finally:
+            _capturing.reset(token)
+
     def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Write ``rows``, then remove the earlier table of this workspace that they supersede."""
         folder = f"{self._root}/{uuid.uuid4().hex}"

@@ -111,6 +111,7 @@ def run_batches(stream: DataFrame, process: Callable[[MicroBatch], None], state:
             cleanup.enter_context(overriding(spark, {"spark.sql.adaptive.enabled": "true"}))
             cleanup.callback(rows.unpersist)
             work = cleanup.enter_context(Workspace(spark))
+            cleanup.enter_context(work.capturing())
             threads = cleanup.enter_context(ThreadPoolExecutor(PARALLEL_WRITES))
             batch = MicroBatch(number, rows.persist(), work, threads)
             if not batch.is_empty:
