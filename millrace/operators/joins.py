@@ -30,7 +30,7 @@ def asof_join(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     marks = versions.select(*dict.fromkeys([key, time, "pos"]), F.struct(*values).alias("_version"))
-    timeline, order = _interleave(events, marks, key, time)
+    timeline, order = interleave(events, marks, key, time)
     joined = (
         scan(timeline, [key], order, _in_force=nearest("_version"))
         .where("_is_event")
@@ -42,7 +42,7 @@ def asof_join(
 
 def with_adjacent_times(events: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Add ``previous_ts`` and ``next_ts``: the closest times in ``others`` up to, and after, the event's."""
-    timeline, order = _interleave(events, others.selectExpr(key, "ts", "pos", "ts AS _other_ts"), key, "ts")
+    timeline, order = interleave(events, others.selectExpr(key, "ts", "pos", "ts AS _other_ts"), key, "ts")
     adjacent = {"previous_ts": nearest("_other_ts"), "next_ts": nearest("_other_ts", Span.AFTER)}
     return scan(timeline, [key], order, **adjacent).where("_is_event").select(*events.columns, *adjacent)
 
@@ -89,8 +89,8 @@ def interval_join(
     )
 
 
-def _interleave(events: DataFrame, marks: DataFrame, key: str, time: str) -> tuple[DataFrame, list[str]]:
-    """Both inputs as one timeline, and the order that puts marks ahead of events of the same time."""
+def interleave(events: DataFrame, marks: DataFrame, key: str, time: str) -> tuple[DataFrame, list[str]]:
+    """Both inputs as one timeline with ``_is_event``, and the order that puts marks ahead of simultaneous events."""
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
         marks.where(F.isnotnull(key)).withColumn("_is_event", F.lit(False)), allowMissingColumns=True
     )

@@ -23,26 +23,32 @@ class Span(Enum):
     BEFORE = "earlier rows"
     FROM = "this row and later ones"
     AFTER = "later rows"
+    ALL = "all rows"
 
     @property
     def looks_ahead(self) -> bool:
         return self in (Span.FROM, Span.AFTER)
 
     @property
-    def exclusive(self) -> "Span":
-        return Span.AFTER if self.looks_ahead else Span.BEFORE
+    def across_slices(self) -> "Span":
+        """The slices whose totals are carried into a slice."""
+        return {Span.UP_TO: Span.BEFORE, Span.FROM: Span.AFTER}.get(self, self)
 
     def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         # Spark evaluates only growing frames in linear time, so looking ahead reverses the sort.
         direction = F.desc if self.looks_ahead else F.asc
-        end = -1 if self is self.exclusive else Window.currentRow
+        end = {Span.BEFORE: -1, Span.AFTER: -1, Span.ALL: Window.unboundedFollowing}.get(self, Window.currentRow)
         ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An associative aggregate of ``value`` over a span of rows."""
+    """An associative aggregate of ``value`` over a span of rows.
+
+    ``over`` computes it in a window, ``of_slice`` for a whole slice given the order, and ``combine``
+    joins a row's result within its slice to what is carried in.
+    """
 
     value: Column | str
     span: Span
@@ -50,6 +56,10 @@ class Running:
     of_slice: Callable[[Sequence[str]], Column]
     combine: Callable[[Column, Column], Column]
 
+    def with_carry(self, own: Column, carried: Column) -> Column:
+        # The carry of all slices already includes the row's own.
+        return F.coalesce(carried, own) if self.span is Span.ALL else self.combine(own, carried)
+
 
 def total(value: Column | str, span: Span = Span.UP_TO) -> Running:
     """The sum of ``value``; 0 over no rows."""
@@ -126,7 +136,7 @@ def scan(
         rows, first_by = earliest_per_key(rows, [*keys, *order], [first_by]), None
 
     carried = _carried(hot.sliced(rows, how="inner"), keys, order, first_by, columns)
-    combined = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in columns.items()}
+    combined = {name: each.with_carry(F.col(name), F.col(f"_carried_{name}")) for name, each in columns.items()}
     return (
         _scan_groups(hot.sliced(rows), [*keys, SLICE], order, first_by, columns)
         .join(F.broadcast(carried), SLICE, "left")
@@ -151,7 +161,7 @@ def _scan_groups(
 def _carried(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], first_by: str | None, columns: dict[str, Running]
 ) -> DataFrame:
-    """Per slice, each aggregate over the key's other slices on the side that its span covers."""
+    """Per slice, each aggregate over the slices of the key that its span reaches into."""
     if first_by:
         # One aggregate per column lets Spark prune the columns that no total needs.
         point = [*keys, SLICE, *order]
@@ -159,7 +169,7 @@ def _carried(
         sliced = sliced.groupBy(*point).agg(*firsts) if firsts else sliced.distinct()
     totals = sliced.groupBy(*keys, SLICE).agg(*[each.of_slice(order).alias(name) for name, each in columns.items()])
     carries = [
-        each.over(name, each.span.exclusive.window(keys, [SLICE])).alias(f"_carried_{name}")
+        each.over(name, each.span.across_slices.window(keys, [SLICE])).alias(f"_carried_{name}")
         for name, each in columns.items()
     ]
     return totals.select(SLICE, *carries)

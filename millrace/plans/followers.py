@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_day
 from millrace.operators.follows import PAIR, final_states, follow_changes, with_deltas
-from millrace.operators.scans import Span, nearest, scan, total
+from millrace.operators.scans import Span, lowest, nearest, scan, total
 from millrace.operators.skew import find_hot_keys
 from millrace.sources.logs import FEED_MESSAGES
 
@@ -17,13 +17,17 @@ def follower_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     ever unfollowed has an empty set.
     """
     changes = follow_changes(FEED_MESSAGES.read(spark, data_dir))
-    states = final_states(changes)
-    members = states.selectExpr("followee", "IF(follows, follower, NULL) AS follower")
-    sizes = members.groupBy("followee").agg(F.count("follower").alias("n_followers"))
-    filled = find_hot_keys(changes, ["followee"], ["follower"]).join(
-        members.where("follower IS NOT NULL"), sizes, spread_by="follower"
+    sized = scan(
+        final_states(changes),
+        ["followee"],
+        ["follower"],
+        find_hot_keys(changes, ["followee"], ["follower"]),
+        n_followers=total(F.expr("int(follows)"), Span.ALL),
+        stand_in=lowest("follower", Span.ALL),
     )
-    return filled.unionByName(sizes.where("n_followers = 0"), allowMissingColumns=True)
+    # One of the former followers stands in for an empty set.
+    members = sized.where("follows OR (n_followers = 0 AND follower = stand_in)")
+    return members.selectExpr("followee", "IF(follows, follower, NULL) AS follower", "n_followers")
 
 
 def follower_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

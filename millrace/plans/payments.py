@@ -7,8 +7,8 @@ from millrace.functions.times import micros, seconds_between, utc_day
 from millrace.operators import shop
 from millrace.operators.changelog import latest_per_key
 from millrace.operators.folds import fold_states
-from millrace.operators.joins import asof_join, with_adjacent_times, with_match_flag
-from millrace.operators.scans import row_count, scan, total
+from millrace.operators.joins import asof_join, interleave, with_adjacent_times, with_match_flag
+from millrace.operators.scans import Span, highest, row_count, scan, total
 from millrace.operators.skew import find_hot_keys
 from millrace.plans.pricing import latest_discounts, profiled_orders
 from millrace.sources.logs import PAYMENTS, PROFILE_LOG, USER_ORDERS
@@ -51,33 +51,25 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     those it is ``paid``, ``paid_outside_window``, ``not_paid`` (only other statuses) or ``no_payment``.
     """
     orders = USER_ORDERS.read(spark, data_dir).drop("products")
-    payments = PAYMENTS.read(spark, data_dir).where("order_id IS NOT NULL")
     profiled = asof_join(orders, PROFILE_LOG.read(spark, data_dir), "user_id", ["profile"], how="left")
-    priced = materialize(
-        shop.with_factor(profiled, latest_discounts(spark, data_dir), how="left").selectExpr(
-            "pos",
-            "order_id",
-            "ts",
-            """CASE WHEN order_id IS NULL OR user_id IS NULL OR amount IS NULL THEN 'invalid'
-                    WHEN profile IS NULL THEN 'no_profile'
-                    WHEN factor IS NULL THEN 'no_discount' END AS dropped_as""",
-        )
-    )
-    matched = with_match_flag(priced, shop.successful(payments), "order_id", shop.PAYMENT_WINDOW, "paid")
-    attempts = payments.groupBy("order_id").agg(F.max(F.col("status").eqNullSafe(shop.PAID)).alias("ever_paid"))
-    return (
-        find_hot_keys(orders, ["order_id"], ["pos"])
-        .join(matched, attempts, spread_by="pos", how="left")
-        .selectExpr(
-            "pos",
-            "order_id",
-            """CASE WHEN dropped_as IS NOT NULL THEN dropped_as
-                    WHEN paid THEN 'paid'
-                    WHEN ever_paid THEN 'paid_outside_window'
-                    WHEN NOT ever_paid THEN 'not_paid'
-                    ELSE 'no_payment' END AS outcome""",
-        )
+    dropped_as = """CASE WHEN order_id IS NULL OR user_id IS NULL OR amount IS NULL THEN 'invalid'
+                         WHEN profile IS NULL THEN 'no_profile'
+                         WHEN factor IS NULL THEN 'no_discount' END AS dropped_as"""
+    reach = F.lit(shop.PAYMENT_WINDOW)
+    windows = shop.with_factor(profiled, latest_discounts(spark, data_dir), how="left").select(
+        "pos", "order_id", (F.col("ts") - reach).alias("opens"), (F.col("ts") + reach).alias("ts"), F.expr(dropped_as)
     )
+    # Each order stands at the end of its window and looks back at the payments.
+    succeeded = F.col("status").eqNullSafe(shop.PAID).alias("succeeded")
+    attempts = PAYMENTS.read(spark, data_dir).select("pos", "order_id", "ts", succeeded)
+    timeline, order = interleave(materialize(windows), attempts, "order_id", "ts")
+    history = {"last_paid": highest(F.expr("IF(succeeded, ts, NULL)")), "ever_paid": highest("succeeded", Span.ALL)}
+    outcome = """CASE WHEN dropped_as IS NOT NULL THEN dropped_as
+                      WHEN last_paid >= opens THEN 'paid'
+                      WHEN ever_paid THEN 'paid_outside_window'
+                      WHEN NOT ever_paid THEN 'not_paid'
+                      ELSE 'no_payment' END AS outcome"""
+    return scan(timeline, ["order_id"], order, **history).where("_is_event").selectExpr("pos", "order_id", outcome)
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:

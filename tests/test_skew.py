@@ -32,6 +32,7 @@ def test_scans_match_a_loop(frame, at_scale, keys, span):
             Span.BEFORE: rows[:pos],
             Span.FROM: rows[pos:][::-1],
             Span.AFTER: rows[pos + 1 :][::-1],
+            Span.ALL: rows,
         }[span]
         covered = [value for other, _, value in nearest_last if other == key or not keys]
         values = [value for value in covered if value is not None]

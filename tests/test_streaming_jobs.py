@@ -62,10 +62,11 @@ def test_on_awkward_logs_across_a_crash(spark, awkward_data, crashes, job):
 
 
 @pytest.mark.parametrize("job", [feed.ordered_feed_app, followers.followers_app], ids=lambda job: job.__name__)
-def test_with_hot_keys_split_and_no_intermediate_table_left(spark, awkward_data, at_scale, tmp_path, job):
-    with overriding(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
-        assert_same_result(job(spark, awkward_data), query(awkward_data, SQL[job]))
-    assert {folder.name.split("-")[0] for folder in tmp_path.glob("*/*")} == {"output", "state"}
+def test_with_hot_keys_split_and_no_intermediate_table_left(spark, awkward_data, at_scale, job):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("*/*"))
+    assert_same_result(job(spark, awkward_data), query(awkward_data, SQL[job]))
+    assert {folder.name.split("-")[0] for folder in set(shared.glob("*/*")) - before} == {"output", "state"}
 
 
 @pytest.mark.parametrize("job", [feed.ordered_feed_app, paid_orders.paid_orders_app], ids=lambda job: job.__name__)
