@@ -184,12 +184,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = "pos", how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | None = "pos", how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a table with one row per key: by broadcast if it is small, else salted."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return find_hot_keys(rows, keys, [spread_by]).join(rows, table, spread_by, how)
+    """Join many rows to a table with one row per key: by broadcast if it measures small, else by a shuffle.
+
+    The shuffle salts hot keys by column ``spread_by``; pass None if no key can have many rows.
+    """
+    if not is_small(rows):
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), list(keys), how)
+        if spread_by:
+            return find_hot_keys(rows, keys, [spread_by]).join(rows, table, spread_by, how)
+    return rows.join(table, list(keys), how)
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column, may_be_long: bool) -> DataFrame:

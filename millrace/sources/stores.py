@@ -125,19 +125,17 @@ class KeyedTable:
     def read_matching(self, wanted: DataFrame, before: int | None = None, within: Column | None = None) -> DataFrame:
         """The live rows that agree with a row of ``wanted`` in the key columns that it has.
 
-        With only part of the key, one value can match a great many rows, so the join is skew-safe.
+        The table is scanned, but shuffled only if the wanted keys are too many to broadcast.
         ``within`` is a range that holds all wanted keys, by which files can be skipped.
         """
         given = [key for key in self.keys if key in wanted.columns]
-        rest = [key for key in self.keys if key not in given]
+        spread_by = next((key for key in self.keys if key not in given), None)
 
         def matching(rows: DataFrame) -> DataFrame:
-            rows = rows if within is None else rows.where(within)
-            if rest:
-                return lookup(rows, wanted.select(given), given, spread_by=rest[-1], how="left_semi")
-            return rows.join(wanted, given, "left_semi")
+            candidates = rows if within is None else rows.where(within)
+            return lookup(candidates, wanted.select(given), given, spread_by, how="left_semi")
 
-        return self.read(before, narrow=matching) if any(self._parts(before)) else self.read(before)
+        return self.read(before, narrow=matching)
 
     def last_changes(self) -> DataFrame:
         """The rows of the newest merge, with its number in column ``batch``."""
