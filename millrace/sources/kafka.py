@@ -37,15 +37,19 @@ def as_raw_log(records: DataFrame) -> DataFrame:
     )
 
 
-def in_sending_order(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Wire records as the connector takes them. One task sends all of a key, or they would lose their order."""
-    arranged = records.repartition("record_key").sortWithinPartitions(*order)
-    return arranged.selectExpr("record_key AS key", "record_value AS value")
+def in_sending_order(records: DataFrame, order: Sequence[str], keep_partitions: bool = False) -> DataFrame:
+    """Wire records as the connector takes them, for the partition that their key or their ``partition_no`` picks.
+
+    One task sends all records of such a key or partition, since they would otherwise lose their order.
+    """
+    arranged = records.repartition("partition_no" if keep_partitions else "record_key").sortWithinPartitions(*order)
+    routing = ["partition_no AS partition"] if keep_partitions else []
+    return arranged.selectExpr("record_key AS key", "record_value AS value", *routing)
 
 
-def send(records: DataFrame, order: Sequence[str], location: str, topic: str) -> None:
-    """Produce wire records to a topic, at least once."""
-    in_sending_order(records, order).write.format("kafka").options(**_connection(location), topic=topic).save()
+def send(records: DataFrame, location: str, topic: str) -> None:
+    """Produce a result of :func:`in_sending_order` to a topic, at least once."""
+    records.write.format("kafka").options(**_connection(location), topic=topic).save()
 
 
 def _connection(location: str) -> dict[str, str]:

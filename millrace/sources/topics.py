@@ -19,6 +19,7 @@ from millrace.functions.strict_json import INTEGER, NUMBER, STRING, STRING_LIST,
 TEXT_INPUT = "streams-plaintext-input"
 WORD_COUNT_OUTPUT = "streams-wordcount-output"
 MESSAGES = "feed-messages"
+ORDERED_MESSAGES = "ordered-messages"
 ORDERS = "orders-by-user"
 PROFILES = "discount-profiles-by-user"
 DISCOUNTS = "discounts"

@@ -1,22 +1,32 @@
 """Passing a job's output log on to the Kafka topic of the same name."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sources import kafka
+from millrace.sources import kafka, topics
+from millrace.sources.logs import Log
 from millrace.sources.stores import BATCH
-from millrace.streaming.runner import CATCH_UP, Pace, run_batches
+from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 
-# The columns by which the wire logs are ordered. Each log has some of them, and the rest read as null.
-LOG_ORDER = [BATCH, "release_pos", "seq", "pos"]
-LOG_SCHEMA = "record_key binary, record_value binary, ts timestamp, " + ", ".join(f"{name} long" for name in LOG_ORDER)
+# Each wire log has only some of these columns; the others read as null.
+WIRE_SCHEMA = (
+    "record_key binary, record_value binary, partition_no int, release_pos long, seq long, pos long, ts timestamp"
+)
+WIRE_ORDER = [BATCH, "release_pos", "seq", "pos"]
 
 
 def start_forward(spark: SparkSession, log: str, output: str, state: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Send every record of a wire log to the cluster ``output``, each key's records in log order.
 
-    Files are not limited per batch, so that a stored batch is never split.
+    Resequenced messages stay in their partitions. Files are not limited, so a stored batch is never split.
     """
     topic = log.rstrip("/").rpartition("/")[2]
-    stream = spark.readStream.schema(LOG_SCHEMA).parquet(log)
-    return run_batches(stream, lambda batch: kafka.send(batch.rows, LOG_ORDER, output, topic), state, pace)
+    stored_batch = F.regexp_extract("_metadata.file_path", f"{BATCH}=([0-9]+)/[^/]*$", 1).cast("long")
+
+    def process(batch: MicroBatch) -> None:
+        records = kafka.in_sending_order(batch.rows, WIRE_ORDER, keep_partitions=topic == topics.ORDERED_MESSAGES)
+        kafka.send(records, output, topic)
+
+    stream = Log(topic, WIRE_SCHEMA).stream(spark, log).withColumn(BATCH, stored_batch)
+    return run_batches(stream, process, state, pace)

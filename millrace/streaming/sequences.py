@@ -16,7 +16,7 @@ from millrace.streaming.state import Resequencer
 
 def ordered_log(spark: SparkSession, output: str) -> BatchLog:
     """Released records. Read by batch, then by file name, every sequence counts 1, 2, 3."""
-    return wire_log(spark, output, "ordered-messages", "partition_no int, seq long, pos long, ts timestamp")
+    return wire_log(spark, output, topics.ORDERED_MESSAGES, "partition_no int, seq long, pos long, ts timestamp")
 
 
 def start_resequence(

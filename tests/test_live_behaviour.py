@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.plans import orders_sql, payments_sql
-from millrace.sources import topics
+from millrace.sources import kafka, topics
 from millrace.sources.logs import PAYMENTS, PROFILE_LOG, TOPIC_RECORDS, USER_ORDERS
 from millrace.sources.stores import BatchLog
 from millrace.streaming import archive, followers, forward, orders, paid_orders, payments, pricing, sequences, words
@@ -39,6 +39,24 @@ def feed(spark, tmp_path, output):
     return run
 
 
+@pytest.fixture
+def forwarded(spark, tmp_path, output, monkeypatch):
+    """Forward an output log, and return the records that would reach the Kafka connector."""
+
+    def run(name: str) -> list[tuple]:
+        sent = []
+
+        def send(records, location, topic):
+            assert (location, topic) == (CLUSTER, name)
+            sent.extend(map(tuple, records.collect()))
+
+        monkeypatch.setattr(kafka, "send", send)
+        forward.start_forward(spark, f"{output}/{name}", CLUSTER, f"{tmp_path}/forward").awaitTermination()
+        return sent
+
+    return run
+
+
 def order(pos: int, order_id: str, seconds: float) -> tuple:
     return pos, order_id, "u", ["p"], 1.0, at(seconds)
 
@@ -100,7 +118,7 @@ def test_a_running_job_takes_up_new_files(spark, tmp_path, output):
     assert rows_of(table.select("user_id", "profile")) == [("kept", "new"), ("x", "")]
 
 
-def test_resequencing_holds_records_until_the_gap_closes(spark, feed, tmp_path, output):
+def test_resequencing_holds_records_until_the_gap_closes(spark, feed, forwarded, tmp_path, output):
     def records(numbers: list[int], first_pos: int) -> list[tuple]:
         return [message(pos, long_key(seq), "unread") for pos, seq in enumerate(numbers, first_pos)]
 
@@ -113,9 +131,10 @@ def test_resequencing_holds_records_until_the_gap_closes(spark, feed, tmp_path,
     feed(sequences.start_resequence, {TOPIC_RECORDS: records([6, 4, 3, 1], 10)})
     assert stored_numbers() == [1, 2, 3, 4, 5, 6]
     assert rows_of(rejects_log(spark, output).read().select("pos", "reason")) == [(5, "bad_key"), (8, "bad_key")]
+    assert forwarded(topics.ORDERED_MESSAGES) == [(long_key(seq), b"unread", 0) for seq in range(1, 7)]
 
 
-def test_only_changed_follower_sets_are_published_and_forwarded(spark, feed, tmp_path, output, monkeypatch):
+def test_only_changed_follower_sets_are_published_and_forwarded(spark, feed, forwarded, output):
     def change(pos: int, kind: str, src: int, dst: int) -> tuple:
         return message(pos, None, json.dumps({kind: {"from": src, "to": dst}}))
 
@@ -126,17 +145,7 @@ def test_only_changed_follower_sets_are_published_and_forwarded(spark, feed, tmp
     expected = [(long_key(2), b"[12]"), (long_key(2), b"[3,12]"), (long_key(5), b"[1]"), (long_key(7), b"[]")]
     assert rows_of(followers.follower_sets_log(spark, output).read().drop("batch")) == expected
     assert rows_of(rejects_log(spark, output).read().select("pos", "reason")) == [(3, "wrong_shape")]
-
-    sent = []
-
-    def send(records, order, location, topic):
-        assert (location, topic) == (CLUSTER, "follower-sets")
-        sent.extend(map(tuple, forward.kafka.in_sending_order(records, order).collect()))
-
-    monkeypatch.setattr(forward.kafka, "send", send)
-    job = forward.start_forward(spark, f"{output}/follower-sets", CLUSTER, f"{tmp_path}/sent")
-    job.awaitTermination()
-    assert sorted(sent, key=lambda record: record[0]) == expected
+    assert sorted(forwarded("follower-sets"), key=lambda record: record[0]) == expected
 
 
 def test_paid_order_is_published_when_its_payment_comes_in_a_later_batch(spark, feed, output):
