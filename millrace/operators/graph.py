@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import find_hot_keys, lookup
+from millrace.operators.skew import find_hot_keys, fixed_partitions, lookup
 from millrace.sources.scratch import Workspace, materialize, new_folder
 from millrace.sources.stores import BatchLog
 
@@ -23,8 +23,8 @@ def along_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     The edges are salted, partitioned and sorted once, so later joins shuffle only the vertex table.
     """
     hot = find_hot_keys(edges, ["src"], ["dst"])
-    laid_out = hot.salted(edges, "dst").repartition(*hot.salted_keys).sortWithinPartitions(*hot.salted_keys)
-    laid_out.persist()
+    partitioned = hot.salted(edges, "dst").repartition(fixed_partitions(edges), *hot.salted_keys)
+    laid_out = partitioned.sortWithinPartitions(*hot.salted_keys).persist()
     try:
         yield lambda vertices: hot.join_salted(laid_out.hint("merge"), vertices.withColumnRenamed("vertex", "src"))
     finally:

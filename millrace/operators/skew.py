@@ -213,6 +213,13 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column, may_b
     return explode_range(rows.where(~is_long), name, first, last, may_be_long=False).union(from_long.drop("_start"))
 
 
+def fixed_partitions(*inputs: DataFrame) -> int:
+    """The partitions for a layout that Spark cannot coalesce later: the session's, but fewer for small inputs."""
+    spark = inputs[0].sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if all(map(is_small, inputs)) else configured
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

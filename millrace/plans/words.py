@@ -9,7 +9,7 @@ from millrace.operators.rankings import top_per_key
 from millrace.operators.scans import row_count, scan
 from millrace.operators.skew import find_hot_keys, use_all_cores
 from millrace.sources.logs import DOCUMENTS, TEXT_LINES
-from millrace.sources.scratch import output_folder
+from millrace.sources.scratch import Workspace, output_folder
 from millrace.sources.segments import segment_filters
 from millrace.sources.stores import KeyedTable
 
@@ -63,13 +63,9 @@ class WordCountTable:
         applied = self.applied_pos()
         if applied is not None:
             lines = lines.where(F.col("pos") > applied)
-        added = (
-            lines.select("pos", F.explode(words("text")).alias("word"))
-            .groupBy("word")
-            .agg(F.count("*").alias("n"), F.max("pos").alias("last_pos"))
-            .persist()
-        )
-        try:
+        occurrences = lines.select("pos", F.explode(words("text")).alias("word"))
+        with Workspace(lines.sparkSession) as work:
+            added = work.save(occurrences.groupBy("word").agg(F.count("*").alias("n"), F.max("pos").alias("last_pos")))
             reached = added.agg(F.max("last_pos")).first()[0]
             if reached is None:
                 return
@@ -78,8 +74,6 @@ class WordCountTable:
                 "word", "n + coalesce(known, 0) AS n", "last_pos", f"{reached}L AS applied_pos"
             )
             self._table.merge(self._table.next_batch(), merged)
-        finally:
-            added.unpersist()
 
     def read(self) -> DataFrame:
         return self._table.read().select("word", "n", "last_pos")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.operators.skew import fixed_partitions
+from millrace.session import overriding
 from millrace.sources.files import FileSystem
 from millrace.sources.scratch import new_folder
 from millrace.sources.segments import segment_filters
@@ -49,6 +51,8 @@ def replay(
     spark = logs[0].sparkSession
     segments = max(least_segments, int(spark.conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS))))
     run = into or Locations(output=new_folder(spark, "output"), state=new_folder(spark, "state"))
+    # The state store keeps its number of partitions for life, so only a job that ends here may have fewer.
+    sizing = {} if into else {"spark.sql.shuffle.partitions": str(fixed_partitions(*logs))}
     staging = new_folder(spark, "replay")
     files = FileSystem(spark, staging)
     waiting = [f"{staging}/waiting-{index}" for index in range(len(logs))]
@@ -64,7 +68,8 @@ def replay(
             for folder, inbox in zip(waiting, inboxes, strict=True):
                 if files.exists(f"{folder}/segment={number}"):
                     files.rename(f"{folder}/segment={number}", f"{inbox}/segment-{number}")
-            catch_up(spark, start, inboxes, run)
+            with overriding(spark, sizing):
+                catch_up(spark, start, inboxes, run)
     finally:
         files.remove(staging)
     return run
