@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from millrace.session import parallelism
 from millrace.sources.scratch import materialize
@@ -176,11 +177,25 @@ def find_hot_keys(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalar columns is small enough to copy to every executor, by measuring it."""
+    """Whether a table is small enough to copy to every executor, by measuring it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 2)}L", *lengths])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in table.schema), F.lit(16))
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value).cast("long") * 8
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, each: size + _bytes_of(each, kind.elementType))
+    else:
+        content = F.lit(0)
+    return F.coalesce(content.cast("long"), F.lit(0)) + 8
 
 
 def lookup(
