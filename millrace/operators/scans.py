@@ -8,6 +8,8 @@ table with one row per slice, which ``MAX_SLICES`` bounds.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -135,7 +137,7 @@ def scan(
         # No cut can part tied rows, so these have to be reduced on the map side.
         rows, first_by = earliest_per_key(rows, [*keys, *order], [first_by]), None
 
-    carried = _carried(hot.sliced(rows, how="inner"), keys, order, first_by, columns)
+    carried = _carried(rows, hot, order, first_by, columns)
     combined = {name: each.with_carry(F.col(name), F.col(f"_carried_{name}")) for name, each in columns.items()}
     return (
         _scan_groups(hot.sliced(rows), [*keys, SLICE], order, first_by, columns)
@@ -159,10 +161,14 @@ def _scan_groups(
 
 
 def _carried(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], first_by: str | None, columns: dict[str, Running]
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], first_by: str | None, columns: dict[str, Running]
 ) -> DataFrame:
     """Per slice, each aggregate over the slices of the key that its span reaches into."""
-    if first_by:
+    keys, sliced = hot.keys, hot.sliced(rows, how="inner")
+    if not first_by:
+        # Null adds nothing to any aggregate, and a whole input of a union may be known to hold only nulls.
+        sliced = sliced.where(reduce(or_, [F.isnotnull(each.value) for each in columns.values()]))
+    else:
         # One aggregate per column lets Spark prune the columns that no total needs.
         point = [*keys, SLICE, *order]
         firsts = [F.min_by(column, first_by).alias(column) for column in sliced.columns if column not in point]
@@ -172,4 +178,4 @@ def _carried(
         each.over(name, each.span.across_slices.window(keys, [SLICE])).alias(f"_carried_{name}")
         for name, each in columns.items()
     ]
-    return totals.select(SLICE, *carries)
+    return hot.every_slice().join(totals.drop(*keys), SLICE, "left").select(SLICE, *carries)

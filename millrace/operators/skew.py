@@ -114,6 +114,11 @@ class HotKeys:
         """Write out an intermediate result if slicing will make the next step read it several times."""
         return materialize(rows) if self.overloads_a_task else rows
 
+    def every_slice(self) -> DataFrame:
+        """The ``keys`` and ``_slice`` of all slices of the hot keys."""
+        keys = [f"_hot_{key} AS {key}" for key in self.keys]
+        return self.cuts.selectExpr(*keys, f"explode(sequence(_first, _first + size(_cuts))) AS {SLICE}")
+
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         if not self.keys:
             return rows.withColumns({"_cuts": self.cuts.select("_cuts").scalar(), "_first": F.lit(1)})
@@ -126,10 +131,14 @@ def is_small(rows: DataFrame) -> bool:
 
     Goes by the sizes that ``explain("cost")`` shows for the result and its inputs, which are huge where unknown.
     """
+    return max(planned_bytes(rows)) <= _min_slice_rows(rows) * SMALL_BYTES_PER_ROW
+
+
+def planned_bytes(rows: DataFrame) -> tuple[int, int]:
+    """The optimizer's sizes for the inputs of ``rows`` and for the result. PySpark itself only prints them."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     inputs = plan.collectLeaves()
-    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return max(input_bytes, plan.stats().sizeInBytes()) <= _min_slice_rows(rows) * SMALL_BYTES_PER_ROW
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())), plan.stats().sizeInBytes()
 
 
 def find_hot_keys(
@@ -140,26 +149,36 @@ def find_hot_keys(
 ) -> HotKeys:
     """Sample ``rows`` for keys that are too large for one task. Null is a key like any other.
 
-    Reads the key and order columns twice, so ``rows`` should be cheap: a scan or a settled result.
+    Reads the key and order columns once more, so ``rows`` should be cheap: a scan or a settled result.
     If the keys only come out of a costly step, pass it as ``expand`` and it runs on few of the rows.
     With no keys the whole input is one group, which is always cut.
     """
     if keys and not expand and is_small(rows):
         return HotKeys(keys, order)
-    spark = rows.sparkSession
-    least = _min_slice_rows(rows) if keys else 1
+    slices = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
+    least = _min_slice_rows(rows) if keys else max(1, rows.count() // slices)
+    rate = min(1.0, SAMPLES_PER_SLICE / least)
     share = min(1.0, EXPANDED_PER_SLICE / least) if expand else 1.0
     if expand:
         rows = expand(rows.sample(share, seed=1))
-    total = int(rows.count() / share)
-    slice_rows = max(least, math.ceil(total / min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)))
-    if total < 2 * slice_rows:
-        return HotKeys(keys, order)
-
+    # Dense enough for the smallest slices, this one sample also tells how many rows there are.
+    sample = rows.select(*dict.fromkeys([*keys, *order])).sample(rate / share, seed=0).persist()
+    try:
+        total = int(sample.count() / rate)
+        slice_rows = max(least, math.ceil(total / slices))
+        return _cut(sample, keys, order, rate, slice_rows, total) if total >= 2 * slice_rows else HotKeys(keys, order)
+    finally:
+        sample.unpersist()
+
+
+def _cut(
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], rate: float, slice_rows: int, total: int
+) -> HotKeys:
+    """Place a cut after every ``slice_rows`` rows of a key, going by a sample drawn at ``rate``."""
+    spark = sample.sparkSession
     step = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = (
-        rows.select(*dict.fromkeys([*keys, *order]))
-        .sample(step / (slice_rows * share), seed=0)
+        sample.sample(min(1.0, step / (slice_rows * rate)), seed=2)
         .withColumn("_sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(f"_sample_no % {step} = 0")
         .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
