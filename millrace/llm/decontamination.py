@@ -77,13 +77,10 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, text_col: str,
     hits = reduce(DataFrame.union, [materialize(each.where("size(found.spans) > 0").distinct()) for each in scans])
     gathered = [F.expr(f"flatten(collect_list(found.{name})) AS more_{name}") for name in ("spans", "item_ids")]
     more = materialize(hits.groupBy("digest").agg(*gathered))
-    keyed = materialize(found.withColumns({"digest": digest(F.col("row")[text_col]), "no": F.monotonically_increasing_id()}))
-    return lookup(keyed, more, ["digest"], spread_by="no", how="left").select(
-        "row",
-        "n_words",
-        _united("concat(spans, coalesce(more_spans, array()))").alias("spans"),
-        F.expr("array_sort(array_union(item_ids, coalesce(more_item_ids, array()))) AS item_ids"),
-    )
+    keys = {"digest": digest(F.col("row")[text_col]), "no": F.monotonically_increasing_id()}
+    joined = lookup(materialize(found.withColumns(keys)), more, ["digest"], spread_by="no", how="left")
+    item_ids = F.expr("array_sort(array_union(item_ids, coalesce(more_item_ids, array())))")
+    return _with_united(joined, "concat(spans, coalesce(more_spans, array()))").withColumn("item_ids", item_ids)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[DataFrame]:
@@ -99,14 +96,13 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[DataFrame]:
         yield placed.where(f"before DIV {part_bytes} = {part}").select("item_id", "text")
 
 
-def _united(spans: str) -> Column:
-    """Join the spans of an array that overlap or touch."""
-    last = "element_at(done, -1)"
-    longer = f"named_struct('start', {last}.start, 'end', greatest({last}.end, span.end))"
-    step = f"""IF(size(done) > 0 AND span.start <= {last}.end,
-                  array_append(slice(done, 1, size(done) - 1), {longer}), array_append(done, span))"""
-    nothing = "CAST(array() AS array<struct<start: long, end: long>>)"
-    return F.expr(f"aggregate(array_sort({spans}), {nothing}, (done, span) -> {step})")
+def _with_united(rows: DataFrame, spans: str) -> DataFrame:
+    """Join the spans that overlap or touch. With starts and ends sorted apart, a gap is a start beyond the end before."""
+    opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
+    closing = "filter(ends, (stop, i) -> i = size(ends) - 1 OR starts[i + 1] > stop)"
+    united = f"zip_with({opening}, {closing}, (start, stop) -> named_struct('start', start, 'end', stop))"
+    edges = {f"{name}s": F.expr(f"sort_array({spans}.{name})") for name in ("start", "end")}
+    return rows.withColumns(edges).withColumn("spans", F.expr(united))
 
 
 class _Windows:
