@@ -20,12 +20,14 @@ from millrace.sources.scratch import Workspace, materialize
 
 DIMENSIONS = ["bytes", "tokens", "n_rows"]
 # How much each dimension counts where they cannot all be even.
-WEIGHTS = np.array([4.0, 1.0, 1.0])
+WEIGHTS = np.array([16.0, 1.0, 1.0])
 # A group that needs more than this many shards' worth of a dimension is broken up into its rows.
 MOST_SHARES = np.array([1.0, 2.0, 2.0])
 # A group is heavy from this part of a shard on, so there are at most 3 * 100 heavy groups per shard.
 HEAVY_SHARE = 1 / 100
 BATCH_GROUPS = 20_000
+# How often every group is taken out and placed again, knowing where all the others went.
+SECOND_THOUGHTS = 3
 
 
 def assign_shards(
@@ -72,10 +74,14 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 def place_by_dot_product(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
     """The bin of each demand. Both are in units of a shard's share, and ``residual`` is used up in place."""
     weighted = demands * WEIGHTS
+    largest_first = np.argsort(-weighted.sum(axis=1), kind="stable").tolist()
     bins = np.empty(len(demands), np.int32)
-    for item in np.argsort(-weighted.sum(axis=1), kind="stable").tolist():
-        bins[item] = chosen = (residual @ weighted[item]).argmax()
-        residual[chosen] -= demands[item]
+    for is_placed in [False] + [True] * SECOND_THOUGHTS:
+        for item in largest_first:
+            if is_placed:
+                residual[bins[item]] += demands[item]
+            bins[item] = chosen = (residual @ weighted[item]).argmax()
+            residual[chosen] -= demands[item]
     return bins
 
 
