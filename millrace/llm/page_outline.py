@@ -59,7 +59,9 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME_WORD = re.compile("[a-z]+")
-NO_DIGITS = b"0123456789"
+# The number in "post-17" or "c2041" names one item; that in "col2" is part of the name.
+SERIAL_NUMBER = re.compile(r"(?<![a-z0-9])\d+|\d{3,}")
+DIGITS = b"0123456789"
 
 
 class Kind(IntEnum):
@@ -99,7 +101,7 @@ def hash_of(data: bytes, seed: int = 0) -> int:
 
 def content_hash(text: str) -> int:
     """Digits are left out, so that a date or a counter does not make a fixed line look new."""
-    return hash_of(text.encode().translate(None, NO_DIGITS))
+    return hash_of(text.encode().translate(None, DIGITS))
 
 
 class Outline:
@@ -195,15 +197,13 @@ class Outline:
         """Record a block element in its parent, and return the container that its text belongs to."""
         parent = self.containers[parent_no]
         parent.children.append(tag)
-        if tag in PARAGRAPHS and not attributes:
-            return parent_no
-        words = NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
         # The id of a heading is often made from its text, so it says nothing about its role.
         if tag in PARAGRAPHS and "class" not in attributes:
             return parent_no
+        words = NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
         # Later classes tend to name the page, as in "post post-17 tag-news", and the first the template's part.
         first_name = (attributes.get("class", "").split() or [attributes.get("id", "")])[0]
-        signature = ".".join([tag, *NAME_WORD.findall(first_name)])
+        signature = f"{tag}.{SERIAL_NUMBER.sub('', first_name)}"
         parent.siblings = parent.siblings or Counter()
         parent.siblings[signature] += 1
         key = hash_of(f"{signature} {parent.siblings[signature]}".encode(), parent.key)
