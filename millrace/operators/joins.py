@@ -7,10 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import period_number
-from millrace.operators.scans import Span, nearest, scan
+from millrace.operators.changelog import union_all
+from millrace.operators.scans import Span, nearest, row_count, scan, total
+from millrace.operators.skew import explode_range, find_hot_keys, lookup
+from millrace.session import parallelism
+from millrace.sources.scratch import materialize
 
 # Longer periods copy fewer rows into a second one, but compare more rows of a busy key in vain.
 TOLERANCES_PER_PERIOD = 12
+STREAM_TOLERANCES_PER_PERIOD = 2
+# A key with more rows than this in one period is matched by rank instead of by comparing.
+CROWDED_ROWS = 256
+# Ranked rows meet their partners in blocks of this many, so the pairs themselves are never shuffled.
+BLOCK = 128
+# Over how many tasks a burst of one key spreads in a stream. Each costs a copy of the right side's state.
+STREAM_SALTS = 4
 
 
 def asof_join(
@@ -72,23 +83,94 @@ def interval_join(
 ) -> DataFrame:
     """Pair rows of equal key whose times are at most ``tolerance`` apart, either side first.
 
-    The join key includes a time period, which spreads a hot key over tasks and keeps the number of
-    comparisons in proportion to the number of pairs. Each ``right`` row is sent to the one or two
-    periods that its window touches, so put the narrower table there. A burst within one period is left
-    to Spark's adaptive skew join, which applies because both sides are plain shuffles. Also joins
-    watermarked streams.
+    Rows of ``right`` are copied, so put the narrower table there. On tables, a left row is compared in vain
+    with a bounded number of rows, so the work is proportional to input plus pairs. Watermarked streams have
+    no such bound: a burst is compared with all rows of its key within three tolerances, by several tasks.
     """
-    reach, period = F.lit(tolerance), max(TOLERANCES_PER_PERIOD * tolerance, timedelta(seconds=1))
+    if left.isStreaming:
+        salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(STREAM_SALTS)))
+        copied = right.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        period = STREAM_TOLERANCES_PER_PERIOD * tolerance
+        return _compared(salted, copied, [key, "_salt"], left_time, right_time, tolerance, period).drop("_salt")
+
+    period = max(TOLERANCES_PER_PERIOD * tolerance, timedelta(seconds=1))
+    per_period = right.where(F.isnotnull(key)).groupBy(key, period_number(right_time, period)).count()
+    crowded = per_period.where(f"count > {CROWDED_ROWS}").select(key)
+    if crowded.isEmpty():
+        return _compared(left, right, [key], left_time, right_time, tolerance, period)
+    crowded, left = materialize(crowded.distinct()), materialize(left)
+    calm, busy = (
+        [lookup(rows, crowded, [key], time, how) for rows, time in ((left, left_time), (right, right_time))]
+        for how in ("left_anti", "left_semi")
+    )
+    by_rank = _matched_by_rank(*busy, key, left_time, right_time, tolerance)
+    return _compared(*calm, [key], left_time, right_time, tolerance, period).unionByName(by_rank)
+
+
+def _compared(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    left_time: str,
+    right_time: str,
+    tolerance: timedelta,
+    period: timedelta,
+) -> DataFrame:
+    """Send each right row to the one or two periods that its window touches, and compare within those."""
+    reach, period = F.lit(tolerance), max(period, timedelta(seconds=1))
     at_left, at_right = F.col(left_time), F.col(right_time)
     touched = F.sequence(period_number(at_right - reach, period), period_number(at_right + reach, period))
     return (
         left.withColumn("_period", period_number(at_left, period))
-        .join(right.withColumn("_period", F.explode(touched)), [key, "_period"])
+        .join(right.withColumn("_period", F.explode(touched)), [*keys, "_period"])
         .where(at_right.between(at_left - reach, at_left + reach))
         .drop("_period")
     )
 
 
+def _matched_by_rank(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, tolerance: timedelta
+) -> DataFrame:
+    """Number a key's right rows by time. The partners of a left row are then a plain range of numbers."""
+    left, right = (
+        materialize(rows.where(F.isnotnull(time)).withColumn("_row", F.monotonically_increasing_id()))
+        for rows, time in ((left, left_time), (right, right_time))
+    )
+    payload = [column for column in right.columns if column not in (key, "_row")]
+    blocks = (
+        scan(right, [key], [right_time, "_row"], _rank=row_count(Span.BEFORE))
+        .groupBy(key, F.expr(f"_rank DIV {BLOCK}").alias("_block"))
+        .agg(F.collect_list(F.struct("_rank", *payload)).alias("_partners"))
+    )
+
+    # At equal times a window opens ahead of the right rows and closes behind them.
+    at_left, reach = F.col(left_time), F.lit(tolerance)
+    marks = [(left, at_left - reach), (right, F.col(right_time)), (left, at_left + reach)]
+    timeline = union_all(
+        rows.select(key, time.alias("_time"), F.lit(turn).alias("_turn"), "_row")
+        for turn, (rows, time) in enumerate(marks)
+    )
+    windows = (
+        scan(timeline, [key], ["_time", "_turn", "_row"], _passed=total(F.expr("int(_turn = 1)")))
+        .where("_turn != 1")
+        .groupBy("_row")
+        .agg(F.expr("min(_passed) AS _lowest"), F.expr("max(_passed) - 1 AS _highest"))
+        .where("_lowest <= _highest")
+    )
+    matched = materialize(left.join(windows, "_row").repartition(parallelism(left.sparkSession)))
+    first_block, last_block = F.expr(f"_lowest DIV {BLOCK}"), F.expr(f"_highest DIV {BLOCK}")
+    wanted = explode_range(matched, "_block", first_block, last_block, may_be_long=True)
+    hot = find_hot_keys(wanted, [key, "_block"], ["_row"])
+    # The join's input is small beside its output, so Spark must not fit the number of tasks to it.
+    spread = hot.salted(wanted, "_row").repartition(parallelism(left.sparkSession), *hot.salted_keys).hint("merge")
+    return (
+        hot.join_salted(spread, blocks)
+        .selectExpr(*matched.columns, "inline(_partners)")
+        .where("_rank BETWEEN _lowest AND _highest")
+        .drop("_row", "_rank", "_lowest", "_highest")
+    )
+
+
 def interleave(events: DataFrame, marks: DataFrame, key: str, time: str) -> tuple[DataFrame, list[str]]:
     """Both inputs as one timeline with ``_is_event``, and the order that puts marks ahead of simultaneous events."""
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
