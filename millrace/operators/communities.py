@@ -6,8 +6,9 @@ the whole graph into a single group.
 """
 
 from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.graph import along_edges, both_directions, follow_labels, relabelled
@@ -16,27 +17,46 @@ from millrace.sources.scratch import Workspace, materialize
 
 # Only some vertices may move in a sweep; if all did, neighbours would keep swapping groups.
 MOVING_PERCENT = 60
+# Simultaneous moves can spoil one sweep by chance, so a level ends only after this many without gain.
+PATIENCE = 2
 
 
-def find_communities(edges: DataFrame, levels: int = 4, sweeps: int = 4) -> DataFrame:
-    """Each ``vertex`` with the ``label`` of its group. Edges count in both directions, so mutual ones double."""
+def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """Each ``vertex`` with the ``label`` of its group. Edges count in both directions, so mutual ones double.
+
+    Sweeps and levels go on until they raise modularity by less than ``tolerance``.
+    """
     with Workspace(edges.sparkSession) as work:
         graph = both_directions(edges).withColumn("weight", F.lit(1))
         total_weight = max(2 * edges.count(), 1)
         mappings = []
-        for level in range(levels):
-            if mappings:
-                merged = relabelled(graph, mappings[-1]).groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
-                graph = work.save(merged, replacing=graph)
-            degrees = graph.groupBy(F.col("src").alias("vertex")).agg(F.expr("sum(weight) AS degree"))
-            groups = work.save(degrees.withColumn("label", F.col("vertex")))
-            few_vertices = fits_broadcast(groups)
-            with along_edges(work.save(_with_far_degree(graph, groups))) as send:
-                for sweep in range(sweeps):
-                    sized = _with_volume(groups, few_vertices)
-                    groups = work.save(_move(sized, send, total_weight, level * sweeps + sweep), replacing=groups)
+        while True:
+            groups, gained = _sweep_level(graph, total_weight, tolerance, work)
             mappings.append(groups)
-        return materialize(follow_labels(mappings, work).select("vertex", "label"))
+            if gained < tolerance:
+                return materialize(follow_labels(mappings, work).select("vertex", "label"))
+            merged = relabelled(graph, groups).groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+            graph = work.save(merged, replacing=graph)
+
+
+def _sweep_level(graph: DataFrame, total_weight: int, tolerance: float, work: Workspace) -> tuple[DataFrame, float]:
+    """The best grouping that sweeps reach from one group per vertex, and the modularity that it gains."""
+    degrees = graph.groupBy(F.col("src").alias("vertex")).agg(F.expr("sum(weight) AS degree"))
+    best = groups = work.save(degrees.withColumn("label", F.col("vertex")))
+    few_vertices, records = fits_broadcast(groups), []
+    with along_edges(work.save(_with_far_degree(graph, groups))) as send:
+        for sweep in count():
+            # A sweep also measures the grouping that it starts from, up to the level's constant loops.
+            before = Observation()
+            moved = _move(_with_volume(groups, few_vertices), send, total_weight, sweep)
+            moved = work.save(moved.observe(before, F.sum("own_gain").alias("gain")).drop("own_gain"))
+            modularity = (before.get.get("gain") or 0.0) / total_weight
+            if not records or modularity > records[-1]:
+                best = groups
+            records.append(max([modularity, *records[-1:]]))
+            if sweep >= PATIENCE and records[-1] - records[-1 - PATIENCE] < tolerance:
+                return best, records[-1] - records[0]
+            groups = moved
 
 
 def _with_far_degree(graph: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -55,18 +75,26 @@ def _with_volume(groups: DataFrame, few_vertices: bool) -> DataFrame:
 
 
 def _move(groups: DataFrame, send: Callable[[DataFrame], DataFrame], total_weight: int, seed: int) -> DataFrame:
-    """Let a share of the vertices join the neighbouring group that gains the most modularity."""
-    offers = (
-        send(groups.select("vertex", "label", "volume"))
-        .where(f"pmod(xxhash64(dst, {seed}), 100) < {MOVING_PERCENT}")
-        .selectExpr("dst AS vertex", "degree", "label", "volume AS rest", "weight")
+    """Let a share of the vertices join the neighbouring group that gains the most modularity.
+
+    A vertex that is alone may always move, but to another lone one only in one direction, or the two would swap.
+    """
+    offers = send(groups.select("vertex", "label", "volume", F.expr("volume = degree AS lone"))).selectExpr(
+        "dst AS vertex", "degree", "label", "volume AS rest", "weight", "lone", "false AS own"
     )
-    staying = groups.selectExpr("vertex", "degree", "label", "volume - degree AS rest", "0L AS weight")
-    gain = f"links - double(degree) * rest / {total_weight}"
+    staying = groups.selectExpr("vertex", "degree", "label", "volume - degree", "0L", "volume = degree", "true")
+    gain = f"sum(weight) - double(degree) * min(rest) / {total_weight} AS gain"
+    choices = [
+        "max(struct(gain, own, xxhash64(label) AS draw, label, lone)) AS choice",
+        *[f"max(IF(own, {name}, NULL)) AS own_{name}" for name in ("label", "lone", "gain")],
+    ]
+    moves = f"""IF(own_lone, NOT choice.lone OR xxhash64(choice.label, {seed}) < xxhash64(own_label, {seed}),
+                   pmod(xxhash64(vertex, {seed}), 100) < {MOVING_PERCENT})"""
     return (
         offers.union(staying)
         .groupBy("vertex", "degree", "label")
-        .agg(F.expr("sum(weight) AS links"), F.expr("min(rest) AS rest"))
+        .agg(F.expr(gain), F.expr("any(lone) AS lone"), F.expr("any(own) AS own"))
         .groupBy("vertex", "degree")
-        .agg(F.expr(f"max_by(label, struct({gain}, label)) AS label"))
+        .agg(*map(F.expr, choices))
+        .selectExpr("vertex", "degree", f"IF({moves}, choice.label, own_label) AS label", "own_gain")
     )

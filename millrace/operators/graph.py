@@ -1,7 +1,7 @@
 """Iterative graph algorithms on a table of distinct edges ``src -> dst``.
 
 Every iteration is a join and a map-side aggregate, and ends in a table in the shared folder, so a
-lost executor costs at most one iteration. No vertex's neighbours are ever gathered in one place.
+lost executor costs at most one iteration. No hub's neighbours are ever gathered in one place.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,6 +15,9 @@ from millrace.operators.skew import find_hot_keys, fixed_partitions, lookup
 from millrace.sources.scratch import Workspace, materialize, new_folder
 from millrace.sources.stores import BatchLog
 
+# A hop checks only so many recent levels; the edges into earlier ones have been dropped.
+HOPS_PER_PRUNING = 8
+
 
 @contextmanager
 def along_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -84,10 +87,15 @@ def hop_counts(edges: DataFrame, origins: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     levels = BatchLog(spark, new_folder(spark, "hops"), "vertex long")
     levels.append(0, origins.select("vertex"))
-    with along_edges(edges) as send:
+    with Workspace(spark) as work:
         for hop in count(1):
-            reached = send(levels.read([hop - 1])).selectExpr("dst AS vertex").distinct()
-            levels.append(hop, reached.join(levels.read(), "vertex", "left_anti"))
+            if hop % HOPS_PER_PRUNING == 0:
+                passed = levels.read(range(hop - HOPS_PER_PRUNING, hop)).selectExpr("vertex AS dst")
+                edges = work.save(lookup(edges, passed, ["dst"], spread_by="src", how="left_anti"), replacing=edges)
+            frontier = levels.read([hop - 1]).selectExpr("vertex AS src")
+            reached = lookup(edges, frontier, ["src"], spread_by="dst", how="left_semi").selectExpr("dst AS vertex")
+            recent = levels.read(range(hop - hop % HOPS_PER_PRUNING, hop))
+            levels.append(hop, reached.distinct().join(recent, "vertex", "left_anti"))
             if levels.read([hop]).isEmpty():
                 break
     return levels.read().selectExpr("vertex", "int(batch) AS hops")
@@ -110,3 +118,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
             levels.append(work.save(heard.groupBy(F.col("dst").alias("vertex")).agg(least)))
             graph = work.save(relabelled(graph, levels[-1]).where("src != dst").distinct(), replacing=graph)
         return materialize(follow_labels(levels, work))
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """Each ``vertex`` with its ``degree`` and its number of ``triangles``, taking edges as undirected.
+
+    Every link points to its end of higher degree, so a hub keeps next to none, and no vertex keeps more than
+    the root of twice the links. A triangle is found once, where two such lists meet along its lowest link.
+    """
+    links = materialize(both_directions(edges).where("src != dst").distinct())
+    degrees = materialize(links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree")))
+    ranked = relabelled(links, degrees.selectExpr("vertex", "struct(degree, vertex) AS label"))
+    upward = materialize(ranked.where("src < dst").selectExpr("src.vertex AS src", "dst.vertex AS dst"))
+    lists = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("above")))
+    corners = (
+        lookup(upward, lists.toDF("dst", "above_dst"), ["dst"], spread_by="src")
+        .join(lists, "src")
+        .selectExpr("src", "dst", "explode(array_intersect(above, above_dst)) AS third")
+        .selectExpr("stack(3, src, dst, third) AS vertex")
+    )
+    counts = corners.groupBy("vertex").agg(F.count("*").alias("triangles"))
+    return degrees.join(counts, "vertex", "left").fillna({"triangles": 0})

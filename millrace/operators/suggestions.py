@@ -3,22 +3,29 @@
 An account with many followers that itself follows many would give their product in two-hop paths.
 Paths through such *hubs* are never listed. Users who follow the same hubs share one ranking of what
 those hubs follow, and a user needs only the head of it: whatever ranks lower and is reached through
-nobody else cannot make their list.
+nobody else cannot make their list. Sets of hubs are scored against candidates in tiles, and only
+each set's head leaves a tile.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.rankings import ranking_heads, top_per_key
 from millrace.operators.skew import find_hot_keys, lookup
+from millrace.session import parallelism
 from millrace.sources.scratch import materialize
 
 # A vertex is a hub if this many rows of the two-hop join would fall to it, unless it follows so few
 # that salting its followers is enough.
 HUB_PATHS = 100_000
 HUB_FOLLOWEES = 64
-# Sets of hubs are bits of a long. Paths through any further hubs are listed like all others.
-MAX_HUBS = 63
+# Sets of hubs are arrays of bits. Paths through any further, and so lighter, hubs are listed like all others.
+MAX_HUBS = 1024
+# The sets of hubs and the candidates that meet in one tile.
+TILE_SETS = 512
+TILE_CANDIDATES = 16_384
 
 
 def suggest(edges: DataFrame, count: int) -> DataFrame:
@@ -54,32 +61,53 @@ def _eligible_totals(paths: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _score_with_hubs(paths: DataFrame, edges: DataFrame, hubs: list[int], count: int) -> DataFrame:
-    bits = f"map({', '.join(f'{hub}L, {1 << index}L' for index, hub in enumerate(hubs))})"
+    words = range(math.ceil(len(hubs) / 64))
+    numbers = F.broadcast(edges.sparkSession.range(1).select(F.posexplode(F.lit(hubs)).alias("hub_no", "hub")))
+    mask = F.array(*[F.expr(f"bit_or(IF(hub_no DIV 64 = {word}, shiftleft(1L, hub_no), 0L))") for word in words])
     users = materialize(
-        edges.groupBy(F.col("src").alias("user_id"))
-        .agg(F.expr(f"bit_or({bits}[dst]) AS followed_hubs"), F.count("*").alias("n_followed"))
-        .where("followed_hubs IS NOT NULL")
-    )
-    hub_edges = edges.where(F.col("src").isin(hubs)).selectExpr(f"{bits}[src] AS hub", "dst AS candidate")
-    following_hubs = materialize(hub_edges.groupBy("candidate").agg(F.expr("bit_or(hub) AS following_hubs")))
-
-    hub_sets = (
-        users.select("followed_hubs")
-        .distinct()
-        .selectExpr("followed_hubs", f"explode(map_values({bits})) AS hub")
-        .where("followed_hubs & hub != 0")
-    )
-    shared = (
-        find_hot_keys(hub_edges, ["hub"], ["candidate"])
-        .join(hub_edges, hub_sets, spread_by="candidate")
-        .groupBy("followed_hubs", "candidate")
-        .agg(F.count("*").alias("score"))
+        edges.join(numbers, F.expr("dst = hub"), "left")
+        .groupBy(F.col("src").alias("user_id"))
+        .agg(mask.alias("followed_hubs"), F.count("*").alias("n_followed"))
+        .where("exists(followed_hubs, word -> word != 0)")
     )
+    hub_edges = edges.join(numbers, F.expr("src = hub"))
+    following_hubs = materialize(hub_edges.groupBy(F.col("dst").alias("candidate")).agg(mask.alias("following_hubs")))
+
+    def shared_hubs(following: str) -> str:
+        return " + ".join(f"bit_count(followed_hubs[{word}] & {following}[{word}])" for word in words)
+
     # A user may have to skip everyone they follow, and themselves.
     readers = users.selectExpr("user_id", "followed_hubs", f"n_followed + 1 + {count} AS depth")
+    shared = _heads_of_tiles(readers, following_hubs, shared_hubs("each.following_hubs"))
     heads = ranking_heads(shared, readers, "followed_hubs", "candidate", "user_id")
     candidates = materialize(_eligible_totals(paths.union(heads.selectExpr("user_id", "candidate", "0")), edges))
     candidates = lookup(candidates, users.drop("n_followed"), ["user_id"], spread_by="candidate", how="left")
     return lookup(candidates, following_hubs, ["candidate"], spread_by="user_id", how="left").selectExpr(
-        "user_id", "candidate", "n_via + coalesce(bit_count(followed_hubs & following_hubs), 0) AS n_via"
+        "user_id", "candidate", f"n_via + coalesce({shared_hubs('following_hubs')}, 0) AS n_via"
     )
+
+
+def _heads_of_tiles(readers: DataFrame, following_hubs: DataFrame, score_of_each: str) -> DataFrame:
+    """For each distinct set of hubs, its best ``candidate`` rows by ``score`` from every tile of candidates."""
+    hub_sets = materialize(readers.groupBy("followed_hubs").agg(F.max("depth").alias("depth")))
+    set_tiles, n_rows = _tiles(hub_sets, TILE_SETS, "tile_row", "sets")
+    candidate_tiles, n_columns = _tiles(following_hubs, TILE_CANDIDATES, "tile_column", "candidates")
+    grid, tasks = ["tile_row", "tile_column"], parallelism(readers.sparkSession)
+    across = set_tiles.withColumn("tile_column", F.expr(f"explode(sequence(0, {n_columns - 1}))"))
+    down = candidate_tiles.withColumn("tile_row", F.expr(f"explode(sequence(0, {n_rows - 1}))"))
+    ranking = f"sort_array(transform(candidates, each -> struct(-({score_of_each}) AS badness, each.candidate)))"
+    return (
+        across.repartition(tasks, *grid)
+        .join(down.repartition(tasks, *grid).hint("merge"), grid)
+        .selectExpr("candidates", "inline(sets)")
+        .selectExpr("followed_hubs", f"inline(slice({ranking}, 1, least(depth, size(candidates)))) AS (badness, candidate)")
+        .where("badness < 0")
+        .selectExpr("followed_hubs", "candidate", "-badness AS score")
+    )
+
+
+def _tiles(rows: DataFrame, size: int, number: str, contents: str) -> tuple[DataFrame, int]:
+    """Deal distinct rows into arrays of about ``size``; returns these and how many there are."""
+    n_tiles = max(1, math.ceil(rows.count() / size))
+    tile = F.pmod(F.hash(*rows.columns), F.lit(n_tiles)).alias(number)
+    return rows.groupBy(tile).agg(F.collect_list(F.struct(*rows.columns)).alias(contents)), n_tiles

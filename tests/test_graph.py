@@ -98,7 +98,7 @@ def test_relay_hops(spark, data, sample_edges):
 
 
 def test_hops_go_one_way_and_stop_at_cycles(frame, at_scale):
-    edges = [*graph_with_hubs(), *pairwise([-1, *range(100, 106), 100]), (200, -1)]
+    edges = [*graph_with_hubs(), *pairwise([-1, *range(100, 120), 100]), (200, -1)]
     hops = graph.hop_counts(frame(EDGES, edges), frame("vertex long", [(-1,)]))
     assert dict(rows_of(hops)) == distances(edges, -1)
 
@@ -112,22 +112,29 @@ def test_communities_are_found_despite_an_account_that_all_follow(frame):
         assert max(len(group & other) / len(group | other) for other in found) >= 0.9
 
 
+def test_every_isolated_pair_is_one_community(spark):
+    found = find_communities(spark.range(5000).selectExpr("2 * id AS src", "2 * id + 1 AS dst"))
+    assert groups_of(rows_of(found)) == {frozenset((2 * pair, 2 * pair + 1)) for pair in range(5000)}
+
+
 def test_follower_communities_have_high_modularity(spark, medium_data):
     sample_edges = rows_of(query(medium_data, network_sql.EDGES))
     rows = rows_of(network.follower_communities(spark, medium_data))
     community = {user: name for user, name, _ in rows}
     volumes = Counter(community[user] for edge in sample_edges for user in edge)
     inside = sum(community[src] == community[dst] for src, dst in sample_edges) / len(sample_edges)
-    assert inside - sum((volume / (2 * len(sample_edges))) ** 2 for volume in volumes.values()) > 0.55
+    assert inside - sum((volume / (2 * len(sample_edges))) ** 2 for volume in volumes.values()) > 0.585
     assert {row[1:] for row in rows} == {(min(group), len(group)) for group in groups_of(community.items())}
 
 
-@pytest.mark.parametrize("max_hubs", [1, 3, 63])
+@pytest.mark.parametrize("max_hubs", [1, 3, 63, 140])
 def test_suggestions_are_exact_whichever_accounts_count_as_hubs(frame, monkeypatch, max_hubs):
     monkeypatch.setattr(suggestions, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(suggestions, "TILE_SETS", 16)
+    monkeypatch.setattr(suggestions, "TILE_CANDIDATES", 24)
     monkeypatch.setattr(suggestions, "HUB_PATHS", 0)
     monkeypatch.setattr(suggestions, "HUB_FOLLOWEES", 0)
-    edges, expected = graph_with_hubs(), []
+    edges, expected = [(src + shift, dst + shift) for shift in (0, 100, 200) for src, dst in graph_with_hubs()], []
     follows = neighbours(edges)
     for user in list(follows):
         paths = Counter(other for via in follows[user] for other in follows[via] - follows[user] - {user})
