@@ -33,3 +33,14 @@ SELECT pos, src AS sender, coalesce(n, 0) AS n_followers, coalesce(first_pos < p
 FROM feed_messages LEFT JOIN audiences USING (pos) LEFT JOIN first_changes ON followee = src
 WHERE kind = 'Update' AND src IS NOT NULL
 """
+
+UNREAD_ON_CONNECT = f"""
+WITH connects AS (
+  SELECT pos, src AS user_id, lag(pos) OVER (PARTITION BY src ORDER BY pos) AS previous_pos
+  FROM feed_messages WHERE kind = 'Connect' AND src IS NOT NULL)
+SELECT c.pos, user_id, previous_pos, count(*) FILTER (kind = 'Update') AS n_updates,
+       count(*) FILTER (kind = 'Follow') AS n_follows, count(DISTINCT src) FILTER (kind = 'Update') AS n_senders
+FROM connects c LEFT JOIN ({FEED_DELIVERIES}) d
+  ON recipient = user_id AND d.pos < c.pos AND coalesce(d.pos > previous_pos, true)
+GROUP BY ALL
+"""

@@ -68,6 +68,20 @@ def follower_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named_groups(find_communities(materialize(follow_edges(spark, data_dir))), "community")
 
 
+def follower_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each user's contacts know one another, which tells tight circles from audiences of strangers.
+
+    Two users are contacts if either follows the other. ``clustering`` is the share of pairs of a user's
+    contacts who are contacts too, and 0 for a user with one contact.
+    """
+    return graph.triangle_counts(follow_edges(spark, data_dir)).selectExpr(
+        "vertex AS user_id",
+        "degree AS n_contacts",
+        "triangles AS n_triangles",
+        "IF(degree > 1, 2D * triangles / (double(degree) * (degree - 1)), 0D) AS clustering",
+    )
+
+
 def relay_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hops an update of the most followed user needs to reach each user, if everyone passes it on."""
     relays = materialize(follow_edges(spark, data_dir).selectExpr("dst AS src", "src AS dst"))

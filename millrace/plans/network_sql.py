@@ -25,3 +25,16 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_via DESC
 FROM candidates ANTI JOIN edges ON follower = user_id AND followee = candidate
 QUALIFY place <= 5
 """
+
+FOLLOWER_TRIANGLES = f"""
+WITH edges AS ({EDGES}),
+contacts(user_id, contact) AS (SELECT follower, followee FROM edges UNION SELECT followee, follower FROM edges),
+users AS (SELECT user_id, count(*) AS n_contacts FROM contacts GROUP BY user_id),
+closed AS (
+  SELECT a.user_id, count(*) AS n
+  FROM contacts a JOIN contacts b ON a.user_id = b.user_id AND a.contact < b.contact
+  JOIN contacts c ON c.user_id = a.contact AND c.contact = b.contact GROUP BY a.user_id)
+SELECT user_id, n_contacts, coalesce(n, 0) AS n_triangles,
+       IF(n_contacts > 1, 2 * n_triangles / (n_contacts * (n_contacts - 1)), 0) AS clustering
+FROM users LEFT JOIN closed USING (user_id)
+"""

@@ -73,6 +73,8 @@ SQL = {
     topics.encode_messages: topics_sql.ENCODE_MESSAGES,
     topics.compact_table_topics: topics_sql.COMPACT_TABLE_TOPICS,
     topics.log_lateness: topics_sql.LOG_LATENESS,
+    deliveries.unread_on_connect: deliveries_sql.UNREAD_ON_CONNECT,
+    network.follower_triangles: network_sql.FOLLOWER_TRIANGLES,
     words.word_count: words_sql.WORD_COUNT,
     words.word_count_changelog: words_sql.WORD_COUNT_CHANGELOG,
     words.word_count_increments: words_sql.WORD_COUNT_INCREMENTS,
