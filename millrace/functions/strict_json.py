@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The standard sets no limits, while the parser by default stops at 1,000 levels or digits.
+NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 
 # Pieces of the JSON grammar. Possessive quantifiers keep matching linear and free of recursion.
 SPACE = r"[ \t\r\n]*+"
@@ -29,18 +31,22 @@ MARK = "_"
 
 def parse(text: Column, schema: str) -> Column:
     """The first JSON value of a text. Of a member given twice, a struct keeps the last."""
-    return F.from_json(text, schema, STANDARD_ONLY)
+    return F.from_json(text, schema, STANDARD_ONLY | NO_LIMITS)
 
 
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one standard JSON value.
 
-    The text is read as the first element of an array whose second is the text's own digest. The
-    parser finds the digest there only if one complete value, and nothing else, came before it.
+    Only one complete value is valid both as a member's value and as an array's content. In both places it
+    is followed by its own digest, which the parser finds only if it has skipped over the text without a fault.
     """
     digest = F.md5(text)
-    elements = parse(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
-    return F.coalesce(F.get(elements, 1) == digest, F.lit(False))
+
+    def fits_between(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"text":{opening}'), text, F.lit(f'{closing},"digest":"'), digest, F.lit('"}'))
+        return parse(wrapped, "digest string")["digest"] == digest
+
+    return F.coalesce(fits_between("", "") & fits_between("[", "]"), F.lit(False))
 
 
 def mark_strings(text: Column) -> Column:
