@@ -14,6 +14,7 @@ from millrace.plans import (
     words,
 )
 from millrace.streaming import archive as live_archive
+from millrace.streaming import buyer_totals as live_buyer_totals
 from millrace.streaming import feed as live_feed
 from millrace.streaming import followers as live_followers
 from millrace.streaming import forward as live_forward
@@ -22,7 +23,9 @@ from millrace.streaming import orders as live_orders
 from millrace.streaming import paid_orders as live_paid_orders
 from millrace.streaming import payments as live_payments
 from millrace.streaming import pricing as live_pricing
+from millrace.streaming import rekey as live_rekey
 from millrace.streaming import sequences as live_sequences
+from millrace.streaming import sessions as live_sessions
 from millrace.streaming import words as live_words
 
 # Called as ``job(spark, data_dir)``; each returns a DataFrame.
@@ -33,6 +36,7 @@ JOBS = {
         deliveries.route_messages,
         deliveries.update_audience,
         deliveries.inbox_latest,
+        deliveries.unread_on_connect,
         deliveries.approx_sender_reach,
         followers.follower_sets,
         followers.follower_changelog,
@@ -45,6 +49,7 @@ JOBS = {
         network.follower_rank,
         network.follower_components,
         network.relay_hops,
+        network.follower_triangles,
         network.follower_communities,
         orders.expensive_orders,
         orders.product_lists,
@@ -108,6 +113,9 @@ JOBS = {
         live_pricing.stream_live_discounts,
         live_sequences.resequence_app,
         live_sequences.stream_sequence_branches,
+        live_buyer_totals.buyer_totals_app,
+        live_rekey.rekey_orders_app,
+        live_sessions.stream_order_sessions,
         live_words.word_count_app,
     )
 }
@@ -134,6 +142,9 @@ LIVE_JOBS = {
         live_pricing.start_live_discounts,
         live_sequences.start_resequence,
         live_sequences.start_sequence_branches,
+        live_buyer_totals.start_buyer_totals,
+        live_rekey.start_rekey_orders,
+        live_sessions.start_order_sessions,
         live_words.start_word_count,
     )
 }

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import typing
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -22,6 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "start" and len(options.input) != len(inputs := _inputs_of(LIVE_JOBS[options.job])):
         parser.error(f"{options.job} takes these inputs: {' '.join(inputs)}")
+    try:
+        options.parameters = _parameters((JOBS if options.command == "run" else LIVE_JOBS)[options.job], options.set)
+    except ValueError as error:
+        parser.error(str(error))
     spark = SparkSession.getActiveSession() or build_session(f"millrace {options.job}")
     try:
         options.action(spark, options)
@@ -32,15 +37,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     writes_tables = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data, output=options.output) if writes_tables else job(spark, options.data)
+    result = job(spark, options.data, **options.parameters, **({"output": options.output} if writes_tables else {}))
     if options.output and not writes_tables:
         result = publish(result, f"{options.output}/{options.job}")
     result.show(truncate=60)
 
 
 def _start(spark: SparkSession, options: argparse.Namespace) -> None:
-    pace = Pace(timedelta(seconds=options.every) if options.every else None, options.max_files)
-    LIVE_JOBS[options.job](spark, *options.input, options.output, options.state, pace).awaitTermination()
+    pace = Pace(timedelta(seconds=options.every) if options.every else None, options.max_files, options.max_records)
+    start = LIVE_JOBS[options.job]
+    start(spark, *options.input, options.output, options.state, pace, **options.parameters).awaitTermination()
+
+
+def _settable(job: Callable) -> dict[str, Callable[[str], object]]:
+    """A job's optional parameters, each with the function that reads its value."""
+    readers = {str: str, int: int, float: float, timedelta: lambda text: timedelta(seconds=float(text))}
+    return {
+        name: readers[kind]
+        for name, parameter in inspect.signature(job).parameters.items()
+        for kind in typing.get_args(parameter.annotation) or [parameter.annotation]
+        if kind in readers and parameter.default is not parameter.empty and name != "output"
+    }
+
+
+def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    readers = _settable(job)
+    given = {name: value for name, _, value in (assignment.partition("=") for assignment in assignments)}
+    if unknown := given.keys() - readers.keys():
+        raise ValueError(f"cannot set {', '.join(sorted(unknown))}; this job takes: {' '.join(readers) or 'nothing'}")
+    return {name: readers[name](value) for name, value in given.items()}
 
 
 def _print_jobs() -> None:
@@ -51,7 +76,8 @@ def _print_jobs() -> None:
 
 
 def _summary(job: Callable) -> str:
-    return inspect.getdoc(job).splitlines()[0]
+    summary, settable = inspect.getdoc(job).splitlines()[0], _settable(job)
+    return f"{summary} [--set {', '.join(settable)}]" if settable else summary
 
 
 def _inputs_of(start: Callable) -> list[str]:
@@ -77,5 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--state", required=True, help="the folder for the job's checkpoint and state")
     start.add_argument("--every", type=float, metavar="SECONDS", help="keep running; without it, catch up and stop")
     start.add_argument("--max-files", type=int, help="the most files per batch and input")
+    start.add_argument("--max-records", type=int, help="the most records per batch from Kafka")
     start.set_defaults(action=_start)
+    for command in (run, start):
+        usage = "give one of the job's parameters, such as a topic's name; durations are in seconds"
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=usage)
     return parser

@@ -1,40 +1,57 @@
 """Kafka as a source and sink of raw records. Needs Spark's Kafka connector on the class path.
 
-A cluster is named like a folder, as ``kafka://host:port[,host:port...]``.
+A cluster is named like a folder, as ``kafka://host:port[,host:port...]``. Parquet files with the connector's
+own columns, such as a dump of a cluster, are named ``kafka-dump:<folder>`` and need no connector.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from millrace.sources.topics import INPUT_TOPICS
+from millrace.sources.logs import Log
 
 SCHEME = "kafka://"
+DUMP_SCHEME = "kafka-dump:"
+DUMP = Log("kafka_dump", "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+MAX_TOPICS = 8
 MAX_PARTITIONS = 1 << 16
 
 
-def is_cluster(location: str) -> bool:
-    return location.startswith(SCHEME)
+def has_offsets(location: str) -> bool:
+    """Whether positions at a location come from offsets, and so order records only within a partition."""
+    return location.startswith((SCHEME, DUMP_SCHEME))
 
 
-def read_topics(reader: DataFrameReader | DataStreamReader, location: str, names: Sequence[str]) -> DataFrame:
-    """The named topics from their earliest offsets, in the layout of the raw log."""
-    options = {**_connection(location), "subscribe": ",".join(names), "startingOffsets": "earliest"}
-    return as_raw_log(reader.format("kafka").options(**options).load())
+def read_topics(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
+    """All that the named topics hold now, in the layout of the raw log."""
+    if location.startswith(DUMP_SCHEME):
+        return as_raw_log(DUMP.read_at(spark, location.removeprefix(DUMP_SCHEME)), names)
+    return as_raw_log(spark.read.format("kafka").options(**_subscription(location, names)).load(), names)
 
 
-def as_raw_log(records: DataFrame) -> DataFrame:
-    """Give the connector's rows a ``pos`` that is unique and follows the offsets of each partition.
+def stream_topics(
+    spark: SparkSession, location: str, names: Sequence[str], max_files: int | None, max_records: int | None
+) -> DataFrame:
+    """The named topics from their earliest offsets. A batch of a dump is limited in files, of a cluster in records."""
+    if location.startswith(DUMP_SCHEME):
+        return as_raw_log(DUMP.stream(spark, location.removeprefix(DUMP_SCHEME), max_files), names)
+    options = _subscription(location, names) | ({"maxOffsetsPerTrigger": max_records} if max_records else {})
+    return as_raw_log(spark.readStream.format("kafka").options(**options).load(), names)
 
-    Kafka has no order across partitions, so between them ``pos`` is only a repeatable tie-break.
+
+def as_raw_log(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give the connector's rows a ``pos`` that identifies them and follows the offsets of each partition.
+
+    A topic's place in ``names`` is part of it. Kafka has no order across partitions, so between them ``pos``
+    is only a repeatable tie-break within a batch, and a later batch must outrank an earlier one.
     """
-    lane = (F.array_position(F.lit(list(INPUT_TOPICS)), F.col("topic")) - 1) * MAX_PARTITIONS + F.col("partition")
-    pos = F.col("offset") * (len(INPUT_TOPICS) * MAX_PARTITIONS) + lane
-    return records.select(pos, "topic", "partition", "key", "value", "timestamp").toDF(
-        "pos", "topic", "partition_no", "record_key", "record_value", "ts"
-    )
+    if len(names) > MAX_TOPICS:
+        raise ValueError(f"a job can read at most {MAX_TOPICS} topics")
+    lane = (F.array_position(F.lit(list(names)), F.col("topic")) - 1) * MAX_PARTITIONS + F.col("partition")
+    pos = F.col("offset") * (MAX_TOPICS * MAX_PARTITIONS) + lane
+    named = records.where(F.col("topic").isin(*names)).select(pos, "topic", "partition", "key", "value", "timestamp")
+    return named.toDF("pos", "topic", "partition_no", "record_key", "record_value", "ts")
 
 
 def in_sending_order(records: DataFrame, order: Sequence[str], keep_partitions: bool = False) -> DataFrame:
@@ -52,5 +69,9 @@ def send(records: DataFrame, location: str, topic: str) -> None:
     records.write.format("kafka").options(**_connection(location), topic=topic).save()
 
 
+def _subscription(location: str, names: Sequence[str]) -> dict[str, str]:
+    return {**_connection(location), "subscribe": ",".join(names), "startingOffsets": "earliest"}
+
+
 def _connection(location: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": location.removeprefix(SCHEME)}

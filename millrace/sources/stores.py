@@ -7,9 +7,10 @@ numbered one. Readers see all of a write or none of it, and a number that exists
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.changelog import latest_per_key
-from millrace.operators.skew import lookup
+from millrace.operators.skew import lookup, planned_bytes
 from millrace.sources.files import FileSystem
 
 BATCH = "batch"
@@ -18,6 +19,15 @@ DELETED = "deleted"
 COMPACT_AFTER_SETTING = "spark.millrace.compactAfterMerges"
 DEFAULT_COMPACT_AFTER = 16
 
+# Parquet skips pages by their least and greatest value, so small pages of sorted rows can be read by key.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+# Up to this many keys are pushed into a scan one by one; more are pushed as their range.
+MAX_PUSHED_KEYS = 256
+# Spark itself would otherwise reduce a list of more than ten keys to their range.
+KEY_PUSHDOWN = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS)}
+# Scanning a table of at most this size is cheaper than the job that finds the keys to push.
+SCANNED_WHOLE_BYTES = 512 << 10
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -33,8 +43,9 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 class BatchLog:
     """An append-only log with one folder per batch. ``spark.read.parquet(location)`` reads all of it."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(self, spark: SparkSession, location: str, schema: str, sorted_by: Sequence[str] = ()):
         self._spark = spark
+        self._sorted_by = sorted_by
         self._location = location
         self._schema = schema
         self._files = FileSystem(spark, location)
@@ -55,8 +66,11 @@ class BatchLog:
             raise FileExistsError(f"{self._location} is past batch {number}; was it written with another state?")
         if self.holds(number):
             return
+        writer = rows.write
+        if self._sorted_by:
+            writer = rows.sortWithinPartitions(*self._sorted_by).write.options(**SMALL_PAGES)
         with self._files.pending_folder(self._location) as pending:
-            rows.write.parquet(pending)
+            writer.parquet(pending)
             self._files.rename(pending, self._folder(number))
         self._written.add(number)
 
@@ -83,19 +97,20 @@ class KeyedTable:
 
     A merge writes only the changed rows. After a set number of merges, the changes are folded
     into a snapshot, so a read never opens more than that many folders plus one. Batch ``n`` reads
-    the table ``before=n``; a retry therefore sees what the first attempt saw.
+    the table ``before=n``; a retry therefore sees what the first attempt saw. Files are sorted by
+    key, so put the key by which the table is searched first.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self._changes = BatchLog(spark, f"{location}/changes", f"{schema}, {DELETED} boolean")
-        self._snapshots = BatchLog(spark, f"{location}/snapshots", f"{schema}, {DELETED} boolean")
+        self._changes = BatchLog(spark, f"{location}/changes", f"{schema}, {DELETED} boolean", keys)
+        self._snapshots = BatchLog(spark, f"{location}/snapshots", f"{schema}, {DELETED} boolean", keys)
         self._compact_after = int(spark.conf.get(COMPACT_AFTER_SETTING, str(DEFAULT_COMPACT_AFTER)))
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its contents from before batch 0. Later calls do nothing."""
         if not self._snapshots.batches():
-            self._snapshots.append(-1, rows)
+            self._snapshots.append(-1, rows.repartitionByRange(*self.keys))
 
     def merge(self, number: int, changes: DataFrame, retain: Transform = _unchanged) -> None:
         """Apply at most one change per key; rows whose optional ``deleted`` column is true are deletes.
@@ -105,7 +120,7 @@ class KeyedTable:
         self._changes.append(number, changes)
         snapshot, unfolded = self._parts(before=number)
         if len(unfolded) >= self._compact_after:
-            self._snapshots.append(unfolded[-1], retain(self.read(before=number)))
+            self._snapshots.append(unfolded[-1], retain(self.read(before=number)).repartitionByRange(*self.keys))
             # The generation just replaced stays for the readers that still hold it.
             for replaced in snapshot:
                 self._snapshots.expire(before=replaced)
@@ -122,21 +137,29 @@ class KeyedTable:
             versions = latest_per_key(versions, self.keys, [BATCH])
         return versions.where(f"{DELETED} IS NOT TRUE").drop(BATCH, DELETED)
 
-    def read_matching(self, wanted: DataFrame, before: int | None = None, within: Column | None = None) -> DataFrame:
-        """The live rows that agree with a row of ``wanted`` in the key columns that it has.
+    def read_matching(
+        self, wanted: DataFrame, before: int | None = None, within: Column | None = None, carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """The live rows that agree with a row of ``wanted`` in the key columns that it has, plus its ``carry``.
 
-        The table is scanned, but shuffled only if the wanted keys are too many to broadcast.
-        ``within`` is a range that holds all wanted keys, by which files can be skipped.
+        The scan skips the pages that hold none of the wanted values of the first key, and what it reads is
+        shuffled only if the keys are too many to broadcast. ``within`` is a further condition to push into it.
         """
         given = [key for key in self.keys if key in wanted.columns]
         spread_by = next((key for key in self.keys if key not in given), None)
 
         def matching(rows: DataFrame) -> DataFrame:
             candidates = rows if within is None else rows.where(within)
-            return lookup(candidates, wanted.select(given), given, spread_by, how="left_semi")
+            if planned_bytes(rows)[0] > SCANNED_WHOLE_BYTES:
+                candidates = candidates.where(_covering(wanted, given[0]))
+            return lookup(candidates, wanted.select(*given, *carry), given, spread_by, "inner" if carry else "left_semi")
 
         return self.read(before, narrow=matching)
 
+    def is_new(self, before: int | None = None) -> bool:
+        """Whether nothing has been stored yet. Runs no job."""
+        return not any(self._parts(before))
+
     def last_changes(self) -> DataFrame:
         """The rows of the newest merge, with its number in column ``batch``."""
         return self._changes.read(self._changes.batches()[-1:])
@@ -152,6 +175,46 @@ class KeyedTable:
         return snapshot, [number for number in self._changes.batches(before) if number > folded]
 
 
+def _covering(rows: DataFrame, key: str) -> Column:
+    """A condition that Parquet can test, and that all values of a numeric or string column meet."""
+    values = [row[0] for row in rows.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(values) <= MAX_PUSHED_KEYS:
+        return F.col(key).isin(values)
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
+class HighWaterMark:
+    """A number that only rises from batch to batch, such as a clock. It is kept in the name of a folder."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._location = location
+        self._files = FileSystem(spark, location)
+        self._made: list[str] = []
+
+    def before(self, number: int) -> int | None:
+        """The mark that the batches below ``number`` have left, if any."""
+        marks = [map(int, name.split("_")) for name in self._files.names_in(self._location)]
+        return max((mark for batch, mark in marks if batch < number), default=None)
+
+    def advance(self, number: int, mark: int | None) -> int | None:
+        """Raise the mark to at least ``mark`` as of batch ``number``, and return where it then stands."""
+        previous = self.before(number)
+        if mark is None or previous is not None and mark <= previous:
+            return previous
+        folder = f"{self._location}/{number}_{mark}"
+        if not self._files.exists(folder):
+            self._files.make_folder(folder)
+            self._made.append(folder)
+        # A retry of this batch needs the mark before it.
+        while len(self._made) > 2:
+            self._files.remove(self._made.pop(0))
+        return mark
+
+    def advance_to_latest(self, number: int, rows: DataFrame) -> int | None:
+        """Use the mark as a clock, in microseconds, that the ``ts`` of ``rows`` moves forward."""
+        return self.advance(number, rows.agg(F.unix_micros(F.max("ts"))).first()[0])
+
+
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table at ``location`` and return it as read back.
 

@@ -1,6 +1,6 @@
 """Raw topics: decoding wire records into typed rows, and encoding typed rows as wire records.
 
-A decoder picks its topic out of a raw log, keeps the raw columns, and adds the typed ones and
+A decoder picks a topic out of a raw log, keeps the raw columns, and adds the typed ones and
 ``reason``: null for a sound record, else why its value cannot be used. A null value is no fault,
 since it deletes a key in the table topics. Decoders work on streams as well as on stored logs.
 """
@@ -15,7 +15,7 @@ from millrace.functions import strict_json
 from millrace.functions.binary import decode_long, decode_text
 from millrace.functions.strict_json import INTEGER, NUMBER, STRING, STRING_LIST, JsonType
 
-# Topic names, as producers and consumers know them.
+# Default topic names, as producers and consumers know them.
 TEXT_INPUT = "streams-plaintext-input"
 WORD_COUNT_OUTPUT = "streams-wordcount-output"
 MESSAGES = "feed-messages"
@@ -25,7 +25,11 @@ PROFILES = "discount-profiles-by-user"
 DISCOUNTS = "discounts"
 PAYMENTS = "payments"
 PAID_ORDERS = "paid-orders"
-INPUT_TOPICS = (TEXT_INPUT, MESSAGES, ORDERS, PROFILES, DISCOUNTS, PAYMENTS)
+ORDERS_BY_ID = "orders"
+BUYER_TOTALS = "buyer-totals"
+FOLLOWER_SETS = "follower-sets"
+DELIVERIES = "deliveries"
+ORDERED_DELIVERIES = "ordered-deliveries"
 
 # The members of each JSON value in wire order, with the column and the type they decode to.
 ORDER_FIELDS = {
@@ -51,6 +55,7 @@ src IS NOT NULL AND (kind IN ('Connect', 'Update') OR (kind IN ('Follow', 'Unfol
 NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 BAD_KEY = "bad_key"
+LATE = "late"
 
 RAW_COLUMNS = ["pos", "topic", "partition_no", "record_key", "record_value", "ts"]
 
@@ -76,37 +81,37 @@ def without_sound_bytes(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("record_value", F.expr(kept))
 
 
-def decode_lines(records: DataFrame) -> DataFrame:
+def decode_lines(records: DataFrame, topic: str = TEXT_INPUT) -> DataFrame:
     """Adds ``text``. Plain text is never malformed."""
-    return of_topic(records, TEXT_INPUT).withColumn("text", decode_text("record_value"))
+    return of_topic(records, topic).withColumn("text", decode_text("record_value"))
 
 
-def decode_profiles(records: DataFrame) -> DataFrame:
+def decode_profiles(records: DataFrame, topic: str = PROFILES) -> DataFrame:
     """Adds ``user_id`` (the key) and ``profile``, which is plain text and null for a delete."""
-    return of_topic(records, PROFILES).withColumns(
+    return of_topic(records, topic).withColumns(
         {"user_id": decode_text("record_key"), "profile": decode_text("record_value")}
     )
 
 
-def decode_orders(records: DataFrame) -> DataFrame:
+def decode_orders(records: DataFrame, topic: str = ORDERS) -> DataFrame:
     """Adds ``user_id`` (the key), ``order_id``, ``stated_user``, ``products`` and ``amount``."""
-    return _decode_object(of_topic(records, ORDERS), "user_id", ORDER_FIELDS)
+    return _decode_object(of_topic(records, topic), "user_id", ORDER_FIELDS)
 
 
-def decode_discounts(records: DataFrame) -> DataFrame:
+def decode_discounts(records: DataFrame, topic: str = DISCOUNTS) -> DataFrame:
     """Adds ``profile`` (the key), ``stated_profile`` and ``factor``, which is null for a delete."""
-    return _decode_object(of_topic(records, DISCOUNTS), "profile", DISCOUNT_FIELDS)
+    return _decode_object(of_topic(records, topic), "profile", DISCOUNT_FIELDS)
 
 
-def decode_payments(records: DataFrame) -> DataFrame:
+def decode_payments(records: DataFrame, topic: str = PAYMENTS) -> DataFrame:
     """Adds ``order_id`` (the key), ``stated_order_id`` and ``status``."""
-    return _decode_object(of_topic(records, PAYMENTS), "order_id", PAYMENT_FIELDS)
+    return _decode_object(of_topic(records, topic), "order_id", PAYMENT_FIELDS)
 
 
-def number_messages(records: DataFrame) -> DataFrame:
+def number_messages(records: DataFrame, topic: str = MESSAGES) -> DataFrame:
     """Adds ``seq``, which is null unless the key has eight bytes. Values are not read, so none is faulted."""
     numbers = {"seq": decode_long("record_key"), "reason": F.lit(None).cast("string")}
-    return of_topic(records, MESSAGES).withColumns(numbers)
+    return of_topic(records, topic).withColumns(numbers)
 
 
 def require_number(messages: DataFrame, least: int | None = None) -> DataFrame:
@@ -115,7 +120,7 @@ def require_number(messages: DataFrame, least: int | None = None) -> DataFrame:
     return messages.withColumn("reason", F.expr(f"coalesce(reason, IF({usable}, NULL, '{BAD_KEY}'))"))
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
+def decode_messages(records: DataFrame, topic: str = MESSAGES) -> DataFrame:
     """Adds ``seq``, ``kind``, ``src`` and ``dst``. ``reason`` judges the value only."""
     forms = [
         strict_json.object_pattern({kind: strict_json.object_pattern(dict.fromkeys(ids, INTEGER.plain_pattern))})
@@ -126,7 +131,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     only_name = F.expr("IF(size(array_distinct(map_keys(_wrapper))) = 1, map_keys(_wrapper)[0], NULL)")
     body = strict_json.member_tokens(F.expr("try_element_at(map_values(_wrapper), -1)"), ["user", "from", "to"])
     tokenised = (
-        _split_by_form(number_messages(records), "|".join(forms))
+        _split_by_form(number_messages(records, topic), "|".join(forms))
         .withColumn("_wrapper", wrapper)
         .withColumns({"_kind": strict_json.unmarked(only_name), "_tokens": body})
     )

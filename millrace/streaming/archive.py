@@ -1,5 +1,7 @@
 """Archiving every raw topic by topic and day, for later replays."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +14,15 @@ from millrace.sources.stores import BATCH, empty_table
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 
+TOPIC_FOLDER = "of_topic"
+
 
 class Archive:
-    """Raw records under ``topic=<name>/utc_day=<day>/batch=<number>``, each ``pos`` once.
+    """Raw records under ``of_topic=<name>/utc_day=<day>/batch=<number>``, each ``pos`` once.
 
     The archive is its own memory of what it holds. That recognises a copy however late it comes,
-    lets a retried batch add just what is missing, and needs no state store. Only the ``pos`` column
-    of the files that overlap a batch is read.
+    lets a retried batch add just what is missing, and needs no state store. A batch lists only the days
+    that occur in it. The files hold the topic too, since no folder can be named for the empty one.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -26,24 +30,32 @@ class Archive:
         self._location = f"{output}/archive"
         self._files = FileSystem(spark, self._location)
 
-    def read(self) -> DataFrame:
-        schema = f"{TOPIC_RECORDS.schema}, utc_day date, {BATCH} long"
-        if not self._files.exists(self._location):
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._location)
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """All records, or those of some days, which are given as in the folders' names."""
+        schema = f"{TOPIC_RECORDS.schema}, {TOPIC_FOLDER} string, utc_day date, {BATCH} long"
+        folders = [f"{self._location}/{topic}" for topic in self._topics_in(self._location)]
+        if days is not None:
+            folders = list(filter(self._files.exists, (f"{topic}/utc_day={day}" for day in days for topic in folders)))
+        if not folders:
+            return empty_table(self._spark, schema).drop(TOPIC_FOLDER)
+        return self._spark.read.schema(schema).option("basePath", self._location).parquet(*folders).drop(TOPIC_FOLDER)
 
     def add(self, batch: MicroBatch) -> None:
-        days = [utc_day(bound) for bound in batch.time_bounds()]
-        held = self.read().where(batch.spans_position() & F.col("utc_day").between(*days)).select("pos")
+        days = [row[0] for row in batch.rows.selectExpr("string(utc_day)").distinct().collect()]
+        held = self.read(days).where(batch.spans_position()).select("pos")
         fresh = lookup(batch.rows, held, ["pos"], how="left_anti")
         # One range shuffle brings copies together, spreads a busy day over tasks and keeps files few.
-        layout = ["topic", "utc_day", "pos"]
-        self._commit(batch.number, fresh.repartitionByRange(*layout).distinct().sortWithinPartitions(*layout))
+        layout = [TOPIC_FOLDER, "utc_day", "pos"]
+        filed = fresh.withColumn(TOPIC_FOLDER, F.col("topic")).repartitionByRange(*layout)
+        self._commit(batch.number, filed.distinct().sortWithinPartitions(*layout))
+
+    def _topics_in(self, folder: str) -> list[str]:
+        return [name for name in self._files.names_in(folder) if name.startswith(f"{TOPIC_FOLDER}=")]
 
     def _commit(self, number: int, records: DataFrame) -> None:
         with self._files.pending_folder(self._location) as pending:
-            records.write.partitionBy("topic", "utc_day").parquet(pending)
-            for topic in (name for name in self._files.names_in(pending) if name.startswith("topic=")):
+            records.write.partitionBy(TOPIC_FOLDER, "utc_day").parquet(pending)
+            for topic in self._topics_in(pending):
                 for day in self._files.names_in(f"{pending}/{topic}"):
                     folder = f"{self._location}/{topic}/{day}"
                     self._files.make_folder(folder)

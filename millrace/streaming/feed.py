@@ -8,33 +8,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.binary import decode_long, encode_long, encode_text
 from millrace.operators.follows import current_pairs
-from millrace.sources import topics
+from millrace.sources import kafka, topics
 from millrace.sources.logs import FEED_MESSAGES, TOPIC_RECORDS
-from millrace.sources.stores import BATCH, BatchLog
-from millrace.streaming.raw import SeenPositions, rejects_log, subscribe, wire_log
+from millrace.sources.stores import BATCH, BatchLog, HighWaterMark
+from millrace.streaming.raw import SeenPositions, producer, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
-from millrace.streaming.state import LiveFeeds, Resequencer
+from millrace.streaming.state import ArrivalOrder, LiveFeeds, Resequencer
 
 
-def deliveries_log(spark: SparkSession, output: str) -> BatchLog:
+def deliveries_log(spark: SparkSession, output: str, topic: str = topics.DELIVERIES) -> BatchLog:
     """Deliveries in arrival order, as an 8-byte recipient key and the message in compact JSON."""
-    return wire_log(spark, output, "deliveries", "pos long")
+    return wire_log(spark, output, topic, "pos long")
 
 
 def start_feed_delivery(
-    spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    records: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    input_topic: str = topics.MESSAGES,
+    output_topic: str = topics.DELIVERIES,
+    cluster: str | None = None,
 ) -> StreamingQuery:
     """Deliver each update to the sender's followers of that moment, and each follow notice to the followee."""
-    feeds, log, rejects = LiveFeeds(spark, state), deliveries_log(spark, output), rejects_log(spark, output)
-    seen = SeenPositions(spark, state)
+    feeds, rejects = LiveFeeds(spark, state), rejects_log(spark, output)
+    seen, order = SeenPositions(spark, state), ArrivalOrder(spark, output, state)
+    produce = producer(deliveries_log(spark, output, output_topic), output_topic, cluster, ["pos"])
 
     def process(batch: MicroBatch) -> None:
-        messages = batch.keep(topics.without_sound_bytes(topics.decode_messages(seen.first_arrivals(batch))))
+        fresh = seen.first_arrivals(batch)
+        if not kafka.has_offsets(records):
+            fresh = order.admit(batch, fresh)
+        messages = batch.keep(topics.without_sound_bytes(topics.decode_messages(fresh, input_topic)))
         batch.write(rejects.append, topics.rejected(messages))
-        batch.write(log.append, _encode(feeds.deliver(batch, messages)))
+        batch.write(produce, _encode(feeds.deliver(batch, messages)))
 
-    return run_batches(subscribe(spark, records, pace, topics.MESSAGES), process, state, pace)
+    return run_batches(subscribe(spark, records, pace, input_topic), process, state, pace)
 
 
 def feed_delivery_app(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,26 +54,33 @@ def feed_delivery_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_deliveries(deliveries_log(spark, run.output))
 
 
-def ordered_deliveries_log(spark: SparkSession, output: str) -> BatchLog:
+def ordered_deliveries_log(spark: SparkSession, output: str, topic: str = topics.ORDERED_DELIVERIES) -> BatchLog:
     """Deliveries in restored order, which is by ``release_pos``, then ``seq``."""
-    return wire_log(spark, output, "ordered-deliveries", "partition_no int, seq long, release_pos long")
+    return wire_log(spark, output, topic, "partition_no int, seq long, release_pos long")
 
 
 def start_ordered_feed(
-    spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    records: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    input_topic: str = topics.MESSAGES,
+    output_topic: str = topics.ORDERED_DELIVERIES,
+    cluster: str | None = None,
 ) -> StreamingQuery:
     """Restore each partition's order, then deliver. A malformed message is rejected but still fills its number."""
     resequencer = Resequencer(spark, state, "partition_no int", ["kind string", "src long", "dst long"])
-    feeds, log, rejects = LiveFeeds(spark, state), ordered_deliveries_log(spark, output), rejects_log(spark, output)
+    feeds, rejects, order = LiveFeeds(spark, state), rejects_log(spark, output), ["release_pos", "seq"]
+    produce = producer(ordered_deliveries_log(spark, output, output_topic), output_topic, cluster, order)
 
     def process(batch: MicroBatch) -> None:
         batch.write(rejects.append, topics.rejected(batch.rows))
         arrivals = batch.rows.select("partition_no", "seq", "pos", "kind", "src", "dst")
         released = resequencer.release(batch, resequencer.with_awaited(batch, arrivals))
-        deliveries = feeds.deliver(batch, released, order=["release_pos", "seq"], carry=["partition_no"])
-        batch.write(log.append, _encode(deliveries))
+        batch.write(produce, _encode(feeds.deliver(batch, released, order, carry=["partition_no"])))
 
-    messages = topics.decode_messages(subscribe(spark, records, pace, topics.MESSAGES))
+    messages = topics.decode_messages(subscribe(spark, records, pace, input_topic), input_topic)
     return run_batches(topics.require_number(messages, least=1), process, state, pace)
 
 
@@ -83,20 +101,31 @@ def start_warm_feed(
     output: str,
     state: str,
     pace: Pace = CATCH_UP,
-    history: DataFrame | None = None,
+    cut: int | None = None,
+    history: str | None = None,
 ) -> StreamingQuery:
-    """Deliver typed messages, starting from the follower pairs that ``history`` leaves behind.
+    """Deliver the typed messages after position ``cut``, starting from the follower pairs of that moment.
 
-    The history is folded into a snapshot once, as a batch job; none of it is streamed or delivered.
+    The first start folds the log ``history``, by default the input itself, up to the cut into a snapshot and
+    stores the cut beside it. Later starts need neither. No message up to the cut is ever delivered.
     """
     feeds, log = LiveFeeds(spark, state), typed_deliveries_log(spark, output)
-    if history is not None:
-        feeds.pairs.seed(current_pairs(history))
+    order, stored_cut = ArrivalOrder(spark, output, state), HighWaterMark(spark, f"{state}/cut")
+    if cut is not None and stored_cut.before(0) is None and feeds.pairs.is_new():
+        stored_cut.advance(-1, cut)
+    if cut not in (None, stored_cut.before(0)):
+        raise ValueError(f"the feed at {state} began with cut {stored_cut.before(0)}, not {cut}")
+
+    stream = FEED_MESSAGES.stream(spark, messages, pace.max_files)
+    if (cut := stored_cut.before(0)) is not None:
+        if feeds.pairs.is_new():
+            feeds.pairs.seed(current_pairs(FEED_MESSAGES.read_at(spark, history or messages).where(f"pos <= {cut}")))
+        stream = stream.where(f"pos > {cut}")
 
     def process(batch: MicroBatch) -> None:
-        batch.write(log.append, feeds.deliver(batch, batch.rows))
+        batch.write(log.append, feeds.deliver(batch, order.admit(batch, batch.rows)))
 
-    return run_batches(FEED_MESSAGES.stream(spark, messages, pace.max_files), process, state, pace)
+    return run_batches(stream, process, state, pace)
 
 
 def stream_feed_warm_start(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
@@ -104,8 +133,8 @@ def stream_feed_warm_start(spark: SparkSession, data_dir: str, cut: int | None =
     messages = FEED_MESSAGES.read(spark, data_dir)
     if cut is None:
         cut = sum(messages.selectExpr("coalesce(min(pos), 0)", "coalesce(max(pos), 0)").first()) // 2
-    is_history = F.col("pos") <= cut
-    run = replay(partial(start_warm_feed, history=messages.where(is_history)), [messages.where(~is_history)])
+    start = partial(start_warm_feed, cut=cut, history=FEED_MESSAGES.location(data_dir))
+    run = replay(start, [messages.where(F.col("pos") > cut)])
     return typed_deliveries_log(spark, run.output).read().select("pos", "recipient", "kind", "src")
 
 

@@ -8,48 +8,56 @@ from millrace.functions.binary import decode_long, encode_long, encode_text
 from millrace.operators.changelog import latest_per_key, union_all
 from millrace.operators.follows import PAIR, follow_changes, with_deltas
 from millrace.operators.skew import SLICE, find_hot_keys
-from millrace.sources import topics
+from millrace.sources import kafka, topics
 from millrace.sources.logs import FEED_MESSAGES, TOPIC_RECORDS
 from millrace.sources.stores import BATCH, DELETED, BatchLog, KeyedTable
-from millrace.streaming.raw import rejects_log, subscribe, wire_log
+from millrace.streaming.raw import producer, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
+from millrace.streaming.state import ArrivalOrder
 
 
-def follower_sets_log(spark: SparkSession, output: str) -> BatchLog:
+def follower_sets_log(spark: SparkSession, output: str, topic: str = topics.FOLLOWER_SETS) -> BatchLog:
     """Changed sets, as an 8-byte followee key and an ascending JSON array."""
-    return wire_log(spark, output, "follower-sets")
+    return wire_log(spark, output, topic)
 
 
 def start_followers(
-    spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    records: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    input_topic: str = topics.MESSAGES,
+    output_topic: str = topics.FOLLOWER_SETS,
+    cluster: str | None = None,
 ) -> StreamingQuery:
     """Append every follower set that a batch has changed or created to the follower-sets log.
 
-    The state is one row per pair with the ``pos`` that decided it, so stored copies change nothing.
+    The state is one row per pair with the ``pos`` that decided it, so stored copies change nothing. Kafka's
+    positions do not order its partitions, so there a later batch outranks an earlier one.
     """
-    pairs = KeyedTable(spark, f"{state}/pairs", "followee long, follower long, follows boolean, pos long", PAIR)
-    log, rejects = follower_sets_log(spark, output), rejects_log(spark, output)
+    schema = "followee long, follower long, follows boolean, epoch long, pos long"
+    pairs, rejects = KeyedTable(spark, f"{state}/pairs", schema, PAIR), rejects_log(spark, output)
+    produce = producer(follower_sets_log(spark, output, output_topic), output_topic, cluster)
 
     def process(batch: MicroBatch) -> None:
         batch.write(rejects.append, topics.rejected(batch.rows))
-        changes = follow_changes(batch.rows)
-        named = changes.select("followee").distinct()
-        stored = pairs.read_matching(named, before=batch.number)
+        epoch = F.lit(batch.number if kafka.has_offsets(records) else 0).cast("long")
+        changes = follow_changes(batch.rows).withColumn("epoch", epoch)
+        stored = pairs.read_matching(changes.select("followee").distinct(), before=batch.number)
         members = batch.keep(
-            union_all([changes, stored.selectExpr("*", "follows AS followed", "pos AS stored_pos")])
+            union_all([changes, stored.withColumn("is_stored", F.lit(True))])
+            .withColumn("version", F.struct("epoch", "pos", "follows"))
             .groupBy(*PAIR)
-            .agg(
-                F.expr("max_by(follows, pos) AS follows"),
-                F.expr("max(pos) AS pos"),
-                F.expr("max(pos) IS DISTINCT FROM max(stored_pos) AS is_newer"),
-                F.expr("max_by(follows, pos) IS DISTINCT FROM max(followed) AS changed"),
-            )
+            .agg(F.expr("max(version) AS now"), F.expr("max(IF(is_stored, version, NULL)) AS was"))
+            .selectExpr(*PAIR, "now.*", "NOT now <=> was AS is_newer", "NOT now.follows <=> was.follows AS changed")
         )
-        batch.write(pairs.merge, members.where("is_newer").select(*PAIR, "follows", "pos"))
-        batch.write(log.append, _changed_sets(members))
+        batch.write(pairs.merge, members.where("is_newer").select(*PAIR, "follows", "epoch", "pos"))
+        batch.write(produce, _changed_sets(members))
 
-    return run_batches(topics.decode_messages(subscribe(spark, records, pace, topics.MESSAGES)), process, state, pace)
+    messages = topics.decode_messages(subscribe(spark, records, pace, input_topic), input_topic)
+    return run_batches(messages, process, state, pace)
 
 
 def _changed_sets(members: DataFrame) -> DataFrame:
@@ -90,13 +98,17 @@ def follow_edges_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_follow_edge_upsert(
     spark: SparkSession, messages: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Merge follows and unfollows, which must arrive in ``pos`` order, into the table of follower pairs."""
-    table = follow_edges_table(spark, output)
+    """Merge follows and unfollows, which must arrive in ``pos`` order, into the table of follower pairs.
+
+    Rows that are offered again, or that come behind later ones, change nothing and are reported.
+    """
+    table, order = follow_edges_table(spark, output), ArrivalOrder(spark, output, state)
 
     def process(batch: MicroBatch) -> None:
-        stored = table.read_matching(batch.rows.select(*PAIR).distinct(), before=batch.number)
+        arrived = order.admit(batch, batch.rows)
+        stored = table.read_matching(arrived.select(*PAIR).distinct(), before=batch.number)
         opening = stored.selectExpr(*PAIR, "since_pos AS pos", "since_ts AS ts", "true AS follows", "true AS stored")
-        history = with_deltas(batch.rows.unionByName(batch.settle(opening), allowMissingColumns=True))
+        history = with_deltas(arrived.unionByName(batch.settle(opening), allowMissingColumns=True))
         last_switch = latest_per_key(history.where("delta != 0 AND stored IS NULL"), PAIR)
         changes = last_switch.selectExpr(*PAIR, "pos AS since_pos", "ts AS since_ts", f"NOT follows AS {DELETED}")
         batch.write(table.merge, changes)

@@ -65,7 +65,7 @@ class OrderViews:
         return logs | {name: table.read(before=end) for name, table in self._counts.items()}
 
     def _add_counts(self, batch: MicroBatch, name: str, added: DataFrame, within: Column | None = None) -> None:
-        table = self._counts[name]
+        table, added = self._counts[name], batch.settle(added)
         both = added.unionByName(table.read_matching(added, before=batch.number, within=within))
         batch.write(table.merge, both.groupBy(*table.keys).agg(F.sum("n").alias("n")))
 

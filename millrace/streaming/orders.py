@@ -8,11 +8,13 @@ from millrace.functions.times import as_duration
 from millrace.operators import shop
 from millrace.sources.logs import USER_ORDERS
 from millrace.sources.stores import BATCH, BatchLog
+from millrace.sources.timelines import TimeIndexedLog
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_into_log
 
 # Two order rows are copies of each other if they agree in all of these.
 ORDER_CONTENT = ["order_id", "user_id", "products", "amount", "ts"]
+CLEAN_ORDERS = "clean_orders"
 
 
 def window_counts_log(spark: SparkSession, output: str) -> BatchLog:
@@ -39,7 +41,7 @@ def stream_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders_log(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/clean_orders", USER_ORDERS.schema)
+    return BatchLog(spark, f"{output}/{CLEAN_ORDERS}", USER_ORDERS.schema)
 
 
 def start_drop_resent_orders(
@@ -47,15 +49,15 @@ def start_drop_resent_orders(
 ) -> StreamingQuery:
     """Append the first arrival of every order row to the clean log, however late its copies come.
 
-    The clean log is the job's memory. A copy has its original's time, so only the part of the log
-    that overlaps a batch in time is read.
+    The clean log is the job's memory. A copy has its original's time, so only the periods that
+    occur in a batch are read.
     """
-    log = clean_orders_log(spark, output)
+    log = TimeIndexedLog(spark, f"{output}/{CLEAN_ORDERS}", USER_ORDERS.schema, f"{state}/index")
     # Unlike single columns, structs are equal when they hold nulls in the same places.
     content = F.struct(*ORDER_CONTENT).alias("content")
 
     def process(batch: MicroBatch) -> None:
-        seen = log.read(log.batches(before=batch.number)).where(F.col("ts").between(*batch.time_bounds()))
+        seen = log.near(batch.rows, before=batch.number)
         firsts = batch.rows.groupBy(content).agg(F.min("pos").alias("pos"))
         fresh = firsts.join(seen.select(content), "content", "left_anti")
         batch.write(log.append, fresh.select("pos", "content.*"))

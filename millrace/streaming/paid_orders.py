@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.binary import encode_text
 from millrace.operators import shop
-from millrace.operators.changelog import latest_per_key, union_all
+from millrace.operators.changelog import union_all
 from millrace.sources import topics
 from millrace.sources.logs import DISCOUNT_LOG, PROFILE_LOG, TOPIC_RECORDS
-from millrace.sources.stores import BatchLog, KeyedTable
-from millrace.streaming.raw import SeenPositions, read_now, rejects_log, subscribe, wire_log
+from millrace.sources.stores import BatchLog, HighWaterMark, KeyedTable
+from millrace.streaming.raw import SeenPositions, producer, read_now, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
-from millrace.streaming.state import LatestValues
+from millrace.streaming.state import LatestValues, VersionHistory
 
 SHOP_TOPICS = (topics.ORDERS, topics.PROFILES, topics.DISCOUNTS, topics.PAYMENTS)
 ORDER_VALUE = [column for column, _ in topics.ORDER_FIELDS.values()]
@@ -26,15 +26,15 @@ class Pricing:
 
     def __init__(self, spark: SparkSession, state: str):
         self.discounts = LatestValues(spark, f"{state}/discounts", DISCOUNT_LOG.schema, "profile", "factor")
-        self._profiles = KeyedTable(spark, f"{state}/profiles", PROFILE_LOG.schema, ["user_id", "pos"])
+        self._profiles = VersionHistory(spark, f"{state}/profiles", PROFILE_LOG.schema, "user_id", "ts")
 
-    def price(self, batch: MicroBatch, orders: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
+    def price(
+        self, batch: MicroBatch, orders: DataFrame, profiles: DataFrame, discounts: DataFrame, horizon: Column
+    ) -> DataFrame:
         """Take in a batch's profile and discount changes, and return its orders discounted."""
-        changes = profiles.where("user_id IS NOT NULL").select("pos", "user_id", "profile", "ts")
         batch.write(self.discounts.apply, discounts)
-        batch.write(self._profiles.merge, changes, retain=partial(_still_in_force, is_recent=_is_recent(batch)))
-        known = batch.settle(self._profiles.read_matching(orders.select("user_id").distinct(), before=batch.number))
-        profiled = shop.with_profile(orders.select("pos", "user_id", *ORDER_VALUE, "ts"), changes.unionByName(known))
+        versions = self._profiles.update(batch, profiles, orders, horizon)
+        profiled = shop.with_profile(orders.select("pos", "user_id", *ORDER_VALUE, "ts"), versions)
         batch.wait()
         return shop.discounted(profiled, self.discounts.current(before=batch.number + 1))
 
@@ -45,15 +45,16 @@ class Matching:
     def __init__(self, spark: SparkSession, state: str):
         # Orders have a ``document``, and payments a ``status``.
         schema = "pos long, order_id string, user_id string, document string, status string, ts timestamp"
-        self._waiting = KeyedTable(spark, f"{state}/waiting", schema, ["pos"])
+        self._waiting = KeyedTable(spark, f"{state}/waiting", schema, ["order_id", "pos"])
 
-    def match(self, batch: MicroBatch, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    def match(self, batch: MicroBatch, orders: DataFrame, payments: DataFrame, horizon: Column) -> DataFrame:
         """The pairs, as wire records, of which at least one side has just arrived."""
         orders = orders.select("pos", "order_id", "user_id", topics.order_json().alias("document"), "ts")
         arrived = batch.keep(union_all([orders, shop.successful(payments).select("pos", "order_id", "status", "ts")]))
         is_near = F.col("ts").between(*batch.time_bounds(margin=shop.PAYMENT_WINDOW))
-        earlier = self._waiting.read(batch.number, narrow=lambda rows: rows.where(is_near))
-        batch.write(self._waiting.merge, arrived, retain=lambda rows: rows.where(_is_recent(batch)))
+        earlier = self._waiting.read_matching(arrived.select("order_id").distinct(), batch.number, is_near)
+        can_still_match = F.coalesce(F.col("ts") >= horizon - F.lit(shop.PAYMENT_WINDOW), F.lit(True))
+        batch.write(self._waiting.merge, arrived, retain=lambda rows: rows.where(can_still_match))
 
         of_new_orders = shop.match_payments(arrived.where("document IS NOT NULL"), arrived.unionByName(earlier))
         of_old_orders = shop.match_payments(earlier.where("document IS NOT NULL"), arrived)
@@ -61,20 +62,9 @@ class Matching:
         return of_new_orders.unionByName(of_old_orders).select("order_pos", "payment_pos", "user_id", "ts", key, value)
 
 
-def _is_recent(batch: MicroBatch) -> Column:
-    """Whether a stored row can still matter: it is at most 24 hours older than the batch's oldest record."""
-    horizon, _ = batch.time_bounds(margin=shop.RETENTION)
-    return F.col("ts") >= horizon
-
-
-def _still_in_force(changes: DataFrame, is_recent: Column) -> DataFrame:
-    """The recent profile changes, and each user's last one before them."""
-    return latest_per_key(changes.where(~is_recent), ["user_id"], ["ts", "pos"]).unionByName(changes.where(is_recent))
-
-
-def paid_orders_log(spark: SparkSession, output: str) -> BatchLog:
+def paid_orders_log(spark: SparkSession, output: str, topic: str = topics.PAID_ORDERS) -> BatchLog:
     """Discounted orders as compact JSON, keyed by order id, with the records that each came from."""
-    return wire_log(spark, output, topics.PAID_ORDERS, "order_pos long, payment_pos long, user_id string, ts timestamp")
+    return wire_log(spark, output, topic, "order_pos long, payment_pos long, user_id string, ts timestamp")
 
 
 def start_paid_orders(
@@ -84,36 +74,58 @@ def start_paid_orders(
     state: str,
     pace: Pace = CATCH_UP,
     discount_history: str | None = None,
+    orders_topic: str = topics.ORDERS,
+    profiles_topic: str = topics.PROFILES,
+    discounts_topic: str = topics.DISCOUNTS,
+    payments_topic: str = topics.PAYMENTS,
+    output_topic: str = topics.PAID_ORDERS,
+    cluster: str | None = None,
 ) -> StreamingQuery:
     """Append each discounted order to the paid-orders log for every PAID payment within five minutes.
 
     Before the first order, the whole discount topic is loaded from ``discount_history``, which is a
     raw log and by default the input itself. An order sees the profile changes that have arrived by
     the end of its batch, so batches should follow record time and not part records of one instant.
+
+    The job's clock is the latest time of a sound order or payment in an earlier batch. One that is more than
+    24 hours behind it is rejected as late; all others find all their partners, however state is compacted.
     """
     seen, pricing, matching = SeenPositions(spark, state), Pricing(spark, state), Matching(spark, state)
-    log, rejects = paid_orders_log(spark, output), rejects_log(spark, output)
-    history = read_now(spark, discount_history or records, topics.DISCOUNTS)
-    pricing.discounts.seed(topics.decode_discounts(history).where("reason IS NULL"))
+    clock, rejects = HighWaterMark(spark, f"{state}/clock"), rejects_log(spark, output)
+    produce = producer(paid_orders_log(spark, output, output_topic), output_topic, cluster, ["ts"])
+    history = read_now(spark, discount_history or records, discounts_topic)
+    pricing.discounts.seed(topics.decode_discounts(history, discounts_topic).where("reason IS NULL"))
+    decoders = {
+        discounts_topic: topics.decode_discounts,
+        profiles_topic: topics.decode_profiles,
+        orders_topic: topics.decode_orders,
+        payments_topic: topics.decode_payments,
+    }
+    is_complete = F.expr("reason IS NULL AND record_key IS NOT NULL AND record_value IS NOT NULL")
+    is_event = F.col("topic").isin(orders_topic, payments_topic) & is_complete
 
     def process(batch: MicroBatch) -> None:
+        horizon = F.timestamp_micros(F.lit(clock.before(batch.number)).cast("long")) - F.lit(shop.RETENTION)
         fresh = seen.first_arrivals(batch)
-        decoders = (topics.decode_orders, topics.decode_profiles, topics.decode_discounts, topics.decode_payments)
-        decoded = batch.keep(topics.without_sound_bytes(union_all(decode(fresh) for decode in decoders)))
+        decoded = union_all(decode(fresh, name) for name, decode in decoders.items())
+        reason = F.when(is_event & (F.col("ts") < horizon), topics.LATE).otherwise(F.col("reason"))
+        decoded = batch.keep(topics.without_sound_bytes(decoded.withColumn("reason", reason)))
         batch.write(rejects.append, topics.rejected(decoded))
-        sound = decoded.where("reason IS NULL")
-        orders, profiles, discounts, payments = (topics.of_topic(sound, name) for name in SHOP_TOPICS)
-        priced = pricing.price(batch, topics.accepted(orders), profiles, discounts)
-        batch.write(log.append, matching.match(batch, priced, payments))
+        batch.write(clock.advance_to_latest, decoded.where(is_event))
+        discounts, profiles, orders, payments = (
+            topics.of_topic(decoded.where("reason IS NULL"), name) for name in decoders
+        )
+        priced = pricing.price(batch, topics.accepted(orders), profiles, discounts, horizon)
+        batch.write(produce, matching.match(batch, priced, payments, horizon))
 
-    return run_batches(subscribe(spark, records, pace, *SHOP_TOPICS), process, state, pace)
+    return run_batches(subscribe(spark, records, pace, *decoders), process, state, pace)
 
 
-def read_paid_orders(spark: SparkSession, output: str) -> DataFrame:
+def read_paid_orders(spark: SparkSession, output: str, topic: str = topics.PAID_ORDERS) -> DataFrame:
     """The paid-orders log, decoded."""
     order = F.from_json(F.col("record_value").cast("string"), "orderId string, products array<string>, amount double")
     return (
-        paid_orders_log(spark, output)
+        paid_orders_log(spark, output, topic)
         .read()
         .select("*", F.inline(F.array(order)))
         .withColumnRenamed("orderId", "order_id")

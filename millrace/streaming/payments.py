@@ -8,7 +8,8 @@ from millrace.functions.times import as_duration
 from millrace.operators import shop
 from millrace.operators.joins import with_match_flag
 from millrace.sources.logs import PAYMENTS, USER_ORDERS
-from millrace.sources.stores import BATCH, DELETED, BatchLog, KeyedTable
+from millrace.sources.stores import BATCH, DELETED, BatchLog, HighWaterMark, KeyedTable
+from millrace.sources.timelines import TimeIndexedLog
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, merged_streams, run_batches, run_into_log
 
@@ -41,21 +42,22 @@ def stream_order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpaid_orders_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/unpaid_orders", ORDER_SCHEMA, ["pos"])
+    return KeyedTable(spark, f"{output}/unpaid_orders", ORDER_SCHEMA, ["order_id", "pos"])
 
 
 class UnpaidOrderWatch:
     """Lists an order once the payment stream's clock has passed its deadline, and unlists it if paid after all.
 
     Nothing is dropped as late, so all successful payments are remembered; a batch reads only those
-    near its orders in time.
+    near its orders in time, and only the listed orders that its payments name.
     """
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         self._unpaid = unpaid_orders_table(spark, output)
         self._undecided = KeyedTable(spark, f"{state}/undecided", ORDER_SCHEMA, ["pos"])
-        self._paid = BatchLog(spark, f"{state}/paid", "pos long, order_id string, ts timestamp")
-        self._clock = BatchLog(spark, f"{state}/clock", "ts timestamp")
+        paid_schema = "pos long, order_id string, ts timestamp"
+        self._paid = TimeIndexedLog(spark, f"{state}/paid", paid_schema, f"{state}/paid_index")
+        self._clock = HighWaterMark(spark, f"{state}/payment_clock")
 
     def process(self, batch: MicroBatch) -> None:
         number, window = batch.number, shop.PAYMENT_WINDOW
@@ -63,15 +65,14 @@ class UnpaidOrderWatch:
         payments = batch.rows.where("log = 'payments'")
         paid = shop.successful(payments).where("order_id IS NOT NULL").select("pos", "order_id", "ts")
 
-        is_near = F.col("ts").between(*batch.time_bounds(window))
-        paid_earlier = self._paid.read(self._paid.batches(before=number)).where(is_near).drop(BATCH)
-        listed = self._unpaid.read(number, narrow=lambda rows: rows.where(is_near))
+        paid_earlier = self._paid.near(orders, number, margin=window)
+        listed = self._unpaid.read_matching(paid.select("order_id").distinct(), number)
         candidates = batch.settle(
             orders.selectExpr("*", "'new' AS was")
             .unionByName(self._undecided.read(before=number).selectExpr("*", "'undecided' AS was"))
             .unionByName(listed.selectExpr("*", "'unpaid' AS was"))
         )
-        is_due = F.unix_micros(F.col("ts") + F.lit(window)) < self._advance_clock(number, payments)
+        is_due = F.unix_micros(F.col("ts") + F.lit(window)) < self._clock.advance_to_latest(number, payments)
         judged = with_match_flag(candidates, paid.unionByName(paid_earlier), "order_id", window, "paid")
         now = F.when(F.col("paid"), "paid").when(is_due, "unpaid").otherwise("undecided")
         moved = batch.keep(judged.withColumn("now", now).where("now != was"))
@@ -81,13 +82,6 @@ class UnpaidOrderWatch:
             changes = moved.where(f"'{name}' IN (was, now)")
             batch.write(table.merge, changes.selectExpr(*ORDER_COLUMNS, f"was = '{name}' AS {DELETED}"))
 
-    def _advance_clock(self, number: int, payments: DataFrame) -> int | None:
-        """The greatest time of any payment so far, in microseconds."""
-        previous = self._clock.read(self._clock.batches(before=number)[-1:])
-        self._clock.append(number, payments.select("ts").union(previous.select("ts")).agg(F.max("ts").alias("ts")))
-        self._clock.expire(before=number - 1)
-        return self._clock.read([number]).select(F.unix_micros("ts")).first()[0]
-
 
 def start_unpaid_orders(
     spark: SparkSession, orders: str, payments: str, output: str, state: str, pace: Pace = CATCH_UP

@@ -1,10 +1,11 @@
 """Profiles and discounts as live tables, and orders priced by what was known when they arrived.
 
-Matching goes by ``pos``, with a change ahead of an order at the same position, so the input logs
-must advance in step.
+Matching goes by ``pos``, with a change ahead of an order at the same position. Only orders are paced: a batch
+takes all changes that have arrived, so no order can overtake one, and changes that run ahead wait as versions.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators import shop
@@ -13,7 +14,7 @@ from millrace.sources.logs import DISCOUNT_LOG, PROFILE_LOG, USER_ORDERS
 from millrace.sources.stores import BATCH, BatchLog
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, merged_streams, run_batches
-from millrace.streaming.state import LatestValues
+from millrace.streaming.state import ArrivalOrder, LatestValues, VersionHistory
 
 
 def profile_table(spark: SparkSession, folder: str) -> LatestValues:
@@ -35,6 +36,24 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_table(spark, run.output).current().select("user_id", "profile", "pos", "ts")
 
 
+class Profiling:
+    """Attaches to arriving orders the profile that was last to arrive before each."""
+
+    def __init__(self, spark: SparkSession, output: str, state: str):
+        self._order = ArrivalOrder(spark, output, state)
+        self._profiles = VersionHistory(spark, f"{state}/profile_versions", PROFILE_LOG.schema, "user_id", "pos")
+
+    def horizon(self, batch: MicroBatch) -> Column:
+        """The position that the orders of earlier batches have reached."""
+        return F.lit(self._order.applied.before(batch.number))
+
+    def attach(self, batch: MicroBatch) -> DataFrame:
+        arrived = batch.rows.where("log = 'orders'").select("pos", "order_id", "user_id", "amount", "ts")
+        orders = self._order.admit(batch, arrived, is_one_log_of_several=True)
+        versions = self._profiles.update(batch, batch.rows.where("log = 'profiles'"), orders, self.horizon(batch))
+        return shop.with_profile(orders, versions, time="pos")
+
+
 def profiled_orders_log(spark: SparkSession, output: str) -> BatchLog:
     schema = "pos long, order_id string, user_id string, amount double, profile string, ts timestamp"
     return BatchLog(spark, f"{output}/orders_with_profile", schema)
@@ -44,12 +63,12 @@ def start_orders_with_profile(
     spark: SparkSession, orders: str, profiles: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append each order with the profile known for its user on its arrival; without one it is dropped for good."""
-    table, log = profile_table(spark, state), profiled_orders_log(spark, output)
+    profiling, log = Profiling(spark, output, state), profiled_orders_log(spark, output)
     stream = merged_streams(
         orders=USER_ORDERS.stream(spark, orders, pace.max_files).drop("products"),
-        profiles=PROFILE_LOG.stream(spark, profiles, pace.max_files),
+        profiles=PROFILE_LOG.stream(spark, profiles),
     )
-    return run_batches(stream, lambda batch: batch.write(log.append, _attach_profiles(batch, table)), state, pace)
+    return run_batches(stream, lambda batch: batch.write(log.append, profiling.attach(batch)), state, pace)
 
 
 def stream_orders_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,23 +86,21 @@ def start_live_discounts(
     spark: SparkSession, orders: str, profiles: str, discounts: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append each order discounted by the profile and factor known on its arrival. Both may change at any time."""
-    profiles_now, log = profile_table(spark, state), discounted_orders_log(spark, output)
-    factors_now = LatestValues(spark, f"{state}/discounts", DISCOUNT_LOG.schema, "profile", "factor")
+    profiling, log = Profiling(spark, output, state), discounted_orders_log(spark, output)
+    factors = VersionHistory(spark, f"{state}/discount_versions", DISCOUNT_LOG.schema, "profile", "pos")
 
     def process(batch: MicroBatch) -> None:
-        profiled = batch.keep(_attach_profiles(batch, profiles_now))
-        changes = batch.rows.where("log = 'discounts'").select("pos", "profile", "factor", "ts")
-        versions = changes.unionByName(factors_now.stored_for(profiled, before=batch.number))
-        batch.write(factors_now.apply, changes)
-        priced = asof_join(profiled, batch.settle(versions), "profile", ["factor"], time="pos").selectExpr(
+        profiled = batch.keep(profiling.attach(batch))
+        versions = factors.update(batch, batch.rows.where("log = 'discounts'"), profiled, profiling.horizon(batch))
+        priced = asof_join(profiled, versions, "profile", ["factor"], time="pos").selectExpr(
             "pos", "order_id", "user_id", "profile", "factor", "amount * factor AS amount"
         )
         batch.write(log.append, priced)
 
     stream = merged_streams(
         orders=USER_ORDERS.stream(spark, orders, pace.max_files).drop("products"),
-        profiles=PROFILE_LOG.stream(spark, profiles, pace.max_files),
-        discounts=DISCOUNT_LOG.stream(spark, discounts, pace.max_files),
+        profiles=PROFILE_LOG.stream(spark, profiles),
+        discounts=DISCOUNT_LOG.stream(spark, discounts),
     )
     return run_batches(stream, process, state, pace)
 
@@ -92,12 +109,3 @@ def stream_live_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders as the live job prices them, while profiles and discounts keep changing."""
     logs = [log.read(spark, data_dir) for log in (USER_ORDERS, PROFILE_LOG, DISCOUNT_LOG)]
     return discounted_orders_log(spark, replay(start_live_discounts, logs).output).read().drop(BATCH)
-
-
-def _attach_profiles(batch: MicroBatch, table: LatestValues) -> DataFrame:
-    """The batch's orders with their profiles; also applies the batch's profile changes to ``table``."""
-    orders = batch.rows.where("log = 'orders'").select("pos", "order_id", "user_id", "amount", "ts")
-    changes = batch.rows.where("log = 'profiles'").select("pos", "user_id", "profile", "ts")
-    versions = changes.unionByName(table.stored_for(orders, before=batch.number))
-    batch.write(table.apply, changes)
-    return shop.with_profile(orders, batch.settle(versions), time="pos")

@@ -1,64 +1,47 @@
 """What the jobs on raw topics share: their input stream, their output logs and their rejects table."""
 
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millrace.functions.times import as_duration
 from millrace.operators.skew import lookup
 from millrace.sources import kafka, topics
 from millrace.sources.logs import TOPIC_RECORDS
-from millrace.sources.stores import BatchLog, KeyedTable
+from millrace.sources.stores import BATCH, BatchLog, HighWaterMark, KeyedTable
 from millrace.streaming.runner import MicroBatch, Pace
 
-# How long after reading a record a job still recognises a stored copy of it.
-COPY_MEMORY = timedelta(days=7)
-
 
 def subscribe(spark: SparkSession, location: str, pace: Pace, *names: str) -> DataFrame:
-    """The records of the named topics as a stream, from a raw log or from ``kafka://`` brokers."""
-    if kafka.is_cluster(location):
-        return kafka.read_topics(spark.readStream, location, names)
+    """The records of the named topics as a stream, from a raw log or from Kafka."""
+    if kafka.has_offsets(location):
+        return kafka.stream_topics(spark, location, names, pace.max_files, pace.max_records)
     return topics.of_topic(TOPIC_RECORDS.stream(spark, location, pace.max_files), *names)
 
 
 def read_now(spark: SparkSession, location: str, *names: str) -> DataFrame:
-    """All that the named topics hold at this moment, with the positions that :func:`subscribe` gives."""
-    if kafka.is_cluster(location):
-        return kafka.read_topics(spark.read, location, names)
+    """All that the topics hold at this moment. Positions are those of a subscription that starts with these names."""
+    if kafka.has_offsets(location):
+        return kafka.read_topics(spark, location, names)
     return topics.of_topic(TOPIC_RECORDS.read_at(spark, location), *names)
 
 
-def without_copies(records: DataFrame) -> DataFrame:
-    """Each ``pos`` once, ahead of a streaming aggregate.
-
-    The watermark runs on reading time, so the state is bounded and yet no record is ever late.
-    """
-    return (
-        records.withColumn("read_at", F.current_timestamp())
-        .withWatermark("read_at", as_duration(COPY_MEMORY))
-        .dropDuplicatesWithinWatermark(["pos"])
-        .drop("read_at")
-    )
-
-
 class SeenPositions:
-    """Each ``pos`` once, for jobs that work batch by batch.
+    """Each ``pos`` once, however late its copies come, for jobs that work batch by batch.
 
-    Only the remembered positions within a batch's own range are read, which for input in order is
-    none. That is far cheaper than the state lookup per record that :func:`without_copies` makes.
+    The memory is searched only for positions that do not lie beyond all earlier ones: for input in order, none.
     """
 
     def __init__(self, spark: SparkSession, state: str):
-        self._table = KeyedTable(spark, f"{state}/seen", "pos long, read_at timestamp", ["pos"])
+        self._table = KeyedTable(spark, f"{state}/seen", "pos long", ["pos"])
+        self._highest = HighWaterMark(spark, f"{state}/highest_seen")
 
     def first_arrivals(self, batch: MicroBatch) -> DataFrame:
-        seen = self._table.read(batch.number, narrow=lambda rows: rows.where(batch.spans_position()))
-        fresh = lookup(batch.rows, seen.select("pos"), ["pos"], how="left_anti")
-        is_recent = F.col("read_at") >= F.current_timestamp() - F.lit(COPY_MEMORY)
-        positions = fresh.select("pos").distinct().withColumn("read_at", F.current_timestamp())
-        batch.write(self._table.merge, positions, retain=lambda rows: rows.where(is_recent).orderBy("pos"))
+        fresh, highest = batch.rows, self._highest.before(batch.number)
+        if highest is not None and batch.first_pos <= highest:
+            doubtful = fresh.where(f"pos <= {highest}").select("pos").distinct()
+            fresh = lookup(fresh, batch.keep(self._table.read_matching(doubtful, batch.number)), ["pos"], how="left_anti")
+        self._highest.advance(batch.number, batch.last_pos)
+        batch.write(self._table.merge, fresh.select("pos").distinct())
         return fresh.distinct()
 
 
@@ -68,6 +51,19 @@ def wire_log(spark: SparkSession, output: str, topic: str, *extra_columns: str)
     return BatchLog(spark, f"{output}/{topic}", schema)
 
 
+def producer(
+    log: BatchLog, topic: str, cluster: str | None, order: Sequence[str] = (), keep_partitions: bool = False
+) -> Callable[[int, DataFrame], None]:
+    """A function that appends a batch to ``log`` exactly once and, given a ``cluster``, sends it there at least once."""
+
+    def produce(number: int, records: DataFrame) -> None:
+        log.append(number, records)
+        if cluster:
+            kafka.send(kafka.in_sending_order(log.read([number]), [BATCH, *order], keep_partitions), cluster, topic)
+
+    return produce
+
+
 def rejects_log(spark: SparkSession, output: str) -> BatchLog:
     """The records that a job could not use, with their original bytes and the reason."""
     return BatchLog(spark, f"{output}/rejects", f"{TOPIC_RECORDS.schema}, reason string")

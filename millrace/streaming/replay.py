@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.skew import fixed_partitions
-from millrace.session import overriding
+from millrace.operators.skew import fixed_partitions, planned_bytes
+from millrace.session import overriding, parallelism
 from millrace.sources.files import FileSystem
 from millrace.sources.scratch import new_folder
 from millrace.sources.segments import segment_filters
 
 SEGMENTS_SETTING = "spark.millrace.replaySegments"
 DEFAULT_SEGMENTS = 2
+# A segment is one cached micro-batch, so a large log gets as many as keep each task's part below this.
+SEGMENT_BYTES_PER_TASK = 64 << 20
+# The optimizer reports at least this size for an input that it cannot measure.
+UNKNOWN_BYTES = 1 << 60
 # Small row groups let many tasks share a segment even if it has few files.
 ROW_GROUP_BYTES = 4 << 20
 
@@ -49,7 +53,9 @@ def replay(
     Output and state go to scratch folders, or ``into`` those from which the job will then go live.
     """
     spark = logs[0].sparkSession
-    segments = max(least_segments, int(spark.conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS))))
+    stored_bytes = sum(size for size, _ in map(planned_bytes, logs) if size < UNKNOWN_BYTES)
+    by_size = -(-stored_bytes // (SEGMENT_BYTES_PER_TASK * parallelism(spark)))
+    segments = max(least_segments, by_size, int(spark.conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS))))
     run = into or Locations(output=new_folder(spark, "output"), state=new_folder(spark, "state"))
     # The state store keeps its number of partitions for life, so only a job that ends here may have fewer.
     sizing = {} if into else {"spark.sql.shuffle.partitions": str(fixed_partitions(*logs))}

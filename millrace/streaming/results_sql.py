@@ -123,3 +123,41 @@ FROM user_orders o
 WHERE order_id IS NOT NULL AND ts + INTERVAL 300 SECONDS < (SELECT max(ts) FROM payments)
   AND NOT EXISTS (FROM payments p WHERE {PAYS})
 """
+
+ORDER_SESSIONS = """
+WITH marked AS (
+  SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, pos) + INTERVAL 300 SECONDS, true) AS opens
+  FROM user_orders WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts, pos) AS session FROM marked)
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_rows,
+       CAST(coalesce(sum(list_count(products)), 0) AS BIGINT) AS n_products
+FROM numbered GROUP BY user_id, session
+"""
+
+BUYER_TOTALS = f"""
+WITH payments AS ({WELL_FORMED_PAYMENTS}),
+newest AS (
+  SELECT * FROM ({WELL_FORMED_ORDERS}) WHERE user_id IS NOT NULL QUALIFY pos = max(pos) OVER (PARTITION BY order_id)),
+judged AS (
+  SELECT user_id, amount, EXISTS (FROM payments p WHERE {PAYS}) AS paid,
+         EXISTS (FROM payments p WHERE p.order_id = o.order_id AND status = 'REFUNDED') AS refunded
+  FROM newest o)
+SELECT user_id, count(*) FILTER (NOT paid) AS n_open, count(*) FILTER (paid AND NOT refunded) AS n_paid,
+       count(*) FILTER (paid AND refunded) AS n_refunded,
+       coalesce(sum(amount) FILTER (paid AND NOT refunded), 0) AS paid_amount
+FROM judged GROUP BY user_id
+"""
+
+# DuckDB has no CRC-32, so the key's bits, least of each byte first, are run through the shift register.
+REKEYED_ORDERS = f"""
+WITH keyed AS (
+  SELECT pos, order_id, hex(encode(order_id)) AS digits, hex(record_value) AS value_hex, o.ts,
+         [CAST('0x' || substr(digits, 2 * (i // 8) + 1, 2) AS BIGINT) >> (i % 8) FOR i IN range(4 * len(digits))] AS bits
+  FROM ({WELL_FORMED_ORDERS}) o JOIN ({RECORDS}) USING (pos)),
+summed AS (
+  SELECT *, list_reduce(list_prepend(4294967295, bits),
+                        lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384)) AS register
+  FROM keyed)
+SELECT pos, 'orders' AS topic, CAST(xor(register, 4294967295) % 12 AS INTEGER) AS partition_no, order_id, value_hex, ts
+FROM summed
+"""

@@ -16,7 +16,7 @@ from millrace.operators.changelog import union_all
 from millrace.operators.skew import is_small
 from millrace.session import overriding
 from millrace.sources.scratch import Workspace
-from millrace.sources.stores import BatchLog
+from millrace.sources.stores import KEY_PUSHDOWN, BatchLog
 
 PARALLEL_WRITES = 8
 
@@ -31,6 +31,13 @@ QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Applied within a micro-batch. Spark turns adaptive execution off for stateful queries, but batch work needs it,
+# and its default form of timestamps has no statistics by which stored rows could be skipped.
+BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **KEY_PUSHDOWN,
+}
 
 
 @dataclass(frozen=True)
@@ -38,11 +45,13 @@ class Pace:
     """How a job takes in its input.
 
     With an ``interval`` it keeps running and starts a batch that often; without, it processes what
-    has arrived and stops. ``max_files`` limits the files per batch and input.
+    has arrived and stops. ``max_files`` limits the files per batch and input, and ``max_records`` the
+    records per batch from Kafka.
     """
 
     interval: timedelta | None = None
     max_files: int | None = None
+    max_records: int | None = None
 
 
 CATCH_UP = Pace()
@@ -70,6 +79,14 @@ class MicroBatch:
     def is_empty(self) -> bool:
         return self._extent.size == 0
 
+    @property
+    def first_pos(self) -> int:
+        return self._extent.first_pos
+
+    @property
+    def last_pos(self) -> int:
+        return self._extent.last_pos
+
     def spans_position(self) -> Column:
         """Whether ``pos`` lies within the batch's range. A scan of stored rows can skip files by this."""
         return F.col("pos").between(self._extent.first_pos, self._extent.last_pos)
@@ -107,8 +124,7 @@ def run_batches(stream: DataFrame, process: Callable[[MicroBatch], None], state:
     def handle(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
         with ExitStack() as cleanup:
-            # Spark turns adaptive execution off for stateful queries; the batch work here needs it.
-            cleanup.enter_context(overriding(spark, {"spark.sql.adaptive.enabled": "true"}))
+            cleanup.enter_context(overriding(spark, BATCH_SETTINGS))
             cleanup.callback(rows.unpersist)
             work = cleanup.enter_context(Workspace(spark))
             cleanup.enter_context(work.capturing())
@@ -121,15 +137,21 @@ def run_batches(stream: DataFrame, process: Callable[[MicroBatch], None], state:
     return _start(stream, handle, "append", state, pace)
 
 
-def run_into_log(stream: DataFrame, log: BatchLog, state: str, pace: Pace, mode: str = "append") -> StreamingQuery:
-    """Start a query that appends each micro-batch to ``log`` exactly once; also works in update mode."""
+def run_into_log(
+    stream: DataFrame,
+    log: BatchLog,
+    state: str,
+    pace: Pace,
+    mode: str = "append",
+    append: Callable[[int, DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Start a query that appends each micro-batch to ``log`` exactly once, if need be by a wrapper ``append``."""
 
     def handle(rows: DataFrame, number: int) -> None:
         if log.holds(number):
             # The retried batch must still be computed, for the state store to commit it.
             rows.write.format("noop").mode("append").save()
-        else:
-            log.append(number, rows)
+        (append or log.append)(number, rows)
 
     return _start(stream, handle, mode, state, pace)
 

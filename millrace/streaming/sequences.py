@@ -8,32 +8,40 @@ from millrace.operators.sequencing import with_expected_number
 from millrace.sources import topics
 from millrace.sources.logs import FEED_MESSAGES, TOPIC_RECORDS
 from millrace.sources.stores import BatchLog
-from millrace.streaming.raw import rejects_log, subscribe, wire_log
+from millrace.streaming.raw import producer, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
-from millrace.streaming.state import Resequencer
+from millrace.streaming.state import ArrivalOrder, Resequencer
 
 
-def ordered_log(spark: SparkSession, output: str) -> BatchLog:
+def ordered_log(spark: SparkSession, output: str, topic: str = topics.ORDERED_MESSAGES) -> BatchLog:
     """Released records. Read by batch, then by file name, every sequence counts 1, 2, 3."""
-    return wire_log(spark, output, topics.ORDERED_MESSAGES, "partition_no int, seq long, pos long, ts timestamp")
+    return wire_log(spark, output, topic, "partition_no int, seq long, pos long, ts timestamp")
 
 
 def start_resequence(
-    spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    records: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    input_topic: str = topics.MESSAGES,
+    output_topic: str = topics.ORDERED_MESSAGES,
+    cluster: str | None = None,
 ) -> StreamingQuery:
     """Append each partition's records to the ordered log once all smaller numbers are there. Values are not read."""
     payload = ["ts timestamp", "record_key binary", "record_value binary"]
     resequencer = Resequencer(spark, state, "partition_no int", payload)
-    log, rejects = ordered_log(spark, output), rejects_log(spark, output)
+    log, rejects = ordered_log(spark, output, output_topic), rejects_log(spark, output)
+    produce = producer(log, output_topic, cluster, ["seq"], keep_partitions=True)
 
     def process(batch: MicroBatch) -> None:
         batch.write(rejects.append, topics.rejected(batch.rows))
         usable = batch.rows.where("reason IS NULL").drop("topic", "reason")
         released = resequencer.release(batch, resequencer.with_awaited(batch, usable))
-        batch.write(log.append, released.drop("release_pos").orderBy("partition_no", "seq"))
+        batch.write(produce, released.drop("release_pos").orderBy("partition_no", "seq"))
 
-    messages = topics.number_messages(subscribe(spark, records, pace, topics.MESSAGES))
+    messages = topics.number_messages(subscribe(spark, records, pace, input_topic), input_topic)
     return run_batches(topics.require_number(messages, least=1), process, state, pace)
 
 
@@ -54,11 +62,11 @@ def start_sequence_branches(
     spark: SparkSession, messages: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Tag each message with the number expected on its arrival, and append it to one of the two branch logs."""
-    resequencer = Resequencer(spark, state, "stream_id long")
+    resequencer, order = Resequencer(spark, state, "stream_id long"), ArrivalOrder(spark, output, state)
     in_order, out_of_order = branch_logs(spark, output)
 
     def process(batch: MicroBatch) -> None:
-        arrivals = resequencer.with_awaited(batch, batch.rows)
+        arrivals = resequencer.with_awaited(batch, order.admit(batch, batch.rows))
         released = resequencer.release(batch, arrivals.select("stream_id", "seq", "pos", "awaited"))
         tagged = batch.keep(with_expected_number(arrivals, released, "stream_id", F.col("awaited")).drop("awaited"))
         batch.write(in_order.append, tagged.where("seq = expected"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.changelog import latest_per_key
@@ -10,10 +10,59 @@ from millrace.operators.fanout import deliver
 from millrace.operators.follows import IS_UPDATE, PAIR, final_states, follow_changes
 from millrace.operators.sequencing import rank_messages
 from millrace.operators.skew import lookup
-from millrace.sources.stores import DELETED, KeyedTable
+from millrace.sources.stores import DELETED, BatchLog, HighWaterMark, KeyedTable
 from millrace.streaming.runner import MicroBatch
 
 
+class ArrivalOrder:
+    """Guards a job whose batches must follow ``pos``.
+
+    A row at or below the greatest position of earlier batches is a repeat, or else comes too late to be applied
+    in its place. It changes nothing, and is reported in the log ``behind`` of the job's output.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, state: str):
+        self._spark, self._report = spark, f"{output}/behind"
+        self.applied = HighWaterMark(spark, f"{state}/applied")
+
+    def admit(self, batch: MicroBatch, rows: DataFrame, is_one_log_of_several: bool = False) -> DataFrame:
+        """Those of a batch's ``rows`` that are in order. The positions of the batch's other logs play no role."""
+        applied = self.applied.before(batch.number)
+        self.applied.advance(batch.number, rows.agg(F.max("pos")).first()[0] if is_one_log_of_several else batch.last_pos)
+        if applied is None or batch.first_pos > applied:
+            return rows
+        behind = rows.where(f"pos <= {applied}")
+        if not behind.isEmpty():
+            batch.write(BatchLog(self._spark, self._report, rows.schema.toDDL()).append, behind)
+        return rows.where(f"pos > {applied}")
+
+
+class VersionHistory:
+    """The versions of a change log that events can still ask for, by column ``time``."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: str, time: str):
+        self._table = KeyedTable(spark, location, schema, [key, "pos"])
+        self._key, self._time = key, time
+        self._columns = [field.split()[0] for field in schema.split(", ")]
+
+    def update(self, batch: MicroBatch, changes: DataFrame, events: DataFrame, horizon: Column) -> DataFrame:
+        """Store a batch's changes, and return all versions that its events may need.
+
+        No event to come lies before ``horizon``, which is null while that is not known. Of a key's
+        versions before it, only the last has to be kept.
+        """
+        changes = changes.where(F.isnotnull(self._key)).select(self._columns)
+        is_old = F.coalesce(F.col(self._time) < horizon, F.lit(False))
+
+        def still_needed(versions: DataFrame) -> DataFrame:
+            in_force = latest_per_key(versions.where(is_old), [self._key], list(dict.fromkeys([self._time, "pos"])))
+            return in_force.unionByName(versions.where(~is_old))
+
+        batch.write(self._table.merge, changes, retain=still_needed)
+        stored = self._table.read_matching(events.select(self._key).distinct(), before=batch.number)
+        return changes.unionByName(batch.settle(stored))
+
+
 class LatestValues:
     """The last change per key of a change log. Batches may come in any order: the greatest ``pos`` decides.
 
@@ -29,14 +78,11 @@ class LatestValues:
         self._table.seed(self._latest(changes))
 
     def apply(self, number: int, changes: DataFrame) -> None:
-        stored = self.stored_for(changes, before=number).selectExpr(self._key, "pos AS stored_pos")
+        stored = self._table.read_matching(changes.select(self._key).distinct(), before=number)
+        stored = stored.selectExpr(self._key, "pos AS stored_pos")
         newer = self._latest(changes).join(stored, self._key, "left").where("stored_pos IS NULL OR pos > stored_pos")
         self._table.merge(number, newer.drop("stored_pos"))
 
-    def stored_for(self, rows: DataFrame, before: int) -> DataFrame:
-        """The last change, deletes included, of each key that occurs in ``rows``."""
-        return self._table.read_matching(rows.select(self._key).distinct(), before)
-
     def current(self, before: int | None = None) -> DataFrame:
         return self._table.read(before).where(F.isnotnull(self._value))
 
@@ -62,16 +108,15 @@ class Resequencer:
 
     def with_awaited(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
         """Add ``awaited``: the number that the message's sequence was waiting for when the batch began."""
-        known = lookup(messages, self.awaited.read(before=batch.number), [self._sequence], how="left")
+        awaited = self.awaited.read_matching(messages.select(self._sequence).distinct(), batch.number)
+        known = lookup(messages, awaited, [self._sequence], how="left")
         return batch.keep(known.fillna({"awaited": 1}))
 
     def release(self, batch: MicroBatch, arrivals: DataFrame) -> DataFrame:
         """Take in a result of :meth:`with_awaited`; return the messages now set free, with ``release_pos``."""
         fresh = arrivals.where("seq >= awaited")
         unblocked = fresh.where("seq = awaited").select(self._sequence, "awaited").distinct()
-        woken = batch.keep(
-            self._held.read(batch.number, narrow=lambda rows: lookup(rows, unblocked, [self._sequence]))
-        )
+        woken = batch.keep(self._held.read_matching(unblocked, batch.number, carry=["awaited"]))
         candidates = fresh.withColumn("is_new", F.lit(True)).unionByName(woken, allowMissingColumns=True)
         ranked = batch.keep(rank_messages(candidates, self._sequence, first=F.col("awaited")))
         released, pending = ranked.where("released"), ranked.where("NOT released")

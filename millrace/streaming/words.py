@@ -10,25 +10,35 @@ from millrace.operators.changelog import latest_per_key
 from millrace.sources import topics
 from millrace.sources.logs import TOPIC_RECORDS
 from millrace.sources.stores import BATCH
-from millrace.streaming.raw import subscribe, wire_log, without_copies
+from millrace.streaming.raw import producer, subscribe, wire_log
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, Pace, run_into_log
 
 
 def start_word_count(
-    spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    records: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    input_topic: str = topics.TEXT_INPUT,
+    output_topic: str = topics.WORD_COUNT_OUTPUT,
+    cluster: str | None = None,
 ) -> StreamingQuery:
-    """Append every changed count to the output topic's log, as a UTF-8 key and an 8-byte value."""
-    lines = topics.decode_lines(without_copies(subscribe(spark, records, pace, topics.TEXT_INPUT)))
+    """Append every changed count to the output topic's log, as a UTF-8 key and an 8-byte value.
+
+    A record counts once however late its copy comes. With a ``cluster``, counts also go straight to Kafka.
+    """
+    lines = topics.decode_lines(subscribe(spark, records, pace, input_topic).dropDuplicates(["pos"]), input_topic)
     counts = lines.select(F.explode(words("text")).alias("word")).groupBy("word").count()
     encoded = counts.select(encode_text("word").alias("record_key"), encode_long("count").alias("record_value"))
-    log = wire_log(spark, output, topics.WORD_COUNT_OUTPUT)
-    return run_into_log(encoded, log, state, pace, mode="update")
+    log = wire_log(spark, output, output_topic)
+    return run_into_log(encoded, log, state, pace, mode="update", append=producer(log, output_topic, cluster))
 
 
-def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_word_counts(spark: SparkSession, output: str, topic: str = topics.WORD_COUNT_OUTPUT) -> DataFrame:
     """Each word's last published count."""
-    last = latest_per_key(wire_log(spark, output, topics.WORD_COUNT_OUTPUT).read(), ["record_key"], [BATCH])
+    last = latest_per_key(wire_log(spark, output, topic).read(), ["record_key"], [BATCH])
     return last.select(
         decode_text("record_key").alias("word"),
         decode_long("record_value").alias("n"),

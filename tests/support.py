@@ -1,6 +1,7 @@
 """Building small logs, and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -46,6 +47,9 @@ def append_to_log(data_dir: Path, log: Log, rows: Iterable[tuple]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     hidden = folder / ".writing"
     pq.write_table(as_table(log.schema, rows), hidden)
+    # A stream takes files in order of their time, so no two may share a millisecond.
+    newest = max(path.stat().st_mtime for path in folder.iterdir()) + 0.002
+    os.utime(hidden, (newest, newest))
     hidden.rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
     return str(folder)
 
@@ -66,6 +70,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a result whose plan is not adaptive, and count the rows that its file scans produced."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size()) if "parquet" in leaves.apply(index).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows. Doubles may differ by the order in which they were summed."""
     table = actual.toArrow()

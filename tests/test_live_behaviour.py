@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from millrace.operators.joins import STREAM_SALTS
 from millrace.plans import orders_sql, payments_sql
 from millrace.sources import kafka, topics
 from millrace.sources.logs import PAYMENTS, PROFILE_LOG, TOPIC_RECORDS, USER_ORDERS
@@ -168,7 +169,7 @@ def test_paid_order_is_published_when_its_payment_comes_in_a_later_batch(spark,
 
 
 def test_archive_recognises_a_copy_in_a_later_batch(spark, feed, output):
-    records = [line(1, "a"), (2, "odd/topic", 3, b"\xff", None, at(DAY)), line(3, "b")]
+    records = [line(1, "a"), (2, "odd/topic", 3, b"\xff", None, at(DAY)), (3, "", 0, None, b"b", at(0))]
     feed(archive.start_archive, {TOPIC_RECORDS: records[:2]})
     feed(archive.start_archive, {TOPIC_RECORDS: records})
     assert rows_of(archive.Archive(spark, output).read().select(*topics.RAW_COLUMNS)) == records
@@ -197,7 +198,8 @@ def test_pairs_form_across_restarts_and_old_rows_are_released(spark, feed, outpu
         PAYMENTS: [(2, "a", "PAID", at(1300)), (3, "a", "PAID", at(1301)), (4, "d", "PAID", at(3 * DAY))],
     }
     held = feed(start, second)
-    assert feed(start, {USER_ORDERS: [], PAYMENTS: []}) == 3 < held
+    # One order is left, and one payment in two periods of every salt.
+    assert feed(start, {USER_ORDERS: [], PAYMENTS: []}) == 1 + 2 * STREAM_SALTS < held
     pairs = payments.pairs_log(spark, output).read().select("order_pos", "payment_pos", "ts")
     assert rows_of(pairs) == [(1, 2, at(1300)), (2, 1, at(1000))]
 

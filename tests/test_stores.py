@@ -9,9 +9,12 @@ from pyspark.errors import PySparkException
 from millrace.plans.deliveries import route_messages
 from millrace.plans.payments import paid_orders
 from millrace.plans.words import WordCountTable
+from millrace.session import overriding
 from millrace.sources import scratch
-from millrace.sources.stores import BatchLog, KeyedTable, publish, read_published
-from tests.support import rows_of
+from millrace.sources.stores import BatchLog, HighWaterMark, KeyedTable, publish, read_published
+from millrace.sources.timelines import TimeIndexedLog
+from millrace.streaming.runner import BATCH_SETTINGS
+from tests.support import rows_of, rows_scanned
 
 
 def names_in(folder) -> set[str]:
@@ -99,3 +102,36 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.fixture
+def as_in_a_batch(spark):
+    with overriding(spark, BATCH_SETTINGS | {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize("stored", [300_000, 3_000_000])
+def test_reading_by_key_costs_the_same_whatever_is_stored(spark, frame, tmp_path, as_in_a_batch, stored):
+    table = KeyedTable(spark, str(tmp_path), "followee long, follower long", ["followee", "follower"])
+    table.seed(spark.range(stored).selectExpr(f"id % {stored // 10} AS followee", "id AS follower"))
+    table.merge(0, frame("followee long, follower long", [(0, -1)]))
+    found = table.read_matching(frame("followee long", zip(range(0, stored // 10, stored // 200))))
+    assert rows_scanned(found) <= 20 * 1200
+    assert found.count() == 20 * 10 + 1
+
+
+def test_a_late_row_adds_only_its_own_period_to_a_search(spark, tmp_path, as_in_a_batch):
+    log, day = TimeIndexedLog(spark, f"{tmp_path}/log", "ts timestamp", f"{tmp_path}/index"), 86400
+    for number in range(3):
+        log.append(number, spark.range(number * day, (number + 1) * day).selectExpr("timestamp_seconds(id) AS ts"))
+    found = log.near(spark.range(2).selectExpr(f"timestamp_seconds(id * {3 * day - 1}) AS ts"), before=3)
+    assert not any("batch=1" in name for name in found.inputFiles())
+    assert found.count() == 2 * 600
+    assert rows_scanned(found) < 4000
+
+
+def test_a_mark_only_rises_and_a_retry_sees_the_same(spark, tmp_path):
+    mark = HighWaterMark(spark, str(tmp_path))
+    assert [mark.advance(*step) for step in enumerate([None, -5, -9, 7, None, 8, 9])] == [None, -5, -5, 7, 7, 8, 9]
+    resumed = HighWaterMark(spark, str(tmp_path))
+    assert (resumed.before(6), resumed.advance(6, 9), resumed.before(7)) == (8, 9, 9)

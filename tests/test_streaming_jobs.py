@@ -11,6 +11,7 @@ from millrace.sources.files import FileSystem
 from millrace.sources.scratch import CHECKPOINT_SETTING
 from millrace.streaming import (
     archive,
+    buyer_totals,
     feed,
     followers,
     order_views,
@@ -18,9 +19,11 @@ from millrace.streaming import (
     paid_orders,
     payments,
     pricing,
+    rekey,
     replay,
     results_sql,
     sequences,
+    sessions,
     words,
 )
 from tests.support import assert_same_result, query
@@ -41,6 +44,9 @@ SQL = {
     pricing.stream_live_discounts: results_sql.ORDERS_WITH_KNOWN_DISCOUNT,
     sequences.resequence_app: results_sql.ORDERED_RECORDS,
     sequences.stream_sequence_branches: results_sql.BRANCH_TOTALS,
+    buyer_totals.buyer_totals_app: results_sql.BUYER_TOTALS,
+    rekey.rekey_orders_app: results_sql.REKEYED_ORDERS,
+    sessions.stream_order_sessions: results_sql.ORDER_SESSIONS,
     words.word_count_app: results_sql.PUBLISHED_WORD_COUNTS,
 }
 
@@ -61,7 +67,7 @@ def test_on_awkward_logs_across_a_crash(spark, awkward_data, crashes, job):
     assert len(crashes) == 1
 
 
-@pytest.mark.parametrize("job", [feed.ordered_feed_app, followers.followers_app], ids=lambda job: job.__name__)
+@every_job
 def test_with_hot_keys_split_and_no_intermediate_table_left(spark, awkward_data, at_scale, job):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING))
     before = set(shared.glob("*/*"))

@@ -150,9 +150,17 @@ def test_decoding_accounts_for_every_record(spark, awkward_data, tmp_path):
 
 
 def test_kafka_rows_get_unique_positions_in_offset_order(frame):
-    places = [(topic, part, offset) for offset in (0, 1, 10**12) for topic in topics.INPUT_TOPICS for part in (0, 9)]
-    schema = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
-    log = kafka.as_raw_log(frame(schema, [(*place, b"k", long_key(place[2]), at(0)) for place in places]))
+    names = [f"topic-{number}" for number in range(kafka.MAX_TOPICS)]
+    places = [(topic, part, offset) for offset in (0, 1, 10**12) for topic in names for part in (0, 9)]
+    records = frame(kafka.DUMP.schema, [(*place, b"k", long_key(place[2]), at(0)) for place in places])
+    log = kafka.as_raw_log(records, names)
     assert log.dtypes == frame(TOPIC_RECORDS.schema, []).dtypes
     assert log.select(F.count_distinct("pos")).first()[0] == len(places)
     assert [row[4] for row in rows_of(log)] == [long_key(offset) for _, _, offset in places]
+
+
+def test_further_fields_of_an_order_may_be_of_any_depth_or_length(frame):
+    values = [f'{PLAIN_ORDER[:-1]},"more":{more}}}' for more in ("[" * 5000 + "]" * 5000, "9" * 5000)]
+    records = [(pos, topics.ORDERS, 0, b"u", value.encode(), at(0)) for pos, value in enumerate(values)]
+    decoded = topics.decode_orders(frame(TOPIC_RECORDS.schema, records))
+    assert rows_of(decoded.select("reason", "amount")) == [(None, 12.5)] * 2
