@@ -23,7 +23,7 @@ from millrace.llm.arrays import as_lists, as_struct, bounds_of
 from millrace.llm.frames import digest, map_texts, unwrap, wrap
 from millrace.llm.minhash import TensoredBands, shingle_sets
 from millrace.operators.graph import connected_components
-from millrace.operators.skew import lookup
+from millrace.operators.skew import find_hot_keys, lookup
 from millrace.sources.scratch import Workspace, materialize
 
 # A bucket of more members is regrouped by rare shingles before any of them are compared.
@@ -101,7 +101,7 @@ class _Search:
         """Every row's sketch, and for each ``digest`` that is not alone its component's ``first_id``."""
         with self._work.capturing():
             sketches = materialize(self._sketches())
-            per_text = ["min(id) AS id", "min(node) AS node", "count(*) AS copies", "first(halves) AS halves"]
+            per_text = [f"min({name}) AS {name}" for name in ("id", "node", "size", "halves")] + ["count(*) AS copies"]
             texts = materialize(sketches.where("size > 0").groupBy("digest").agg(*map(F.expr, per_text)))
             nodes = self._work.save(_without_lone_halves(texts), replacing=texts)
             members = materialize(_bucket_members(nodes))
@@ -143,9 +143,12 @@ class _Search:
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs ``src``, ``dst`` whose full sets are similar. A ``dst`` may be in very many of them."""
-        own = sets.selectExpr("node AS src", "shingles", "size")
-        other = sets.selectExpr("node AS dst", "shingles AS other_shingles", "size AS other_size")
-        both = lookup(materialize(pairs), other, ["dst"], spread_by="src").join(own, "src")
+        pairs = materialize(pairs)
+        if pairs.isEmpty():
+            return pairs
+        own = _of_nodes(sets, pairs, "src").selectExpr("node AS src", "shingles", "size")
+        other = _of_nodes(sets, pairs, "dst").toDF("dst", "other_shingles", "other_size")
+        both = find_hot_keys(pairs, ["dst"], ["src"]).join(pairs, other, spread_by="src").join(own, "src")
         overlap = "size(array_intersect(shingles, other_shingles))"
         return both.where(self._similarity.reached(overlap, "size", "other_size")).select("src", "dst")
 
@@ -157,9 +160,8 @@ class _Search:
         labelled = _labelled(members, labels)
         mixed = labelled.groupBy("bucket").agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
         members = materialize(lookup(members, materialize(mixed.select("bucket")), ["bucket"], spread_by="node"))
-        few = members.where(f"n_members <= {SMALL_BUCKET}").join(sets.select("node", "size"), "node")
-        crowd = members.where(f"n_members > {SMALL_BUCKET}").select("node").distinct()
-        by_rare_shingle = self._rare_shingles(sets.join(crowd, "node", "left_semi"))
+        few, crowd = members.where(f"n_members <= {SMALL_BUCKET}"), members.where(f"n_members > {SMALL_BUCKET}")
+        by_rare_shingle = self._rare_shingles(_of_nodes(sets, crowd, "node"))
         return few.selectExpr("bucket AS grp", "node", "size", "size AS ahead").unionByName(by_rare_shingle)
 
     def _rare_shingles(self, sets: DataFrame) -> DataFrame:
@@ -235,6 +237,7 @@ def _without_lone_halves(texts: DataFrame) -> DataFrame:
             "digest",
             "id",
             "copies",
+            "size",
             "shiftleft(bigint(bit_count(lone)), 56) | node AS node",
             "filter(halves, (half, place) -> getbit(lone, place) = 0) AS halves",
         )
@@ -244,9 +247,9 @@ def _without_lone_halves(texts: DataFrame) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The buckets that hold several nodes. Of buckets with the same members, which most are, one stands for all."""
     entries = (
-        nodes.selectExpr("node", "halves", "posexplode(halves) AS (place, half)")
-        .selectExpr("node", "half", "explode(slice(halves, 1, place)) AS other_half")
-        .selectExpr("node", "xxhash64(half, other_half) AS bucket")
+        nodes.selectExpr("node", "size", "halves", "posexplode(halves) AS (place, half)")
+        .selectExpr("node", "size", "half", "explode(slice(halves, 1, place)) AS other_half")
+        .selectExpr("node", "size", "xxhash64(half, other_half) AS bucket")
     )
     per_bucket = ["min(node) AS leader", "count(*) AS n_members", "bit_xor(xxhash64(node)) AS membership"]
     buckets = entries.groupBy("bucket").agg(*map(F.expr, per_bucket)).where("n_members > 1")
@@ -254,6 +257,11 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup(entries, materialize(distinct.drop("membership")), ["bucket"], spread_by="node")
 
 
+def _of_nodes(sets: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The sets that a column names. Sets are bulky, so they are picked before anything shuffles them."""
+    return lookup(sets, rows.select(F.col(column).alias("node")).distinct(), ["node"], None, how="left_semi")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``label`` of each node's component. A node without links is its own."""
     joined = lookup(rows, labels.withColumnRenamed("vertex", "node"), ["node"], spread_by=None, how="left")
