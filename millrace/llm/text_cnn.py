@@ -5,6 +5,7 @@ over the word vectors, and a logistic layer reads each filter's strongest respon
 few rather than only the maximum, so that one stray word counts for less than several.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice, pairwise
@@ -36,19 +37,43 @@ class Architecture:
     seed: int = 0
 
 
+@dataclass(frozen=True)
 class TextCnn:
-    """A filter is stored at the greatest width, with zeros beyond its own."""
+    """Axes of ``filters``: filter, word, dimension; a narrow filter ends in zeros. Of ``weights``: pooled place, filter."""
+
+    embeddings: Embeddings
+    filters: np.ndarray
+    filter_biases: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
 
-    def __init__(self, embeddings: Embeddings, shape: Architecture, random: np.random.Generator):
-        self._embeddings, self._pooled, self._span = embeddings, shape.pooled, max(shape.widths)
+    @classmethod
+    def untrained(cls, embeddings: Embeddings, shape: Architecture, random: np.random.Generator) -> "TextCnn":
         widths = np.repeat(shape.widths, shape.filters_per_width)
-        self._in_use = (np.arange(self._span) < widths[:, None])[:, :, None]
-        self._filters = random.normal(0, 0.3, (len(widths), self._span, shape.dimensions)).astype(np.float32)
-        self._filters[:, :, 0] = np.abs(self._filters[:, :, 0]) + 0.5
-        self._filters *= self._in_use
-        self._filter_biases = np.zeros(len(widths), np.float32)
-        self._weights = np.full((shape.pooled, len(widths)), 0.1, np.float32)
-        self._bias = np.zeros(1)
+        filters = random.normal(0, 0.3, (len(widths), widths.max(), shape.dimensions)).astype(np.float32)
+        filters[:, :, 0] = np.abs(filters[:, :, 0]) + 0.5
+        filters[np.arange(widths.max()) >= widths[:, None]] = 0
+        weights = np.full((shape.pooled, len(widths)), 0.1, np.float32)
+        return cls(embeddings, filters, np.zeros(len(widths), np.float32), weights, np.zeros(1))
+
+    @classmethod
+    def certain(cls, is_class_one: bool) -> "TextCnn":
+        """A model that scores every text 1, or every text 0."""
+        blank = Embeddings(np.ones(1, np.uint64), np.zeros((2, 1), np.float32))
+        model = cls.untrained(blank, Architecture(dimensions=1), np.random.default_rng(0))
+        model.bias[0] = np.inf if is_class_one else -np.inf
+        return model
+
+    def to_bytes(self) -> bytes:
+        """The model as a numpy archive, for storing it or for :meth:`from_bytes`."""
+        arrays = vars(self.embeddings) | {name: array for name, array in vars(self).items() if name != "embeddings"}
+        np.savez_compressed(archive := io.BytesIO(), **arrays)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "TextCnn":
+        arrays = dict(np.load(io.BytesIO(data)))
+        return cls(Embeddings(arrays.pop("owners"), arrays.pop("vectors")), **arrays)
 
     @classmethod
     def fit(
@@ -59,35 +84,42 @@ class TextCnn:
         unlike = _unlike_earlier(texts, labels)
         texts, labels = texts.filter(unlike), labels[unlike]
         if not 0 < labels.sum() < len(labels):
-            model = cls(Embeddings(np.ones(1, np.uint64), np.zeros((2, shape.dimensions), np.float32)), shape, random)
-            model._bias += np.inf if labels.any() else -np.inf
-            return model
+            return cls.certain(labels.any())
         chunks = [Featured.of(texts[rows]) for rows in portions(utf8_bytes(texts)[1], CHUNK_BYTES)]
-        model = cls(Embeddings.initial(chunks, labels, shape.table_rows, shape.dimensions, random), shape, random)
+        embeddings = Embeddings.initial(chunks, labels, shape.table_rows, shape.dimensions, random)
+        model = cls.untrained(embeddings, shape, random)
         examples = []
         for chunk in chunks:
-            rows = model._embeddings.rows(chunk.features)
+            rows = model.embeddings.rows(chunk.features)
             examples += [(rows, chunk.words[start:end]) for start, end in pairwise(chunk.bounds)]
 
-        optimizer = _Adam([model._filters, model._filter_biases, model._weights, model._bias])
+        optimizer = _Adam([model.filters, model.filter_biases, model.weights, model.bias])
         for step, batch in enumerate(islice(_batches(len(labels), shape.batch_texts, random), shape.steps)):
             words = [examples[no][0][examples[no][1]] for no in batch]
             for rows in words:
                 rows[random.random(rows.shape, np.float32) < shape.feature_dropout] = shape.table_rows
             pace = 1 - step / shape.steps
             optimizer.step(model._learn(words, labels[batch], pace * shape.embedding_rate), pace * shape.learning_rate)
-        model._bias += offset
+        model.bias[0] += offset
         return model
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance of class 1 for each whole text. It does not depend on the other texts of the batch."""
         chunk = Featured.of(texts)
-        vectors = self._embeddings.of_words(self._embeddings.rows(chunk.features))
-        responses = np.empty((len(texts), *self._weights.shape), np.float32)
+        vectors = self.embeddings.of_words(self.embeddings.rows(chunk.features))
+        responses = np.empty((len(texts), *self.weights.shape), np.float32)
         for no, (start, end) in enumerate(pairwise(chunk.bounds.tolist())):
             responses[no], _ = self._strongest(self._padded(vectors.take(chunk.words[start:end], axis=0), 0))
         return self._head(responses)[1]
 
+    @property
+    def _span(self) -> int:
+        return self.filters.shape[1]
+
+    @property
+    def _pooled(self) -> int:
+        return len(self.weights)
+
     def _padded(self, words: np.ndarray, blank: int) -> np.ndarray:
         """Blank words around a text let every filter see every word, and give an empty text enough windows."""
         margin = np.full((self._span + self._pooled, words.shape[1]), blank, words.dtype)
@@ -95,13 +127,13 @@ class TextCnn:
 
     def _strongest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Convolve and pool one text: each filter's strongest responses, and where their windows start."""
-        n_windows, filters = len(vectors) - self._span + 1, np.arange(len(self._filters))
+        n_windows, filters = len(vectors) - self._span + 1, np.arange(len(self.filters))
         responses, starts = [], []
         for first in range(0, n_windows, STRETCH_WORDS):
             end = min(first + STRETCH_WORDS, n_windows)
-            convolved = self._filters[:, 0] @ vectors[first:end].T
+            convolved = self.filters[:, 0] @ vectors[first:end].T
             for offset in range(1, self._span):
-                convolved += self._filters[:, offset] @ vectors[first + offset : end + offset].T
+                convolved += self.filters[:, offset] @ vectors[first + offset : end + offset].T
             for _ in range(self._pooled):
                 best = convolved.argmax(axis=1)
                 responses.append(convolved[filters, best])
@@ -112,29 +144,29 @@ class TextCnn:
         return responses[order, filters], starts[order, filters]
 
     def _head(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        activations = np.tanh(responses + self._filter_biases)
-        return activations, sigmoid((activations * self._weights).sum(axis=(1, 2), dtype=np.float64) + self._bias)
+        activations = np.tanh(responses + self.filter_biases)
+        return activations, sigmoid((activations * self.weights).sum(axis=(1, 2), dtype=np.float64) + self.bias)
 
     def _learn(self, texts: list[np.ndarray], labels: np.ndarray, embedding_rate: float) -> list[np.ndarray]:
         """Move the embeddings of the pooled windows down the gradient, and return the other parameters' gradients."""
-        table = self._embeddings.vectors
+        table = self.embeddings.vectors
         responses, windows = [], []
         for rows in texts:
             rows = self._padded(rows, len(table) - 1)
-            strongest, starts = self._strongest(self._embeddings.of_words(rows))
+            strongest, starts = self._strongest(self.embeddings.of_words(rows))
             responses.append(strongest)
             windows.append(rows[starts[..., None] + np.arange(self._span)])
         # Axes: text, pooled place, filter, word of the window, and then feature or dimension.
         windows = np.array(windows)
         activations, predicted = self._head(np.array(responses))
         at_output = ((predicted - labels) / len(labels)).astype(np.float32)[:, None, None]
-        at_response = at_output * self._weights * (1 - activations**2)
-        at_filters = (at_response[..., None, None] * self._embeddings.of_words(windows)).sum(axis=(0, 1))
-        at_words = at_response[..., None, None] * self._filters
+        at_response = at_output * self.weights * (1 - activations**2)
+        at_filters = (at_response[..., None, None] * self.embeddings.of_words(windows)).sum(axis=(0, 1))
+        at_words = at_response[..., None, None] * self.filters
         *word, _ = owned = np.nonzero(windows < len(table) - 1)
         np.subtract.at(table, windows[owned], embedding_rate * at_words[tuple(word)])
         at_weights = (at_output * activations).sum(axis=0)
-        return [at_filters * self._in_use, at_response.sum(axis=(0, 1)), at_weights, at_output.sum(keepdims=True)[0, 0]]
+        return [at_filters * (self.filters != 0), at_response.sum(axis=(0, 1)), at_weights, at_output.sum()]
 
 
 class _Adam:

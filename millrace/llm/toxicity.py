@@ -4,6 +4,8 @@ The score depends on the text alone. It is less sure in languages with few examp
 which a document is rejected is calibrated per language, on all labelled rows.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ DEFAULT_THRESHOLD = 0.5
 LEVELS = 100
 # A language needs so many labelled rows of each class to get a threshold of its own.
 LEAST_EXAMPLES = 20
+SAMPLE = pa.schema({"draw": pa.int64(), "label": pa.int32(), "text": pa.string()})
 
 
 def fit_toxicity(
@@ -36,8 +39,16 @@ def fit_toxicity(
     class occurs, every text gets that score; without any labels, every text scores 0.
     """
     sample, offset = labelled_sample(docs, labels, max_rows, max_bytes, id_col, text_col)
-    table = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")
-    return TextCnn.fit(table["text"].combine_chunks(), table["label"].to_numpy(), architecture, offset)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches((batch.cast(SAMPLE) for batch in batches), SAMPLE).sort_by("draw")
+        model = TextCnn.fit(table["text"].combine_chunks(), table["label"].to_numpy(), architecture, offset)
+        yield pa.record_batch({"model": [model.to_bytes()]})
+
+    # One task trains on the bounded sample, so that no text has to fit the driver.
+    together = sample.select("draw", "label", F.make_valid_utf8("text").alias("text")).repartition(1)
+    trained = together.mapInArrow(train, "model binary").collect()
+    return TextCnn.from_bytes(trained[0].model) if trained else TextCnn.certain(False)
 
 
 def toxicity_score(text: Column | str, model: TextCnn) -> Column:

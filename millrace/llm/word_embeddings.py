@@ -83,16 +83,26 @@ class Embeddings:
 
 
 def _text_frequencies(chunks: Sequence[Featured], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every feature, with the number of texts of class 1 and of all texts that have it."""
+    """Every feature of two or more texts, with the number of texts of class 1 and of all texts that have it."""
     tallies, first = [], 0
     for chunk in chunks:
         width, n_texts = chunk.features.shape[1], len(chunk.bounds) - 1
-        features, _, bounds = distinct_per_row(chunk.features[chunk.words].ravel(), width * chunk.bounds)
-        positive = pd.Series(np.repeat(labels[first : first + n_texts], np.diff(bounds)))
-        tallies.append(positive.groupby(features, sort=False).agg(["sum", "size"]).astype(np.int32))
+        words, _, bounds = distinct_per_row(chunk.words, chunk.bounds)
+        features, _, bounds = distinct_per_row(chunk.features[words].ravel(), width * bounds)
+        positive = np.repeat(labels[first : first + n_texts].astype(np.int32), np.diff(bounds))
+        tallies.append(_summed(features, positive, np.ones_like(positive)))
         first += n_texts
-    total = pd.concat(tallies).groupby(level=0, sort=False).sum().drop(index=0, errors="ignore")
-    return total.index.to_numpy(np.uint64), total["sum"].to_numpy(), total["size"].to_numpy()
+    features, in_positives, in_texts = _summed(*map(np.concatenate, zip(*tallies)))
+    repeated = (in_texts > 1) & (features != 0)
+    return features[repeated], in_positives[repeated], in_texts[repeated]
+
+
+def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, and each column's sum for them."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], *(np.add.reduceat(column[order], starts, dtype=np.int32) for column in columns)
 
 
 def _deviations(hits: np.ndarray, trials: np.ndarray, rate: float) -> np.ndarray:
