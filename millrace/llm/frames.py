@@ -25,6 +25,8 @@ def map_texts(
         for batch in batches:
             for rows in portions(utf8_bytes(batch)[1], chunk_bytes):
                 yield function(batch[rows])
+        # Workers are reused, and an idle one should not hold on to this task's memory.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into filters, where it would run a second time.
     return over_texts.asNondeterministic()(F.make_valid_utf8(or_empty(text)))

@@ -24,7 +24,7 @@ GROUP_PIECES = 10_000
 STEPS_PER_PIECE = 20
 LEAST_STEPS = 100_000
 # A larger chunk repeats more of its words, and each distinct one is encoded once.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 
 
 def cut_documents(
