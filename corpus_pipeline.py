@@ -9,6 +9,7 @@ counts as empty, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import drop_contaminated
+from millrace.llm.labels import with_labels
 from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.quality import drop_low_quality, fit_quality
 from millrace.llm.queries import packing_layout
@@ -22,7 +23,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop the documents that reach the toxicity threshold of their language."""
     labels = TOXIC.training_labels(spark, sf_dir)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
-    scored = read_documents(spark, sf_dir, "lang").withColumn("score", toxicity_score("text", model))
+    labelled = with_labels(read_documents(spark, sf_dir, "lang"), labels, "doc_id", spread_by="text")
+    scored = labelled.withColumn("score", toxicity_score("text", model))
     return drop_toxic(use_all_cores(docs), model, calibrate_thresholds(scored, labels))
 
 
