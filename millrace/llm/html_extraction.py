@@ -15,14 +15,16 @@ from xxhash import xxh3_128_digest
 
 from millrace.llm.frames import map_texts, or_empty, unwrap, wrap
 from millrace.llm.page_outline import Kind, Outline, content_hash
-from millrace.llm.style_tree import main_nodes, site_style_tree
+from millrace.llm.style_tree import Layout, site_style_tree
 from millrace.operators.skew import lookup
 from millrace.session import overriding
 from millrace.sources.scratch import Workspace, materialize
 
 PARSED = """struct<
     site: long, layout: binary, version: binary,
-    nodes: array<struct<key: long, shape: long, parent: int, kind: tinyint, has_text: boolean>>,
+    nodes: array<struct<
+        key: long, shape: long, parent: int, kind: tinyint, has_text: boolean, is_named: boolean, is_leaf: boolean
+    >>,
     styles: array<long>,
     contents: array<struct<key: long, feature: long, chars: long>>,
     blocks: array<struct<node: int, text: string>>
@@ -72,7 +74,10 @@ def _parse(host_and_page: Column) -> Column:
 def _record(outline: Outline) -> dict:
     """``version`` is the same for pages that differ in nothing but the text of their furniture."""
     containers = outline.containers
-    nodes = [(each.key, each.shape, each.parent, int(each.kind), each.chars > 0) for each in containers]
+    nodes = [
+        (each.key, each.shape, each.parent, int(each.kind), each.chars > 0, each.is_named, not each.children)
+        for each in containers
+    ]
     is_furniture = [False] * len(containers)
     for no, each in enumerate(containers):
         is_furniture[no] = each.kind == Kind.FURNITURE or is_furniture[each.parent]
@@ -99,7 +104,7 @@ def _masks(layouts: DataFrame, tree: DataFrame) -> DataFrame:
     @F.arrow_udf("binary")
     def mask_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([bytes(main_nodes(nodes.as_py())) for nodes in batch], pa.binary())
+            yield pa.array([Layout(nodes.as_py()).mask() for nodes in batch], pa.binary())
 
     nodes = layouts.selectExpr("layout", "posexplode(nodes) AS (place, node)").select("layout", "place", "node.*")
     measured = lookup(nodes, tree, ["key"], spread_by="layout")

@@ -23,7 +23,9 @@ CONTAINERS = _names(
     "address article aside center details dialog div dl fieldset figure footer form h1 header hgroup main menu nav "
     "ol search section table td ul"
 )
-PARAGRAPHS = _names("blockquote caption dd dt figcaption h2 h3 h4 h5 h6 legend li p pre summary th tr")
+HEADINGS = _names("h2 h3 h4 h5 h6")
+PARAGRAPHS = HEADINGS | _names("blockquote caption dd dt figcaption legend li p pre summary th tr")
+LISTINGS = _names("dl figure ol table td ul")
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
 UNSEEN = _names("audio button canvas datalist object select svg template video")
@@ -42,9 +44,9 @@ ENDED_BY = {
 # Words in classes, ids and roles by which pages name their furniture and their content.
 FURNITURE_WORDS = _names(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog foot footer masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies share sharing side sidebar social sponsor sponsored subscribe "
-    "toolbar topbar widget header"
+    "contentinfo cookie cookies dialog foot footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies share sharing side sidebar social sponsor sponsored "
+    "subscribe toolbar topbar widget"
 )
 CONTENT_WORDS = _names("article articlebody")
 # A container whose own text is more than this part links is a menu.
@@ -53,7 +55,9 @@ MENU_LINK_SHARE = 0.7
 MAX_DEPTH = 256
 
 MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""", re.DOTALL
+    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""",
+    re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
@@ -71,6 +75,7 @@ class Kind(IntEnum):
     HEADLINE = 1
     ARTICLE = 2
     FURNITURE = 3
+    LISTING = 4
 
 
 @dataclass(slots=True)
@@ -81,6 +86,7 @@ class Container:
     key: int
     shape: int
     kind: Kind = Kind.PLAIN
+    is_named: bool = False
     # Named like furniture, as a wrapper of the whole page may be too: <form>, or class="with-sidebar".
     may_be_wrapper: bool = False
     holds_content: bool = False
@@ -134,6 +140,10 @@ class Outline:
         self._text(page[position:])
         self._end_block()
         self._settle_kinds()
+        # Named blocks such as adverts recur any number of times in a container, and are judged together.
+        for each in self.containers:
+            if each.is_named and not each.children:
+                each.key = hash_of(each.shape.to_bytes(8), self.containers[each.parent].key)
 
     def _text(self, raw: str) -> None:
         _, container, is_link, is_unseen = self._open[-1]
@@ -207,21 +217,26 @@ class Outline:
         parent.siblings = parent.siblings or Counter()
         parent.siblings[signature] += 1
         key = hash_of(f"{signature} {parent.siblings[signature]}".encode(), parent.key)
-        container = Container(parent_no, key, hash_of(signature.encode(), parent.shape))
+        container = Container(parent_no, key, hash_of(signature.encode(), parent.shape), is_named=bool(first_name))
         container.holds_content = tag in ("h1", "main", "article")
         if tag == "h1":
             container.kind = Kind.HEADLINE
+        elif tag in HEADINGS and "header" in words:
+            container.kind = Kind.PLAIN
         elif tag in FURNITURE_TAGS or tag == "form" or not FURNITURE_WORDS.isdisjoint(words):
             container.kind, container.may_be_wrapper = Kind.FURNITURE, tag not in FURNITURE_TAGS
         elif tag == "article" or not CONTENT_WORDS.isdisjoint(attributes.get(name) for name in ("role", "itemprop")):
             container.kind = Kind.ARTICLE
+        elif tag in LISTINGS:
+            container.kind = Kind.LISTING
         self.containers.append(container)
         return len(self.containers) - 1
 
     def _settle_kinds(self) -> None:
         """Mark menus by their links, and clear a suspected wrapper if the page has next to no text outside it."""
         for each in self.containers[1:]:
-            if each.kind == Kind.PLAIN and each.link_chars > MENU_LINK_SHARE * each.chars and not each.siblings:
+            is_menu = each.link_chars > MENU_LINK_SHARE * each.chars and not each.siblings
+            if is_menu and each.kind in (Kind.PLAIN, Kind.LISTING):
                 each.kind = Kind.FURNITURE
         free_chars = [each.chars for each in self.containers]
         for no, each in reversed(list(enumerate(self.containers))[1:]):

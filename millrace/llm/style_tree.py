@@ -5,7 +5,9 @@ by their containers' keys. A node that looks and reads the same on many pages is
 is content. Both are measured by entropy, from counts that add up on the map side, so no host is gathered anywhere.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +18,15 @@ from millrace.sources.scratch import materialize
 
 # How much of a node's importance comes from below it, per style that it has.
 ATTENUATION = 0.9
-# A branch is noise below this part of the importance of its site's weightiest text.
+# A branch is noise below this part of the importance of its site's weightiest text. One that the template
+# has named needs more, so that an advert is caught even if it takes turns with a few others.
 NOISE_LEVEL = 0.5
+NAMED_NOISE_LEVEL = 0.75
 # A sibling of the article's body continues it from this part of the body's weight on.
 PART_WEIGHT = 0.4
-# How many times heavier text outside an article element must be to count as the body instead.
+# In the choice of the body, the factors on the weight of text inside an article element, or beside a headline.
 ARTICLE_BONUS = 8
+HEADLINE_BONUS = 3
 
 
 def site_style_tree(outlines: DataFrame) -> DataFrame:
@@ -61,76 +66,99 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
     return measured.select("key", "presentation", "n_styles", "content", "weight", "site_content")
 
 
-def main_nodes(nodes: list[dict]) -> list[bool]:
-    """Which containers of one outline hold main text, given each one's row of the tree."""
-    parents = [node["parent"] for node in nodes]
-    is_furniture = _with_descendants([node["kind"] == Kind.FURNITURE for node in nodes], parents)
-    importance = _composite_importance(nodes, is_furniture)
-    level = NOISE_LEVEL * nodes[0]["site_content"]
-    has_text = [node["has_text"] and not furniture for node, furniture in zip(nodes, is_furniture)]
-    meaningful = [no for no in range(len(nodes)) if has_text[no] and importance[no] >= level]
-    if not meaningful:
-        return [False] * len(nodes)
-
-    in_articles = _with_descendants([node["kind"] == Kind.ARTICLE for node in nodes], parents)
-    body = max(meaningful, key=lambda no: nodes[no]["weight"] * (ARTICLE_BONUS if in_articles[no] else 1))
-    in_branch = _article_branch(nodes, body) if in_articles[body] else _unmarked_branch(nodes, body, meaningful)
-    keep = [False] * len(nodes)
-    for no in meaningful:
-        keep[no] = in_branch[no]
-    # An article's headline stays even inside its header, and even if other pages have the same one.
-    headlines = (no for no, node in enumerate(nodes) if node["kind"] == Kind.HEADLINE and in_branch[no])
-    if in_articles[body] and (headline := next(headlines, None)):
-        keep[headline] = True
-    return keep
-
-
-def _composite_importance(nodes: list[dict], is_furniture: list[bool]) -> list[float]:
-    """Bottom up, each node's presentation blended with the weighted importance of its text and its children."""
-    weights = [node["weight"] * node["has_text"] for node in nodes]
-    sums = [weight * node["content"] for weight, node in zip(weights, nodes)]
-    importance = [0.0] * len(nodes)
-    for no, node in reversed(list(enumerate(nodes))):
-        if weights[no] and not is_furniture[no]:
-            from_below = ATTENUATION ** (node["n_styles"] - 1)
-            blended = (1 - from_below) * node["presentation"] + from_below * sums[no] / weights[no]
-            # Entropy is scaled by the number of pages, so on a large site even a varied layout scores low.
-            importance[no] = max(blended, node["content"])
-            if no:
-                weights[node["parent"]] += weights[no]
-                sums[node["parent"]] += weights[no] * importance[no]
-    return importance
-
-
-def _article_branch(nodes: list[dict], body: int) -> list[bool]:
-    """The outermost article element around the body."""
-    article = min(no for no in _path(nodes, body) if nodes[no]["kind"] == Kind.ARTICLE)
-    return _with_descendants([no == article for no in range(len(nodes))], [node["parent"] for node in nodes])
-
-
-def _unmarked_branch(nodes: list[dict], body: int, meaningful: list[int]) -> list[bool]:
-    """The body, the containers that continue it, and what lies between its headline and them."""
-    parts = {
-        no
-        for no in meaningful
-        if nodes[no]["shape"] == nodes[body]["shape"]
-        or nodes[no]["parent"] == nodes[body]["parent"] and nodes[no]["weight"] >= PART_WEIGHT * nodes[body]["weight"]
-    }
-    in_parts = _with_descendants([no in parts for no in range(len(nodes))], [node["parent"] for node in nodes])
-    first, last = min(parts), max(parts)
-    first = max((no for no in meaningful if no < first and nodes[no]["kind"] == Kind.HEADLINE), default=first)
-    return [inside or first <= no <= last for no, inside in enumerate(in_parts)]
-
-
-def _path(nodes: list[dict], no: int) -> Iterator[int]:
-    while no >= 0:
-        yield no
-        no = nodes[no]["parent"]
-
-
-def _with_descendants(marks: list[bool], parents: list[int]) -> list[bool]:
-    """Parents come before their children, so one pass hands a mark all the way down."""
-    spread = list(marks)
-    for no in range(1, len(spread)):
-        spread[no] = spread[no] or spread[parents[no]]
-    return spread
+class Layout:
+    """The containers of one outline in page order, each with its row of the tree. Sets hold their numbers."""
+
+    def __init__(self, nodes: list[dict]):
+        self._nodes = [SimpleNamespace(**node) for node in nodes]
+        self._furniture = self._below(self._of_kind(Kind.FURNITURE))
+        self._in_articles = self._below(self._of_kind(Kind.ARTICLE))
+        self._texts = {no for no, node in enumerate(self._nodes) if node.has_text} - self._furniture
+        importance = self._composite_importance()
+        levels = [(NAMED_NOISE_LEVEL if node.is_named else NOISE_LEVEL) * node.site_content for node in self._nodes]
+        # A branch may matter for what lies deeper in it, while its own text is fixed, as a loose copyright line is.
+        fixed = {no for no, node in enumerate(self._nodes) if node.content < NOISE_LEVEL**2 * node.site_content}
+        self._meaningful = {no for no in self._texts - fixed if importance[no] >= levels[no]}
+        self._headlines = self._meaningful & self._of_kind(Kind.HEADLINE)
+
+    def mask(self) -> bytes:
+        """One byte per container: 1 if it is in the most important branch and is no noise within it."""
+        kept = self._main_text() if self._meaningful else ()
+        return bytes(no in kept for no in range(len(self._nodes)))
+
+    def _main_text(self) -> set[int]:
+        body = self._body()
+        if body in self._in_articles:
+            branch = self._below([min(self._of_kind(Kind.ARTICLE).intersection(self._path(body)))])
+            # An article's headline stays even inside its header, and even if other pages have the same one.
+            certain = set(sorted(branch & self._of_kind(Kind.HEADLINE))[:1])
+        else:
+            parts = self._parts(body)
+            first = max((no for no in self._headlines if no < min(parts)), default=min(parts))
+            branch, certain = self._below(parts).union(range(first, max(parts))), set()
+        # The cells and items in an article are too short for their entropy to mean anything.
+        listings = self._below([body]) & self._of_kind(Kind.LISTING) & self._texts
+        return branch & self._meaningful | certain | {no for no in listings if not self._nodes[no].is_named}
+
+    def _composite_importance(self) -> list[float]:
+        """Bottom up, each node's presentation blended with the weighted importance of its text and its children."""
+        weights = [node.weight * node.has_text for node in self._nodes]
+        sums = [weight * node.content for weight, node in zip(weights, self._nodes)]
+        importance = [0.0] * len(self._nodes)
+        for no, node in reversed(list(enumerate(self._nodes))):
+            if weights[no] and no not in self._furniture:
+                from_below = ATTENUATION ** (node.n_styles - 1)
+                blended = (1 - from_below) * node.presentation + from_below * sums[no] / weights[no]
+                # Entropy is scaled by the number of pages, so on a large site even a varied layout scores low.
+                importance[no] = max(blended, node.content)
+                if no:
+                    weights[node.parent] += weights[no]
+                    sums[node.parent] += weights[no] * importance[no]
+        return importance
+
+    def _body(self) -> int:
+        """The weightiest text. Siblings that are alike and hold one block each are paragraphs, and weigh together."""
+        runs = {no: (node.parent, node.shape) if node.is_leaf else no for no, node in enumerate(self._nodes)}
+        weights = Counter()
+        for no in self._meaningful:
+            weights[runs[no]] += self._nodes[no].weight
+        headed = {self._nodes[no].parent for no in self._headlines}
+
+        def merit(no: int) -> tuple[float, float]:
+            bonus = ARTICLE_BONUS if no in self._in_articles else 1
+            bonus *= HEADLINE_BONUS if headed & {no, self._nodes[no].parent} else 1
+            return bonus * weights[runs[no]], self._nodes[no].weight
+
+        return max(sorted(self._meaningful), key=merit)
+
+    def _parts(self, body_no: int) -> set[int]:
+        """The body and the containers that continue it."""
+        body, headed = self._nodes[body_no], {self._nodes[no].parent for no in self._headlines}
+
+        def continues(node: SimpleNamespace) -> bool:
+            is_alike, is_sibling = node.shape == body.shape, node.parent == body.parent
+            if is_alike and (body.is_named or is_sibling and body.is_leaf):
+                return True
+            # A body that has its own headline is complete, so what stands beside it is something else.
+            if not is_sibling or body_no in headed:
+                return False
+            signs = [is_alike, body.parent in headed, node.weight >= PART_WEIGHT * body.weight]
+            return sum(signs) >= 2
+
+        return {body_no} | {no for no in self._meaningful if continues(self._nodes[no])}
+
+    def _of_kind(self, kind: Kind) -> set[int]:
+        return {no for no, node in enumerate(self._nodes) if node.kind == kind}
+
+    def _below(self, tops: Iterable[int]) -> set[int]:
+        """Some containers with all inside them. Parents come before their children, so one pass is enough."""
+        found = set(tops)
+        for no, node in enumerate(self._nodes):
+            if node.parent in found:
+                found.add(no)
+        return found
+
+    def _path(self, no: int) -> Iterator[int]:
+        while no >= 0:
+            yield no
+            no = self._nodes[no].parent

@@ -9,7 +9,6 @@ import pytest
 from millrace.llm import queries
 from millrace.llm.html_extraction import extract_main_text
 from millrace.llm.page_outline import Outline
-from tests.llm.texts import random_words
 from tests.support import query, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -17,15 +16,15 @@ LEGAL = "All of this site is subject to the same very long terms. " * 30
 
 TEMPLATES = {
     # Nothing but the comparison of its pages tells this site's template from its articles.
-    "plain.example": f"""<div><p>{LEGAL}</p></div><div><h1>{{title}}</h1>{{first}}<div>Buy our paper, issue {{no}}</div>
-        {{rest}}</div><div><p>{LEGAL}</p><p>Printed on day {{no}}</p></div>""",
-    "tables.example": f"""<table><tr><td><a href=/>Home</a> <a href=/n>{{noise}}</a><td><h1>{{title}}</h1>{{first}}{{rest}}
-        <td>{LEGAL}</table>""",
+    "plain.example": f"""<div><p>{LEGAL}</p></div><div><h1>{{title}}</h1>{{first}}<div>Buy issue {{no}}</div>
+        {{rest}}</div><div><p>{{noise}}</p></div><div><p>{LEGAL}</p></div>Printed on day {{no}}""",
+    "tables.example": f"""<table><tr><td><a href=/>Home</a> <a href=/n>{{noise}}</a>
+        <td><h1>{{title}}</h1>{{first}}{{rest}}<td>{LEGAL}<td><p>{{noise}}</table>""",
     "opaque.example": """<div class=k1>Welcome</div><div class=k2><h1>{title}</h1><div class=k3>{first}</div>
-        <div class=k4>Sign up today</div><div class=k3>{rest}</div></div>
+        <div class=k4>{advert}</div><div class=k3>{rest}</div><div class=k4>Sign up today</div></div>
         <div class=k5><div class=k6><b>Ann</b><p>{noise}</div><div class=k6><b>Bo</b><p>{noise} too</div></div>""",
-    "marked.example": """<header><h1>The Site</h1></header><div class="page with-sidebar"><article><header><h1>{title}</h1>
-        by {noise}</header>{first}<p class=ad>{noise}<form><label>{noise}</label></form>{rest}
+    "marked.example": """<header><h1>The Site</h1></header><div class="page with-sidebar"><article>
+        <header><h1>{title}</h1>by {noise}</header>{first}<p class=ad>{noise}<form>{noise}</form>{rest}
         <section id=comments><article>{noise}</article></section></article><aside>{noise}</aside></div>""",
     "wrapped.example": """<form><div id=menu>{noise}</div><div><h1><a href=/>{title}</a></h1>{first}{rest}</div>
         <div class=cookie-notice>{noise}</div></form>""",
@@ -35,12 +34,16 @@ TEMPLATES = {
 def page_of(host: str, no: int) -> tuple[str, str]:
     """A page and its article."""
     chance = random.Random(f"{host}{no}")
-    title, noise = (" ".join(word.translate(str.maketrans("0123456789", "abcdefghij")) for word in random_words(chance, 8)) for _ in range(2))
-    paragraphs = [f"{title} {' '.join(random_words(chance, 30))} {'x' * place}." for place in range(chance.randrange(2, 7))]
+
+    def sentence(n_words: int) -> str:
+        return " ".join("".join(chance.choices("abcdefgh", k=5)) for _ in range(n_words))
+
+    title, paragraphs = sentence(8), [sentence(40) for _ in range(chance.randrange(2, 7))]
     paragraphs.append("A closing line that every article has.")
     first, *rest = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    page = TEMPLATES[host].format(title=title, first=first, rest="".join(rest), noise=noise, no=no)
-    return page, "\n\n".join([title, *paragraphs])
+    rest.append(f"<table><tr><td>Score<td>{no}</table>")
+    fields = {"first": first, "rest": "".join(rest), "noise": sentence(8), "advert": ["Tea", "Jam", "Ink"][no % 3]}
+    return TEMPLATES[host].format(title=title, no=no, **fields), "\n\n".join([title, *paragraphs, "Score", str(no)])
 
 
 def test_templates_are_learnt_per_site_however_often_a_page_is_copied(table, at_scale):
