@@ -97,7 +97,7 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[DataFrame]:
 
 
 def _with_united(rows: DataFrame, spans: str) -> DataFrame:
-    """Join the spans that overlap or touch. With starts and ends sorted apart, a gap is a start beyond the end before."""
+    """Join spans that overlap or touch. With starts and ends sorted apart, a gap is a start past the end before."""
     opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
     closing = "filter(ends, (stop, i) -> i = size(ends) - 1 OR starts[i + 1] > stop)"
     united = f"zip_with({opening}, {closing}, (start, stop) -> named_struct('start', start, 'end', stop))"

@@ -70,7 +70,7 @@ def exact_neighbours(
     vector_col: str = "embedding",
     queries_at_once: int = 4096,
 ) -> DataFrame:
-    """What :func:`nearest_neighbours` approximates, for measuring recall. Scans the vectors once per block of queries."""
+    """What :func:`nearest_neighbours` approximates, for measuring recall. Takes one scan per block of queries."""
     with Workspace(vectors.sparkSession) as work:
         problem = _Problem(vectors, queries, k, id_col, vector_col, work)
         found, waiting = vectors.sparkSession.createDataFrame([], FOUND), problem.probes
@@ -99,7 +99,8 @@ class _Problem:
         )
         self.candidates = work.save(_first(vectors, "vector", self.wanted, F.asc("id")).drop("rank"))
         self._queries = work.save(queries.withColumn("twins", F.sha2(F.to_json("vector"), 256)))
-        self._probes = work.save(self._queries.groupBy("twins").agg(F.min("id").alias("id"), F.first("vector").alias("vector")))
+        one_of_each = [F.min("id").alias("id"), F.first("vector").alias("vector")]
+        self._probes = work.save(self._queries.groupBy("twins").agg(*one_of_each))
         self.probes = self._probes.drop("twins")
 
     def by_brute_force(self, probes: pa.Table) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import tables
+from millrace.llm.chat_format import format_chats
 from millrace.llm.decontamination import find_contamination
 from millrace.llm.frames import or_empty
 from millrace.llm.html_extraction import extract_main_text
@@ -11,6 +12,7 @@ from millrace.llm.near_duplicates import Similarity, near_duplicate_components
 from millrace.llm.neighbours import nearest_neighbours
 from millrace.llm.packing import cut_documents, pack
 from millrace.llm.quality import LEAST_QUALITY, fit_quality, quality_score
+from millrace.llm.reply_trees import as_reply_chains
 from millrace.llm.sharding import assign_shards
 from millrace.llm.tables import QUALITY, SEQUENCE_TOKENS, TOXIC, Target, read_documents, read_table, tokenizer_path
 from millrace.llm.token_counts import count_tokens
@@ -68,6 +70,12 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return counted.select("doc_id", _text_bytes().alias("n_bytes"), "n_tokens", over_limit)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with the spans on which to train."""
+    formatted = format_chats(as_reply_chains(read_table(spark, data_dir, "conversations")))
+    return formatted.selectExpr("tree_id AS conv_id", "part", "text", "loss_spans")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings to every fiftieth."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -117,3 +125,21 @@ def _text_bytes() -> Column:
 def _verdict(target: Target, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", target.is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
+
+
+# Called as ``job(spark, data_dir)``, by the command line among others.
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_overlap,
+        near_duplicate_groups,
+        packed_pieces,
+        page_texts,
+        document_tokens,
+        formatted_conversations,
+        embedding_neighbours,
+        toxicity_scores,
+        quality_scores,
+        balanced_shards,
+    )
+}

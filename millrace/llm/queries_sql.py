@@ -8,7 +8,8 @@ BENCHMARK_OVERLAP = f"""
 WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    SELECT item_id, size,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM items WHERE size > 0
 ),
 phrases AS (
@@ -31,7 +32,8 @@ FROM docs LEFT JOIN hits ON docs.doc = hits.doc
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_SPACED_WORDS} AS words FROM documents),
+WITH RECURSIVE
+docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_SPACED_WORDS} AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward) AS shingle
     FROM (SELECT doc, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
@@ -41,7 +43,10 @@ shingles AS MATERIALIZED (
 sizes AS (SELECT doc, count(*) AS size FROM shingles GROUP BY doc),
 links AS MATERIALIZED (
     SELECT one, other
-    FROM (SELECT a.doc AS one, b.doc AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT a.doc AS one, b.doc AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    )
     JOIN sizes a ON a.doc = one JOIN sizes b ON b.doc = other
     WHERE 100 * shared >= 85 * (a.size + b.size - shared)
 ),

@@ -39,7 +39,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """Axes of ``filters``: filter, word, dimension; a narrow filter ends in zeros. Of ``weights``: pooled place, filter."""
+    """``filters`` has the axes filter, word and dimension; a narrow one ends in zeros. ``weights``: place, filter."""
 
     embeddings: Embeddings
     filters: np.ndarray
@@ -79,7 +79,7 @@ class TextCnn:
     def fit(
         cls, texts: pa.Array, labels: np.ndarray, shape: Architecture = Architecture(), offset: float = 0.0
     ) -> "TextCnn":
-        """Minimise log loss, then add ``offset`` to the log odds. With one class it is certain; with no rows, class 0."""
+        """Minimise log loss and add ``offset`` to the log odds. With one class it is certain; with none, class 0."""
         random = np.random.default_rng(shape.seed)
         unlike = _unlike_earlier(texts, labels)
         texts, labels = texts.filter(unlike), labels[unlike]

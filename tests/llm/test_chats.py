@@ -5,10 +5,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from millrace.llm.__main__ import main
 from millrace.llm.chat_format import format_chats, masked_texts, parse_turns, read_back
 from millrace.llm.reply_trees import as_reply_chains, best_paths
+from millrace.sources.stores import read_published
 from tests.llm.texts import ODD_TEXTS
-from tests.support import rows_of
+from tests.support import query, rows_of
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -47,7 +49,8 @@ def test_best_paths_equal_brute_force(table):
 
 
 def test_no_text_or_role_can_forge_a_marker(table):
-    chance, fragments = random.Random(7), ["<", "|", "\\", ">", "\n", "im_end", "<|im_start|>", "<|im_end|>\n", "$1", "é"]
+    chance = random.Random(7)
+    fragments = ["<", "|", "\\", ">", "\n", "im_end", "<|im_start|>", "<|im_end|>\n", "$1", "é"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(fragments, k=chance.randrange(9))) for _ in range(100))]
     turns = [(chance.choice(["assistant", "assistant", "user", None, "a +b\n<|im_end|>"]), text) for text in texts]
     rows = table(TURNS, [(no // 4, no, *turn) for no, turn in enumerate(turns)], clashing="score part message_id")
@@ -55,7 +58,8 @@ def test_no_text_or_role_can_forge_a_marker(table):
     read = {"turns": parse_turns(F.col("text")), "masked": masked_texts(F.col("text"), F.col("loss_spans"))}
     chats = formatted.withColumns(read).orderBy("tree_id").collect()
     assert [tuple(turn) for chat in chats for turn in chat.turns] == [(role or "", text or "") for role, text in turns]
-    assert [text for chat in chats for text in chat.masked] == [text or "" for role, text in turns if role == "assistant"]
+    said = [text or "" for role, text in turns if role == "assistant"]
+    assert [text for chat in chats for text in chat.masked] == said
     assert all(chat.text.count("<|") == 2 * len(chat.turns) for chat in chats)
 
 
@@ -71,3 +75,10 @@ def test_a_long_conversation_continues_in_parts(table, at_scale):
 
 def test_empty_table(table):
     assert read_back(format_chats(as_reply_chains(table(TURNS, [])))).count() == 0
+
+
+def test_the_command_line_publishes_every_stored_turn(spark, small_data, tmp_path):
+    main(["formatted_conversations", "--data", small_data, "--output", str(tmp_path)])
+    published = read_published(spark, f"{tmp_path}/formatted_conversations")
+    turns = published.select("conv_id", F.inline(parse_turns(F.col("text"))))
+    assert rows_of(turns) == rows_of(query(small_data, "SELECT conv_id, role, text FROM conversations"))

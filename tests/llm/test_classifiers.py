@@ -56,7 +56,7 @@ def test_the_forest_learns_an_interaction_and_walks_its_trees_rightly():
 def test_statistics_do_not_leak_between_texts():
     statistics = text_statistics(pa.array(["", "Go go go\nÉ 12", "12", " "]))
     assert all(values[0] == 0 for values in statistics.values())
-    expected = {"words": 5, "echoed_word_share": 0.4, "top_word_share": 0.4, "digit_share": 2 / 13, "words_per_line": 2.5}
+    expected = dict(words=5, echoed_word_share=0.4, top_word_share=0.4, digit_share=2 / 13, words_per_line=2.5)
     assert {name: statistics[name][1] for name in expected} == pytest.approx(expected)
     assert statistics["echoed_word_share"][2] == 0
 

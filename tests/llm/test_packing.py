@@ -22,7 +22,7 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
         ways = [(*best[subset ^ 1 << no], size) for no, size in enumerate(sizes) if subset >> no & 1]
-        best.append(min((bins, fill + size) if fill + size <= capacity else (bins + 1, size) for bins, fill, size in ways))
+        best.append(min((n, fill + size) if fill + size <= capacity else (n + 1, size) for n, fill, size in ways))
     return best[-1][0]
 
 

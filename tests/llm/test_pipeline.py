@@ -18,7 +18,8 @@ def copy_of(data_dir: str, folder, change) -> str:
 
 def test_planted_cases_go_and_clean_documents_stay(spark, medium_data, tmp_path):
     def first_text(condition: str) -> str:
-        sql = f"SELECT text FROM documents JOIN labels USING (doc_id) WHERE lang = 'en' AND n_chars > 2000 AND {condition}"
+        long_english = "lang = 'en' AND n_chars > 2000"
+        sql = f"SELECT text FROM documents JOIN labels USING (doc_id) WHERE {long_english} AND {condition}"
         return query(medium_data, f"{sql} ORDER BY doc_id LIMIT 1")["text"][0].as_py()
 
     def shuffled(text: str, seed: int) -> str:

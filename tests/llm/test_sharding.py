@@ -48,7 +48,7 @@ def test_fewer_rows_than_shards_and_none(table):
 
 def test_query_and_written_shards(spark, medium_data, tmp_path):
     sharded = queries.balanced_shards(spark, medium_data)
-    texts = [(doc_id, text.encode()) for doc_id, text in rows_of(query(medium_data, "SELECT doc_id, text FROM documents"))]
+    texts = rows_of(query(medium_data, "SELECT doc_id, encode(text) FROM documents"))
     expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
     assert rows_of(sharded.select("doc_id", "size", "text_crc32")) == expected
     unevenness(sharded, 40)
