@@ -100,7 +100,8 @@ def _heads_of_tiles(readers: DataFrame, following_hubs: DataFrame, score_of_each
         across.repartition(tasks, *grid)
         .join(down.repartition(tasks, *grid).hint("merge"), grid)
         .selectExpr("candidates", "inline(sets)")
-        .selectExpr("followed_hubs", f"inline(slice({ranking}, 1, least(depth, size(candidates)))) AS (badness, candidate)")
+        .selectExpr("followed_hubs", f"inline(slice({ranking}, 1, least(depth, size(candidates))))")
+        .toDF("followed_hubs", "badness", "candidate")
         .where("badness < 0")
         .selectExpr("followed_hubs", "candidate", "-badness AS score")
     )

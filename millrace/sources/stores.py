@@ -152,7 +152,8 @@ class KeyedTable:
             candidates = rows if within is None else rows.where(within)
             if planned_bytes(rows)[0] > SCANNED_WHOLE_BYTES:
                 candidates = candidates.where(_covering(wanted, given[0]))
-            return lookup(candidates, wanted.select(*given, *carry), given, spread_by, "inner" if carry else "left_semi")
+            how = "inner" if carry else "left_semi"
+            return lookup(candidates, wanted.select(*given, *carry), given, spread_by, how)
 
         return self.read(before, narrow=matching)
 

@@ -83,7 +83,8 @@ class BuyerTotals:
         totals = F.struct(*[F.sum(name).alias(name) for name in COUNTS], paid_amount)
         value = F.when(F.expr(f"sum({' + '.join(COUNTS)}) > 0"), encode_text(F.to_json(totals)))
         buyers = parts.groupBy(encode_text("user_id").alias("record_key"))
-        return buyers.agg(value.alias("record_value"), F.expr("any(changed) AS changed")).where("changed").drop("changed")
+        records = buyers.agg(value.alias("record_value"), F.expr("any(changed) AS changed"))
+        return records.where("changed").drop("changed")
 
 
 def start_buyer_totals(
@@ -103,7 +104,8 @@ def start_buyer_totals(
     record, and a paid order is refunded by a REFUNDED one at any time. Nothing is dropped as late.
     """
     seen, states, totals = SeenPositions(spark, state), OrderStates(spark, state), BuyerTotals(spark, state)
-    produce, rejects = producer(wire_log(spark, output, output_topic), output_topic, cluster), rejects_log(spark, output)
+    produce = producer(wire_log(spark, output, output_topic), output_topic, cluster)
+    rejects = rejects_log(spark, output)
     decoders = {orders_topic: topics.decode_orders, payments_topic: topics.decode_payments}
 
     def process(batch: MicroBatch) -> None:

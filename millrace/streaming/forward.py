@@ -16,16 +16,22 @@ WIRE_SCHEMA = (
 WIRE_ORDER = [BATCH, "release_pos", "seq", "pos"]
 
 
-def start_forward(spark: SparkSession, log: str, output: str, state: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_forward(
+    spark: SparkSession, log: str, output: str, state: str, pace: Pace = CATCH_UP, routing: str | None = None
+) -> StreamingQuery:
     """Send every record of a wire log to the cluster ``output``, each key's records in log order.
 
-    Resequenced messages stay in their partitions. Files are not limited, so a stored batch is never split.
+    ``routing`` is by ``key`` or by stored ``partition``; the latter is the default for the topics of resequenced
+    messages and re-keyed orders. Files are not limited, so a stored batch is never split.
     """
     topic = log.rstrip("/").rpartition("/")[2]
+    if routing not in (None, "key", "partition"):
+        raise ValueError(f"routing must be 'key' or 'partition', not {routing!r}")
+    keep_partitions = routing == "partition" if routing else topic in (topics.ORDERED_MESSAGES, topics.ORDERS_BY_ID)
     stored_batch = F.regexp_extract("_metadata.file_path", f"{BATCH}=([0-9]+)/[^/]*$", 1).cast("long")
 
     def process(batch: MicroBatch) -> None:
-        records = kafka.in_sending_order(batch.rows, WIRE_ORDER, keep_partitions=topic == topics.ORDERED_MESSAGES)
+        records = kafka.in_sending_order(batch.rows, WIRE_ORDER, keep_partitions)
         kafka.send(records, output, topic)
 
     stream = Log(topic, WIRE_SCHEMA).stream(spark, log).withColumn(BATCH, stored_batch)

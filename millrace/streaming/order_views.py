@@ -71,15 +71,16 @@ class OrderViews:
 
 
 def start_order_views(
-    spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession, records: str, output: str, state: str, pace: Pace = CATCH_UP, input_topic: str = topics.ORDERS
 ) -> StreamingQuery:
     """Keep the :class:`OrderViews` at ``output`` current. No order is dropped as late."""
     views, seen = OrderViews(spark, output), SeenPositions(spark, state)
 
     def process(batch: MicroBatch) -> None:
-        views.update(batch, batch.keep(topics.without_sound_bytes(topics.decode_orders(seen.first_arrivals(batch)))))
+        decoded = topics.decode_orders(seen.first_arrivals(batch), input_topic)
+        views.update(batch, batch.keep(topics.without_sound_bytes(decoded)))
 
-    return run_batches(subscribe(spark, records, pace, topics.ORDERS), process, state, pace)
+    return run_batches(subscribe(spark, records, pace, input_topic), process, state, pace)
 
 
 def order_views_app(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ class SeenPositions:
         fresh, highest = batch.rows, self._highest.before(batch.number)
         if highest is not None and batch.first_pos <= highest:
             doubtful = fresh.where(f"pos <= {highest}").select("pos").distinct()
-            fresh = lookup(fresh, batch.keep(self._table.read_matching(doubtful, batch.number)), ["pos"], how="left_anti")
+            seen = batch.keep(self._table.read_matching(doubtful, batch.number))
+            fresh = lookup(fresh, seen, ["pos"], how="left_anti")
         self._highest.advance(batch.number, batch.last_pos)
         batch.write(self._table.merge, fresh.select("pos").distinct())
         return fresh.distinct()
@@ -54,7 +55,7 @@ def wire_log(spark: SparkSession, output: str, topic: str, *extra_columns: str)
 def producer(
     log: BatchLog, topic: str, cluster: str | None, order: Sequence[str] = (), keep_partitions: bool = False
 ) -> Callable[[int, DataFrame], None]:
-    """A function that appends a batch to ``log`` exactly once and, given a ``cluster``, sends it there at least once."""
+    """A function that appends a batch to ``log`` exactly once, and sends it to any ``cluster`` at least once."""
 
     def produce(number: int, records: DataFrame) -> None:
         log.append(number, records)

@@ -152,7 +152,8 @@ FROM judged GROUP BY user_id
 REKEYED_ORDERS = f"""
 WITH keyed AS (
   SELECT pos, order_id, hex(encode(order_id)) AS digits, hex(record_value) AS value_hex, o.ts,
-         [CAST('0x' || substr(digits, 2 * (i // 8) + 1, 2) AS BIGINT) >> (i % 8) FOR i IN range(4 * len(digits))] AS bits
+         [CAST('0x' || substr(digits, 2 * (i // 8) + 1, 2) AS BIGINT) >> (i % 8)
+          FOR i IN range(4 * len(digits))] AS bits
   FROM ({WELL_FORMED_ORDERS}) o JOIN ({RECORDS}) USING (pos)),
 summed AS (
   SELECT *, list_reduce(list_prepend(4294967295, bits),

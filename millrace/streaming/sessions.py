@@ -44,7 +44,8 @@ def start_order_sessions(
         totals = ["max(last_ts) AS last_ts", "sum(n_rows) AS n_rows", "sum(n_products) AS n_products"]
         merged = spans.groupBy("user_id", F.col("start").alias("first_ts"))
         grown = merged.agg(*map(F.expr, totals), F.count("pos").alias("n_new")).where("n_new > 0").drop("n_new")
-        absorbed = spans.where("pos IS NULL AND first_ts != start").drop("pos", "start").withColumn(DELETED, F.lit(True))
+        absorbed = spans.where("pos IS NULL AND first_ts != start").drop("pos", "start")
+        absorbed = absorbed.withColumn(DELETED, F.lit(True))
         batch.write(table.merge, grown.unionByName(absorbed, allowMissingColumns=True))
 
     return run_batches(shop.complete_orders(USER_ORDERS.stream(spark, orders, pace.max_files)), process, state, pace)
@@ -61,4 +62,5 @@ def _with_start(spans: DataFrame, pause: timedelta) -> DataFrame:
     hot = find_hot_keys(spans, ["user_id"], order)
     spans = scan(spans, ["user_id"], order, hot, reached=highest("last_ts", Span.BEFORE))
     opens = F.isnull("reached") | (F.col("first_ts") > F.col("reached") + F.lit(pause))
-    return scan(hot.settled(spans), ["user_id"], order, hot, start=highest(F.when(opens, F.col("first_ts")))).drop("reached")
+    start = highest(F.when(opens, F.col("first_ts")))
+    return scan(hot.settled(spans), ["user_id"], order, hot, start=start).drop("reached")

@@ -28,7 +28,8 @@ class ArrivalOrder:
     def admit(self, batch: MicroBatch, rows: DataFrame, is_one_log_of_several: bool = False) -> DataFrame:
         """Those of a batch's ``rows`` that are in order. The positions of the batch's other logs play no role."""
         applied = self.applied.before(batch.number)
-        self.applied.advance(batch.number, rows.agg(F.max("pos")).first()[0] if is_one_log_of_several else batch.last_pos)
+        last_pos = rows.agg(F.max("pos")).first()[0] if is_one_log_of_several else batch.last_pos
+        self.applied.advance(batch.number, last_pos)
         if applied is None or batch.first_pos > applied:
             return rows
         behind = rows.where(f"pos <= {applied}")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from millrace.operators import joins, shop
 from tests.support import at, rows_of
 
+EVENTS = "pos long, order_id string, ts timestamp"
+
 
 def burst(spark, size: int, first_second: int):
     """Rows of one order id within one second."""
@@ -20,8 +22,8 @@ def test_matching_by_rank_equals_comparing_all_pairs(frame, monkeypatch, at_scal
     chance, ids = random.Random(3), ["busy"] * 12 + ["also busy"] * 6 + ["calm", None]
     orders, payments = ([(pos, chance.choice(ids), 100 * chance.randrange(50)) for pos in range(150)] for _ in range(2))
     pairs = shop.match_payments(
-        frame("pos long, order_id string, ts timestamp", [(*row[:2], at(row[2])) for row in orders]),
-        frame("pos long, order_id string, ts timestamp, status string", [(*row[:2], at(row[2]), "PAID") for row in payments]),
+        frame(EVENTS, [(*row[:2], at(row[2])) for row in orders]),
+        frame(f"{EVENTS}, status string", [(*row[:2], at(row[2]), "PAID") for row in payments]),
     )
     expected = [
         (order, payment)

@@ -41,7 +41,8 @@ def record(pos: int, topic: str, key: str, value: str | dict, seconds: int = 0)
 
 
 def placed(pos: int, user: str, order_id: str, amount: float, seconds: int = 0) -> tuple:
-    return record(pos, topics.ORDERS, user, {"orderId": order_id, "user": user, "products": [], "amount": amount}, seconds)
+    value = {"orderId": order_id, "user": user, "products": [], "amount": amount}
+    return record(pos, topics.ORDERS, user, value, seconds)
 
 
 def payment(pos: int, order_id: str, status: str = "PAID", seconds: int = 0) -> tuple:
@@ -67,7 +68,8 @@ def test_paced_orders_neither_overtake_nor_outwait_their_profiles(spark, run):
 
 
 def test_paced_orders_neither_overtake_nor_outwait_their_discounts(spark, run):
-    factors = [[(4, "gold", 0.5, at(0))], [(5, "basic", 1.0, at(0))], [(12, "basic", 0.75, at(0)), (14, "basic", None, at(0))]]
+    changes = [[(4, "gold", 0.5)], [(5, "basic", 1.0)], [(12, "basic", 0.75), (14, "basic", None)]]
+    factors = [[(*change, at(0)) for change in file] for file in changes]
     with overriding(spark, {COMPACT_AFTER_SETTING: "1"}):
         output = run(pricing.start_live_discounts, UNEVEN_LOGS | {DISCOUNT_LOG: factors})
     priced = pricing.discounted_orders_log(spark, output).read()
@@ -76,7 +78,8 @@ def test_paced_orders_neither_overtake_nor_outwait_their_discounts(spark, run):
 
 @pytest.mark.parametrize("compact_after", ["1", "16"])
 def test_paid_orders_do_not_depend_on_compaction(spark, run, compact_after):
-    tables = [record(1, topics.PROFILES, "a", "gold"), record(2, topics.DISCOUNTS, "gold", {"profile": "", "amount": 1})]
+    no_discount = {"profile": "gold", "amount": 1}
+    tables = [record(1, topics.PROFILES, "a", "gold"), record(2, topics.DISCOUNTS, "gold", no_discount)]
     batches = [
         [*tables, placed(3, "a", "o", 5.0)],
         # A corrupt value, made up for the test, must not move the clock.
@@ -132,17 +135,20 @@ def test_word_count_runs_between_any_two_topics(spark, run, monkeypatch):
     monkeypatch.setattr(kafka, "send", lambda records, _, topic: sent.append((topic, rows_of(records))))
     lines = [[record(1, "in", "", "a a"), record(2, topics.TEXT_INPUT, "", "other")]]
     start = partial(words.start_word_count, input_topic="in", output_topic="out", cluster=CLUSTER)
-    assert rows_of(words.read_word_counts(spark, run(start, {TOPIC_RECORDS: lines}), "out").select("word", "n")) == [("a", 2)]
+    counts = words.read_word_counts(spark, run(start, {TOPIC_RECORDS: lines}), "out")
+    assert rows_of(counts.select("word", "n")) == [("a", 2)]
     assert sent == [("out", [(b"a", long_key(2))])]
 
 
 def test_rekeyed_orders_are_a_topic_and_a_copy_counts_once_after_any_time(spark, run, tmp_path):
     first = placed(1, "a", "o1", 5.0)
     with overriding(spark, {COMPACT_AFTER_SETTING: "1"}):
-        output = run(rekey.start_rekey_orders, {TOPIC_RECORDS: [[first], [placed(2, "a", "", 1.0, 400 * DAY)], [first]]})
+        batches = [[first], [placed(2, "a", "", 1.0, 400 * DAY)], [first]]
+        output = run(rekey.start_rekey_orders, {TOPIC_RECORDS: batches})
     again = f"{tmp_path}/again"
     names = {"input_topic": "orders", "output_topic": "single"}
-    rekey.start_rekey_orders(spark, f"{output}/orders", again, f"{again}-state", partitions=1, **names).awaitTermination()
+    job = rekey.start_rekey_orders(spark, f"{output}/orders", again, f"{again}-state", partitions=1, **names)
+    job.awaitTermination()
     published = rekey.rekeyed_log(spark, again, "single").read().select("pos", "topic", "partition_no", "record_key")
     assert rows_of(published) == [(1, "single", 0, b"o1"), (2, "single", 0, b"")]
 
