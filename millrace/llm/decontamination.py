@@ -42,7 +42,7 @@ def find_contamination(
 
     Every row comes back, also a repeated one. A null text has no words, as a document or as an item. An item
     with a null id marks spans but is not listed. No more than ``part_bytes`` of the benchmark, plus one
-    item, are on the driver or in a task at a time.
+    item, are in any one process at a time.
     """
     return unwrap(_searched(docs, benchmark, window, text_col, part_bytes), "n_words", "spans", "item_ids")
 

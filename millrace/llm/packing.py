@@ -34,7 +34,7 @@ def cut_documents(
 
     Returns one row per piece: the document's id, ``piece`` (from 0), ``start`` (the tokens before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is ``end_id`` alone.
-    Rows with a null or repeated id are documents like any other. The tokenizer file is read on the driver only.
+    Rows with a null or repeated id are documents like any other. Executors do not need the tokenizer file.
     """
     encode = load_encoder(tokenizer_path)
 

@@ -1,6 +1,6 @@
 """A quality classifier: gradient-boosted trees over the statistics of each text.
 
-Tasks compute the statistics, so only a bounded matrix of numbers reaches the driver for fitting.
+Tasks compute the statistics, so only a bounded matrix of numbers is collected for fitting.
 Scoring is one scan without a shuffle.
 """
 

@@ -30,8 +30,8 @@ def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text") -> Da
 def token_count(text: Column | str, model_path: str) -> Column:
     """The number of ids that SentencePiece gives the whole text, without begin or end tokens.
 
-    A null or empty text has 0. Strings such as ``<s>`` are ordinary text. The model file is read on the
-    driver only. It must be BPE with byte fallback and no normalisation, or ``ValueError`` is raised.
+    A null or empty text has 0. Strings such as ``<s>`` are ordinary text. Executors do not need the model
+    file. It must be BPE with byte fallback and no normalisation, or ``ValueError`` is raised.
     """
     return map_texts(text, PieceCounter(model_path).count, "long", CHUNK_BYTES)
 
