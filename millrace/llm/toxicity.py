@@ -45,7 +45,7 @@ def fit_toxicity(
         model = TextCnn.fit(table["text"].combine_chunks(), table["label"].to_numpy(), architecture, offset)
         yield pa.record_batch({"model": [model.to_bytes()]})
 
-    # One task trains on the bounded sample, so that no text has to fit the driver.
+    # One task trains on the bounded sample, so that only the finished model is collected.
     together = sample.select("draw", "label", F.make_valid_utf8("text").alias("text")).repartition(1)
     trained = together.mapInArrow(train, "model binary").collect()
     return TextCnn.from_bytes(trained[0].model) if trained else TextCnn.certain(False)
