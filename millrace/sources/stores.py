@@ -5,6 +5,8 @@ numbered one. Readers see all of a write or none of it, and a number that exists
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ DEFAULT_COMPACT_AFTER = 16
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 # Up to this many keys are pushed into a scan one by one; more are pushed as their range.
 MAX_PUSHED_KEYS = 256
-# Spark itself would otherwise reduce a list of more than ten keys to their range.
-KEY_PUSHDOWN = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS)}
+# Spark reduces a longer list of keys to its range, so they are pushed in lists of this many.
+KEYS_PER_LIST = 10
 # Scanning a table of at most this size is cheaper than the job that finds the keys to push.
 SCANNED_WHOLE_BYTES = 512 << 10
 
@@ -180,7 +182,8 @@ def _covering(rows: DataFrame, key: str) -> Column:
     """A condition that Parquet can test, and that all values of a numeric or string column meet."""
     values = [row[0] for row in rows.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
     if len(values) <= MAX_PUSHED_KEYS:
-        return F.col(key).isin(values)
+        lists = [values[start : start + KEYS_PER_LIST] for start in range(0, len(values), KEYS_PER_LIST)]
+        return reduce(or_, map(F.col(key).isin, lists), F.lit(False))
     return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
 
 
