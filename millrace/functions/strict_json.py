@@ -64,6 +64,17 @@ def member_tokens(marked: Column, names: Collection[str]) -> Column:
     return tokens.cast(f"struct<{', '.join(f'`{name}` string' for name in names)}>")
 
 
+def every_member(marked: Column, inner_names: Collection[str]) -> Column:
+    """A map with the token of every member of a marked object, also unknown and repeated ones.
+
+    Spark cannot make a token of a value that nests over 1,000 deep. Such an object is first cut down to
+    the ``inner_names`` of its members.
+    """
+    inner = ", ".join(f"{MARK}{name}: string" for name in inner_names)
+    cut_down = F.to_json(parse(marked, f"map<string, struct<{inner}>>"))
+    return F.coalesce(*[parse(text, "map<string, string>") for text in (marked, cut_down)])
+
+
 def unmarked(token: Column) -> Column:
     """The content of a string token; null for any other."""
     return F.when(token.startswith(MARK), F.substr(token, F.lit(2)))

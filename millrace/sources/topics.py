@@ -126,10 +126,10 @@ def decode_messages(records: DataFrame, topic: str = MESSAGES) -> DataFrame:
         strict_json.object_pattern({kind: strict_json.object_pattern(dict.fromkeys(ids, INTEGER.plain_pattern))})
         for kind, ids in MESSAGE_IDS.items()
     ]
-    # A map keeps every member of the wrapper, also unknown and repeated ones.
-    wrapper = strict_json.parse(strict_json.mark_strings(F.col("_irregular")), "map<string, string>")
+    id_names = ["user", "from", "to"]
+    wrapper = strict_json.every_member(strict_json.mark_strings(F.col("_irregular")), id_names)
     only_name = F.expr("IF(size(array_distinct(map_keys(_wrapper))) = 1, map_keys(_wrapper)[0], NULL)")
-    body = strict_json.member_tokens(F.expr("try_element_at(map_values(_wrapper), -1)"), ["user", "from", "to"])
+    body = strict_json.member_tokens(F.expr("try_element_at(map_values(_wrapper), -1)"), id_names)
     tokenised = (
         _split_by_form(number_messages(records, topic), "|".join(forms))
         .withColumn("_wrapper", wrapper)

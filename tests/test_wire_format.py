@@ -164,3 +164,10 @@ def test_further_fields_of_an_order_may_be_of_any_depth_or_length(frame):
     records = [(pos, topics.ORDERS, 0, b"u", value.encode(), at(0)) for pos, value in enumerate(values)]
     decoded = topics.decode_orders(frame(TOPIC_RECORDS.schema, records))
     assert rows_of(decoded.select("reason", "amount")) == [(None, 12.5)] * 2
+
+
+def test_further_fields_of_a_message_may_be_of_any_depth_or_length(frame):
+    values = ['{"Update":{"more":%s,"from":7}}' % more for more in ("[" * 5000 + "]" * 5000, "9" * 5000)]
+    records = [(pos, topics.MESSAGES, 0, None, value.encode(), at(0)) for pos, value in enumerate(values)]
+    decoded = topics.decode_messages(frame(TOPIC_RECORDS.schema, records))
+    assert rows_of(decoded.select("reason", "src")) == [(None, 7)] * 2
