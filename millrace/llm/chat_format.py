@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.frames import or_empty
-from millrace.llm.reply_trees import best_paths
+from millrace.llm.reply_trees import ReplyTrees, best_paths
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -26,19 +26,27 @@ DIGESTS_AT_ONCE = 1000
 
 
 def format_chats(
-    messages: DataFrame, keep: int = 1, trained_role: str = "assistant", part_turns: int = PART_TURNS
+    trees: ReplyTrees, keep: int = 1, trained_role: str = "assistant", part_turns: int = PART_TURNS
 ) -> DataFrame:
     """Format the ``keep`` best paths of each reply tree, as :func:`best_paths` chooses them.
 
-    Returns ``tree_id``, ``branch``, ``part``, ``path_score``, ``text`` and ``loss_spans``: the half-open ranges
-    of code points in ``text`` that ``trained_role`` said. A null role or text is empty. A conversation is one
-    row, with ``part`` 0; only one of more than ``part_turns`` turns continues in further rows.
+    Returns ``tree_id``, ``branch``, ``part``, ``n_parts``, ``path_score``, ``text`` and ``loss_spans``: the
+    half-open ranges of code points in ``text`` that ``trained_role`` said. A null role or text is empty. A
+    conversation is one row, with ``part`` 0; only one of more than ``part_turns`` turns continues in further rows.
     """
+    return best_paths(trees, keep, then=lambda paths: _in_template(paths, trained_role, part_turns))
+
+
+def _in_template(paths: DataFrame, trained_role: str, part_turns: int) -> DataFrame:
     opening = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
-    turns = best_paths(messages, keep).withColumns(
-        {"part": F.expr(f"position DIV {part_turns}"), "body": escape(or_empty("text"))}
+    turns = paths.withColumns(
+        {
+            "part": F.expr(f"position DIV {part_turns}"),
+            "n_parts": F.expr(f"(path_length - 1) DIV {part_turns} + 1"),
+            "body": escape(or_empty("text")),
+        }
     )
-    keys = ["tree_id", "branch", "part"]
+    keys = ["tree_id", "branch", "part", "n_parts"]
     so_far = Window.partitionBy(*keys).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     span = F.expr("struct(body_end - length(body) AS start, body_end AS end)")
     return (
@@ -80,7 +88,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Digest each conversation from its formatted text and mask alone, for comparing with its source.
 
     ``turns_sha256`` covers role, line end, text and line end of each turn, ``loss_sha256`` the masked text.
-    The parts of a conversation are hashed one after another and never joined.
+    Only conversations of several parts are shuffled, and their parts are hashed one after another, never joined.
     """
     keys = ["tree_id", "branch"]
     schema = StructType(formatted.select(*keys).schema.fields + StructType.fromDDL(DIGESTS).fields)
@@ -96,11 +104,13 @@ def read_back(formatted: DataFrame) -> DataFrame:
     parts = formatted.select(
         *keys,
         "part",
+        "n_parts",
         parse_turns(F.col("text")).alias("turns"),
         F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "").alias("masked"),
         F.length("text").alias("n_chars"),
     )
-    return parts.repartition(*keys).sortWithinPartitions(*keys, "part").mapInArrow(digest_sorted, schema)
+    continued = parts.where("n_parts > 1").repartition(*keys).sortWithinPartitions(*keys, "part")
+    return parts.where("n_parts = 1").union(continued).mapInArrow(digest_sorted, schema)
 
 
 def _digest_parts(parts: Iterator[dict]) -> dict:

@@ -2,52 +2,119 @@
 
 Self-joins double the reach of the parent pointers: level ``k`` maps a message to its ancestor ``2 ** k``
 replies up. Leaves climb these levels to total their paths' scores, and the winners descend them again to list
-their messages. So the rounds grow with the logarithm of the depth, and no tree is ever held in one place.
+their messages. So the rounds grow with the logarithm of the depth, and no large tree is ever held in one place.
+All of this moves numbers only. The texts wait in a table until the paths are chosen.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import digest, or_empty
-from millrace.operators.scans import row_count, scan
-from millrace.operators.skew import find_hot_keys, is_small, lookup
+from millrace.operators.scans import Span, nearest, scan
+from millrace.operators.skew import is_small, lookup
 from millrace.sources.scratch import Workspace, materialize
 
+# A tree of at most this many messages meets its texts in one task; a larger one is spread message by message.
+SMALL_TREE = 1024
+CONTENT = ["message_id", "role", "text"]
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
+
+@dataclass(frozen=True)
+class ReplyTrees:
+    """Messages, each with a number ``node`` that no other message of any tree has.
+
+    ``links`` has ``tree_id``, ``node``, ``message_id``, ``score`` and ``up``: the parent's node, null at a root.
+    ``texts`` has ``tree_id``, ``node``, ``message_id``, ``role`` and ``text``.
+    """
+
+    links: DataFrame
+    texts: DataFrame
+
+
+def as_reply_trees(messages: DataFrame) -> ReplyTrees:
+    """Trees from rows with ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+
+    Other columns are ignored. A message whose parent is null or missing is a root. A null or NaN score is 0.
+    Of rows with the same ids, null included, that of highest score counts.
+    """
+    score = "coalesce(nanvl(double(score), 0D), 0D) AS score"
+    rows = _numbered(messages.selectExpr("tree_id", *CONTENT, "parent_id", score))
+    best = F.expr("max(struct(score, xxhash64(role, text) AS wording, parent_id, node)) AS best")
+    distinct = materialize(rows.groupBy("tree_id", "message_id").agg(best).select("tree_id", "message_id", "best.*"))
+    parents = distinct.dropna(subset="message_id").select(_message_key("message_id"), F.col("node").alias("up"))
+    linked = lookup(distinct.select("*", _message_key("parent_id")), parents, ["key"], spread_by="node", how="left")
+    links = materialize(linked.select("tree_id", "node", "message_id", "score", "up"))
+    return ReplyTrees(links, rows.select("tree_id", "node", *CONTENT))
+
+
+def as_reply_chains(turns: DataFrame) -> ReplyTrees:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
 
     Every row is a message, also a repeated one. Rows of one ``turn`` go by role and text, and null turns come
     last. Rows with a null ``conv_id`` form one conversation. A null role or text is empty.
     """
     filled = [or_empty(name).alias(name) for name in ("role", "text")]
-    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *filled)
-    hot = find_hot_keys(rows, ["conv_id"], ["unnumbered", "turn"])
-    numbered = scan(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"], hot, message_id=row_count())
-    return numbered.selectExpr(
-        "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
+    rows = _numbered(turns.select(F.col("conv_id").alias("tree_id"), F.col("turn").alias("message_id"), *filled))
+    # Only rows that tie in all else take their text into the sort. A hash collision just takes one more along.
+    placed = rows.selectExpr("*", "xxhash64(tree_id, message_id, role) AS place", "isnull(message_id) AS unnumbered")
+    tied = materialize(placed.groupBy("place").count().where("count > 1").selectExpr("place", "true AS is_tied"))
+    order = ["unnumbered", "message_id", "role", "tie_break", "node"]
+    sortable = materialize(
+        lookup(placed, tied, ["place"], spread_by="node", how="left")
+        .withColumn("tie_break", F.expr("IF(is_tied, text, '')"))
+        .select("tree_id", *order)
     )
+    linked = scan(sortable, ["tree_id"], order, up=nearest("node", Span.BEFORE))
+    links = materialize(linked.selectExpr("tree_id", "node", "message_id", "0D AS score", "up"))
+    return ReplyTrees(links, rows)
 
 
-def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
+def best_paths(
+    trees: ReplyTrees, keep: int = 1, then: Callable[[DataFrame], DataFrame] = lambda paths: paths
+) -> DataFrame:
     """The ``keep`` best paths of each tree, one row per message on them.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns
-    are ignored. Paths rank by their mean score, then the longer first, then by the leaf's id. Returns
-    ``tree_id``, ``branch`` (the rank, from 1), ``path_score``, ``position`` (0 at the root), ``message_id``,
-    ``role`` and ``text``.
+    Paths rank by their mean score, then the longer first, then by the leaf's id. Messages on or below a cycle
+    reach no root and are on no path. Returns ``tree_id``, ``branch`` (the rank, from 1), ``path_score``,
+    ``path_length``, ``position`` (0 at the root), ``message_id``, ``role`` and ``text``.
 
-    A message whose parent is null or missing is a root. Messages on or below a cycle reach no root and are on
-    no path. A null or NaN score is 0. Of rows with the same ids, null included, that of highest score counts.
+    ``then`` is applied to the rows of small and of large trees apart. Those of a small tree are already in one
+    task, so it can group them by ``tree_id`` and further columns without moving their texts again.
     """
-    content = F.expr("max(struct(coalesce(nanvl(double(score), 0D), 0D) AS score, role, text, parent_id)) AS content")
-    distinct = messages.groupBy("tree_id", "message_id").agg(content).select("tree_id", "message_id", "content.*")
-    parent = F.when(F.isnotnull("parent_id"), _node_key("parent_id"))
-    nodes = materialize(distinct.withColumns({"node": _node_key("message_id"), "up": parent}))
+    steps = _chosen_steps(trees.links, keep)
+    rows = steps.unionByName(trees.texts, allowMissingColumns=True).withColumn("tree", F.xxhash64("tree_id"))
+    sizes = trees.texts.groupBy(F.xxhash64("tree_id").alias("tree")).count()
+    large = materialize(sizes.where(f"count > {SMALL_TREE}").select("tree"))
+    if large.isEmpty():
+        return then(_with_texts(rows.repartition("tree_id")))
+    of_small, of_large = (lookup(rows, large, ["tree"], "node", how) for how in ("left_anti", "left_semi"))
+    return then(_with_texts(of_small.repartition("tree_id"))).unionByName(then(_with_texts(of_large)))
 
-    with Workspace(messages.sparkSession) as work:
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Written out, so that a task that runs again cannot hand out other numbers."""
+    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _message_key(id_col: str) -> Column:
+    """One join key for a message of any tree, also where an id is null."""
+    return digest(F.expr(f"to_json(array(string(tree_id), string({id_col})))")).alias("key")
+
+
+def _with_texts(steps_and_texts: DataFrame) -> DataFrame:
+    """Copy each text to the steps at its node. Unlike a join, a window makes do with a partitioning by tree."""
+    at_node = Window.partitionBy("tree_id", "node")
+    content = {name: F.first(name, ignorenulls=True).over(at_node) for name in CONTENT}
+    steps = steps_and_texts.withColumns(content).where("branch IS NOT NULL")
+    return steps.select("tree_id", "branch", "path_score", "path_length", "position", *CONTENT)
+
+
+def _chosen_steps(nodes: DataFrame, keep: int) -> DataFrame:
+    """The ``node`` at each ``position`` of the best paths."""
+    with Workspace(nodes.sparkSession) as work:
         levels, rootless = _ancestor_levels(nodes, work)
         parents = nodes.selectExpr("up AS node").distinct()
         leaves = nodes.join(parents.union(rootless.select("node")), "node", "left_anti")
@@ -56,18 +123,12 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
 
         ranking = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("depth"), "message_id")
         chosen = (
-            at_roots.withColumn("path_score", F.expr("total / (depth + 1)"))
+            at_roots.selectExpr("*", "total / (depth + 1) AS path_score", "depth + 1 AS path_length")
             .withColumn("branch", F.row_number().over(ranking))
             .where(f"branch <= {keep}")
-            .selectExpr("tree_id", "branch", "path_score", "leaf", "leaf AS node", "depth AS position")
+            .selectExpr("tree_id", "branch", "path_score", "path_length", "leaf", "leaf AS node", "depth AS position")
         )
-        steps = materialize(_through_levels(chosen, levels, _unfold, work).drop("leaf"))
-    return steps.join(nodes.select("node", "message_id", "role", "text"), "node").drop("node")
-
-
-def _node_key(id_col: str) -> Column:
-    """One join key for a message of any tree, also where an id is null."""
-    return digest(F.expr(f"to_json(array(string(tree_id), string({id_col})))"))
+        return materialize(_through_levels(chosen, levels, _unfold, work).drop("leaf"))
 
 
 def _ancestor_levels(nodes: DataFrame, work: Workspace) -> tuple[list[DataFrame], DataFrame]:
@@ -115,4 +176,4 @@ def _climb(rows: DataFrame, jump: int) -> DataFrame:
 def _unfold(rows: DataFrame, jump: int) -> DataFrame:
     """Keep each message and add the one that the jump leads to."""
     both = f"stack(2, node, position, up, position - {jump}L) AS (node, position)"
-    return rows.selectExpr("tree_id", "branch", "path_score", "leaf", both).where("node IS NOT NULL")
+    return rows.selectExpr("tree_id", "branch", "path_score", "path_length", "leaf", both).where("node IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.__main__ import main
 from millrace.llm.chat_format import format_chats, masked_texts, parse_turns, read_back
-from millrace.llm.reply_trees import as_reply_chains, best_paths
+from millrace.llm.reply_trees import SMALL_TREE, as_reply_chains, as_reply_trees, best_paths
 from millrace.sources.stores import read_published
 from tests.llm.texts import ODD_TEXTS
 from tests.support import query, rows_of
@@ -43,7 +43,8 @@ def test_best_paths_equal_brute_force(table):
         for tree, own in parents.items()
         for no, parent in enumerate(own)
     ]
-    paths = best_paths(table(MESSAGES, messages + messages[:9], clashing="node up position"), keep=3)
+    trees = as_reply_trees(table(MESSAGES, messages + messages[:9], clashing="node up position"))
+    paths = best_paths(trees, keep=3)
     found = rows_of(paths.select("tree_id", "branch", "position", "message_id"))
     assert sorted(found, key=str) == sorted(brute_force(messages, 3), key=str)
 
@@ -73,7 +74,30 @@ def test_a_long_conversation_continues_in_parts(table, at_scale):
     assert rows_of(read_back(formatted)) == [(None, 1, 5, digests[0], 4, digests[1], sum(map(len, parts)))]
 
 
+def test_of_rows_with_the_same_ids_the_best_is_formatted(table):
+    question = (1, 1, None, "user", "why", None)
+    answers = [(1, None, 1, "assistant", text, score) for text, score in [("no", float("nan")), ("so", 2.0)]]
+    formatted = format_chats(as_reply_trees(table(MESSAGES, [question, *answers], clashing="key best tree")))
+    expected = "<|im_start|>user\nwhy<|im_end|>\n<|im_start|>assistant\nso<|im_end|>\n"
+    assert rows_of(formatted.select("path_score", "text")) == [(1.0, expected)]
+
+
+def test_large_and_small_conversations_side_by_side(table):
+    long = [(None, no // 3, "assistant", f"{no:05}") for no in range(SMALL_TREE + 200)]
+    short = [(no // 2, no % 2, "assistant", f"{no:05}") for no in range(20)]
+    digests = read_back(format_chats(as_reply_chains(table(TURNS, (long + short)[::-1]))))
+    said = {own: "".join(turn[3] for turn in long + short if turn[0] == own) for own in [None, *range(10)]}
+    expected = {own: hashlib.sha256(text.encode()).hexdigest() for own, text in said.items()}
+    assert rows_of(digests.select("tree_id", "loss_sha256")) == list(expected.items())
+
+
+def test_the_texts_of_small_trees_are_shuffled_once(table, capsys):
+    format_chats(as_reply_chains(table(TURNS, [(1, 0, "user", "a"), (1, 1, "assistant", "b")]))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_table(table):
+    assert format_chats(as_reply_trees(table(MESSAGES, []))).count() == 0
     assert read_back(format_chats(as_reply_chains(table(TURNS, [])))).count() == 0
 
 
