@@ -8,7 +8,8 @@ import numpy as np
 
 AXES = 8
 BITS = 16
-KEY = np.dtype(f"S{AXES * BITS // 8}")
+# A place on the curve, followed by the eight bytes of an id.
+KEY = np.dtype(f"S{AXES * BITS // 8 + 8}")
 # The part of the grid's side by which a curve may be shifted.
 MAX_SHIFT = 0.2
 
@@ -23,12 +24,14 @@ class ShiftedCurves:
         self._shifts = random.uniform(0, MAX_SHIFT, n_curves * AXES)
         self.n_curves = n_curves
 
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """One row per vector with its key on each curve; keys order as byte strings."""
+    def keys(self, units: np.ndarray, ids: np.ndarray, curve: int) -> np.ndarray:
+        """Each vector's key on one curve. Keys order as byte strings, and the ids part the vectors of one cell."""
+        axes = slice(curve * AXES, (curve + 1) * AXES)
         # Projections are about standard normal, and tanh spreads those about evenly.
-        spread = (1 + np.tanh(0.85 * (units @ self._directions))) / 2
-        cells = ((spread * (1 - MAX_SHIFT) + self._shifts) * ((1 << BITS) - 1)).astype(np.uint16)
-        return hilbert_index(cells.reshape(-1, AXES), BITS).view(KEY).reshape(len(units), self.n_curves)
+        spread = (1 + np.tanh(0.85 * (units @ self._directions[:, axes]))) / 2
+        cells = ((spread * (1 - MAX_SHIFT) + self._shifts[axes]) * ((1 << BITS) - 1)).astype(np.uint16)
+        id_bytes = ids.astype(">i8").view(np.uint8).reshape(-1, 8)
+        return np.hstack([hilbert_index(cells, BITS), id_bytes]).view(KEY).ravel()
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

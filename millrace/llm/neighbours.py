@@ -10,6 +10,7 @@ get narrow windows, while nearly uniform ones, which no index can help, get wide
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +22,7 @@ from millrace.llm.arrays import ranges, row_numbers
 from millrace.llm.cosines import Block, as_matrix, unit
 from millrace.llm.hilbert import KEY, ShiftedCurves
 from millrace.operators.skew import lookup
-from millrace.session import parallelism
+from millrace.session import overriding, parallelism
 from millrace.sources.scratch import Workspace, materialize
 
 FOUND = "query long, id long, score double"
@@ -29,14 +30,20 @@ FOUND = "query long, id long, score double"
 ROWS_PER_LANDMARK = 4
 # A range is kept below this many vector components, since a task holds one range in memory.
 RANGE_COMPONENTS = 1 << 21
+# Has Spark free a step's shuffle files as soon as the step's table is written.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class CurveSearch:
-    """``max_landmarks`` and ``max_trials`` bound the samples that place the ranges and set the window."""
+    """``max_landmarks`` and ``max_trials`` bound the samples that place the ranges and set the window.
+
+    ``curves_at_once`` is how many copies of the vectors lie on the executors' disks at a time. It changes no result.
+    """
 
     recall: float = 0.97
     n_curves: int = 8
+    curves_at_once: int = 2
     max_landmarks: int = 100_000
     max_trials: int = 256
     seed: int = 0
@@ -57,9 +64,9 @@ def nearest_neighbours(
     candidates all are returned. Rows take no part if the id is null, or the vector is null, zero, not of the
     commonest length, or has a null or non-finite component. Of rows that share an id the least vector counts.
     """
-    with Workspace(vectors.sparkSession) as work:
+    with Workspace(vectors.sparkSession) as work, overriding(vectors.sparkSession, FREE_SHUFFLES):
         problem = _Problem(vectors, queries, k, id_col, vector_col, work)
-        return materialize(problem.answers(_along_curves(problem, search)))
+        return materialize(problem.answers(_along_curves(problem, search, work)))
 
 
 def exact_neighbours(
@@ -115,7 +122,7 @@ class _Problem:
 
     def answers(self, found: DataFrame) -> DataFrame:
         """Merge what was found for the probes, and hand it to their queries."""
-        best = _best(found.distinct(), "query", self.wanted)
+        best = _merged(found, self.wanted)
         by_vector = self._work.save(best.join(self._probes.selectExpr("id AS query", "twins"), "query"))
         offered = lookup(self._queries.selectExpr("id AS query_id", "twins"), by_vector, ["twins"], "query_id")
         ranked = _best(offered.where("id != query_id"), "query_id", self.wanted - 1)
@@ -129,17 +136,18 @@ class _Ruler:
     curves: ShiftedCurves
     landmarks: np.ndarray
 
-    def places(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        keys = self.curves.keys(unit(as_matrix(vectors)))
-        return np.column_stack([np.searchsorted(marks, own) for marks, own in zip(self.landmarks, keys.T)])
+    def places(self, rows: pa.Table | pa.RecordBatch, curves: range) -> np.ndarray:
+        """For each of ``curves``, how many landmarks come before each row."""
+        units, ids = unit(as_matrix(rows["vector"])), rows["id"].to_numpy()
+        return np.array([np.searchsorted(self.landmarks[no], self.curves.keys(units, ids, no)) for no in curves])
 
-    def spread(self, rows: DataFrame, range_width: int, reach: int) -> DataFrame:
-        """Copy each row to every key range, on every curve, that lies within ``reach`` of its place."""
+    def spread(self, rows: DataFrame, curves: range, range_width: int, reach: int) -> DataFrame:
+        """Copy each row to every key range of ``curves`` that lies within ``reach`` of its place."""
         last_place = self.landmarks.shape[1]
 
         def copy_to_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for curve, places in enumerate(self.places(batch["vector"]).T):
+                for curve, places in zip(curves, self.places(batch, curves)):
                     first = np.maximum(places - reach, 0) // range_width
                     counts = np.minimum(places + reach, last_place) // range_width - first + 1
                     sources, key_ranges = row_numbers(counts), ranges(first, counts) + curve * (last_place + 1)
@@ -150,7 +158,7 @@ class _Ruler:
         return rows.mapInArrow(copy_to_ranges, f"{rows.schema.toDDL()}, key_range long")
 
 
-def _along_curves(problem: _Problem, search: CurveSearch) -> DataFrame:
+def _along_curves(problem: _Problem, search: CurveSearch, work: Workspace) -> DataFrame:
     n_rows, wanted = problem.candidates.count(), problem.wanted
     ruler = _place_landmarks(problem, search, n_rows)
     # A window over this many landmarks holds enough rows for a full answer, whatever the trials say.
@@ -170,25 +178,33 @@ def _along_curves(problem: _Problem, search: CurveSearch) -> DataFrame:
                 block = block or Block(pa.Table.from_batches(held))
                 yield from block.nearest(rows, wanted)
 
-    indexed = ruler.spread(problem.candidates, range_width, reach=0).withColumn("is_probe", F.lit(0))
-    probing = ruler.spread(problem.probes, range_width, reach).withColumn("is_probe", F.lit(1))
-    return (
-        indexed.union(probing)
-        .repartitionByRange(parallelism(indexed.sparkSession), "key_range")
-        .sortWithinPartitions("key_range", "is_probe")
-        .mapInArrow(search_ranges, FOUND)
-    )
+    def along(curves: range) -> DataFrame:
+        indexed = ruler.spread(problem.candidates, curves, range_width, reach=0).withColumn("is_probe", F.lit(0))
+        probing = ruler.spread(problem.probes, curves, range_width, reach).withColumn("is_probe", F.lit(1))
+        found = (
+            indexed.union(probing)
+            .repartitionByRange(parallelism(indexed.sparkSession), "key_range")
+            .sortWithinPartitions("key_range", "is_probe")
+            .mapInArrow(search_ranges, FOUND)
+        )
+        return work.save(_merged(found, wanted))
+
+    curves, step = range(search.n_curves), search.curves_at_once
+    return reduce(DataFrame.union, [along(curves[first : first + step]) for first in curves[::step]])
 
 
 def _place_landmarks(problem: _Problem, search: CurveSearch, n_rows: int) -> _Ruler:
     curves = ShiftedCurves(problem.dimensions, search.n_curves, search.seed)
 
     @F.arrow_udf("binary")
-    def keys_of(vectors: pa.Array) -> pa.Array:
-        return pa.array([keys.tobytes() for keys in curves.keys(unit(as_matrix(vectors)))], pa.binary())
+    def keys_of(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        units = unit(as_matrix(vectors))
+        on_all = np.column_stack([curves.keys(units, ids.to_numpy(), no) for no in range(curves.n_curves)])
+        return pa.array([keys.tobytes() for keys in on_all], pa.binary())
 
     every = max(ROWS_PER_LANDMARK, math.ceil(n_rows / search.max_landmarks))
-    sample = problem.candidates.where(f"pmod(xxhash64(id), {every}) = 0").select("id", keys_of("vector").alias("keys"))
+    sample = problem.candidates.where(f"pmod(xxhash64(id), {every}) = 0")
+    sample = sample.select("id", keys_of("id", "vector").alias("keys"))
     keys = sample.orderBy(F.hash("id"), "id").limit(search.max_landmarks).toArrow()["keys"]
     landmarks = np.frombuffer(b"".join(keys.to_pylist()), KEY).reshape(-1, search.n_curves)
     return _Ruler(curves, np.sort(np.ascontiguousarray(landmarks.T)))
@@ -203,8 +219,8 @@ def _measure_reach(problem: _Problem, search: CurveSearch, ruler: _Ruler) -> int
     pairs = problem.candidates.join(F.broadcast(truth), "id").toArrow()
     if not len(pairs):
         return 0
-    origins = ruler.places(trials["vector"])[np.searchsorted(trials["id"].to_numpy(), pairs["query"].to_numpy())]
-    distances = np.abs(ruler.places(pairs["vector"]) - origins).min(axis=1)
+    curves, asked_by = range(search.n_curves), np.searchsorted(trials["id"].to_numpy(), pairs["query"].to_numpy())
+    distances = np.abs(ruler.places(pairs, curves) - ruler.places(trials, curves)[:, asked_by]).min(axis=0)
     return int(np.quantile(distances, search.recall, method="higher"))
 
 
@@ -224,6 +240,12 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return named.where(f"id IS NOT NULL AND {extreme} > 0 AND {extreme} < double('inf') AND {complete}")
 
 
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best distinct finds. Cutting first means that a task passes on only its own best."""
+    ranking = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    return found.withColumn("rank", F.dense_rank().over(ranking)).where(f"rank <= {k}").drop("rank").distinct()
+
+
 def _best(rows: DataFrame, key: str, k: int) -> DataFrame:
     return _first(rows, key, k, F.desc("score"), F.asc("id"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.hilbert import hilbert_index
+from millrace.llm.hilbert import ShiftedCurves, hilbert_index
 from millrace.llm.neighbours import CurveSearch, exact_neighbours, nearest_neighbours
 from tests.support import query, rows_of
 
@@ -48,6 +48,21 @@ def test_recall_on_queries_that_took_no_part_in_setting_the_window(table):
     assert [row[2] for row in rows_of(found.where("query_id IN (0, 30)"))] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_vectors_of_one_direction_can_be_cut_into_key_ranges():
+    keys = ShiftedCurves(4, n_curves=2, seed=0).keys(np.full((1000, 4), 0.5), np.arange(1000), curve=1)
+    assert (keys[:-1] < keys[1:]).all()
+
+
+def test_multiples_of_one_vector_find_each_other_however_many_curves_run_at_once(table):
+    vectors = np.random.default_rng(2).normal(size=(900, 16))
+    vectors[::3] = vectors[0] * 2.0 ** np.arange(300)[:, None]
+    rows = table(VECTORS, enumerate(vectors.tolist()))
+    asking = rows.where("vec_id % 10 = 0")
+    in_turn, together = (nearest_neighbours(rows, asking, 5, CurveSearch(curves_at_once=n)) for n in (3, 8))
+    assert rows_of(in_turn) == rows_of(together)
+    assert recall(together, brute_force(vectors, range(0, 900, 10), 5)) >= 0.93
+
+
 def test_exact_search_in_blocks_breaks_ties_by_id(table, at_scale):
     vectors = np.vstack([np.eye(30), np.eye(30)[:4]])
     rows = table(VECTORS, enumerate(vectors.tolist()))
