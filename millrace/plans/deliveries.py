@@ -7,10 +7,11 @@ from millrace.functions.sketches import distinct_sketch
 from millrace.operators.fanout import build_feeds, deliver
 from millrace.operators.follows import IS_CHANGE, IS_UPDATE, PAIR, follow_changes, with_deltas
 from millrace.operators.rankings import top_per_key
-from millrace.operators.scans import Span, highest, lowest, scan, total
+from millrace.operators.scans import highest, scan, total
 from millrace.operators.skew import find_hot_keys
+from millrace.operators.unread import unread_counts
 from millrace.sources.logs import FEED_MESSAGES
-from millrace.sources.scratch import materialize, output_folder
+from millrace.sources.scratch import output_folder
 from millrace.sources.stores import publish
 
 
@@ -75,18 +76,4 @@ def approx_sender_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unread_on_connect(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each Connect, the updates, their senders and the follow notices delivered since the user's last one."""
-    messages = FEED_MESSAGES.read(spark, data_dir)
-    connects = messages.where("kind = 'Connect' AND src IS NOT NULL").selectExpr("pos", "src AS user_id", "kind", "src")
-    timeline = connects.union(materialize(deliver(messages).select("pos", "recipient", "kind", "src")))
-    connect_pos = F.expr("IF(kind = 'Connect', pos, NULL)")
-    around = {"read_at": lowest(connect_pos, Span.FROM), "previous_pos": highest(connect_pos, Span.BEFORE)}
-    return (
-        scan(timeline, ["user_id"], ["pos"], **around)
-        .where("read_at IS NOT NULL")
-        .groupBy(F.col("read_at").alias("pos"), "user_id", "previous_pos")
-        .agg(
-            F.expr("count_if(kind = 'Update') AS n_updates"),
-            F.expr("count_if(kind = 'Follow') AS n_follows"),
-            F.expr("count(DISTINCT IF(kind = 'Update', src, NULL)) AS n_senders"),
-        )
-    )
+    return unread_counts(FEED_MESSAGES.read(spark, data_dir))
