@@ -10,6 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from millrace.operators.changelog import latest_per_key
 from millrace.operators.skew import lookup, planned_bytes
@@ -23,10 +24,15 @@ DEFAULT_COMPACT_AFTER = 16
 
 # Parquet skips pages by their least and greatest value, so small pages of sorted rows can be read by key.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
-# Up to this many keys are pushed into a scan one by one; more are pushed as their range.
-MAX_PUSHED_KEYS = 256
+# A scan tests each row that it reads against all of its keys, so more keys are dealt to several scans.
+KEYS_PER_SCAN = 256
+# Beyond so many scans, or one per so many bytes of the table, ranges are pushed in place of keys.
+MAX_SCANS = 32
+BYTES_PER_SCAN = 2 << 20
 # Spark reduces a longer list of keys to its range, so they are pushed in lists of this many.
 KEYS_PER_LIST = 10
+# The span of numeric keys is cut into this many cells, and only what the keys cover of each is read.
+RANGE_CELLS = 64
 # Scanning a table of at most this size is cheaper than the job that finds the keys to push.
 SCANNED_WHOLE_BYTES = 512 << 10
 
@@ -152,8 +158,9 @@ class KeyedTable:
 
         def matching(rows: DataFrame) -> DataFrame:
             candidates = rows if within is None else rows.where(within)
-            if planned_bytes(rows)[0] > SCANNED_WHOLE_BYTES:
-                candidates = candidates.where(_covering(wanted, given[0]))
+            if (stored_bytes := planned_bytes(rows)[0]) > SCANNED_WHOLE_BYTES:
+                conditions = _covering(wanted, given[0], most_scans=min(1 + stored_bytes // BYTES_PER_SCAN, MAX_SCANS))
+                candidates = reduce(DataFrame.union, map(candidates.where, conditions))
             how = "inner" if carry else "left_semi"
             return lookup(candidates, wanted.select(*given, *carry), given, spread_by, how)
 
@@ -178,13 +185,28 @@ class KeyedTable:
         return snapshot, [number for number in self._changes.batches(before) if number > folded]
 
 
-def _covering(rows: DataFrame, key: str) -> Column:
-    """A condition that Parquet can test, and that all values of a numeric or string column meet."""
-    values = [row[0] for row in rows.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
-    if len(values) <= MAX_PUSHED_KEYS:
-        lists = [values[start : start + KEYS_PER_LIST] for start in range(0, len(values), KEYS_PER_LIST)]
-        return reduce(or_, map(F.col(key).isin, lists), F.lit(False))
-    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+def _covering(rows: DataFrame, key: str, most_scans: int) -> list[Column]:
+    """Conditions that Parquet can test, such that each value of a numeric or string column meets exactly one."""
+    keys, most_keys = rows.select(key).dropna(), most_scans * KEYS_PER_SCAN
+    values = sorted(row[0] for row in keys.distinct().take(most_keys + 1))
+    if len(values) > most_keys:
+        return [reduce(or_, [F.col(key).between(*ends) for ends in _ranges(keys, key)])]
+    lists = [map(F.col(key).isin, _chunks(own, KEYS_PER_LIST)) for own in _chunks(values, KEYS_PER_SCAN)]
+    return [reduce(or_, own) for own in lists] or [F.lit(False)]
+
+
+def _ranges(keys: DataFrame, key: str) -> list[tuple]:
+    """Ranges that hold all keys. A number far from the rest gets its own, so that it does not widen theirs."""
+    ends = [F.min(key), F.max(key)]
+    least, greatest = keys.agg(*ends).first()
+    if not isinstance(keys.schema[key].dataType, NumericType):
+        return [(least, greatest)]
+    cell = F.floor((F.col(key) - float(least)) / ((greatest - least) / RANGE_CELLS))
+    return [row[1:] for row in keys.groupBy(cell).agg(*ends).collect()]
+
+
+def _chunks(values: list, size: int) -> list[list]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
 
 
 class HighWaterMark:

@@ -120,6 +120,16 @@ def test_reading_by_key_costs_the_same_whatever_is_stored(spark, frame, tmp_path
     assert found.count() == 20 * 10 + 1
 
 
+def test_hundreds_of_keys_and_a_stray_one_do_not_widen_the_read(spark, frame, tmp_path, as_in_a_batch):
+    table, stored = KeyedTable(spark, str(tmp_path), "pos long", ["pos"]), 3_000_000
+    table.seed(spark.range(stored).toDF("pos"))
+    scattered, recent_and_stray = range(0, stored, 5000), [7, *range(stored - 20_000, stored)]
+    for keys, most_rows in [(scattered, 600 * 1200), (recent_and_stray, 25_000), ([], 0)]:
+        found = table.read_matching(frame("pos long", zip(keys)))
+        assert rows_scanned(found) <= most_rows
+        assert rows_of(found) == list(zip(keys))
+
+
 def test_a_late_row_adds_only_its_own_period_to_a_search(spark, tmp_path, as_in_a_batch):
     log, day = TimeIndexedLog(spark, f"{tmp_path}/log", "ts timestamp", f"{tmp_path}/index"), 86400
     for number in range(3):
