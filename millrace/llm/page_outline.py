@@ -63,6 +63,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME_WORD = re.compile("[a-z]+")
+# Classes such as "tag-social" and "has-comments" give an element's topic or state, not its part in the page.
+DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 # The number in "post-17" or "c2041" names one item; that in "col2" is part of the name.
 SERIAL_NUMBER = re.compile(r"(?<![a-z0-9])\d+|\d{3,}")
 DIGITS = b"0123456789"
@@ -210,9 +212,10 @@ class Outline:
         # The id of a heading is often made from its text, so it says nothing about its role.
         if tag in PARAGRAPHS and "class" not in attributes:
             return parent_no
-        words = NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
         # Later classes tend to name the page, as in "post post-17 tag-news", and the first the template's part.
         first_name = (attributes.get("class", "").split() or [attributes.get("id", "")])[0]
+        classes = DESCRIPTIVE_CLASS.sub("", attributes.get("class", ""))
+        words = NAME_WORD.findall(" ".join([first_name, classes, attributes.get("id", ""), attributes.get("role", "")]))
         signature = f"{tag}.{SERIAL_NUMBER.sub('', first_name)}"
         parent.siblings = parent.siblings or Counter()
         parent.siblings[signature] += 1
@@ -242,7 +245,7 @@ class Outline:
         for no, each in reversed(list(enumerate(self.containers))[1:]):
             if each.kind != Kind.FURNITURE:
                 free_chars[each.parent] += free_chars[no]
-                self.containers[each.parent].holds_content |= each.holds_content
+                self.containers[each.parent].holds_content |= each.holds_content and free_chars[no] > 0
         if self.containers[0].holds_content:
             return
         wrappers = [no for no, each in enumerate(self.containers) if each.may_be_wrapper and each.holds_content]

@@ -53,6 +53,17 @@ def test_templates_are_learnt_per_site_however_often_a_page_is_copied(table, at_
     assert rows_of(extracted) == [(no, url, article) for no, (url, _, article) in enumerate(pages)]
 
 
+def test_an_article_survives_names_that_sound_like_furniture(table):
+    article, aside = "<h1>Title</h1><p>The whole story.</p>", "<div class='box sidebar'>Elsewhere</div>"
+    pages = [
+        f"<main><article class='post tag-social has-comments'>{article}</article><p>Top</p>{aside}</main>",
+        f"<main><div class=content-sidebar-wrap><article>{article}</article>{aside}</div></main>",
+        f"<main><form><article>{article}<div class=category-menu>All topics</div></article></form></main>",
+    ]
+    extracted = extract_main_text(table(PAGES, [(no, f"//{no}.example", page) for no, page in enumerate(pages)]))
+    assert rows_of(extracted.select("text")) == [("Title\n\nThe whole story.",)] * len(pages)
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
