@@ -5,7 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from millrace.operators import joins, shop
-from tests.support import at, rows_of
+from millrace.sources.logs import PAYMENTS, USER_ORDERS
+from millrace.streaming.payments import pairs_log, start_order_payment_pairs
+from tests.support import append_to_log, at, rows_of
 
 EVENTS = "pos long, order_id string, ts timestamp"
 
@@ -43,3 +45,13 @@ def test_a_matching_burst_spreads_over_tasks(spark):
     per_task = [n for _, n in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 2000 * 2000
     assert max(per_task) <= sum(per_task) / 2
+
+
+def test_a_matching_burst_spreads_over_tasks_in_the_stream_too(spark, tmp_path):
+    orders = append_to_log(tmp_path, USER_ORDERS, [(pos, "busy", "ann", [], 1.0, at(0)) for pos in range(400)])
+    payments = append_to_log(tmp_path, PAYMENTS, [(pos, "busy", "PAID", at(1)) for pos in range(400)])
+    start_order_payment_pairs(spark, orders, payments, f"{tmp_path}/output", f"{tmp_path}/state").awaitTermination()
+    pairs = pairs_log(spark, f"{tmp_path}/output").read()
+    per_task = [n for _, n in rows_of(pairs.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 400 * 400
+    assert max(per_task) <= 0.6 * sum(per_task)
