@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.plans import pricing_sql
 from millrace.session import overriding
+from millrace.sources import stores
 from millrace.sources.files import FileSystem
 from millrace.sources.scratch import CHECKPOINT_SETTING
 from millrace.streaming import (
@@ -81,6 +82,13 @@ def test_with_state_compacted_on_the_way(spark, awkward_data, frequent_snapshots
         assert_same_result(job(spark, awkward_data), query(awkward_data, SQL[job]))
 
 
+@pytest.mark.parametrize("job", [feed.ordered_feed_app, buyer_totals.buyer_totals_app], ids=lambda job: job.__name__)
+def test_with_state_read_in_several_scans_or_by_ranges(spark, awkward_data, monkeypatch, job):
+    for name, value in {"SCANNED_WHOLE_BYTES": 0, "BYTES_PER_SCAN": 1, "KEYS_PER_SCAN": 2, "MAX_SCANS": 3}.items():
+        monkeypatch.setattr(stores, name, value)
+    assert_same_result(job(spark, awkward_data), query(awkward_data, SQL[job]))
+
+
 @pytest.fixture
 def crashes(monkeypatch) -> list[Exception]:
     """Kill a replayed job in its second batch, just after its first write, and start it again."""
