@@ -1,14 +1,25 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import portions, utf8_bytes
+from millrace.session import overriding
+from millrace.sources.scratch import Workspace
 
 CHUNK_BYTES = 1 << 20
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def tidy_workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace in which Spark frees a step's shuffle files as soon as the step's table is written."""
+    with Workspace(spark) as work, overriding(spark, FREE_SHUFFLES):
+        yield work
 
 
 def map_texts(

@@ -3,7 +3,8 @@
 Self-joins double the reach of the parent pointers: level ``k`` maps a message to its ancestor ``2 ** k``
 replies up. Leaves climb these levels to total their paths' scores, and the winners descend them again to list
 their messages. So the rounds grow with the logarithm of the depth, and no large tree is ever held in one place.
-All of this moves numbers only. The texts wait in a table until the paths are chosen.
+All of this moves numbers and digests only. The texts stay in the input until the paths are chosen, so the input
+is read more than once and must give the same rows each time.
 """
 
 from collections.abc import Callable
@@ -12,22 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import digest, or_empty
+from millrace.llm.frames import digest, or_empty, tidy_workspace
 from millrace.operators.scans import Span, nearest, scan
 from millrace.operators.skew import is_small, lookup
 from millrace.sources.scratch import Workspace, materialize
 
 # A tree of at most this many messages meets its texts in one task; a larger one is spread message by message.
 SMALL_TREE = 1024
-CONTENT = ["message_id", "role", "text"]
+STEP = ["tree_id", "branch", "path_score", "path_length", "position", "message_id"]
 
 
 @dataclass(frozen=True)
 class ReplyTrees:
     """Messages, each with a number ``node`` that no other message of any tree has.
 
-    ``links`` has ``tree_id``, ``node``, ``message_id``, ``score`` and ``up``: the parent's node, null at a root.
-    ``texts`` has ``tree_id``, ``node``, ``message_id``, ``role`` and ``text``.
+    ``links`` has ``tree_id``, ``node``, ``message_id``, ``score``, ``up`` (the parent's node, null at a root) and
+    ``wording``, the digest by which a message finds its row of ``texts``: ``tree_id``, ``role`` and ``text``.
     """
 
     links: DataFrame
@@ -37,17 +38,19 @@ class ReplyTrees:
 def as_reply_trees(messages: DataFrame) -> ReplyTrees:
     """Trees from rows with ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
 
-    Other columns are ignored. A message whose parent is null or missing is a root. A null or NaN score is 0.
-    Of rows with the same ids, null included, that of highest score counts.
+    Other columns are ignored. A message whose parent is null or missing is a root. A null role or text is empty,
+    and a null or NaN score is 0. Of rows with the same ids, null included, that of highest score counts.
     """
-    score = "coalesce(nanvl(double(score), 0D), 0D) AS score"
-    rows = _numbered(messages.selectExpr("tree_id", *CONTENT, "parent_id", score))
-    best = F.expr("max(struct(score, xxhash64(role, text) AS wording, parent_id, node)) AS best")
-    distinct = materialize(rows.groupBy("tree_id", "message_id").agg(best).select("tree_id", "message_id", "best.*"))
-    parents = distinct.dropna(subset="message_id").select(_message_key("message_id"), F.col("node").alias("up"))
-    linked = lookup(distinct.select("*", _message_key("parent_id")), parents, ["key"], spread_by="node", how="left")
-    links = materialize(linked.select("tree_id", "node", "message_id", "score", "up"))
-    return ReplyTrees(links, rows.select("tree_id", "node", *CONTENT))
+    score = F.expr("coalesce(nanvl(double(score), 0D), 0D) AS score")
+    rows = messages.select("tree_id", "message_id", "parent_id", score, *_role_and_text())
+    best = F.max(F.struct("score", _wording(), "parent_id")).alias("best")
+    with tidy_workspace(rows.sparkSession) as work:
+        distinct = rows.groupBy("tree_id", "message_id").agg(best).select("tree_id", "message_id", "best.*")
+        nodes = _numbered(distinct, work)
+        parents = nodes.dropna(subset="message_id").select(_message_key("message_id"), F.col("node").alias("up"))
+        linked = lookup(nodes.select("*", _message_key("parent_id")), parents, ["key"], spread_by="node", how="left")
+        links = materialize(linked.select("tree_id", "node", "message_id", "score", "up", "wording"))
+    return ReplyTrees(links, rows.select("tree_id", "role", "text"))
 
 
 def as_reply_chains(turns: DataFrame) -> ReplyTrees:
@@ -56,20 +59,17 @@ def as_reply_chains(turns: DataFrame) -> ReplyTrees:
     Every row is a message, also a repeated one. Rows of one ``turn`` go by role and text, and null turns come
     last. Rows with a null ``conv_id`` form one conversation. A null role or text is empty.
     """
-    filled = [or_empty(name).alias(name) for name in ("role", "text")]
-    rows = _numbered(turns.select(F.col("conv_id").alias("tree_id"), F.col("turn").alias("message_id"), *filled))
+    rows = turns.select(F.col("conv_id").alias("tree_id"), F.col("turn").alias("message_id"), *_role_and_text())
     # Only rows that tie in all else take their text into the sort. A hash collision just takes one more along.
     placed = rows.selectExpr("*", "xxhash64(tree_id, message_id, role) AS place", "isnull(message_id) AS unnumbered")
-    tied = materialize(placed.groupBy("place").count().where("count > 1").selectExpr("place", "true AS is_tied"))
-    order = ["unnumbered", "message_id", "role", "tie_break", "node"]
-    sortable = materialize(
-        lookup(placed, tied, ["place"], spread_by="node", how="left")
-        .withColumn("tie_break", F.expr("IF(is_tied, text, '')"))
-        .select("tree_id", *order)
-    )
-    linked = scan(sortable, ["tree_id"], order, up=nearest("node", Span.BEFORE))
-    links = materialize(linked.selectExpr("tree_id", "node", "message_id", "0D AS score", "up"))
-    return ReplyTrees(links, rows)
+    order = ["unnumbered", "message_id", "role", "tie_break"]
+    with tidy_workspace(rows.sparkSession) as work:
+        tied = work.save(placed.groupBy("place").count().where("count > 1").selectExpr("place", "true AS is_tied"))
+        marked = lookup(placed.withColumn("no", F.monotonically_increasing_id()), tied, ["place"], "no", how="left")
+        sortable = marked.withColumn("tie_break", F.expr("IF(is_tied, text, '')")).select("tree_id", *order, _wording())
+        linked = scan(_numbered(sortable, work), ["tree_id"], [*order, "node"], up=nearest("node", Span.BEFORE))
+        links = materialize(linked.selectExpr("tree_id", "node", "message_id", "0D AS score", "up", "wording"))
+    return ReplyTrees(links, rows.drop("message_id"))
 
 
 def best_paths(
@@ -85,18 +85,31 @@ def best_paths(
     task, so it can group them by ``tree_id`` and further columns without moving their texts again.
     """
     steps = _chosen_steps(trees.links, keep)
-    rows = steps.unionByName(trees.texts, allowMissingColumns=True).withColumn("tree", F.xxhash64("tree_id"))
     sizes = trees.texts.groupBy(F.xxhash64("tree_id").alias("tree")).count()
     large = materialize(sizes.where(f"count > {SMALL_TREE}").select("tree"))
     if large.isEmpty():
-        return then(_with_texts(rows.repartition("tree_id")))
-    of_small, of_large = (lookup(rows, large, ["tree"], "node", how) for how in ("left_anti", "left_semi"))
-    return then(_with_texts(of_small.repartition("tree_id"))).unionByName(then(_with_texts(of_large)))
+        return then(_texts_by_tree(steps, trees.texts))
+
+    def among_large(rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.withColumns({"tree": F.xxhash64("tree_id"), "no": F.monotonically_increasing_id()})
+        return lookup(keyed, large, ["tree"], "no", how).drop("tree", "no")
+
+    of_small = _texts_by_tree(among_large(steps, "left_anti"), among_large(trees.texts, "left_anti"))
+    of_large = _texts_by_wording(among_large(steps, "left_semi"), among_large(trees.texts, "left_semi"))
+    return then(of_small).unionByName(then(of_large))
+
+
+def _role_and_text() -> list[Column]:
+    return [or_empty(name).alias(name) for name in ("role", "text")]
+
 
+def _wording() -> Column:
+    return digest(F.concat_ws(" ", F.length("role"), "role", "text")).alias("wording")
 
-def _numbered(rows: DataFrame) -> DataFrame:
+
+def _numbered(rows: DataFrame, work: Workspace) -> DataFrame:
     """Written out, so that a task that runs again cannot hand out other numbers."""
-    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+    return work.save(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _message_key(id_col: str) -> Column:
@@ -104,17 +117,29 @@ def _message_key(id_col: str) -> Column:
     return digest(F.expr(f"to_json(array(string(tree_id), string({id_col})))")).alias("key")
 
 
-def _with_texts(steps_and_texts: DataFrame) -> DataFrame:
-    """Copy each text to the steps at its node. Unlike a join, a window makes do with a partitioning by tree."""
-    at_node = Window.partitionBy("tree_id", "node")
-    content = {name: F.first(name, ignorenulls=True).over(at_node) for name in CONTENT}
-    steps = steps_and_texts.withColumns(content).where("branch IS NOT NULL")
-    return steps.select("tree_id", "branch", "path_score", "path_length", "position", *CONTENT)
+def _texts_by_tree(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """Copy each text to the steps that say it. Unlike a join, a window makes do with a partitioning by tree."""
+    rows = steps.unionByName(texts, allowMissingColumns=True).repartition("tree_id")
+    rows = rows.withColumn("wording", F.coalesce("wording", _wording()))
+    alike = Window.partitionBy("tree_id", "wording")
+    said = {name: F.first(name, ignorenulls=True).over(alike) for name in ("role", "text")}
+    return _complete(rows.withColumns(said).where("branch IS NOT NULL"))
+
+
+def _texts_by_wording(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """The same for trees of any size. Copies of a text are reduced on the map side, and their steps are salted."""
+    distinct = materialize(texts.select("role", "text").distinct().select("*", _wording()))
+    return _complete(lookup(materialize(steps), distinct, ["wording"], spread_by="node", how="left"))
+
+
+def _complete(steps: DataFrame) -> DataFrame:
+    missing = F.raise_error("the messages changed while their paths were chosen; pass a stored table")
+    return steps.select(*STEP, "role", F.coalesce("text", missing).alias("text"))
 
 
 def _chosen_steps(nodes: DataFrame, keep: int) -> DataFrame:
-    """The ``node`` at each ``position`` of the best paths."""
-    with Workspace(nodes.sparkSession) as work:
+    """The ``node`` at each ``position`` of the best paths, with its ``message_id`` and ``wording``."""
+    with tidy_workspace(nodes.sparkSession) as work:
         levels, rootless = _ancestor_levels(nodes, work)
         parents = nodes.selectExpr("up AS node").distinct()
         leaves = nodes.join(parents.union(rootless.select("node")), "node", "left_anti")
@@ -128,7 +153,8 @@ def _chosen_steps(nodes: DataFrame, keep: int) -> DataFrame:
             .where(f"branch <= {keep}")
             .selectExpr("tree_id", "branch", "path_score", "path_length", "leaf", "leaf AS node", "depth AS position")
         )
-        return materialize(_through_levels(chosen, levels, _unfold, work).drop("leaf"))
+        steps = work.save(_through_levels(chosen, levels, _unfold, work))
+        return materialize(lookup(steps, nodes.select("node", "message_id", "wording"), ["node"], "leaf").drop("leaf"))
 
 
 def _ancestor_levels(nodes: DataFrame, work: Workspace) -> tuple[list[DataFrame], DataFrame]:

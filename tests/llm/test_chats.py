@@ -3,11 +3,13 @@
 import hashlib
 import random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.llm.__main__ import main
 from millrace.llm.chat_format import format_chats, masked_texts, parse_turns, read_back
-from millrace.llm.reply_trees import SMALL_TREE, as_reply_chains, as_reply_trees, best_paths
+from millrace.llm.reply_trees import SMALL_TREE, ReplyTrees, as_reply_chains, as_reply_trees, best_paths
 from millrace.sources.stores import read_published
 from tests.llm.texts import ODD_TEXTS
 from tests.support import query, rows_of
@@ -96,6 +98,19 @@ def test_the_texts_of_small_trees_are_shuffled_once(table, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_every_copy_of_a_much_repeated_turn_stays(table, at_scale):
+    turns = [(1, 0, "assistant", "ok")] * (SMALL_TREE + 1) + [(2, 0, "user", "ok"), (2, 1, "assistant", "ok")]
+    digests = read_back(format_chats(as_reply_chains(table(TURNS, turns))))
+    expected = [(1, SMALL_TREE + 1, 2 * (SMALL_TREE + 1)), (2, 2, 2)]
+    assert rows_of(digests.select("tree_id", "n_turns", "loss_chars")) == expected
+
+
+def test_an_input_that_changes_between_its_reads_is_an_error(table):
+    before, after = (as_reply_chains(table(TURNS, [(1, 0, "user", text)])) for text in "ab")
+    with pytest.raises(SparkRuntimeException, match="messages changed"):
+        format_chats(ReplyTrees(before.links, after.texts)).collect()
+
+
 def test_empty_table(table):
     assert format_chats(as_reply_trees(table(MESSAGES, []))).count() == 0
     assert read_back(format_chats(as_reply_chains(table(TURNS, [])))).count() == 0
