@@ -8,7 +8,7 @@ get narrow windows, while nearly uniform ones, which no index can help, get wide
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import ranges, row_numbers
 from millrace.llm.cosines import Block, as_matrix, unit
+from millrace.llm.frames import tidy_workspace
 from millrace.llm.hilbert import KEY, ShiftedCurves
 from millrace.operators.skew import lookup
-from millrace.session import overriding, parallelism
+from millrace.session import parallelism
 from millrace.sources.scratch import Workspace, materialize
 
 FOUND = "query long, id long, score double"
@@ -30,8 +31,6 @@ FOUND = "query long, id long, score double"
 ROWS_PER_LANDMARK = 4
 # A range is kept below this many vector components, since a task holds one range in memory.
 RANGE_COMPONENTS = 1 << 21
-# Has Spark free a step's shuffle files as soon as the step's table is written.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,7 @@ def nearest_neighbours(
     candidates all are returned. Rows take no part if the id is null, or the vector is null, zero, not of the
     commonest length, or has a null or non-finite component. Of rows that share an id the least vector counts.
     """
-    with Workspace(vectors.sparkSession) as work, overriding(vectors.sparkSession, FREE_SHUFFLES):
+    with tidy_workspace(vectors.sparkSession) as work:
         problem = _Problem(vectors, queries, k, id_col, vector_col, work)
         return materialize(problem.answers(_along_curves(problem, search, work)))
 
@@ -100,12 +99,10 @@ class _Problem:
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         self.dimensions = commonest["length"] if commonest else 1
-        vectors, queries = (
-            rows.where(F.size("vector") == self.dimensions).groupBy("id").agg(F.min("vector").alias("vector"))
-            for rows in (vectors, queries)
-        )
-        self.candidates = work.save(_first(vectors, "vector", self.wanted, F.asc("id")).drop("rank"))
-        self._queries = work.save(queries.withColumn("twins", F.sha2(F.to_json("vector"), 256)))
+        vectors, queries = (rows.where(F.size("vector") == self.dimensions) for rows in (vectors, queries))
+        vectors = _thinned(vectors, "id", 1, _one_per_id, work)
+        self.candidates = work.save(_thinned(vectors, "vector", self.wanted, self._least_ids, work))
+        self._queries = work.save(_one_per_id(queries).withColumn("twins", F.sha2(F.to_json("vector"), 256)))
         one_of_each = [F.min("id").alias("id"), F.first("vector").alias("vector")]
         self._probes = work.save(self._queries.groupBy("twins").agg(*one_of_each))
         self.probes = self._probes.drop("twins")
@@ -128,6 +125,9 @@ class _Problem:
         ranked = _best(offered.where("id != query_id"), "query_id", self.wanted - 1)
         return ranked.select("query_id", "rank", F.col("id").alias(self._id_col), "score")
 
+    def _least_ids(self, copies: DataFrame) -> DataFrame:
+        return _first(copies, "vector", self.wanted, F.asc("id")).drop("rank")
+
 
 @dataclass(frozen=True)
 class _Ruler:
@@ -240,6 +240,23 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return named.where(f"id IS NOT NULL AND {extreme} > 0 AND {extreme} < double('inf') AND {complete}")
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _thinned(
+    rows: DataFrame, key: str, most: int, thin: Callable[[DataFrame], DataFrame], work: Workspace
+) -> DataFrame:
+    """Apply ``thin`` to the keys with more than ``most`` rows. Hashes find them, so other vectors need not move."""
+    marked = rows.withColumn("mark", F.xxhash64(key))
+    crowded = work.save(marked.groupBy("mark").count().where(f"count > {most}").select("mark"))
+    if crowded.isEmpty():
+        return rows
+    marked = marked.withColumn("no", F.monotonically_increasing_id())
+    others, crowd = (lookup(marked, crowded, ["mark"], "no", how) for how in ("left_anti", "left_semi"))
+    return others.select(rows.columns).unionByName(thin(crowd.select(rows.columns)))
+
+
 def _merged(found: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best distinct finds. Cutting first means that a task passes on only its own best."""
     ranking = Window.partitionBy("query").orderBy(F.desc("score"), "id")

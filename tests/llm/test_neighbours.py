@@ -70,6 +70,12 @@ def test_exact_search_in_blocks_breaks_ties_by_id(table, at_scale):
     assert [(row[0], row[2]) for row in rows_of(found)] == list(brute_force(vectors, range(34), 3))
 
 
+def test_a_repeated_id_is_settled_before_the_copies_of_a_vector_are_cut(table):
+    copies = [(no, [1.0, 0.0]) for no in range(1, 8)]
+    rows = table(VECTORS, [(0, [2.0, 0.0]), *copies, *[(no, [-1.0, 0.0]) for no in (1, 2, 3)]])
+    assert rows_of(exact_neighbours(rows, rows.where("vec_id = 0"), 2)) == [(0, 1, 4, 1.0), (0, 2, 5, 1.0)]
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [-float("inf"), 1.0], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [3e-300, 4e-300]), (2, [3e-300, 4e-300])]
