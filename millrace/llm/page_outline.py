@@ -68,6 +68,8 @@ DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|withou
 # The number in "post-17" or "c2041" names one item; that in "col2" is part of the name.
 SERIAL_NUMBER = re.compile(r"(?<![a-z0-9])\d+|\d{3,}")
 DIGITS = b"0123456789"
+# Python refuses to read a number of thousands of digits. Eight already lie beyond the last code point.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Kind(IntEnum):
@@ -112,6 +114,10 @@ def content_hash(text: str) -> int:
     return hash_of(text.encode().translate(None, DIGITS))
 
 
+def decode_references(raw: str) -> str:
+    return html.unescape(LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 class Outline:
     """``containers`` in page order, the root first, and ``blocks`` as pairs of a container's number and a text.
 
@@ -150,7 +156,7 @@ class Outline:
     def _text(self, raw: str) -> None:
         _, container, is_link, is_unseen = self._open[-1]
         if raw and not is_unseen:
-            self._pieces.append(text := html.unescape(raw))
+            self._pieces.append(text := decode_references(raw))
             self._after_break &= text.isspace()
             if is_link:
                 self.containers[container].link_chars += len(text.strip())

@@ -68,6 +68,7 @@ def test_an_article_survives_names_that_sound_like_furniture(table):
     ("page", "blocks"),
     [
         ("<p>a &amp;lt; b&#33; &eacute;&nbsp;\n c</p>", ["a &lt; b! é c"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};&#{'0' * 5000};", ["A\ufffd\ufffd"]),
         ("<P>un<b>bro</b>ken<br>line<br> <br>next<p>last", ["unbroken line", "next", "last"]),
         ('<script>"</p><p>no"</script><!-- <p>no --><style>no</style>yes<title>no', ["yes"]),
         ('1 < 2 <a title="a > b" href=it\'s>and</a> 3 > 2', ["1 < 2 and 3 > 2"]),
@@ -75,7 +76,7 @@ def test_an_article_survives_names_that_sound_like_furniture(table):
         ('<p hidden>no<p>yes<span style="display: none">no</span><button>no</button><svg/>!', ["yes!"]),
         ("<div>" * 5000 + "deep" + "<b" * 5000, ["deep"]),
     ],
-    ids=["references", "breaks", "raw text", "angles", "lists", "unseen", "deep"],
+    ids=["references", "long references", "breaks", "raw text", "angles", "lists", "unseen", "deep"],
 )
 def test_blocks(page, blocks):
     assert [text for _, text in Outline("host", page).blocks] == blocks
