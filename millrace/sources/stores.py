@@ -7,10 +7,11 @@ numbered one. Readers see all of a write or none of it, and a number that exists
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from millrace.operators.changelog import latest_per_key
 from millrace.operators.skew import lookup, planned_bytes
@@ -33,6 +34,8 @@ BYTES_PER_SCAN = 2 << 20
 KEYS_PER_LIST = 10
 # The span of numeric keys is cut into this many cells, and only what the keys cover of each is read.
 RANGE_CELLS = 64
+# Strings get a cell by the first character in which they differ. Those from this code point on share one.
+LAST_STRING_CELL = 128
 # Scanning a table of at most this size is cheaper than the job that finds the keys to push.
 SCANNED_WHOLE_BYTES = 512 << 10
 
@@ -196,12 +199,17 @@ def _covering(rows: DataFrame, key: str, most_scans: int) -> list[Column]:
 
 
 def _ranges(keys: DataFrame, key: str) -> list[tuple]:
-    """Ranges that hold all keys. A number far from the rest gets its own, so that it does not widen theirs."""
+    """Ranges that hold all keys. A key far from the rest gets its own, so that it does not widen theirs."""
     ends = [F.min(key), F.max(key)]
     least, greatest = keys.agg(*ends).first()
-    if not isinstance(keys.schema[key].dataType, NumericType):
-        return [(least, greatest)]
-    cell = F.floor((F.col(key) - float(least)) / ((greatest - least) / RANGE_CELLS))
+    match keys.schema[key].dataType:
+        case NumericType():
+            cell = F.floor((F.col(key) - float(least)) / ((greatest - least) / RANGE_CELLS))
+        case StringType():
+            differing = F.substring(key, len(commonprefix([least, greatest])) + 1, 1)
+            cell = F.least(F.ascii(differing), F.lit(LAST_STRING_CELL))
+        case _:
+            return [(least, greatest)]
     return [row[1:] for row in keys.groupBy(cell).agg(*ends).collect()]
 
 

@@ -130,6 +130,16 @@ def test_hundreds_of_keys_and_a_stray_one_do_not_widen_the_read(spark, frame, tm
         assert rows_of(found) == list(zip(keys))
 
 
+def test_stray_strings_do_not_widen_the_read_of_recent_ones(spark, frame, tmp_path, as_in_a_batch):
+    table, stored = KeyedTable(spark, str(tmp_path), "order_id string", ["order_id"]), 400_000
+    table.seed(spark.range(stored).selectExpr("'ord-' || lpad(string(id), 6, '0') AS order_id"))
+    recent = [f"ord-{no:06}" for no in range(stored - 10_000, stored)]
+    for known, unknown in [(["ord-000005"], []), ([], ["", *map(chr, range(1, 111)), *"pqrsé😀"])]:
+        found = table.read_matching(frame("order_id string", zip(known + unknown + recent)))
+        assert rows_scanned(found) <= 15_000
+        assert rows_of(found) == list(zip(known + recent))
+
+
 def test_a_late_row_adds_only_its_own_period_to_a_search(spark, tmp_path, as_in_a_batch):
     log, day = TimeIndexedLog(spark, f"{tmp_path}/log", "ts timestamp", f"{tmp_path}/index"), 86400
     for number in range(3):
