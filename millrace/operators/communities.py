@@ -5,13 +5,13 @@ propagation it charges a group for its size, so one account that everybody follo
 the whole graph into a single group.
 """
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import along_edges, both_directions, follow_labels, relabelled
+from millrace.operators.graph import both_directions, follow_labels, relabelled
+from millrace.operators.group_choice import EdgeBlocks
 from millrace.operators.skew import find_hot_keys, fits_broadcast
 from millrace.sources.scratch import Workspace, materialize
 
@@ -35,7 +35,9 @@ def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             mappings.append(groups)
             if gained < tolerance:
                 return materialize(follow_labels(mappings, work).select("vertex", "label"))
-            merged = relabelled(graph, groups).groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+            labels = groups.select("vertex", "label")
+            labels = F.broadcast(labels) if fits_broadcast(labels) else labels
+            merged = relabelled(graph, labels).groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
             graph = work.save(merged, replacing=graph)
 
 
@@ -44,13 +46,12 @@ def _sweep_level(graph: DataFrame, total_weight: int, tolerance: float, work: Wo
     degrees = graph.groupBy(F.col("src").alias("vertex")).agg(F.expr("sum(weight) AS degree"))
     best = groups = work.save(degrees.withColumn("label", F.col("vertex")))
     few_vertices, records = fits_broadcast(groups), []
-    with along_edges(work.save(_with_far_degree(graph, groups))) as send:
+    with EdgeBlocks(graph, groups, total_weight) as blocks:
         for sweep in count():
             # A sweep also measures the grouping that it starts from, up to the level's constant loops.
-            before = Observation()
-            moved = _move(_with_volume(groups, few_vertices), send, total_weight, sweep)
-            moved = work.save(moved.observe(before, F.sum("own_gain").alias("gain")).drop("own_gain"))
-            modularity = (before.get.get("gain") or 0.0) / total_weight
+            sized = _with_volume(groups, few_vertices) if sweep else groups.withColumn("volume", F.col("degree"))
+            moved, gain = _sweep(sized, blocks, sweep, work)
+            modularity = gain / total_weight
             if not records or modularity > records[-1]:
                 best = groups
             records.append(max([modularity, *records[-1:]]))
@@ -59,13 +60,6 @@ def _sweep_level(graph: DataFrame, total_weight: int, tolerance: float, work: Wo
             groups = moved
 
 
-def _with_far_degree(graph: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges without loops, each with the ``degree`` of its ``dst``. Being symmetric, they can be turned around."""
-    degrees = vertices.selectExpr("vertex AS src", "degree")
-    joined = find_hot_keys(graph, ["src"], ["dst"]).join(graph.where("src != dst"), degrees, "dst")
-    return joined.selectExpr("dst AS src", "src AS dst", "weight", "degree")
-
-
 def _with_volume(groups: DataFrame, few_vertices: bool) -> DataFrame:
     """Add ``volume``, the summed degree of the vertex's group. There are never more groups than vertices."""
     volumes = groups.groupBy("label").agg(F.expr("sum(degree) AS volume"))
@@ -74,27 +68,24 @@ def _with_volume(groups: DataFrame, few_vertices: bool) -> DataFrame:
     return find_hot_keys(groups, ["label"], ["vertex"]).join(groups, volumes, "vertex")
 
 
-def _move(groups: DataFrame, send: Callable[[DataFrame], DataFrame], total_weight: int, seed: int) -> DataFrame:
-    """Let a share of the vertices join the neighbouring group that gains the most modularity.
+def _sweep(groups: DataFrame, blocks: EdgeBlocks, seed: int, work: Workspace) -> tuple[DataFrame, float]:
+    """The next grouping, and what all vertices gain from their present groups."""
+    moved, gain = _move(blocks.choices(groups), seed, work, "offer")
+    others = moved.where(~blocks.is_hub).drop("offer")
+    if not blocks.has_hubs:
+        return others, gain
+    hubs, hub_gain = _move(blocks.hub_choices(moved), seed, work)
+    return others.union(hubs), gain + hub_gain
+
+
+def _move(choices: DataFrame, seed: int, work: Workspace, *keep: str) -> tuple[DataFrame, float]:
+    """Let a share of the vertices join the neighbouring group that gains the most modularity, and sum ``own_gain``.
 
     A vertex that is alone may always move, but to another lone one only in one direction, or the two would swap.
     """
-    offers = send(groups.select("vertex", "label", "volume", F.expr("volume = degree AS lone"))).selectExpr(
-        "dst AS vertex", "degree", "label", "volume AS rest", "weight", "lone", "false AS own"
-    )
-    staying = groups.selectExpr("vertex", "degree", "label", "volume - degree", "0L", "volume = degree", "true")
-    gain = f"sum(weight) - double(degree) * min(rest) / {total_weight} AS gain"
-    choices = [
-        "max(struct(gain, own, xxhash64(label) AS draw, label, lone)) AS choice",
-        *[f"max(IF(own, {name}, NULL)) AS own_{name}" for name in ("label", "lone", "gain")],
-    ]
-    moves = f"""IF(own_lone, NOT choice.lone OR xxhash64(choice.label, {seed}) < xxhash64(own_label, {seed}),
+    moves = f"""IF(own_lone, NOT lone OR xxhash64(label, {seed}) < xxhash64(own_label, {seed}),
                    pmod(xxhash64(vertex, {seed}), 100) < {MOVING_PERCENT})"""
-    return (
-        offers.union(staying)
-        .groupBy("vertex", "degree", "label")
-        .agg(F.expr(gain), F.expr("any(lone) AS lone"), F.expr("any(own) AS own"))
-        .groupBy("vertex", "degree")
-        .agg(*map(F.expr, choices))
-        .selectExpr("vertex", "degree", f"IF({moves}, choice.label, own_label) AS label", "own_gain")
-    )
+    before = Observation()
+    observed = choices.observe(before, F.sum("own_gain").alias("gain"))
+    moved = work.save(observed.selectExpr("vertex", "degree", f"IF({moves}, label, own_label) AS label", *keep))
+    return moved, before.get.get("gain") or 0.0

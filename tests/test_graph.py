@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from millrace.operators import graph, suggestions
+from millrace.operators import communities, graph, group_choice, suggestions
 from millrace.operators.baskets import distinct_baskets, repeated_pairs
 from millrace.operators.communities import find_communities
 from millrace.plans import network, network_sql
@@ -117,6 +117,33 @@ def test_every_isolated_pair_is_one_community(spark):
     assert groups_of(rows_of(found)) == {frozenset((2 * pair, 2 * pair + 1)) for pair in range(5000)}
 
 
+def test_communities_do_not_depend_on_blocks_or_hubs(frame, monkeypatch):
+    edges = frame(EDGES, [*graph_with_hubs(), (100, 101), (200, 200)])
+    expected = rows_of(find_communities(edges, tolerance=0.2))
+    monkeypatch.setattr(group_choice, "HUB_DEGREE", 12)
+    monkeypatch.setattr(group_choice, "BLOCK_EDGES", 40)
+    assert rows_of(find_communities(edges, tolerance=0.2)) == expected
+    assert (len(groups_of(expected)), len(expected)) == (37, 65)
+
+
+def test_later_sweeps_do_not_shuffle_the_edges(spark, monkeypatch):
+    context, move, written = spark.sparkContext._jsc.sc(), communities._move, []
+
+    def counting_move(*args):
+        context.listenerBus().waitUntilEmpty()
+        written.append(context.statusStore().executorSummary("driver").totalShuffleWrite())
+        return move(*args)
+
+    def bytes_of_second_sweep(follows: int) -> int:
+        written.clear()
+        edges = spark.range(2000 * follows).selectExpr("id % 2000 AS src", "pmod(xxhash64(id), 2000) AS dst")
+        find_communities(edges.distinct().localCheckpoint(), tolerance=1.0)
+        return written[2] - written[1]
+
+    monkeypatch.setattr(communities, "_move", counting_move)
+    assert bytes_of_second_sweep(follows=300) < 2 * bytes_of_second_sweep(follows=30)
+
+
 def test_follower_communities_have_high_modularity(spark, medium_data):
     sample_edges = rows_of(query(medium_data, network_sql.EDGES))
     rows = rows_of(network.follower_communities(spark, medium_data))
