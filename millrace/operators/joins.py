@@ -1,15 +1,16 @@
 """Joins in time. Null keys match nothing, and no join compares all rows of a key with each other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import period_number
 from millrace.operators.changelog import union_all
 from millrace.operators.scans import Span, nearest, row_count, scan, total
-from millrace.operators.skew import explode_range, find_hot_keys, lookup
+from millrace.operators.skew import explode_range, find_hot_keys, fits_broadcast, lookup
 from millrace.session import parallelism
 from millrace.sources.scratch import materialize
 
@@ -79,23 +80,27 @@ def with_match_flag(
 
 
 def interval_join(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, tolerance: timedelta
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    tolerance: timedelta,
+    busy_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Pair rows of equal key whose times are at most ``tolerance`` apart, either side first.
 
     Rows of ``right`` are copied, so put the narrower table there. On tables, a left row is compared in vain
     with a bounded number of rows, so the work is proportional to input plus pairs. Watermarked streams have
     no such bound: a burst is compared with all rows of its key within three tolerances, by several tasks.
+
+    Spreading bursts costs a stream eight copies of each right row in its state. If a table of distinct ``busy_keys``
+    is given, only those are spread. Any such table gives the same pairs, but it must last as long as the state.
     """
     if left.isStreaming:
-        salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(STREAM_SALTS)))
-        copied = right.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
-        period = STREAM_TOLERANCES_PER_PERIOD * tolerance
-        return _compared(salted, copied, [key, "_salt"], left_time, right_time, tolerance, period).drop("_salt")
-
-    period = max(TOLERANCES_PER_PERIOD * tolerance, timedelta(seconds=1))
-    per_period = right.where(F.isnotnull(key)).groupBy(key, period_number(right_time, period)).count()
-    crowded = per_period.where(f"count > {CROWDED_ROWS}").select(key)
+        return _compared_in_state(left, right, key, left_time, right_time, tolerance, busy_keys)
+
+    period, crowded = _periods(TOLERANCES_PER_PERIOD * tolerance), crowded_keys(right, key, right_time, tolerance)
     if crowded.isEmpty():
         return _compared(left, right, [key], left_time, right_time, tolerance, period)
     crowded, left = materialize(crowded.distinct()), materialize(left)
@@ -107,6 +112,41 @@ def interval_join(
     return _compared(*calm, [key], left_time, right_time, tolerance, period).unionByName(by_rank)
 
 
+def crowded_keys(rows: DataFrame, key: str, time: str, tolerance: timedelta) -> DataFrame:
+    """Each ``key`` once for every period in which it has too many rows to compare them all in one task."""
+    per_period = rows.where(F.isnotnull(key)).groupBy(key, _periods(TOLERANCES_PER_PERIOD * tolerance)(F.col(time)))
+    return per_period.count().where(f"count > {CROWDED_ROWS}").select(key)
+
+
+def _periods(length: timedelta) -> Callable[[Column], Column]:
+    return partial(period_number, length=max(length, timedelta(seconds=1)))
+
+
+def _compared_in_state(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    tolerance: timedelta,
+    busy_keys: DataFrame | None,
+) -> DataFrame:
+    """Join two streams. Busy keys get salts and short periods; the others are stored about once."""
+    salt, is_busy = F.pmod(F.hash(*left.columns), F.lit(STREAM_SALTS)), F.lit(True)
+    if busy_keys is not None:
+        marks = busy_keys.select(key, F.lit(True).alias("_busy"))
+        marks = F.broadcast(marks) if fits_broadcast(marks) else marks
+        left, right, is_busy = left.join(marks, key, "left"), right.join(marks, key, "left"), F.isnotnull("_busy")
+    short, long = (_periods(n * tolerance) for n in (STREAM_TOLERANCES_PER_PERIOD, TOLERANCES_PER_PERIOD))
+
+    def period(time: Column) -> Column:
+        return F.when(is_busy, short(time)).otherwise(long(time))
+
+    salted = left.withColumn("_salt", F.when(is_busy, salt).otherwise(0))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, STREAM_SALTS - 1).otherwise(0))))
+    return _compared(salted, copied, [key, "_salt"], left_time, right_time, tolerance, period).drop("_salt", "_busy")
+
+
 def _compared(
     left: DataFrame,
     right: DataFrame,
@@ -114,14 +154,13 @@ def _compared(
     left_time: str,
     right_time: str,
     tolerance: timedelta,
-    period: timedelta,
+    period: Callable[[Column], Column],
 ) -> DataFrame:
     """Send each right row to the one or two periods that its window touches, and compare within those."""
-    reach, period = F.lit(tolerance), max(period, timedelta(seconds=1))
-    at_left, at_right = F.col(left_time), F.col(right_time)
-    touched = F.sequence(period_number(at_right - reach, period), period_number(at_right + reach, period))
+    at_left, at_right, reach = F.col(left_time), F.col(right_time), F.lit(tolerance)
+    touched = F.sequence(period(at_right - reach), period(at_right + reach))
     return (
-        left.withColumn("_period", period_number(at_left, period))
+        left.withColumn("_period", period(at_left))
         .join(right.withColumn("_period", F.explode(touched)), [*keys, "_period"])
         .where(at_right.between(at_left - reach, at_left + reach))
         .drop("_period")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import initial
 from millrace.functions.times import as_duration
-from millrace.operators.joins import asof_join, interval_join
+from millrace.operators.joins import asof_join, crowded_keys, interval_join
 from millrace.operators.skew import lookup
 
 # The shop's rules: what counts as expensive or paid, the window lengths, and how long windows stay open.
@@ -82,10 +82,19 @@ def successful(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("status") == PAID)
 
 
-def match_payments(orders: DataFrame, payments: DataFrame, window: timedelta = PAYMENT_WINDOW) -> DataFrame:
+def busy_order_ids(orders: DataFrame, payments: DataFrame, window: timedelta = PAYMENT_WINDOW) -> DataFrame:
+    """The distinct order ids with a burst of orders or of successful payments in stored logs."""
+    ordered, paid = (crowded_keys(rows, "order_id", "ts", window) for rows in (orders, successful(payments)))
+    return ordered.union(paid).distinct()
+
+
+def match_payments(
+    orders: DataFrame, payments: DataFrame, window: timedelta = PAYMENT_WINDOW, busy_ids: DataFrame | None = None
+) -> DataFrame:
     """One row per order and successful payment of it within ``window``, on tables or on streams.
 
     ``pos`` becomes ``order_pos`` and ``payment_pos``, and ``ts`` the later of the two times.
+    Streams spread the rows of every order id over several tasks, or only those of ``busy_ids``.
     """
     pairs = interval_join(
         orders.withColumnsRenamed({"pos": "order_pos", "ts": "order_ts"}),
@@ -94,5 +103,6 @@ def match_payments(orders: DataFrame, payments: DataFrame, window: timedelta = P
         "order_ts",
         "payment_ts",
         window,
+        busy_ids,
     )
     return pairs.withColumn("ts", F.greatest("order_ts", "payment_ts")).drop("order_ts", "payment_ts")

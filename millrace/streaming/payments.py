@@ -1,5 +1,7 @@
 """Matching the live order and payment streams, and watching for orders that stay unpaid."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.times import as_duration
 from millrace.operators import shop
 from millrace.operators.joins import with_match_flag
+from millrace.sources.files import FileSystem
 from millrace.sources.logs import PAYMENTS, USER_ORDERS
 from millrace.sources.stores import BATCH, DELETED, BatchLog, HighWaterMark, KeyedTable
 from millrace.sources.timelines import TimeIndexedLog
@@ -23,13 +26,27 @@ def pairs_log(spark: SparkSession, output: str) -> BatchLog:
 
 
 def start_order_payment_pairs(
-    spark: SparkSession, orders: str, payments: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    orders: str,
+    payments: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    busy_ids: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append every pair of an order and a PAID payment within five minutes. Rows are forgotten after 24 hours."""
+    """Append every pair of an order and a PAID payment within five minutes. Rows are forgotten after 24 hours.
+
+    Naming the ``busy_ids`` that may come in bursts saves most of the state and changes no pair. They decide where
+    rows are buffered, so those of the first start hold for every restart.
+    """
+    busy = BatchLog(spark, f"{state}/busy_ids", "order_id string")
+    if busy_ids is not None and not FileSystem(spark, state).exists(f"{state}/checkpoint"):
+        busy.append(0, busy_ids.select("order_id").distinct())
     lateness = as_duration(shop.RETENTION - 2 * shop.PAYMENT_WINDOW)
     pairs = shop.match_payments(
         USER_ORDERS.stream(spark, orders, pace.max_files).select(*ORDER_COLUMNS).withWatermark("ts", lateness),
         PAYMENTS.stream(spark, payments, pace.max_files).withWatermark("ts", lateness),
+        busy_ids=busy.read() if busy.holds(0) else None,
     )
     log = pairs_log(spark, output)
     return run_into_log(pairs, log, state, pace)
@@ -37,7 +54,8 @@ def start_order_payment_pairs(
 
 def stream_order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that live matching finds in the stored logs; those with a row about a day late may be missing."""
-    run = replay(start_order_payment_pairs, [log.read(spark, data_dir) for log in (USER_ORDERS, PAYMENTS)])
+    logs = [log.read(spark, data_dir) for log in (USER_ORDERS, PAYMENTS)]
+    run = replay(partial(start_order_payment_pairs, busy_ids=shop.busy_order_ids(*logs)), logs)
     return pairs_log(spark, run.output).read().drop(BATCH)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators import joins, shop
 from millrace.sources.logs import PAYMENTS, USER_ORDERS
-from millrace.streaming.payments import pairs_log, start_order_payment_pairs
+from millrace.streaming import replay
+from millrace.streaming.payments import pairs_log, start_order_payment_pairs, stream_order_payment_pairs
 from tests.support import append_to_log, at, rows_of
 
 EVENTS = "pos long, order_id string, ts timestamp"
@@ -55,3 +56,33 @@ def test_a_matching_burst_spreads_over_tasks_in_the_stream_too(spark, tmp_path):
     per_task = [n for _, n in rows_of(pairs.groupBy(F.input_file_name()).count())]
     assert sum(per_task) == 400 * 400
     assert max(per_task) <= 0.6 * sum(per_task)
+
+
+def test_a_replay_buffers_calm_ids_once_and_still_spreads_a_burst(spark, frame, tmp_path, monkeypatch):
+    ids, buffered = list(enumerate(["busy"] * 300 + [f"calm{number}" for number in range(100)])), []
+    orders = frame(USER_ORDERS.schema, [(*row, "ann", [], 1.0, at(1800)) for row in ids])
+    orders.write.parquet(USER_ORDERS.location(tmp_path))
+    frame(PAYMENTS.schema, [(*row, "PAID", at(1801)) for row in ids]).write.parquet(PAYMENTS.location(tmp_path))
+
+    def counting_catch_up(spark, start, inputs, run):
+        job = start(spark, *inputs, run.output, run.state)
+        job.awaitTermination()
+        buffered.extend(operator.numRowsUpdated for batch in job.recentProgress for operator in batch.stateOperators)
+
+    monkeypatch.setattr(replay, "catch_up", counting_catch_up)
+    pairs = stream_order_payment_pairs(spark, str(tmp_path))
+    per_task = [n for _, n in rows_of(pairs.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 300 * 300 + 100
+    assert max(per_task) <= 0.6 * sum(per_task)
+    assert sum(buffered) == 400 + 100 + 300 * 2 * joins.STREAM_SALTS
+
+
+def test_a_restart_with_other_busy_ids_loses_no_pair(spark, frame, tmp_path):
+    placed = [(pos, order_id, "ann", [], 1.0, at(3500)) for pos, order_id in enumerate("aaab")]
+    paid = [(4, "a", "PAID", at(3800)), (5, "b", "PAID", at(3800)), (6, "b", "PAID", at(3801))]
+    for orders, payments, busy in ((placed, [], "a"), ([], paid, "b")):
+        inputs = append_to_log(tmp_path, USER_ORDERS, orders), append_to_log(tmp_path, PAYMENTS, payments)
+        folders, busy_ids = (f"{tmp_path}/output", f"{tmp_path}/state"), frame("order_id string", [(busy,)] * 2)
+        start_order_payment_pairs(spark, *inputs, *folders, busy_ids=busy_ids).awaitTermination()
+    pairs = pairs_log(spark, f"{tmp_path}/output").read()
+    assert rows_of(pairs.select("order_pos", "payment_pos")) == [(0, 4), (1, 4), (2, 4), (3, 5)]
