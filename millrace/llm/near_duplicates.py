@@ -2,8 +2,8 @@
 
 1. One scan sketches every document. Equal texts collapse into one *node*, however many they are.
 2. Half keys that no other node has are dropped. Pairs of the rest are the keys of the tables.
-3. Each node is verified against one leader, the most typical node that it shares a bucket with. This
-   connects most of a group of near copies with one comparison per member.
+3. Each node is verified against one leader: the most typical holder of two of its halves, and so of a bucket.
+   This connects most of a group of near copies with one comparison per member, without listing their buckets.
 4. Buckets that still hold several components are settled exactly. Large ones are regrouped by their members'
    rarest shingles, which similar sets must share, so texts that merely have a passage in common never meet.
 
@@ -26,6 +26,7 @@ from millrace.operators.graph import connected_components
 from millrace.operators.skew import find_hot_keys, lookup
 from millrace.sources.scratch import Workspace, materialize
 
+BUCKET = ["half", "other_half"]
 # A bucket of more members is regrouped by rare shingles before any of them are compared.
 SMALL_BUCKET = 8
 # How many members of a group are compared with the rest in the first round, and by what factor that grows.
@@ -104,13 +105,12 @@ class _Search:
             per_text = [f"min({name}) AS {name}" for name in ("id", "node", "size", "halves")] + ["count(*) AS copies"]
             texts = materialize(sketches.where("size > 0").groupBy("digest").agg(*map(F.expr, per_text)))
             nodes = self._work.save(_without_lone_halves(texts), replacing=texts)
-            members = materialize(_bucket_members(nodes))
-            sets = materialize(self._sets(nodes.join(members.select("node").distinct(), "node", "left_semi")))
+            candidates = nodes.where("size(halves) >= 2")
+            sets = materialize(self._sets(candidates))
 
-            to_leaders = members.groupBy(F.col("node").alias("src")).agg(F.min("leader").alias("dst"))
-            links = materialize(self._verified(to_leaders.where("src != dst"), sets))
+            links = materialize(self._verified(_to_leaders(candidates), sets))
             labels = connected_components(links)
-            labels = self._settle(self._open_groups(members, labels, sets), links, labels, sets)
+            labels = self._settle(self._open_groups(candidates, labels, sets), links, labels, sets)
             return sketches.drop("halves"), materialize(_first_ids(_labelled(nodes.drop("halves"), labels)))
 
     def _sketches(self) -> DataFrame:
@@ -152,17 +152,18 @@ class _Search:
         overlap = "size(array_intersect(shingles, other_shingles))"
         return both.where(self._similarity.reached(overlap, "size", "other_size")).select("src", "dst")
 
-    def _open_groups(self, members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    def _open_groups(self, nodes: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
         """Groups such that every link still missing lies within one.
 
         ``ahead`` bounds a member's overlap with those whom it meets in no earlier group.
         """
-        labelled = _labelled(members, labels)
-        mixed = labelled.groupBy("bucket").agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
-        members = materialize(lookup(members, materialize(mixed.select("bucket")), ["bucket"], spread_by="node"))
-        few, crowd = members.where(f"n_members <= {SMALL_BUCKET}"), members.where(f"n_members > {SMALL_BUCKET}")
-        by_rare_shingle = self._rare_shingles(_of_nodes(sets, crowd, "node"))
-        return few.selectExpr("bucket AS grp", "node", "size", "size AS ahead").unionByName(by_rare_shingle)
+        nodes = materialize(_labelled(nodes.select("node", "size", "halves"), labels))
+        mixed = materialize(_mixed_buckets(nodes))
+        small, large = mixed.where(f"n_members <= {SMALL_BUCKET}"), mixed.where(f"n_members > {SMALL_BUCKET}")
+        few = materialize(lookup(_bucket_entries(nodes), small.select(*BUCKET), BUCKET, spread_by="node"))
+        by_rare_shingle = self._rare_shingles(_of_nodes(sets, materialize(_crowd(nodes, large)), "node"))
+        by_bucket = few.select(F.xxhash64(*BUCKET).alias("grp"), "node", "size", F.col("size").alias("ahead"))
+        return by_bucket.unionByName(by_rare_shingle)
 
     def _rare_shingles(self, sets: DataFrame) -> DataFrame:
         """The prefix filter: with shingles ordered by rarity, similar sets share one near the front of both."""
@@ -244,17 +245,33 @@ def _without_lone_halves(texts: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The buckets that hold several nodes. Of buckets with the same members, which most are, one stands for all."""
-    entries = (
-        nodes.selectExpr("node", "size", "halves", "posexplode(halves) AS (place, half)")
-        .selectExpr("node", "size", "half", "explode(slice(halves, 1, place)) AS other_half")
-        .selectExpr("node", "size", "xxhash64(half, other_half) AS bucket")
-    )
-    per_bucket = ["min(node) AS leader", "count(*) AS n_members", "bit_xor(xxhash64(node)) AS membership"]
-    buckets = entries.groupBy("bucket").agg(*map(F.expr, per_bucket)).where("n_members > 1")
-    distinct = buckets.groupBy("leader", "n_members", "membership").agg(F.min("bucket").alias("bucket"))
-    return lookup(entries, materialize(distinct.drop("membership")), ["bucket"], spread_by="node")
+def _to_leaders(nodes: DataFrame) -> DataFrame:
+    """Each node ``src`` with the least other node ``dst`` that is the least holder of two of its halves."""
+    held = nodes.selectExpr("node AS src", "explode(halves) AS half")
+    leaders = materialize(held.groupBy("half").agg(F.min("src").alias("dst")))
+    led = lookup(held, leaders, ["half"], spread_by="src").where("src != dst")
+    return led.groupBy("src", "dst").count().where("count >= 2").groupBy("src").agg(F.min("dst").alias("dst"))
+
+
+def _bucket_entries(nodes: DataFrame) -> DataFrame:
+    """One row per labelled node and pair of its halves."""
+    halves = nodes.selectExpr("*", "posexplode(halves) AS (place, half)")
+    return halves.selectExpr("node", "size", "label", "half", "explode(slice(halves, 1, place)) AS other_half")
+
+
+def _mixed_buckets(nodes: DataFrame) -> DataFrame:
+    """The buckets that hold several components. Of buckets with the same members, one stands for all."""
+    members = ["min(node) AS leader", "count(*) AS n_members", "bit_xor(xxhash64(node)) AS membership"]
+    buckets = _bucket_entries(nodes).groupBy(*BUCKET).agg(*map(F.expr, [*members, "min(label) != max(label) AS mixed"]))
+    alike = buckets.where("mixed").groupBy("leader", "n_members", "membership")
+    return alike.agg(F.min(F.struct(*BUCKET)).alias("bucket")).select("bucket.*", "n_members")
+
+
+def _crowd(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The nodes with two of the buckets' halves. That takes in all members, at a row per half instead of per table."""
+    halves = materialize(buckets.select(F.explode(F.array(*BUCKET)).alias("half")).distinct())
+    held = lookup(nodes.selectExpr("node", "explode(halves) AS half"), halves, ["half"], spread_by="node")
+    return held.groupBy("node").count().where("count >= 2").select("node")
 
 
 def _of_nodes(sets: DataFrame, rows: DataFrame, column: str) -> DataFrame:

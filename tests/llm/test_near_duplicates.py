@@ -82,3 +82,21 @@ def test_halves_agree_as_often_as_theory_says():
 def test_query_equals_its_sql(spark, medium_data):
     expected = query(medium_data, queries_sql.NEAR_DUPLICATE_GROUPS)
     assert_same_result(queries.near_duplicate_groups(spark, medium_data), expected)
+
+
+def test_a_large_group_is_not_listed_once_per_table(table, monkeypatch):
+    chance, joined, lookup = random.Random(9), [], near_duplicates.lookup
+    base = random_words(chance, 200)
+    texts = [base[:place] + [f"changed{place}"] + base[place + 1 :] for place in range(200)]
+    texts += [base[:165] + random_words(chance, 35) for _ in range(5)]
+    rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
+
+    def counting_lookup(left, right, keys, *args, **options):
+        result = lookup(left, right, keys, *args, **options)
+        if {"bucket", "half"} & set(keys):
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "lookup", counting_lookup)
+    assert Counter(rows_of(near_duplicate_components(table(DOCS, rows)))) == Counter(brute_force(rows, 5, 80))
+    assert 0 < max(joined) <= len(rows) * TensoredBands.for_threshold(0.8, 1e-5).n_halves
