unread_on_connect: stop rereading all kinds of messages

Symptom: Counting the unread messages of a log of 2.66M rows read 49.7M rows.
Evidence: Two intermediate tables, each about as long as the log, mixed updates, connects, follows and a notice row per follow, and every later step scanned one whole to pick out a single kind.
Fix: One table now holds the messages with a folder per kind, so a step opens only the kinds it needs. Follow notices are placed among their recipient's connects in the first pass, which makes the notice rows unnecessary, and the second table too unless a reader is hot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 612 s, shuffle 1.95 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 1.95 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 2523 -> 1880 s, shuffle 11.79 -> 9.83 GB, spill 0.14 -> 0.00 GB, read 31.65 -> 11.70 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 819 -> 593 s, shuffle 1.94 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 1.94 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 from millrace.operators.changelog import union_all
 from millrace.operators.follows import IS_CHANGE, IS_UPDATE
-from millrace.operators.scans import Span, highest, nearest, scan, total
-from millrace.operators.skew import RANGE_CHUNK, explode_range, lookup
-from millrace.sources.scratch import materialize
+from millrace.operators.scans import Running, Span, highest, nearest, scan, total
+from millrace.operators.skew import RANGE_CHUNK, HotKeys, explode_range, find_hot_keys, lookup
+from millrace.sources.scratch import materialize, materialize_by
 
 PAIR = ["owner", "reader"]
 AGE = {"owner": "later_updates", "reader": "later_connects"}
 
+IS_CONNECT = "kind = 'Connect' AND src IS NOT NULL"
+
 
 def unread_counts(messages: DataFrame) -> DataFrame:
     """One row per Connect: ``pos``, ``user_id``, ``previous_pos``, ``n_updates``, ``n_follows`` and ``n_senders``."""
-    by_owner = materialize(_aged_by_owner(messages))
-    by_reader = materialize(_aged_by_reader(messages, by_owner.where("kind != 'Update'")))
-    updates, connects = by_owner.where("kind = 'Update'"), by_reader.where("kind = 'Connect'")
-    periods = materialize(_periods(by_reader.where("owner IS NOT NULL")))
+    by_owner = materialize_by(_aged_by_owner(messages), "kind")
+    to_owner = by_owner.selectExpr("pos", "kind", "owner AS reader", "later_owner_connects AS later_connects")
+    updates, connects = by_owner.where("kind = 'Update'"), to_owner.where("kind = 'Connect'").drop("kind")
+    of_readers = by_owner.where("kind != 'Update'").drop("later_owner_connects")
+    hot_readers = find_hot_keys(of_readers, ["reader"], ["pos"])
+    changes = hot_readers.settled(_aged_by_reader(of_readers, hot_readers))
+    periods = materialize(_periods(changes, hot_readers.refined(changes, PAIR, ["pos"])))
 
     has_few_updates = F.expr("later_updates - last_later_updates <= later_connects - last_later_connects")
     one_by_one = _walk(periods.where(has_few_updates), updates, "owner", connects, "reader")
@@ -40,9 +45,10 @@ def unread_counts(messages: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"))
     )
 
+    reading = scan(connects, ["reader"], ["pos"], hot_readers, previous_pos=highest("pos", Span.BEFORE))
     # Counting itself, a connect is as old as the deliveries that it reads.
-    reading = connects.selectExpr("reader", "later_connects + 1 AS later_connects", "pos", "previous_pos")
-    notices = by_reader.where("kind = 'Notice'").select("reader", "later_connects", "kind")
+    reading = reading.withColumn("later_connects", F.col("later_connects") + 1)
+    notices = to_owner.where("kind = 'Follow' AND later_connects > 0").drop("pos")
     counts = ["coalesce(sum(n), 0) AS n_updates", "count(kind) AS n_follows", "count_if(n > 0) AS n_senders"]
     return (
         union_all([reading, notices, per_sender])
@@ -54,26 +60,30 @@ def unread_counts(messages: DataFrame) -> DataFrame:
 
 
 def _aged_by_owner(messages: DataFrame) -> DataFrame:
-    events = messages.where(f"({IS_CHANGE}) OR ({IS_UPDATE})")
-    events = events.selectExpr("pos", "kind", "IF(kind = 'Update', src, dst) AS owner", "src AS reader")
-    return scan(events, ["owner"], ["pos"], later_updates=total(F.expr("int(kind = 'Update')"), Span.AFTER))
+    """The messages that count. Follow notices go to the owner, so ``later_owner_connects`` tells when each is read."""
+    events = messages.where(f"({IS_CHANGE}) OR ({IS_UPDATE}) OR ({IS_CONNECT})").selectExpr(
+        "pos",
+        "kind",
+        "IF(kind IN ('Update', 'Connect'), src, dst) AS owner",
+        "IF(kind = 'Update', NULL, src) AS reader",
+    )
+    return scan(events, ["owner"], ["pos"], later_updates=_later("Update"), later_owner_connects=_later("Connect"))
+
+
+def _aged_by_reader(events: DataFrame, hot: HotKeys) -> DataFrame:
+    """The follows and unfollows of ``events``, with their age among its connects."""
+    return scan(events, ["reader"], ["pos"], hot, later_connects=_later("Connect")).where("kind != 'Connect'")
 
 
-def _aged_by_reader(messages: DataFrame, changes: DataFrame) -> DataFrame:
-    """Follows and unfollows, connects, and a row of kind ``Notice`` for the followee of every follow."""
-    connects = messages.where("kind = 'Connect' AND src IS NOT NULL").selectExpr("pos", "kind", "src AS reader")
-    notices = changes.where("kind = 'Follow'").selectExpr("pos", "'Notice' AS kind", "owner AS reader")
-    later = total(F.expr("int(kind = 'Connect')"), Span.AFTER)
-    previous = highest(F.expr("IF(kind = 'Connect', pos, NULL)"), Span.BEFORE)
-    timeline = union_all([changes, connects, notices])
-    return scan(timeline, ["reader"], ["pos"], later_connects=later, previous_pos=previous)
+def _later(kind: str) -> Running:
+    return total(F.expr(f"int(kind = '{kind}')"), Span.AFTER)
 
 
-def _periods(changes: DataFrame) -> DataFrame:
+def _periods(changes: DataFrame, hot: HotKeys) -> DataFrame:
     """The follows that deliver something before a connect, with the ages at which the pair's next change ends them."""
     ends = {f"last_{age}": nearest(age, Span.AFTER) for age in AGE.values()}
     return (
-        scan(changes, PAIR, ["pos"], **ends)
+        scan(changes, PAIR, ["pos"], hot, **ends)
         .fillna(0, list(ends))
         .where("kind = 'Follow' AND later_updates > last_later_updates AND later_connects > 0")
         .select(*PAIR, *AGE.values(), *ends)

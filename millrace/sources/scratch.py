@@ -14,10 +14,16 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import overriding
 from millrace.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task that writes to fewer folders than this keeps a file open in each, and need not sort its rows by folder.
+OPEN_FILES = 8
+# Together, the open files buffer no more than one file with Parquet's default row group does.
+ROW_GROUP_BYTES = (128 << 20) // OPEN_FILES
+
 _RUN_FOLDER = f"millrace-{uuid.uuid4().hex}"
 _capturing: ContextVar["Workspace | None"] = ContextVar("capturing", default=None)
 
@@ -60,6 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return work.save(rows) if work else _write_and_read(rows, new_folder(rows.sparkSession, "table"))
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, with a folder per value of ``column``, so that a filter on it reads no other rows.
+
+    The column should have a handful of values. An empty string would come back as null.
+    """
+    spark, work = rows.sparkSession, _capturing.get()
+    folder = work.new_folder() if work else new_folder(spark, "table")
+    with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 class Workspace:
     """The intermediate tables of an iterative job or a micro-batch, removed as soon as it is done with them."""
 
@@ -83,6 +101,10 @@ class Workspace:
         finally:
             _capturing.reset(token)
 
+    def new_folder(self) -> str:
+        """An unused location that is removed with the workspace."""
+        return f"{self._root}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Write ``rows``, then remove the earlier table of this workspace that they supersede."""
         folder = f"{self._root}/{uuid.uuid4().hex}"

@@ -1,3 +1,4 @@
+import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -81,3 +82,30 @@ def frequent_snapshots(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
     return lambda schema, rows: spark.createDataFrame(as_table(schema, rows))
+
+
+@pytest.fixture
+def rows_read(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[Callable[[], object]], int]:
+    """Call a function, and count the input rows of all tasks that it runs, from an event log of its own."""
+
+    def count(action: Callable[[], object]) -> int:
+        jvm, context, folder = spark._jvm, spark._jsc.sc(), tmp_path_factory.mktemp("events")
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for path in folder.rglob("events_*") for line in path.read_bytes().splitlines()]
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        assert tasks
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return count

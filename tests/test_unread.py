@@ -3,8 +3,12 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from millrace.operators.unread import unread_counts
-from tests.support import rows_of
+from millrace.plans.deliveries import unread_on_connect
+from millrace.sources.logs import FEED_MESSAGES
+from tests.support import append_to_log, at, rows_of
 
 MESSAGES = "pos long, kind string, src long, dst long"
 
@@ -43,3 +47,33 @@ def test_neither_a_busy_sender_nor_a_busy_reader_is_multiplied_out(frame):
     events += [("Connect", user, None) for user in range(n)]
     counts = unread_counts(frame(MESSAGES, [(pos, *event) for pos, event in enumerate(events)]))
     assert rows_of(counts.groupBy("n_updates", "n_follows", "n_senders").count()) == [(1, 0, 1, n), (n, 1, 1, n)]
+
+
+def test_each_step_reads_only_its_kinds_of_messages(spark, tmp_path, rows_read):
+    chance = random.Random(5)
+    kinds = chance.choices(["Follow", "Unfollow", "Update", "Connect"], k=4000)
+    messages = [(pos, kind, chance.randrange(1000), chance.randrange(1000)) for pos, kind in enumerate(kinds)]
+    append_to_log(tmp_path, FEED_MESSAGES, [(pos, 1, pos, *message, at(0)) for pos, *message in messages])
+
+    def count_unread() -> None:
+        assert rows_of(unread_on_connect(spark, str(tmp_path))) == by_delivering(messages)
+
+    assert rows_read(count_unread) < 5 * len(messages)
+
+
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_repeated_messages_act_again_and_incomplete_ones_never(request, frame, is_sliced):
+    if is_sliced:
+        request.getfixturevalue("at_scale")
+    incomplete = [("Connect", None, 1), ("Update", None, 2), ("Follow", None, 1), ("Unfollow", 1, None)]
+    unknown = [(None, 2, 1), ("", 2, 1), ("follow", 2, 1)]
+    repeated = 2 * [("Follow", 1, 2), ("Follow", 1, 1)] + 2 * [("Update", 2, 9), ("Update", 1, None)]
+    events = [*incomplete, *unknown, *repeated, ("Connect", 2, None), *9 * [("Connect", 1, 2)]]
+    counts = unread_counts(frame(MESSAGES, [(pos, *event) for pos, event in enumerate(events)]))
+    idle = [(pos, 1, pos - 1, 0, 0, 0) for pos in range(17, 25)]
+    assert rows_of(counts) == [(15, 2, None, 0, 2, 0), (16, 1, None, 4, 2, 2), *idle]
+
+
+@pytest.mark.parametrize("messages", [[], [(0, "Connect", 1, None)], [(0, "Follow", 1, 2), (1, "Update", 2, None)]])
+def test_logs_that_lack_some_kinds_of_messages(frame, messages):
+    assert rows_of(unread_counts(frame(MESSAGES, messages))) == by_delivering(messages)
