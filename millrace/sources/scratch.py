@@ -73,11 +73,16 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """
     spark, work = rows.sparkSession, _capturing.get()
     folder = work.new_folder() if work else new_folder(spark, "table")
-    with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
-        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
+    write_by(rows, column, folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def write_by(rows: DataFrame, column: str, folder: str) -> None:
+    """Write a subfolder for each of the few values of ``column``, leaving the rows in their order."""
+    with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
+
+
 class Workspace:
     """The intermediate tables of an iterative job or a micro-batch, removed as soon as it is done with them."""
 

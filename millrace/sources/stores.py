@@ -4,7 +4,9 @@ Everything here rests on one rule: rows are written to a hidden folder and then
 numbered one. Readers see all of a write or none of it, and a number that exists is never written again.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from os.path import commonprefix
@@ -16,6 +18,7 @@ from pyspark.sql.types import NumericType, StringType
 from millrace.operators.changelog import latest_per_key
 from millrace.operators.skew import lookup, planned_bytes
 from millrace.sources.files import FileSystem
+from millrace.sources.scratch import write_by
 
 BATCH = "batch"
 DELETED = "deleted"
@@ -51,6 +54,27 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) WHERE false")
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that :func:`staged_branches` has already written to a hidden folder."""
+
+    folder: str
+
+
+@contextmanager
+def staged_branches(rows: DataFrame, condition: str, parent: str) -> Iterator[tuple[Staged, Staged]]:
+    """The rows that meet ``condition`` and all others, written in one pass for two logs in ``parent`` to append."""
+    files = FileSystem(rows.sparkSession, parent)
+    with files.pending_folder(parent) as pending:
+        write_by(rows.withColumn("is_met", F.expr(f"({condition}) IS TRUE")), "is_met", pending)
+        branches = Staged(f"{pending}/is_met=true"), Staged(f"{pending}/is_met=false")
+        for branch in branches:
+            if not files.exists(branch.folder):
+                # A reader that infers the schema needs a file, even without rows.
+                rows.limit(0).write.parquet(branch.folder)
+        yield branches
+
+
 class BatchLog:
     """An append-only log with one folder per batch. ``spark.read.parquet(location)`` reads all of it."""
 
@@ -71,18 +95,22 @@ class BatchLog:
     def holds(self, number: int) -> bool:
         return self._files.exists(self._folder(number))
 
-    def append(self, number: int, rows: DataFrame) -> None:
-        """Store ``rows`` as batch ``number``, unless an earlier attempt already has."""
+    def append(self, number: int, rows: DataFrame | Staged) -> None:
+        """Store ``rows`` as batch ``number``, unless an earlier attempt already has. Staged rows are not rewritten."""
         if self.holds(number + 1):
             raise FileExistsError(f"{self._location} is past batch {number}; was it written with another state?")
         if self.holds(number):
             return
-        writer = rows.write
-        if self._sorted_by:
-            writer = rows.sortWithinPartitions(*self._sorted_by).write.options(**SMALL_PAGES)
-        with self._files.pending_folder(self._location) as pending:
-            writer.parquet(pending)
-            self._files.rename(pending, self._folder(number))
+        if isinstance(rows, Staged):
+            self._files.make_folder(self._location)
+            self._files.rename(rows.folder, self._folder(number))
+        else:
+            writer = rows.write
+            if self._sorted_by:
+                writer = rows.sortWithinPartitions(*self._sorted_by).write.options(**SMALL_PAGES)
+            with self._files.pending_folder(self._location) as pending:
+                writer.parquet(pending)
+                self._files.rename(pending, self._folder(number))
         self._written.add(number)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:

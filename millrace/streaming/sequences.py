@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.sequencing import with_expected_number
 from millrace.sources import topics
 from millrace.sources.logs import FEED_MESSAGES, TOPIC_RECORDS
-from millrace.sources.stores import BatchLog
+from millrace.sources.stores import BatchLog, staged_branches
 from millrace.streaming.raw import producer, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
@@ -68,9 +68,10 @@ def start_sequence_branches(
     def process(batch: MicroBatch) -> None:
         arrivals = resequencer.with_awaited(batch, order.admit(batch, batch.rows))
         released = resequencer.release(batch, arrivals.select("stream_id", "seq", "pos", "awaited"))
-        tagged = batch.keep(with_expected_number(arrivals, released, "stream_id", F.col("awaited")).drop("awaited"))
-        batch.write(in_order.append, tagged.where("seq = expected"))
-        batch.write(out_of_order.append, tagged.where("seq IS DISTINCT FROM expected"))
+        tagged = with_expected_number(arrivals, released, "stream_id", F.col("awaited")).drop("awaited")
+        with staged_branches(tagged, "seq = expected", output) as (expected, others):
+            in_order.append(batch.number, expected)
+            out_of_order.append(batch.number, others)
 
     return run_batches(FEED_MESSAGES.stream(spark, messages, pace.max_files), process, state, pace)
 

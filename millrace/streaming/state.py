@@ -1,6 +1,7 @@
 """State that streaming jobs carry from one micro-batch to the next, held in keyed tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from millrace.operators.changelog import latest_per_key
 from millrace.operators.fanout import deliver
 from millrace.operators.follows import IS_UPDATE, PAIR, final_states, follow_changes
 from millrace.operators.sequencing import rank_messages
-from millrace.operators.skew import lookup
+from millrace.operators.skew import fits_broadcast, is_small, lookup
+from millrace.sources.scratch import materialize_by
 from millrace.sources.stores import DELETED, BatchLog, HighWaterMark, KeyedTable
 from millrace.streaming.runner import MicroBatch
 
@@ -109,17 +111,18 @@ class Resequencer:
 
     def with_awaited(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
         """Add ``awaited``: the number that the message's sequence was waiting for when the batch began."""
-        awaited = self.awaited.read_matching(messages.select(self._sequence).distinct(), batch.number)
-        known = lookup(messages, awaited, [self._sequence], how="left")
-        return batch.keep(known.fillna({"awaited": 1}))
+        awaited = batch.settle(self.awaited.read_matching(messages.select(self._sequence).distinct(), batch.number))
+        known = lookup(messages, awaited, [self._sequence], how="left").fillna({"awaited": 1})
+        # The batch is cached already, so a copy of it pays only if it saves repeating a shuffle.
+        is_broadcast = not is_small(messages) and fits_broadcast(awaited)
+        return known if is_broadcast else batch.keep(known)
 
     def release(self, batch: MicroBatch, arrivals: DataFrame) -> DataFrame:
         """Take in a result of :meth:`with_awaited`; return the messages now set free, with ``release_pos``."""
         fresh = arrivals.where("seq >= awaited")
-        unblocked = fresh.where("seq = awaited").select(self._sequence, "awaited").distinct()
-        woken = batch.keep(self._held.read_matching(unblocked, batch.number, carry=["awaited"]))
+        woken = self._backlog(batch, fresh.where("seq = awaited").select(self._sequence, "awaited").distinct())
         candidates = fresh.withColumn("is_new", F.lit(True)).unionByName(woken, allowMissingColumns=True)
-        ranked = batch.keep(rank_messages(candidates, self._sequence, first=F.col("awaited")))
+        ranked = materialize_by(rank_messages(candidates, self._sequence, first=F.col("awaited")), "released")
         released, pending = ranked.where("released"), ranked.where("NOT released")
 
         parked = pending.where("is_new").select(*woken.columns).drop("awaited")
@@ -128,6 +131,14 @@ class Resequencer:
         batch.write(self.awaited.merge, released.groupBy(self._sequence).agg(F.expr("max(seq) + 1 AS awaited")))
         return released.select(*arrivals.columns, "release_pos").drop("awaited")
 
+    def _backlog(self, batch: MicroBatch, unblocked: DataFrame) -> DataFrame:
+        """The held messages of the ``unblocked`` sequences, with their ``awaited``."""
+        search = partial(self._held.read_matching, before=batch.number, carry=["awaited"])
+        if self._held.is_new(batch.number):
+            return search(unblocked)
+        # A search reads its keys several times, and each time would be a pass over the batch.
+        return batch.keep(search(batch.settle(unblocked)))
+
 
 class LiveFeeds:
     """Who follows whom between batches, and delivery on top of that."""
