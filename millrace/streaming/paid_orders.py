@@ -11,6 +11,7 @@ from millrace.operators import shop
 from millrace.operators.changelog import union_all
 from millrace.sources import topics
 from millrace.sources.logs import DISCOUNT_LOG, PROFILE_LOG, TOPIC_RECORDS
+from millrace.sources.scratch import materialize_by
 from millrace.sources.stores import BatchLog, HighWaterMark, KeyedTable
 from millrace.streaming.raw import SeenPositions, producer, read_now, rejects_log, subscribe, wire_log
 from millrace.streaming.replay import replay
@@ -47,17 +48,26 @@ class Matching:
         schema = "pos long, order_id string, user_id string, document string, status string, ts timestamp"
         self._waiting = KeyedTable(spark, f"{state}/waiting", schema, ["order_id", "pos"])
 
-    def match(self, batch: MicroBatch, orders: DataFrame, payments: DataFrame, horizon: Column) -> DataFrame:
-        """The pairs, as wire records, of which at least one side has just arrived."""
+    def match(
+        self, batch: MicroBatch, orders: DataFrame, payments: DataFrame, latest: Column, horizon: Column
+    ) -> DataFrame:
+        """The pairs, as wire records, of which at least one side has just arrived.
+
+        No order or payment of an earlier batch lies after ``latest``, which is null if there was none.
+        """
         orders = orders.select("pos", "order_id", "user_id", topics.order_json().alias("document"), "ts")
         arrived = batch.keep(union_all([orders, shop.successful(payments).select("pos", "order_id", "status", "ts")]))
+        # Only these can have a partner in an earlier batch. For input in time order, they are its first minutes.
+        reaching_back = arrived.where(F.col("ts") <= latest + F.lit(shop.PAYMENT_WINDOW))
+        reaching_back = batch.settle(reaching_back.select("pos", "order_id", "status", "ts"))
         is_near = F.col("ts").between(*batch.time_bounds(margin=shop.PAYMENT_WINDOW))
-        earlier = self._waiting.read_matching(arrived.select("order_id").distinct(), batch.number, is_near)
+        wanted = reaching_back.select("order_id").distinct()
+        earlier = batch.settle(self._waiting.read_matching(wanted, batch.number, is_near))
         can_still_match = F.coalesce(F.col("ts") >= horizon - F.lit(shop.PAYMENT_WINDOW), F.lit(True))
         batch.write(self._waiting.merge, arrived, retain=lambda rows: rows.where(can_still_match))
 
         of_new_orders = shop.match_payments(arrived.where("document IS NOT NULL"), arrived.unionByName(earlier))
-        of_old_orders = shop.match_payments(earlier.where("document IS NOT NULL"), arrived)
+        of_old_orders = shop.match_payments(earlier.where("document IS NOT NULL"), reaching_back)
         key, value = encode_text("order_id").alias("record_key"), encode_text("document").alias("record_value")
         return of_new_orders.unionByName(of_old_orders).select("order_pos", "payment_pos", "user_id", "ts", key, value)
 
@@ -105,18 +115,19 @@ def start_paid_orders(
     is_event = F.col("topic").isin(orders_topic, payments_topic) & is_complete
 
     def process(batch: MicroBatch) -> None:
-        horizon = F.timestamp_micros(F.lit(clock.before(batch.number)).cast("long")) - F.lit(shop.RETENTION)
+        latest = F.timestamp_micros(F.lit(clock.before(batch.number)).cast("long"))
+        horizon = latest - F.lit(shop.RETENTION)
         fresh = seen.first_arrivals(batch)
         decoded = union_all(decode(fresh, name) for name, decode in decoders.items())
         reason = F.when(is_event & (F.col("ts") < horizon), topics.LATE).otherwise(F.col("reason"))
-        decoded = batch.keep(topics.without_sound_bytes(decoded.withColumn("reason", reason)))
+        decoded = materialize_by(topics.without_sound_bytes(decoded.withColumn("reason", reason)), "reason")
         batch.write(rejects.append, topics.rejected(decoded))
         batch.write(clock.advance_to_latest, decoded.where(is_event))
         discounts, profiles, orders, payments = (
             topics.of_topic(decoded.where("reason IS NULL"), name) for name in decoders
         )
         priced = pricing.price(batch, topics.accepted(orders), profiles, discounts, horizon)
-        batch.write(produce, matching.match(batch, priced, payments, horizon))
+        batch.write(produce, matching.match(batch, priced, payments, latest, horizon))
 
     return run_batches(subscribe(spark, records, pace, *decoders), process, state, pace)
 
